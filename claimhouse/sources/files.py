@@ -1,0 +1,77 @@
+"""Paths on any file system that Spark can reach, for the few steps that are not table I/O."""
+
+from __future__ import annotations
+
+from contextlib import closing
+from urllib.parse import unquote
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A file or folder, accessed through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
+        self._location = location.rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
+        """The path behind a percent-encoded URI, such as ``DataFrame.inputFiles`` returns."""
+        return cls(spark, unquote(uri))
+
+    def __str__(self) -> str:
+        return self._location
+
+    def __truediv__(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._location}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def stamp(self) -> tuple[int, int]:
+        """Modification time and total bytes, which change when the content is rewritten."""
+        modified = self._files.getFileStatus(self._path).getModificationTime()
+        return modified, self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        draft = SharedPath(self._spark, f"{self._location}.{uuid4().hex}.draft")
+        with closing(self._files.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            self._files.delete(draft._path, False)
+            raise FileExistsError(self._location)
+
+    def new_folder(self, prefix: str) -> OwnFolder:
+        """Name a folder below this one that has never existed before."""
+        return OwnFolder(self._spark, self._location, prefix)
+
+
+class OwnFolder(SharedPath):
+    """A folder with a fresh random name: the only kind of path that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder now and remove it when the Spark application ends."""
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)

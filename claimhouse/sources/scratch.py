@@ -1,0 +1,49 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimhouse.sources.files import SharedPath
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[str, str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without one."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_location(spark: SparkSession, purpose: str) -> str:
+    """A new, unused location that lasts until the Spark application ends."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and return them as a plain scan of shared storage.
+
+    Besides cutting the lineage, a Parquet table tells the planner its true size and lets each
+    later reader prune columns, which a checkpoint does not.
+    """
+    spark = rows.sparkSession
+    location = scratch_location(spark, "rows")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    if parent not in _application_folders:
+        folder = SharedPath(spark, parent).new_folder("claimhouse")
+        folder.remove_at_exit()
+        _application_folders[parent] = str(folder)
+    return _application_folders[parent]
