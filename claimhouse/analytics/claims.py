@@ -24,6 +24,8 @@ from claimhouse.sources.scratch import materialize
 
 OUTLIER_SPREADS = 3
 
+_QUARTILES = {"q1": 25, "q3": 75}
+
 
 def remittance_history(remittances: DataFrame) -> DataFrame:
     """Every remittance, numbered from its claim's latest, beside the claim's totals."""
@@ -84,7 +86,7 @@ def charge_outliers(claims: DataFrame, spreads: float = OUTLIER_SPREADS) -> Data
         .select("claimid", "providerid", "totalcharges")
     )
     hot = find_hot_keys(charged, "providerid")
-    quartiles = exact_percentiles(charged, "providerid", "totalcharges", {"q1": 25, "q3": 75}, hot)
+    quartiles = exact_percentiles(charged, ["providerid"], "totalcharges", _QUARTILES, hot)
     fence = F.col("q3") + (F.col("q3") - F.col("q1")) * Decimal(str(spreads))
     return (
         look_up(charged, [quartiles], "providerid", hot, "inner")

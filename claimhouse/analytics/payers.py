@@ -66,7 +66,7 @@ def days_to_pay(claims: DataFrame, remittances: DataFrame) -> DataFrame:
     )
     # Waits are whole days, so even the largest payer has few distinct ones.
     percents = {"median_days": 50, "p90_days": 90}
-    summary = exact_percentiles(waits, "eobpayerid", "wait", percents, NO_HOT_KEYS)
+    summary = exact_percentiles(waits, ["eobpayerid"], "wait", percents, NO_HOT_KEYS)
     return summary.withColumnsRenamed({"value_count": "claims", "mean": "mean_days"})
 
 

@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.operators.ordered import OrderedGroups, group_sum, running_sum
 from claimhouse.operators.skew import HotKeys
+from claimhouse.operators.weights import copies
 
 
 def exact_percentiles(
-    rows: DataFrame, key: str, value: str, percents: Mapping[str, int], hot: HotKeys
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], hot: HotKeys
 ) -> DataFrame:
     """One row per key with ``value_count``, ``mean`` and a column for each named percentile.
 
     A percentile is the smallest value with at least that percentage of the group's values at or
-    below it. Null values are skipped, and equal values are counted before they are shuffled.
+    below it. Rows may be weighted, null values are skipped, and equal values are counted before
+    they are shuffled.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
+    present = rows.where(F.col(value).isNotNull())
+    histogram = present.groupBy(*keys, value).agg(F.sum(copies(rows)).alias("count"))
     ranked = (
-        OrderedGroups.of(histogram, [key], [value], hot)
+        OrderedGroups.of(histogram, keys, [value], hot)
         .add(at_or_below=running_sum("count"), size=group_sum("count"))
         .rows()
     )
     reached = F.col("at_or_below") * 100
-    return ranked.groupBy(key).agg(
+    return ranked.groupBy(*keys).agg(
         F.sum("count").alias("value_count"),
         (F.sum(F.col(value) * F.col("count")).cast("double") / F.sum("count")).alias("mean"),
         *(
