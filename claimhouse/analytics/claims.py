@@ -57,8 +57,9 @@ def charge_structure(charge_lines: DataFrame) -> DataFrame:
     """Per claim, over its positive lines: their total, largest, median and concentration."""
     charges = F.col("charges")
     lines = charge_lines.where(F.col("claimid").isNotNull() & (charges > 0))
+    hot = find_hot_keys(lines, "claimid")
     ranked = (
-        OrderedGroups.of(lines.select("claimid", "charges"), ["claimid"], [charges.desc()])
+        OrderedGroups.of(lines.select("claimid", "charges"), ["claimid"], [charges.desc()], hot)
         .add(
             place=row_number(),
             covered=running_sum(charges),

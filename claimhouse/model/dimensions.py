@@ -141,12 +141,18 @@ def dim_payer(remittances: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def payer_versions(remittances: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``dim_payer`` with the ``REMITTANCE_TIMES`` of the remittance behind each row."""
-    named = with_remittance_time(remittances, rules).select(
-        F.col("eobpayerid").alias("dim_payer_id"),
-        *REMITTANCE_TIMES,
-        or_unknown("eobpayername").alias("payer_name"),
+    last_used = F.max("modified_at")
+    if rules.nulls_latest:
+        last_used = F.when(F.bool_and(F.col("modified_at").isNotNull()), last_used)
+    # A payer has few names. Dating each in a hash aggregate saves sorting all remittances.
+    names = (
+        with_remittance_time(remittances, rules)
+        .where(F.col("eobpayerid").isNotNull())
+        .groupBy(
+            F.col("eobpayerid").alias("dim_payer_id"), or_unknown("eobpayername").alias("payer_name")
+        )
+        .agg(last_used.alias("modified_at"))
     )
-    known = named.where(F.col("dim_payer_id").isNotNull())
     return latest_rows(
-        known, ["dim_payer_id"], REMITTANCE_TIMES, ["payer_name"], nulls_latest=rules.nulls_latest
+        names, ["dim_payer_id"], REMITTANCE_TIMES, ["payer_name"], nulls_latest=rules.nulls_latest
     )

@@ -16,7 +16,7 @@ from claimhouse.model import dimensions
 from claimhouse.model.details import claim_payments, claim_units
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.numbering import Numbered, number_rows
-from claimhouse.operators.skew import HotKeys, find_hot_keys_of_each, look_up
+from claimhouse.operators.skew import HotKeys, find_hot_keys, look_up
 from claimhouse.operators.weights import COPIES, expand
 from claimhouse.sources.delivery import Delivery
 
@@ -51,62 +51,61 @@ HEADER_COLUMNS = (
     "estamtdue",
 )
 
+# What a fact row is made from, apart from its claim's totals.
+ORIGIN_COLUMNS = (FACT_ID, "claimid", "providerid", *HEADER_COLUMNS)
 
-def weighted_facts(
+
+def weighted_headers(
     claims: DataFrame,
     dim_facility: DataFrame,
     dim_patient: DataFrame,
-    *,
     dim_date: DataFrame | None = None,
-    units: DataFrame | None = None,
-    payments: DataFrame | None = None,
 ) -> DataFrame:
-    """The fact without ids: one row per header row, with the number of its ``COPIES``.
+    """One row per header row, with its ``HEADER_COLUMNS`` and its number of ``COPIES`` in the fact.
 
-    ``claimid`` and the raw ``providerid`` are kept beside the fact's columns. Leaving out an
-    optional table leaves out the columns that come from it, and the work of joining it.
+    ``claimid``, the raw ``providerid`` and ``FACILITY_ROWS`` are kept as well. Without ``dim_date``
+    there is no ``date_id``.
     """
-    hot_patients, hot_claims = find_hot_keys_of_each(claims, [["patient_key"], ["claimid"]])
     repeated_patients = (
         dim_patient.groupBy(F.col("dim_patient_id").alias("patient_key"))
         .agg(F.count("*").alias("patient_rows"))
         .where(F.col("patient_rows") > 1)
     )
-    headers = claims.join(facility_row_counts(dim_facility), "providerid", "left")
-    facts = look_up(headers, [repeated_patients], "patient_key", hot_patients).select(
-        "claimid",
-        "providerid",
-        or_zero("providerid").alias("provider_id"),
-        F.nvl2(FACILITY_ROWS, "providerid", F.lit(NO_ID)).alias("facility_id"),
-        or_unknown("patient_key").alias("patient_id"),
-        day_of("billeddate").alias("billed_date"),
-        "totalcharges",
-        "estamtdue",
-        _at_least_one(FACILITY_ROWS).alias(FACILITY_ROWS),
-        (_at_least_one(FACILITY_ROWS) * _at_least_one("patient_rows")).alias(COPIES),
+    headers = (
+        look_up(claims, [repeated_patients], "patient_key", find_hot_keys(claims, "patient_key"))
+        .join(facility_row_counts(dim_facility), "providerid", "left")
+        .select(
+            "claimid",
+            "providerid",
+            or_zero("providerid").alias("provider_id"),
+            F.nvl2(FACILITY_ROWS, "providerid", F.lit(NO_ID)).alias("facility_id"),
+            or_unknown("patient_key").alias("patient_id"),
+            day_of("billeddate").alias("billed_date"),
+            "totalcharges",
+            "estamtdue",
+            _at_least_one(FACILITY_ROWS).alias(FACILITY_ROWS),
+            (_at_least_one(FACILITY_ROWS) * _at_least_one("patient_rows")).alias(COPIES),
+        )
     )
-    if dim_date is not None:
-        facts = _with_date_id(facts, dim_date)
-    return with_claim_totals(facts, units, payments, hot_claims)
+    return headers if dim_date is None else _with_date_id(headers, dim_date)
 
 
-def with_claim_totals(
-    rows: DataFrame, units: DataFrame | None, payments: DataFrame | None, hot_claims: HotKeys
-) -> DataFrame:
-    """Add the fact columns that come from ``claim_units`` and ``claim_payments``."""
-    totals = [table for table in (units, payments) if table is not None]
-    rows = look_up(rows, totals, "claimid", hot_claims)
-    if payments is None:
-        return rows
-    defaulted = {
-        "payer_id": or_unknown("eobpayerid"),
-        "total_paid_amount": or_zero("total_paid_amount"),
-        "total_adjustment_amount": or_zero("total_adjustment_amount"),
-    }
-    return rows.withColumns(defaulted).drop("eobpayerid", "modified_at", "remittances")
+def number_headers(headers: DataFrame, first_id: int = 1) -> Numbered:
+    """One row per fact row, with the ``ORIGIN_COLUMNS``: ids run by claim and then by content.
+
+    A claim's totals cannot affect the order, so they are joined afterwards and are not sorted.
+    """
+    order = [F.asc_nulls_last(column) for column in ("claimid", *HEADER_COLUMNS)]
+    return number_rows(expand(headers).select(*ORIGIN_COLUMNS[1:]), order, FACT_ID, first_id)
+
 
+def complete_facts(origins: DataFrame, units: DataFrame, payments: DataFrame) -> DataFrame:
+    """Rows of ``number_headers`` as finished fact rows."""
+    facts = _with_claim_totals(origins, units, payments, find_hot_keys(origins, "claimid"))
+    return facts.select(*FACT_COLUMNS)
 
-def facts_from_sources(
+
+def weighted_facts(
     sources: Delivery,
     rules: Rules = DEFAULT_RULES,
     *,
@@ -114,21 +113,26 @@ def facts_from_sources(
     units: bool = False,
     payments: bool = False,
 ) -> DataFrame:
-    """``weighted_facts`` straight from the sources, with only the optional parts asked for."""
-    return weighted_facts(
-        sources.claims,
+    """The fact straight from the sources, as ``weighted_headers`` with the parts asked for.
+
+    Reports and checks come out the same on these rows as on the stored fact, without the cost of
+    multiplying, numbering and storing them.
+    """
+    claims = sources.claims
+    headers = weighted_headers(
+        claims,
         dimensions.dim_facility(sources.facilities, rules),
-        dimensions.dim_patient(sources.claims, rules),
-        dim_date=dimensions.dim_date(sources.claims) if dates else None,
-        units=claim_units(sources.charge_lines) if units else None,
-        payments=claim_payments(sources.remittances, rules) if payments else None,
+        dimensions.dim_patient(claims, rules),
+        dimensions.dim_date(claims) if dates else None,
+    )
+    if not (units or payments):
+        return headers
+    return _with_claim_totals(
+        headers,
+        claim_units(sources.charge_lines) if units else None,
+        claim_payments(sources.remittances, rules) if payments else None,
+        find_hot_keys(claims, "claimid"),
     )
-
-
-def number_facts(facts: DataFrame, first_id: int = 1) -> Numbered:
-    """Write weighted facts out in full, with gap-free ids in order of claim and then content."""
-    order = [F.asc_nulls_last(column) for column in ("claimid", *HEADER_COLUMNS)]
-    return number_rows(expand(facts), order, FACT_ID, first_id)
 
 
 def facility_row_counts(dim_facility: DataFrame) -> DataFrame:
@@ -137,6 +141,21 @@ def facility_row_counts(dim_facility: DataFrame) -> DataFrame:
     return dim_facility.groupBy(provider).agg(F.count("*").alias(FACILITY_ROWS))
 
 
+def _with_claim_totals(
+    rows: DataFrame, units: DataFrame | None, payments: DataFrame | None, hot_claims: HotKeys
+) -> DataFrame:
+    totals = [table for table in (units, payments) if table is not None]
+    rows = look_up(rows, totals, "claimid", hot_claims)
+    if payments is None:
+        return rows
+    defaulted = {
+        "payer_id": or_unknown("eobpayerid"),
+        "total_paid_amount": or_zero("total_paid_amount"),
+        "total_adjustment_amount": or_zero("total_adjustment_amount"),
+    }
+    return rows.withColumns(defaulted).drop("eobpayerid", "modified_at", "remittances")
+
+
 def _at_least_one(matches: str) -> Column:
     return F.coalesce(matches, F.lit(1))
 

@@ -52,8 +52,9 @@ def dim_payer(spark: SparkSession, source_dir: str, location: str | None = None)
 def fact_claims(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Store the claims fact: headers with their totals, dimension keys and gap-free ids."""
     sources = Delivery.from_folder(spark, source_dir)
-    facts = fact.facts_from_sources(sources, dates=True, units=True, payments=True)
-    rows = fact.number_facts(facts).rows.select(*fact.FACT_COLUMNS)
+    origins, _ = fact.number_headers(fact.weighted_facts(sources, dates=True))
+    units = details.claim_units(sources.charge_lines)
+    rows = fact.complete_facts(origins, units, details.claim_payments(sources.remittances))
     return Namespace.at(spark, location).replace(fact.FACT, rows)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimhouse.operators.numbering import POSITION, SLICE, sorted_slices
-from claimhouse.operators.skew import HotKeys, find_hot_keys
+from claimhouse.operators.skew import HotKeys, shuffle_partitions
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -93,15 +93,9 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        hot: HotKeys | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: HotKeys
     ) -> OrderedGroups:
-        """Group the rows. Pass ``hot`` if the keys are cheaper to sample from another table."""
-        if hot is None:
-            hot = find_hot_keys(rows, *keys)
+        """Group the rows, cutting the ``hot`` groups into slices."""
         if not hot:
             return cls(keys, order, rows, None)
         is_hot = hot.include(keys)
@@ -109,7 +103,7 @@ class OrderedGroups:
         return cls(keys, order, rows.where(~is_hot), sliced)
 
     def add(self, **measures: Measure) -> OrderedGroups:
-        """Add one column per measure. A further call can build on them without another shuffle."""
+        """Add one column per measure. A further call can build on them."""
         window = Window.partitionBy(*self.keys).orderBy(*self.order)
         columns = {name: measure.within(window) for name, measure in measures.items()}
         sliced = None if self.sliced is None else _add_by_slice(self.sliced, self.keys, measures)
@@ -133,7 +127,9 @@ def _add_by_slice(
         F.struct(*part).alias("_part"),
         *(m.across(name, all_slices).alias(f"_carried_{name}") for name, m in measures.items()),
     )
-    local = sliced.withColumns({name: m.within(own_slice) for name, m in measures.items()})
+    # Hashing the slice numbers would put several slices into one task and leave others empty.
+    spread = sliced.repartitionById(shuffle_partitions(sliced), SLICE)
+    local = spread.withColumns({name: m.within(own_slice) for name, m in measures.items()})
     # Slices are ranges, so there are fewer summaries than hot keys plus shuffle partitions.
     return local.join(F.broadcast(carried), F.struct(*part) == F.col("_part")).select(
         *sliced.columns,

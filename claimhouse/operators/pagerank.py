@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.operators.combine import union_all
-from claimhouse.operators.skew import find_hot_keys_of_each, look_up
+from claimhouse.operators.skew import find_hot_keys, look_up
 from claimhouse.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -24,33 +24,40 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     """
     edges = materialize(edges)
     nodes = materialize(_degrees(edges))
-    node_count = nodes.count()
-    from_pool = nodes.select(F.col("node").alias("target"), F.lit(1).alias("weight"))
-    flows = union_all([edges, from_pool])
-    hot_sources, hot_targets = find_hot_keys_of_each(flows, [["source"], ["target"]])
-
-    senders = nodes.select(F.col("node").alias("source"), "weight_out")
-    receivers = nodes.select(F.col("node").alias("target"), F.col("weight_out").alias("passes_on"))
-    flows = look_up(flows, [senders], "source", hot_sources)
-    flows = look_up(flows, [receivers], "target", hot_targets)
-    with_pool = F.array("target", F.lit(None))
-    targets = F.when(F.col("passes_on") == 0, with_pool).otherwise(F.array("target"))
-    share = F.col("weight") / F.coalesce("weight_out", F.lit(node_count))
-    flows = materialize(flows.select("source", F.explode(targets).alias("node"), share.alias("share")))
+    flows = materialize(_flows(edges, nodes))
+    hubs = find_hot_keys(flows, "source")
 
     is_pool = F.col("source").isNull()
     sent = damping * F.col("score") + F.when(is_pool, 1 - damping).otherwise(0.0)
     received = F.sum(F.col("share") * sent).alias("score")
     scores = flows.where(is_pool).groupBy("node").agg(F.sum("share").alias("score"))
     for iteration in range(1, iterations + 1):
-        previous = scores.withColumnRenamed("node", "source")
-        moving = look_up(flows, [previous], "source", hot_sources, match_nulls=True)
-        scores = moving.fillna({"score": 0.0}).groupBy("node").agg(received)
+        senders = scores.toDF("source", "score")
+        moving = look_up(flows, [senders], "source", hubs, "inner", match_nulls=True)
+        scores = moving.groupBy("node").agg(received)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return nodes.join(scores, "node")
 
 
+def _flows(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``node``, pool included."""
+    senders = nodes.select(F.col("node").alias("source"), "weight_out")
+    receivers = nodes.select(F.col("node").alias("target"), F.col("weight_out").alias("passes_on"))
+    weighed = look_up(edges, [senders], "source", find_hot_keys(edges, "source"))
+    along_edges = look_up(weighed, [receivers], "target", find_hot_keys(edges, "target")).select(
+        "source", "target", "passes_on", (F.col("weight") / F.col("weight_out")).alias("share")
+    )
+    from_pool = receivers.withColumn("share", F.lit(1 / max(nodes.count(), 1)))
+    # Gives the pool a score of 0, rather than none, in a graph without dead ends.
+    pool_to_itself = edges.sparkSession.range(1).select(F.lit(0.0).alias("share"))
+
+    with_pool = F.array("target", F.lit(None))
+    targets = F.when(F.col("passes_on") == 0, with_pool).otherwise(F.array("target"))
+    flows = union_all([along_edges, from_pool, pool_to_itself])
+    return flows.select("source", F.explode(targets).alias("node"), "share")
+
+
 def _degrees(edges: DataFrame) -> DataFrame:
     weight, nothing = F.col("weight"), F.col("weight") * 0
     ends = F.stack(F.lit(2), "source", nothing, weight, "target", weight, nothing)

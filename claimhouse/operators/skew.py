@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.claimhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+_STORED_BYTES_PER_ROW = 40
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
 _MAX_REPLICATED_ROWS = 1_000_000
@@ -40,34 +41,33 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
-    """The hot values of one key, which may span several columns."""
-    return find_hot_keys_of_each(rows, [keys])[0]
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows starts with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
-    """The hot values of several keys, estimated in one sampled pass over their columns.
+def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
+    """The hot values of the key made of the columns ``keys``, estimated from a sample of them.
 
     A value, null included, is hot if it reaches ``hot_key_rows`` and would fill half of an average
     shuffle partition by itself. A bounded number of the largest are returned; the others take the
-    ordinary path, with the same result.
+    ordinary path, with the same result. A table of a few megabytes is not sampled at all.
     """
     threshold = hot_key_rows(rows.sparkSession)
+    if _estimated_bytes(rows) < threshold * _STORED_BYTES_PER_ROW:
+        return NO_HOT_KEYS
     sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
-    hashes = F.array(*(F.expr(_key_hash(columns)) for columns in keys))
-    counts = (
+    counts = dict(
         rows.sample(fraction=sampled_threshold / threshold, seed=0)
-        .select(F.posexplode(hashes).alias("key", "hash"))
-        .groupingSets([["key", "hash"], ["key"]], "key", "hash")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= sampled_threshold)
-        .orderBy(F.desc("rows"))
+        .select(F.expr(_key_hash(keys)).alias("key"))
+        .rollup("key")
+        .count()
+        .where(F.col("count") >= sampled_threshold)
+        .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    sample_size = max((count.rows for count in counts), default=0)
-    half_partition = sample_size / (2 * _shuffle_partitions(rows))
-    hot = [count for count in counts if count.hash is not None and count.rows >= half_partition]
-    return [HotKeys(tuple(c.hash for c in hot if c.key == index)) for index in range(len(keys))]
+    half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(rows))
+    return HotKeys(tuple(key for key, count in counts.items() if count >= half_partition))
 
 
 def look_up(
@@ -86,7 +86,7 @@ def look_up(
     is the same when a lost task is run again.
     """
     if hot:
-        salts = min(_shuffle_partitions(rows) * 4, _MAX_REPLICATED_ROWS // len(hot.hashes))
+        salts = min(shuffle_partitions(rows) * 4, _MAX_REPLICATED_ROWS // len(hot.hashes))
         spread = F.when(hot.include([key]), salts).otherwise(1)
         rows = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), spread))
         tables = [t.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1))) for t in tables]
@@ -120,5 +120,5 @@ def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({texts})"
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -17,6 +17,7 @@ from claimhouse.operators.combine import union_all
 from claimhouse.session import concurrently
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
+from claimhouse.sources.scratch import materialize
 
 _UNITS = "state_claim_units"
 _PAYMENTS = "state_claim_payments"
@@ -27,16 +28,24 @@ class ClaimTotals(NamedTuple):
     payments: DataFrame
 
 
-def store_totals(namespace: Namespace, sources: Delivery, rules: Rules = DEFAULT_RULES) -> ClaimTotals:
-    """Store the totals of all claims in the sources."""
-    units, payments = claim_units(sources.charge_lines), claim_payments(sources.remittances, rules)
+def totals_of(sources: Delivery, rules: Rules = DEFAULT_RULES) -> ClaimTotals:
+    """The totals of all claims in the sources."""
+    units = claim_units(sources.charge_lines)
+    return ClaimTotals(units, claim_payments(sources.remittances, rules))
+
+
+def store_totals(
+    namespace: Namespace, sources: Delivery, rules: Rules = DEFAULT_RULES
+) -> ClaimTotals:
+    """Store ``totals_of`` the sources and return them as stored."""
+    units, payments = totals_of(sources, rules)
     return ClaimTotals(*namespace.replace_all({_UNITS: units, _PAYMENTS: payments}).values())
 
 
 def delivered_claim_ids(delivery: Delivery) -> DataFrame:
     """The distinct claims that a delivery has a header, a charge line or a remittance for."""
     tables = (delivery.claims, delivery.charge_lines, delivery.remittances)
-    return union_all(table.select("claimid") for table in tables).dropna().distinct()
+    return materialize(union_all(table.select("claimid") for table in tables).dropna().distinct())
 
 
 def add_to_totals(
@@ -49,7 +58,7 @@ def add_to_totals(
         merged = merge(stored.unionByName(delivered.dropna(subset="claimid")))
         return namespace.upsert(table, merged, ["claimid"])
 
-    units, payments = claim_units(delivery.charge_lines), claim_payments(delivery.remittances, rules)
+    units, payments = totals_of(delivery, rules)
     additions = [
         partial(add, _UNITS, units, merge_units),
         partial(add, _PAYMENTS, payments, partial(merge_payments, rules=rules)),

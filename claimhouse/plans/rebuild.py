@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from claimhouse.model.details import claim_payments, claim_units
 from claimhouse.model.dimensions import (
     DIM_DATE,
     DIM_FACILITY,
@@ -15,17 +14,10 @@ from claimhouse.model.dimensions import (
     DIM_PROVIDER,
     DIMENSIONS,
 )
-from claimhouse.model.fact import (
-    FACT,
-    FACT_COLUMNS,
-    FACT_ID,
-    HEADER_COLUMNS,
-    number_facts,
-    weighted_facts,
-)
+from claimhouse.model.fact import FACT, complete_facts, number_headers, weighted_headers
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.plans import staging
-from claimhouse.plans.claim_totals import store_totals
+from claimhouse.plans.claim_totals import store_totals, totals_of
 from claimhouse.plans.dimension_tables import store_dimension
 from claimhouse.quality.validation import findings, validate_load
 from claimhouse.session import concurrently
@@ -36,7 +28,6 @@ log = logging.getLogger(__name__)
 
 # Kept by a refreshable load: the claim, provider and header values behind every fact row.
 FACT_ORIGINS = "state_fact_origins"
-ORIGIN_COLUMNS = (FACT_ID, "claimid", "providerid", *HEADER_COLUMNS)
 
 # The notes that a load keeps in its warehouse.
 UNFINISHED_LOAD = "unfinished_load"
@@ -101,25 +92,16 @@ class WarehouseLoad:
         if FACT in self.warehouse:
             return
         staged = staging.staged_sources(self.warehouse)
-        if self.refreshable:
-            units, payments = store_totals(self.warehouse, staged, self.rules)
-        else:
-            units = claim_units(staged.charge_lines)
-            payments = claim_payments(staged.remittances, self.rules)
-        facts = weighted_facts(
-            staged.claims,
-            self.warehouse.read(DIM_FACILITY),
-            self.warehouse.read(DIM_PATIENT),
-            dim_date=self.warehouse.read(DIM_DATE),
-            units=units,
-            payments=payments,
-        )
-        rows, row_count = number_facts(facts)
-        tables = {FACT: rows.select(*FACT_COLUMNS)}
-        if self.refreshable:
-            tables[FACT_ORIGINS] = rows.select(*ORIGIN_COLUMNS)
+        dimensions = map(self.warehouse.read, (DIM_FACILITY, DIM_PATIENT, DIM_DATE))
+        origins, row_count = number_headers(weighted_headers(staged.claims, *dimensions))
         with self.warehouse.transaction():
-            self.warehouse.replace_all(tables)
+            if self.refreshable:
+                keep_origins = partial(self.warehouse.replace, FACT_ORIGINS, origins)
+                keep_totals = partial(store_totals, self.warehouse, staged, self.rules)
+                origins, totals = concurrently(self.warehouse.spark, [keep_origins, keep_totals])
+            else:
+                totals = totals_of(staged, self.rules)
+            self.warehouse.replace(FACT, complete_facts(origins, *totals))
             self.warehouse.set_note(LAST_FACT_ID, row_count)
 
     def validate(self) -> dict[str, int | None]:

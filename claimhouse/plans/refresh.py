@@ -11,12 +11,12 @@ from claimhouse.model.dimensions import DIM_DATE, DIM_FACILITY, DIM_PATIENT, DIM
 from claimhouse.model.fact import (
     FACILITY_ROWS,
     FACT,
-    FACT_COLUMNS,
     FACT_ID,
+    ORIGIN_COLUMNS,
+    complete_facts,
     facility_row_counts,
-    number_facts,
-    weighted_facts,
-    with_claim_totals,
+    number_headers,
+    weighted_headers,
 )
 from claimhouse.model.rules import Rules
 from claimhouse.operators.combine import union_all
@@ -25,13 +25,7 @@ from claimhouse.operators.weights import COPIES
 from claimhouse.plans.claim_totals import add_to_totals, delivered_claim_ids
 from claimhouse.plans.deliveries import apply_once
 from claimhouse.plans.dimension_tables import merge_into_dimension
-from claimhouse.plans.rebuild import (
-    FACT_ORIGINS,
-    LAST_FACT_ID,
-    ORIGIN_COLUMNS,
-    RULES,
-    UNFINISHED_LOAD,
-)
+from claimhouse.plans.rebuild import FACT_ORIGINS, LAST_FACT_ID, RULES, UNFINISHED_LOAD
 from claimhouse.session import concurrently
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
@@ -56,10 +50,10 @@ def refresh_warehouse(
 def _merge(warehouse: Namespace, delivery: Delivery) -> None:
     spark, rules = warehouse.spark, Rules(**warehouse.note(RULES))
     merges = [partial(merge_into_dimension, warehouse, name, delivery, rules) for name in DIMENSIONS]
-    written = dict(zip(DIMENSIONS, concurrently(spark, merges), strict=True))
+    delivered_ids, *merged = concurrently(spark, [partial(delivered_claim_ids, delivery), *merges])
+    new_facilities = merged[DIMENSIONS.index(DIM_FACILITY)]
 
-    delivered_ids = delivered_claim_ids(delivery)
-    revised = _revised_rows(warehouse.read(FACT_ORIGINS), delivered_ids, written[DIM_FACILITY])
+    revised = _revised_rows(warehouse.read(FACT_ORIGINS), delivered_ids, new_facilities)
     affected_ids = union_all([delivered_ids, revised.select("claimid")]).distinct()
     totals, origins = concurrently(
         spark,
@@ -68,8 +62,7 @@ def _merge(warehouse: Namespace, delivery: Delivery) -> None:
             partial(_upsert_origins, warehouse, delivery, revised),
         ],
     )
-    facts = with_claim_totals(origins, *totals, find_hot_keys(origins, "claimid"))
-    warehouse.upsert(FACT, facts.select(*FACT_COLUMNS), [FACT_ID])
+    warehouse.upsert(FACT, complete_facts(origins, *totals), [FACT_ID])
 
 
 def _revised_rows(origins: DataFrame, claim_ids: DataFrame, new_facilities: DataFrame) -> DataFrame:
@@ -87,17 +80,17 @@ def _revised_rows(origins: DataFrame, claim_ids: DataFrame, new_facilities: Data
 def _upsert_origins(warehouse: Namespace, delivery: Delivery, revised: DataFrame) -> DataFrame:
     """Number the new fact rows after the stored ones; store and return them with ``revised``."""
     patient_ids = delivery.claims.select(F.col("patient_key").alias("dim_patient_id")).distinct()
-    from_new_headers = weighted_facts(
+    from_new_headers = weighted_headers(
         delivery.claims,
         warehouse.read(DIM_FACILITY),
         warehouse.read(DIM_PATIENT).join(patient_ids, "dim_patient_id", "left_semi"),
-        dim_date=warehouse.read(DIM_DATE),
+        warehouse.read(DIM_DATE),
     )
     # A hospital that arrives with several rows multiplies the facts that were waiting for it.
     multiplied = revised.where(F.col(FACILITY_ROWS) > 1).drop(FACT_ID)
     further_copies = multiplied.withColumn(COPIES, F.col(FACILITY_ROWS) - 1)
 
     last_id = warehouse.note(LAST_FACT_ID)
-    added, added_count = number_facts(from_new_headers.unionByName(further_copies), last_id + 1)
+    added, added_count = number_headers(from_new_headers.unionByName(further_copies), last_id + 1)
     warehouse.set_note(LAST_FACT_ID, last_id + added_count)
-    return warehouse.upsert(FACT_ORIGINS, added.unionByName(revised), [FACT_ID])
+    return warehouse.upsert(FACT_ORIGINS, union_all([added, revised]), [FACT_ID])

@@ -29,7 +29,6 @@ from claimhouse.plans.deliveries import applied_deliveries, apply_once
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
 from claimhouse.sources.schemas import CHARGE_LINES, CLAIMS, REMITTANCES
-from claimhouse.sources.scratch import materialize
 
 LEDGER = "claim_ledger"
 
@@ -68,7 +67,7 @@ def read_ledger(namespace: Namespace) -> DataFrame:
 
 def _merge(namespace: Namespace, delivery: Delivery, delivery_id: str) -> None:
     entry = F.struct(*LEDGER_COLUMNS)
-    claim_ids = materialize(delivered_claim_ids(delivery))
+    claim_ids = delivered_claim_ids(delivery)
     stored = namespace.read(LEDGER).join(claim_ids, "claimid", "left_semi")
     delivered = delivery.claims.select(*_HEADER).dropna(subset="claimid")
     versions = union_all([stored.select(*_HEADER, entry.alias("before")), delivered])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.model.dimensions import all_dimensions, dim_payer, dim_provider
-from claimhouse.model.fact import facts_from_sources
+from claimhouse.model.fact import weighted_facts
 from claimhouse.quality import duplicates, profile, reconciliation, restatement
 from claimhouse.quality.keys import duplicate_dimension_keys
 from claimhouse.quality.unreadable import review_unreadable_values
@@ -18,7 +18,7 @@ from claimhouse.sources.schemas import CLAIMS, SOURCE_COLUMNS
 def load_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The checks that a load of these sources would report, without storing anything."""
     sources = Delivery.from_folder(spark, source_dir)
-    fact = facts_from_sources(sources, dates=True, payments=True)
+    fact = weighted_facts(sources, dates=True, payments=True)
     providers, payers = dim_provider(sources.claims), dim_payer(sources.remittances)
     return validate_load(sources.claims, fact, providers, payers)
 
@@ -61,13 +61,13 @@ def orphan_details(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why the fact has more rows than there are claims."""
     sources = Delivery.from_folder(spark, source_dir)
-    return reconciliation.fact_row_bridge(sources.claims, facts_from_sources(sources))
+    return reconciliation.fact_row_bridge(sources.claims, weighted_facts(sources))
 
 
 def paid_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why the fact's paid total differs from that of the remittances, to the cent."""
     sources = Delivery.from_folder(spark, source_dir)
-    return reconciliation.paid_amount_bridge(sources.remittances, facts_from_sources(sources))
+    return reconciliation.paid_amount_bridge(sources.remittances, weighted_facts(sources))
 
 
 def charge_line_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.model.dimensions import all_dimensions, dim_facility, dim_patient, dim_payer
-from claimhouse.model.fact import facts_from_sources
+from claimhouse.model.fact import weighted_facts
 from claimhouse.reports import dashboard, scatter
 from claimhouse.reports.coverage import dimension_coverage
 from claimhouse.sources.delivery import Delivery
@@ -17,14 +17,14 @@ from claimhouse.sources.delivery import Delivery
 def report_charges_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the most is billed: the known regions by their total charges."""
     sources = Delivery.from_folder(spark, source_dir)
-    fact = facts_from_sources(sources)
+    fact = weighted_facts(sources)
     return dashboard.charges_by_region(fact, dim_facility(sources.facilities))
 
 
 def report_claims_by_admission_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which kinds of admission are the most common."""
     sources = Delivery.from_folder(spark, source_dir)
-    fact = facts_from_sources(sources)
+    fact = weighted_facts(sources)
     return dashboard.claims_by_admission_type(fact, dim_patient(sources.claims))
 
 
@@ -32,7 +32,7 @@ def report_units_by_quarter(
     spark: SparkSession, source_dir: str, year: int = dashboard.DEFAULT_YEAR
 ) -> DataFrame:
     """How the billed units spread over the quarters of a year."""
-    fact = facts_from_sources(Delivery.from_folder(spark, source_dir), units=True)
+    fact = weighted_facts(Delivery.from_folder(spark, source_dir), units=True)
     return dashboard.units_by_quarter(fact, year)
 
 
@@ -41,7 +41,7 @@ def report_top_payers_by_claims(
 ) -> DataFrame:
     """The payers that answer the most claims."""
     sources = Delivery.from_folder(spark, source_dir)
-    fact = facts_from_sources(sources, payments=True)
+    fact = weighted_facts(sources, payments=True)
     return dashboard.top_payers_by_claims(fact, dim_payer(sources.remittances), limit)
 
 
@@ -50,19 +50,19 @@ def report_top_payers_by_paid(
 ) -> DataFrame:
     """The payers that pay the most."""
     sources = Delivery.from_folder(spark, source_dir)
-    fact = facts_from_sources(sources, payments=True)
+    fact = weighted_facts(sources, payments=True)
     return dashboard.top_payers_by_paid(fact, dim_payer(sources.remittances), limit)
 
 
 def report_paid_vs_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every point of the chart of paid against billed amounts."""
-    fact = facts_from_sources(Delivery.from_folder(spark, source_dir), payments=True)
+    fact = weighted_facts(Delivery.from_folder(spark, source_dir), payments=True)
     return dashboard.paid_vs_charges(fact)
 
 
 def paid_vs_charges_density(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chart of paid against billed amounts as a heat map of all its points."""
-    fact = facts_from_sources(Delivery.from_folder(spark, source_dir), payments=True)
+    fact = weighted_facts(Delivery.from_folder(spark, source_dir), payments=True)
     return scatter.density(fact)
 
 
@@ -70,12 +70,12 @@ def paid_vs_charges_sample(
     spark: SparkSession, source_dir: str, size: int = scatter.SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
     """The chart of paid against billed amounts as a fair, repeatable sample of its points."""
-    fact = facts_from_sources(Delivery.from_folder(spark, source_dir), payments=True)
+    fact = weighted_facts(Delivery.from_folder(spark, source_dir), payments=True)
     return scatter.sample(fact, size, seed)
 
 
 def dashboard_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why report totals differ: the facts and charges that each dimension drops or multiplies."""
     sources = Delivery.from_folder(spark, source_dir)
-    fact = facts_from_sources(sources, dates=True, payments=True)
+    fact = weighted_facts(sources, dates=True, payments=True)
     return dimension_coverage(fact, all_dimensions(sources))

@@ -26,8 +26,8 @@ from claimhouse.session import concurrently
 from claimhouse.sources.files import OwnFolder, SharedPath
 from claimhouse.sources.scratch import scratch_location
 
-# Upserts that may pile up beside a table before they are folded into it.
-MAX_PENDING_UPSERTS = 16
+# Appends and upserts that may pile up beside a table before it is rewritten in one piece.
+MAX_PENDING_CHANGES = 30
 
 _COMMITS = "_commits"
 _REVISION = "_revision"
@@ -64,7 +64,7 @@ class Namespace:
         self._notes: dict[str, Any] = {}
         commits = [name for name in (self._root / _COMMITS).names() if name.endswith(".json")]
         if commits:
-            self._load(commits[-1])
+            self._load(int(commits[-1].removesuffix(".json")))
 
     @classmethod
     def at(cls, spark: SparkSession, location: str | None) -> Namespace:
@@ -92,6 +92,11 @@ class Namespace:
             changes = latest_rows(changes, table.keys, [_REVISION], values)
         return untouched.unionByName(changes.drop(_REVISION))
 
+    def reload(self) -> None:
+        """Catch up with what other runs have published since."""
+        while self._commit_file(self._commit + 1).exists():
+            self._load(self._commit + 1)
+
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its own name."""
         for name in self.tables():
@@ -120,7 +125,7 @@ class Namespace:
         """Add rows to a table, creating it if needed; return the added rows as stored."""
         if name not in self:
             return self.replace(name, rows)
-        table = self._tables[name]
+        table = self._with_room_for_change(name)
         rows = _conform(rows, table)
         folder = self._write(name, rows)
         self._set_table(name, replace(table, folders=[*table.folders, folder]))
@@ -133,9 +138,7 @@ class Namespace:
         """
         if name not in self:
             return self.replace(name, rows)
-        if len(self._tables[name].upserts) >= MAX_PENDING_UPSERTS:
-            self.compact(name)
-        table = self._tables[name]
+        table = self._with_room_for_change(name)
         rows = _conform(rows, table)
         revision = F.lit(len(table.upserts)).cast("long")
         folder = self._write(name, rows.withColumn(_REVISION, revision))
@@ -187,7 +190,8 @@ class Namespace:
         """
         if self._open_transactions:
             raise RuntimeError("Folders cannot be released inside a transaction")
-        used = Namespace(self.spark, self.location)._used_folders()
+        self.reload()
+        used = self._used_folders()
         for folder in self._own_folders:
             if folder.name not in used:
                 folder.remove()
@@ -198,6 +202,12 @@ class Namespace:
         unused = set(filter(_TABLE_FOLDER.fullmatch, self._root.names())) - self._used_folders()
         return [f"{self.location}/{name}" for name in sorted(unused)]
 
+    def _with_room_for_change(self, name: str) -> _Table:
+        table = self._tables[name]
+        if len(table.folders) + len(table.upserts) > MAX_PENDING_CHANGES:
+            self.replace(name, self.read(name))
+        return self._tables[name]
+
     def _used_folders(self) -> set[str]:
         return {name for table in self._tables.values() for name in table.folders + table.upserts}
 
@@ -220,17 +230,20 @@ class Namespace:
         with self._lock, self.transaction():
             self._tables[name] = table
 
-    def _load(self, commit: str) -> None:
-        state = json.loads((self._root / f"{_COMMITS}/{commit}").read_text())
-        self._commit = int(commit.removesuffix(".json"))
+    def _commit_file(self, commit: int) -> SharedPath:
+        return self._root / f"{_COMMITS}/{commit:012d}.json"
+
+    def _load(self, commit: int) -> None:
+        state = json.loads(self._commit_file(commit).read_text())
+        self._commit = commit
         self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
         self._notes = state["notes"]
 
     def _publish(self) -> None:
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        commit = self._root / f"{_COMMITS}/{self._commit + 1:012d}.json"
+        state = json.dumps({"tables": tables, "notes": self._notes})
         try:
-            commit.create_text(json.dumps({"tables": tables, "notes": self._notes}))
+            self._commit_file(self._commit + 1).create_text(state)
         except FileExistsError:
             raise ConcurrentChangeError(f"{self.location} was changed by another writer") from None
         self._commit += 1

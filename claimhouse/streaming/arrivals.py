@@ -13,6 +13,8 @@ from claimhouse.sources.schemas import declared_schema
 
 REPLAY_BATCHES = 3
 
+_MAX_ROWS_PER_COPIED_FILE = 200_000
+
 
 def arriving_rows(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -40,8 +42,9 @@ def replayed_rows(
         folder = table_location(source_dir, table)
         if len(rows.inputFiles()) < batches:
             folder = f"{target.location}/_streams/{table}-{uuid4().hex}"
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            rows_per_file = min(math.ceil(rows.count() / batches), _MAX_ROWS_PER_COPIED_FILE)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
             rows = spark.read.schema(rows.schema).parquet(folder)
-        target.set_note(replay, [folder, max(len(rows.inputFiles()) // batches, 1)])
+        target.set_note(replay, [folder, math.ceil(len(rows.inputFiles()) / batches)])
     folder, files_per_batch = target.note(replay)
     return arriving_rows(spark, folder, table, files_per_batch)

@@ -18,6 +18,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _POLL_SECONDS = 0.05
@@ -74,20 +75,23 @@ def upserting(totals: DataFrame, target: Namespace, table: str, keys: Sequence[s
 
 
 def merging(
-    rows: DataFrame, target: Namespace, table: str, merge: Callable[[DataFrame], None]
+    rows: DataFrame, target: Namespace, table: str, merge: Callable[[DataFrame], object]
 ) -> StreamJob:
     """Call ``merge`` once for each batch, publishing its changes together with the batch number."""
     last_merged = f"last_batch_of_{table}"
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= target.note(last_merged, -1):
+            # The run stopped just after publishing this batch. Spark's state must still advance.
+            batch.write.format("noop").mode("append").save()
             return
         target.release()
         with target.transaction():
             merge(batch)
             target.set_note(last_merged, batch_id)
 
-    return StreamJob(target, table, _writer(rows, target, table).foreachBatch(merge_once))
+    writer = _writer(rows, target, table).outputMode("update").foreachBatch(merge_once)
+    return StreamJob(target, table, writer)
 
 
 def _writer(rows: DataFrame, target: Namespace, table: str) -> DataStreamWriter:

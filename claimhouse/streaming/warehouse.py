@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from claimhouse.model import details, dimensions
 from claimhouse.plans.staging import STAGING_TABLES
 from claimhouse.sources.namespace import Namespace
 from claimhouse.sources.schemas import CHARGE_LINES
-from claimhouse.streaming.sinks import StreamJob, appending, upserting
+from claimhouse.streaming.sinks import StreamJob, appending, merging, upserting
 
 
 def stage_charge_lines(charge_lines: DataFrame, target: Namespace) -> StreamJob:
@@ -30,6 +32,18 @@ def dim_provider(claims: DataFrame, target: Namespace) -> StreamJob:
 
 
 def dim_patient(claims: DataFrame, target: Namespace) -> StreamJob:
-    """Append each combination of patient keys and admission codes when it is first seen."""
-    first_seen = dimensions.patient_combinations(claims).dropDuplicates()
-    return appending(first_seen, target, dimensions.DIM_PATIENT)
+    """Append each combination of patient keys and admission codes when it is first seen.
+
+    A streaming ``dropDuplicates`` shuffles every copy to one task, whereas an aggregate combines
+    them first. A combination is new if the batch that last saw it is also the first that did.
+    """
+    combinations = dimensions.patient_combinations(claims)
+    first_seen = (
+        combinations.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*combinations.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    table = dimensions.DIM_PATIENT
+    return merging(first_seen, target, table, partial(target.append, table))
