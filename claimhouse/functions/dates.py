@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def in_year(day: Column, year: int) -> Column:
+    """Whether the day is in the year, as a range that a Parquet scan can skip data by."""
+    return day.between(date(year, 1, 1), date(year, 12, 31))
+
+
 def calendar_attributes(day: Column | str) -> dict[str, Column]:
     """The attributes of the date dimension, by column name.
 

@@ -9,43 +9,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.parsing import whole_number
-from claimhouse.learning.features import TRAINING_CUTOFF, charge_level, label_text, with_features
+from claimhouse.learning.features import (
+    TRAINING_CUTOFF,
+    WEIGHT,
+    FeatureSet,
+    charge_level,
+    label_text,
+)
 from claimhouse.model.ledger import current_claims
 from claimhouse.sources.scratch import materialize
 
 # Admission types are codes of one or two digits, so there are no more classes than this.
 MAX_TYPES = 99
 
-_CLUES = ("admission_source", "specialty", "charge_level")
+_CLUES = FeatureSet(numbers=(), categories=("source", "specialty", "charge_level"), slots=8192)
 
 
 def impute_admission_type(claims: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The ``predicted_type`` of each claim that has no readable type, no date or a later one.
 
-    A naive Bayes model learns, in one pass over the typed claims billed before ``cutoff``, how the
-    type goes with where the patient came from, the physician's specialty and the size of the bill.
+    A naive Bayes model learns, from the typed claims billed before ``cutoff``, how the type goes
+    with where the patient came from, the physician's specialty and the size of the bill.
     """
     actual = F.col("actual_type")
-    examples = materialize(
-        current_claims(claims)
-        .withColumn("actual_type", F.nullifzero(whole_number("admissiontype")))
-        .select(
+    described = materialize(
+        current_claims(claims).select(
             "claimid",
-            actual,
-            (actual.isNotNull() & (F.col("billed_date") < cutoff)).eqNullSafe(True).alias("training"),
-            label_text("admissionsource").alias("admission_source"),
+            "billed_date",
+            F.nullifzero(whole_number("admissiontype")).alias("actual_type"),
+            label_text("admissionsource").alias("source"),
             label_text("attendingphysiciantaxonomy").alias("specialty"),
             charge_level().alias("charge_level"),
         )
     )
-    examples = with_features(examples, {}, {clue: F.col(clue) for clue in _CLUES}, slots=8192)
-    training, unknown = examples.where("training"), examples.where(~F.col("training"))
+    teaches = actual.isNotNull() & (F.col("billed_date") < cutoff).eqNullSafe(True)
+    training, others = described.where(teaches), described.where(~teaches)
     commonest = training.groupBy(actual).count().orderBy(F.desc("count"), actual).take(MAX_TYPES)
     if not commonest:
-        return unknown.select("claimid", actual, F.lit(None).cast("bigint").alias("predicted_type"))
+        return others.select("claimid", actual, F.lit(None).cast("bigint").alias("predicted_type"))
 
     types = F.lit([row.actual_type for row in commonest]).cast("array<bigint>")
-    labelled = training.withColumn("label", F.array_position(types, actual) - 1).where("label >= 0")
-    scored = NaiveBayes(smoothing=0.02).fit(labelled).transform(unknown)
+    type_index = F.array_position(types, actual) - 1
+    examples = _CLUES.examples(training.where(type_index >= 0), type_index)
+    model = NaiveBayes(weightCol=WEIGHT, smoothing=0.02).fit(examples)
     predicted = types[F.col("prediction").cast("int")].alias("predicted_type")
-    return scored.select("claimid", actual, predicted)
+    return model.transform(_CLUES.add(others)).select("claimid", actual, predicted)

@@ -2,35 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.functions.defaults import or_unknown
+from claimhouse.functions.defaults import or_unknown, or_zero
+from claimhouse.sources.scratch import materialize
 
 # Claims billed before this day are learned from; those billed on or after it are predicted.
 TRAINING_CUTOFF = date(2023, 1, 1)
 
 FEATURES = "features"
+LABEL = "label"
+WEIGHT = "weight"
 
 
-def with_features(
-    rows: DataFrame, numbers: Mapping[str, Column], categories: Mapping[str, Column], slots: int
-) -> DataFrame:
-    """Add the vector ``FEATURES``. A null number counts as 0, and null is a category of its own.
+@dataclass(frozen=True)
+class FeatureSet:
+    """The columns that a model sees. A null number counts as 0, and null is a category of its own.
 
-    Categories are hashed into ``slots`` positions, so the model's size does not grow with the
-    data, no pass is needed to list their values, and an unseen value is no special case.
+    Categories are hashed into ``slots`` positions, so the model's size does not grow with the data,
+    no pass is needed to list their values, and an unseen value is no special case.
     """
-    numeric = {f"_{name}": F.coalesce(c.cast("double"), F.lit(0.0)) for name, c in numbers.items()}
-    labels = {f"_{name}": or_unknown(c.cast("string")) for name, c in categories.items()}
-    hasher = FeatureHasher(inputCols=list(labels), outputCol="_hashed", numFeatures=slots)
-    assembler = VectorAssembler(inputCols=[*numeric, "_hashed"], outputCol=FEATURES)
-    vectors = assembler.transform(hasher.transform(rows.withColumns({**numeric, **labels})))
-    return vectors.select(*rows.columns, FEATURES)
+
+    numbers: Sequence[str]
+    categories: Sequence[str]
+    slots: int
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``FEATURES``."""
+        numeric = {f"_{name}": or_zero(F.col(name).cast("double")) for name in self.numbers}
+        texts = {f"_{name}": or_unknown(F.col(name).cast("string")) for name in self.categories}
+        hasher = FeatureHasher(inputCols=list(texts), outputCol="_hashed", numFeatures=self.slots)
+        assembler = VectorAssembler(inputCols=[*numeric, "_hashed"], outputCol=FEATURES)
+        vectors = assembler.transform(hasher.transform(rows.withColumns(numeric | texts)))
+        return vectors.select(*rows.columns, FEATURES)
+
+    def examples(self, rows: DataFrame, label: Column) -> DataFrame:
+        """Training examples with ``FEATURES``, ``LABEL`` and ``WEIGHT``.
+
+        Rows that look alike to the model become one weighted example. The fit is the same, but its
+        iterations no longer cost more as the number of claims grows.
+        """
+        alike = rows.groupBy(*self.numbers, *self.categories, label.cast("double").alias(LABEL))
+        return self.add(materialize(alike.agg(F.count("*").alias(WEIGHT))))
 
 
 def label_text(column: str) -> Column:

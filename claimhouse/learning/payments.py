@@ -6,6 +6,7 @@ ledger with the ``HEADER_INPUTS``, payments and facility labels.
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,10 +18,18 @@ from pyspark.sql import functions as F
 from claimhouse.functions.defaults import or_zero
 from claimhouse.functions.money import ratio
 from claimhouse.functions.parsing import whole_number
-from claimhouse.learning.features import TRAINING_CUTOFF, charge_level, label_text, with_features
+from claimhouse.learning.features import (
+    LABEL,
+    TRAINING_CUTOFF,
+    WEIGHT,
+    FeatureSet,
+    charge_level,
+    label_text,
+)
+from claimhouse.model.ledger import LEDGER_HEADER
 from claimhouse.sources.scratch import materialize
 
-HEADER_INPUTS = ("providerid", "totalcharges", "estamtdue", "attendingphysiciannpi", "admissiontype")
+HEADER_INPUTS = (*LEDGER_HEADER, "attendingphysiciannpi", "admissiontype")
 
 # Shares of the charge beyond this come from errors in the amounts, and count as this.
 _MAX_SHARE = 2.0
@@ -32,8 +41,16 @@ _ORDINARY_ERROR = 0.03
 _AMOUNT_PENALTY = 0.1
 _RISK_PENALTY = 5.0
 
-_RISK_NUMBERS = ("no_physician", "charge_level")
-_RISK_CATEGORIES = ("admission_type", "hospitaltype", "region")
+_AMOUNT_FEATURES = FeatureSet(
+    numbers=("expected_share", "no_estimate", "no_physician", "charge_level"),
+    categories=("hospitaltype_without_estimate",),
+    slots=256,
+)
+_RISK_FEATURES = FeatureSet(
+    numbers=("no_physician", "charge_level"),
+    categories=("admission_type", "hospitaltype"),
+    slots=2048,
+)
 
 
 def predict_paid_amount(ledger: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -41,29 +58,22 @@ def predict_paid_amount(ledger: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Da
 
     A linear model predicts the share of the charge that is paid, mainly from the share that the
     hospital expects. It is fitted twice, the second time with less weight on large errors, so it
-    tells the typical payment rather than a mean pulled down by refusals. Each fit is one pass over
-    the data. With nothing to learn from, the hospital's estimate stands.
+    tells the typical payment rather than a mean pulled down by refusals. With nothing to learn
+    from, the hospital's estimate stands.
     """
-    no_estimate = F.col("expected_share").isNull()
-    numbers = {name: F.col(name) for name in ("expected_share", *_RISK_NUMBERS)}
-    claims = with_features(
-        _examples(ledger, cutoff).withColumn("label", _share_of_charge("paid")),
-        {**numbers, "no_estimate": no_estimate},
-        {"hospital_without_estimate": F.when(no_estimate, F.col("hospitaltype"))},
-        slots=256,
-    )
-    training, new = claims.where("training"), claims.where(~F.col("training"))
-    size, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
+    training, new = _split(ledger, cutoff)
+    examples = _AMOUNT_FEATURES.examples(training, _share_of_charge("paid"))
+    size, lowest, highest = examples.agg(F.sum(WEIGHT), F.min(LABEL), F.max(LABEL)).first()
     if lowest == highest:
         scored = new.withColumn("prediction", F.lit(lowest) if size else or_zero("expected_share"))
     else:
         regression = LinearRegression(
-            solver="normal", regParam=_AMOUNT_PENALTY / size, standardization=False
+            weightCol=WEIGHT, regParam=_AMOUNT_PENALTY / size, standardization=False
         )
-        error = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_ORDINARY_ERROR))
-        first_fit = regression.fit(training).transform(training)
-        reweighted = first_fit.withColumn("weight", _ORDINARY_ERROR / error).drop("prediction")
-        scored = regression.setWeightCol("weight").fit(reweighted).transform(new)
+        error = F.greatest(F.abs(F.col(LABEL) - F.col("prediction")), F.lit(_ORDINARY_ERROR))
+        first_fit = regression.fit(examples).transform(examples)
+        reweighted = first_fit.withColumn(WEIGHT, F.col(WEIGHT) * _ORDINARY_ERROR / error)
+        scored = regression.fit(reweighted.drop("prediction")).transform(_AMOUNT_FEATURES.add(new))
     return scored.select(
         "claimid",
         F.col("paid").alias("actual_paid"),
@@ -74,50 +84,50 @@ def predict_paid_amount(ledger: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Da
 def predict_nonpayment(ledger: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The ``risk`` that each claim billed from ``cutoff`` on is answered without being paid.
 
-    It comes from a logistic regression. Claims with equal features are counted into one weighted
-    example first, so the iterations cost the same however many claims there are. While the earlier
-    claims all ended alike, every claim gets their smoothed rate.
+    It comes from a logistic regression. While the earlier claims all ended alike, every claim gets
+    their smoothed rate.
     """
-    claims = _examples(ledger, cutoff).withColumn("unpaid", F.col("paid") <= 0)
-    new = claims.where(~F.col("training"))
-    label = F.col("unpaid").cast("double").alias("label")
-    cells = claims.where("training").groupBy(*_RISK_NUMBERS, *_RISK_CATEGORIES, label).count()
-    cells = materialize(cells)
-    size, unpaid = cells.agg(or_zero(F.sum("count")), or_zero(F.sum(cells["count"] * cells.label))).first()
-    if unpaid in (0, size):
-        return new.select("claimid", "unpaid", F.lit((unpaid + 1) / (size + 2)).alias("risk"))
-    regression = LogisticRegression(regParam=_RISK_PENALTY / size, standardization=False, tol=1e-5)
-    scored = regression.fit(_with_risk_features(cells)).transform(_with_risk_features(new))
-    return scored.select("claimid", "unpaid", vector_to_array("probability")[1].alias("risk"))
-
-
-def _examples(ledger: DataFrame, cutoff: date) -> DataFrame:
-    """The answered claims before the cutoff, marked as ``training``, and all claims after it."""
+    training, new = _split(ledger, cutoff)
+    unpaid = F.col("paid") <= 0
+    examples = _RISK_FEATURES.examples(training, unpaid)
+    outcomes = Counter(dict(examples.groupBy(LABEL).sum(WEIGHT).collect()))
+    if len(outcomes) < 2:
+        scored, risk = new, F.lit((outcomes[1] + 1) / (outcomes.total() + 2))
+    else:
+        regression = LogisticRegression(
+            weightCol=WEIGHT, regParam=_RISK_PENALTY / outcomes.total(), standardization=False
+        )
+        scored = regression.fit(examples).transform(_RISK_FEATURES.add(new))
+        risk = vector_to_array("probability")[1]
+    return scored.select("claimid", unpaid.alias("unpaid"), risk.alias("risk"))
+
+
+def _split(ledger: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The answered claims billed before the cutoff, and all claims billed from then on."""
     earlier, answered = F.col("billed_date") < cutoff, F.col("remittances") > 0
+    no_estimate = or_zero("estamtdue") <= 0
     priced = ledger.where(F.col("billed_date").isNotNull() & (F.col("totalcharges") > 0))
-    return materialize(
+    claims = materialize(
         priced.where(answered | ~earlier).select(
             "claimid",
+            "billed_date",
             "totalcharges",
-            earlier.alias("training"),
             F.when(answered, F.col("paid")).alias("paid"),
-            F.when(F.col("estamtdue") > 0, _share_of_charge("estamtdue")).alias("expected_share"),
+            no_estimate.alias("no_estimate"),
+            F.when(~no_estimate, _share_of_charge("estamtdue")).alias("expected_share"),
             (or_zero(whole_number("attendingphysiciannpi")) == 0).alias("no_physician"),
             charge_level().alias("charge_level"),
             whole_number("admissiontype").alias("admission_type"),
             label_text("hospitaltype").alias("hospitaltype"),
-            label_text("region").alias("region"),
+            F.when(no_estimate, label_text("hospitaltype")).alias("hospitaltype_without_estimate"),
         )
     )
-
-
-def _with_risk_features(rows: DataFrame) -> DataFrame:
-    numbers = {name: F.col(name) for name in _RISK_NUMBERS}
-    return with_features(rows, numbers, {name: F.col(name) for name in _RISK_CATEGORIES}, slots=4096)
+    return claims.where(earlier), claims.where(~earlier)
 
 
 def _share_of_charge(amount: str) -> Column:
-    return _within_bounds(ratio(F.col(amount), F.col("totalcharges")))
+    """The amount as a share of the charge, in whole percent."""
+    return F.rint(_within_bounds(ratio(F.col(amount), F.col("totalcharges"))) * 100) / 100
 
 
 def _within_bounds(share: Column) -> Column:

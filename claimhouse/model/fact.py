@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.functions.dates import day_of
+from claimhouse.functions.dates import day_of, in_year
 from claimhouse.functions.defaults import NO_ID, or_unknown, or_zero
 from claimhouse.model import dimensions
 from claimhouse.model.details import claim_payments, claim_units
@@ -112,18 +112,22 @@ def weighted_facts(
     dates: bool = False,
     units: bool = False,
     payments: bool = False,
+    billed_year: int | None = None,
 ) -> DataFrame:
     """The fact straight from the sources, as ``weighted_headers`` with the parts asked for.
 
     Reports and checks come out the same on these rows as on the stored fact, without the cost of
-    multiplying, numbering and storing them.
+    multiplying, numbering and storing them. ``billed_year`` keeps one year's facts and is applied
+    to the scan, which a later filter cannot reach once the rows have been salted.
     """
     claims = sources.claims
+    if billed_year is not None:
+        claims = claims.where(in_year(day_of("billeddate"), billed_year))
     headers = weighted_headers(
         claims,
         dimensions.dim_facility(sources.facilities, rules),
-        dimensions.dim_patient(claims, rules),
-        dimensions.dim_date(claims) if dates else None,
+        dimensions.dim_patient(sources.claims, rules),
+        dimensions.dim_date(sources.claims) if dates else None,
     )
     if not (units or payments):
         return headers

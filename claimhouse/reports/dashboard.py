@@ -7,11 +7,10 @@ large a hospital, patient or payer is. Facts whose key is not in the dimension d
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimhouse.functions.dates import in_year
 from claimhouse.functions.defaults import UNKNOWN
 from claimhouse.functions.money import GRAND_TOTAL, SUBTOTAL
 from claimhouse.operators.weights import COPIES, copies, expand, weighted
@@ -42,7 +41,7 @@ def units_by_quarter(fact: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     The fact carries its day, so the year is a filter on the scan and ``dim_date`` is not needed.
     """
     return (
-        fact.where(F.col("billed_date").between(date(year, 1, 1), date(year, 12, 31)))
+        fact.where(in_year(F.col("billed_date"), year))
         .groupBy(F.quarter("billed_date").alias("quarter"))
         .agg(F.sum(weighted(fact, "total_units")).alias("total_units"))
         .orderBy("quarter")

@@ -32,7 +32,7 @@ def report_units_by_quarter(
     spark: SparkSession, source_dir: str, year: int = dashboard.DEFAULT_YEAR
 ) -> DataFrame:
     """How the billed units spread over the quarters of a year."""
-    fact = weighted_facts(Delivery.from_folder(spark, source_dir), units=True)
+    fact = weighted_facts(Delivery.from_folder(spark, source_dir), units=True, billed_year=year)
     return dashboard.units_by_quarter(fact, year)
 
 

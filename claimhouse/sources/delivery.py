@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimhouse.operators.combine import union_all
-from claimhouse.sources.files import SharedPath
 from claimhouse.sources.schemas import CHARGE_LINES, CLAIMS, FACILITIES, REMITTANCES, SOURCE_COLUMNS
 
 # The next delivery lies beside the base tables, under their names with this ending.
@@ -79,18 +79,15 @@ class Delivery:
         return {name: self.table(name) for name in SOURCE_COLUMNS}
 
     def file_version(self) -> str | None:
-        """A token that changes when the tables' files do, found without reading any row.
-
-        It covers every file name, and the time and size of each table's first file, which tell
-        when a table was rewritten under the same names. Tables without files have no version.
-        """
-        parts = []
-        for rows in self.tables().values():
-            files = sorted(rows.inputFiles())
-            if not files:
-                return None
-            parts.append((files, SharedPath.from_uri(rows.sparkSession, files[0]).stamp()))
-        return _digest(parts)
+        """A token for the names, sizes and times of the tables' files; none if a table has none."""
+        tables = list(self.tables().values())
+        files = [sorted(rows.inputFiles()) for rows in tables]
+        if not all(files):
+            return None
+        paths = [unquote(uri) for uris in files for uri in uris]
+        listing = tables[0].sparkSession.read.format("binaryFile").load(paths)
+        stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return _digest((paths, listing.agg(stamp).first()[0]))
 
     def fingerprint(self, *tables: str) -> str:
         """A token for the rows of the named tables, whatever their order, files or location."""

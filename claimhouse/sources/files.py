@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from contextlib import closing
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,11 +17,6 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def from_uri(cls, spark: SparkSession, uri: str) -> SharedPath:
-        """The path behind a percent-encoded URI, such as ``DataFrame.inputFiles`` returns."""
-        return cls(spark, unquote(uri))
-
     def __str__(self) -> str:
         return self._location
 
@@ -38,11 +32,6 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def stamp(self) -> tuple[int, int]:
-        """Modification time and total bytes, which change when the content is rewritten."""
-        modified = self._files.getFileStatus(self._path).getModificationTime()
-        return modified, self._files.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -6,11 +6,14 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from claimhouse import Namespace
 from claimhouse.definitions import sql_definition
 from claimhouse.sources.delivery import DELTA_SUFFIX
 from claimhouse.sources.schemas import SOURCE_COLUMNS
@@ -61,17 +64,28 @@ def frame(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 
 
-def query_sources(folder, sql):
-    """The column names and rows of a DuckDB query over a folder of source tables."""
+@contextmanager
+def _database_over(folder):
     with duckdb.connect() as database:
         for table in ALL_TABLES:
             location = Path(folder) / f"{table}.parquet"
             files = location / "*.parquet" if location.is_dir() else location
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        yield database
+
+
+def query_sources(folder, sql):
+    """The column names and rows of a DuckDB query over a folder of source tables."""
+    with _database_over(folder) as database:
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
 
+def defined_table(folder, definition):
+    with _database_over(folder) as database:
+        return database.execute(sql_definition(definition)).df()
+
+
 def defined_rows(folder, definition):
     return query_sources(folder, sql_definition(definition))[1]
 
@@ -121,3 +135,19 @@ def session_settings(spark, settings):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_after_writing(table):
+    """Expect the job in the block to die with part of ``table`` written but not published."""
+    write = Namespace._write
+
+    def write_and_stop(namespace, name, rows):
+        if name != table:
+            return write(namespace, name, rows)
+        write(namespace, name, rows.limit(1))
+        raise InterruptedError("stopped for the test")
+
+    with patch.object(Namespace, "_write", write_and_stop):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
