@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from claimhouse.functions.defaults import identifies
 from claimhouse.model.ledger import with_facility
 from claimhouse.operators.combine import side_by_side
+from claimhouse.operators.skew import few_partitions
 from claimhouse.sources.schemas import CLAIMS
 
-# 2^16 registers: at most 64 KB per sketch, for a standard error of 0.4%.
-SKETCH_BITS = 16
+# 2^15 registers: at most 32 KB per sketch, for a standard error of 0.6%.
+SKETCH_BITS = 15
 
 
 def patient_sketches(claims: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def claim_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     sketch = F.hll_sketch_agg("claimid", SKETCH_BITS).alias("sketch")
     summary = F.struct(F.count("*").alias("row_count"), sketch)
-    summaries = side_by_side(*(rows.agg(summary.alias(name)) for name, rows in tables.items()))
+    summaries = side_by_side(
+        *(few_partitions(rows).agg(summary.alias(name)) for name, rows in tables.items())
+    )
     per_table = summaries.withColumn("headers", F.col(CLAIMS)["sketch"]).unpivot(
         "headers", list(tables), "table_name", "summary"
     )

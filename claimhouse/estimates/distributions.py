@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.money import AMOUNT
 from claimhouse.functions.parsing import whole_number
+from claimhouse.operators.skew import few_partitions
 
 PAYMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -46,7 +47,7 @@ def frequent_physicians(claims: DataFrame, share: float = FREQUENT_SHARE) -> Dat
     """
     numbers = claims.select(whole_number("attendingphysiciannpi").alias("number"))
     named = numbers.where(F.col("number") != 0)
-    counters = named.stat.freqItems(["number"], share).toDF("candidates")
+    counters = few_partitions(named).stat.freqItems(["number"], share).toDF("candidates")
     # Spark allows at most 10,000 counters, which bounds both the broadcast and the window.
     candidates = F.broadcast(counters.select(F.explode("candidates").alias("attending_npi")))
     return (

@@ -23,15 +23,17 @@ def whole_number(column: str) -> Column:
     A sign, a fraction, an exponent and outer spaces are allowed, so ``' 2.5 '`` is 3 and ``'1e2'``
     is 100. Any other text, and any value beyond 64 bits, is null.
     """
-    text = F.col(column).cast("string")
+    text = f"cast(`{column}` AS string)"
     # Extreme exponents are settled on the double, which keeps them out of decimal arithmetic.
-    magnitude = F.abs(text.try_cast("double"))
-    return (
-        F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("bigint"))
-        .when(~text.rlike(_DECIMAL_NUMBER), None)
-        .when(magnitude < 0.25, 0)
-        .when(magnitude < 1e19, text.try_cast("decimal(38,0)").try_cast("bigint"))
-    )
+    magnitude = f"abs(try_cast({text} AS double))"
+    return F.expr(f"""
+        CASE
+            WHEN {text} RLIKE r'{_PLAIN_DIGITS}' THEN try_cast({text} AS bigint)
+            WHEN {text} NOT RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
+            WHEN {magnitude} < 0.25 THEN 0
+            WHEN {magnitude} < 1e19 THEN try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)
+        END
+    """)
 
 
 def local_timestamp(column: str, formats: Sequence[str] = ()) -> Column:

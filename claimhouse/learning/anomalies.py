@@ -14,7 +14,7 @@ from claimhouse.functions.parsing import whole_number
 from claimhouse.learning.features import label_text
 from claimhouse.operators.numbering import number_rows
 from claimhouse.operators.quantiles import exact_percentiles
-from claimhouse.operators.skew import NO_HOT_KEYS
+from claimhouse.operators.skew import NO_HOT_KEYS, look_up_small
 from claimhouse.operators.weights import COPIES
 from claimhouse.sources.scratch import materialize
 
@@ -29,6 +29,10 @@ _NORMAL_IQR = 1.349
 # Keeps a group whose claims nearly all agree from making a trifling difference look extreme.
 _MIN_SPREAD = 0.05
 
+# Charges and units are compared by their logarithms, and none or less counts as this far below.
+_NOT_POSITIVE_Z = -4.0
+_QUANTITIES = {"charges": "totalcharges", "units": "total_units"}
+
 _SHOWN = ("claimid", "providerid", "totalcharges", "total_units", "paid", "adjusted")
 
 
@@ -46,14 +50,11 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
     claims = materialize(ledger.withColumns(measures).select(*_SHOWN, peer_group, *measures))
     norms = materialize(_peer_norms(claims, list(measures)))
 
-    distances = {
-        f"{name}_z": (F.col(name) - F.col(f"{name}_norm.median")) / F.col(f"{name}_norm.spread")
-        for name in measures
-    }
+    distances = {f"{name}_z": _distance(name) for name in measures}
     score = F.sqrt(reduce(operator.add, (or_zero(F.pow(z, 2)) for z in distances)))
     reason = F.greatest(*map(_deviation, measures))["reason"]
     scored = (
-        claims.join(norms, "peer_group", "left")
+        look_up_small(claims, norms, "peer_group")
         .withColumns(distances)
         .select(*_SHOWN, "peer_group", score.alias("score"), reason.alias("reason"), *distances)
     )
@@ -61,16 +62,21 @@ def anomaly_scores(ledger: DataFrame) -> DataFrame:
 
 
 def _measures() -> dict[str, Column]:
-    """The compared measures. asinh tames long tails like a logarithm, but allows 0 and below."""
-    charges, answered = F.col("totalcharges"), F.col("remittances") > 0
-    measures = {
-        "charges": charges,
-        "units": F.col("total_units"),
-        "unit_price": ratio(charges, F.col("total_units")),
-        "paid_share": F.when(answered, ratio(F.col("paid"), charges)),
-        "adjusted_share": F.when(answered, ratio(F.col("adjusted"), charges)),
+    """The compared measures. They use the size of the charge, so a wrong sign counts only once."""
+    charges, units = F.abs("totalcharges"), F.abs("total_units")
+
+    def share(amount: str) -> Column:
+        # asinh tames a long tail like a logarithm, but allows refusals and reversals.
+        part = F.when(F.col("remittances") > 0, ratio(F.col(amount), charges))
+        return F.signum(part) * F.asinh(F.abs(part))
+
+    return {
+        "charges": F.ln(charges),
+        "units": F.ln(units),
+        "unit_price": F.ln(ratio(charges, units)),
+        "paid_share": share("paid"),
+        "adjusted_share": share("adjusted"),
     }
-    return {name: F.signum(value) * F.asinh(F.abs(value)) for name, value in measures.items()}
 
 
 def _peer_norms(claims: DataFrame, measures: list[str]) -> DataFrame:
@@ -92,11 +98,19 @@ def _peer_norms(claims: DataFrame, measures: list[str]) -> DataFrame:
     own = F.struct("median", spread.alias("spread"))
     overall = F.max(F.when(F.col("peer_group").isNull(), own)).over(Window.partitionBy("measure"))
     norm = F.when(F.col("value_count") >= MIN_PEERS, own).otherwise(overall)
-    return (
-        quartiles.withColumn("norm", norm)
-        .groupBy("peer_group")
-        .agg(*(F.max(F.when(F.col("measure") == m, F.col("norm"))).alias(f"{m}_norm") for m in measures))
-    )
+    return quartiles.withColumn("norm", norm).groupBy("peer_group").agg(*map(_norm_of, measures))
+
+
+def _norm_of(measure: str) -> Column:
+    return F.max(F.when(F.col("measure") == measure, F.col("norm"))).alias(f"{measure}_norm")
+
+
+def _distance(measure: str) -> Column:
+    norm = F.col(f"{measure}_norm")
+    distance = (F.col(measure) - norm["median"]) / norm["spread"]
+    if measure in _QUANTITIES:
+        return F.when(F.col(_QUANTITIES[measure]) <= 0, _NOT_POSITIVE_Z).otherwise(distance)
+    return distance
 
 
 def _deviation(measure: str) -> Column:

@@ -16,8 +16,8 @@ from claimhouse.model import dimensions
 from claimhouse.model.details import claim_payments, claim_units
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.numbering import Numbered, number_rows
-from claimhouse.operators.skew import HotKeys, find_hot_keys, look_up
-from claimhouse.operators.weights import COPIES, expand
+from claimhouse.operators.skew import HotKeys, find_hot_keys, look_up, look_up_small
+from claimhouse.operators.weights import COPIES
 from claimhouse.sources.delivery import Delivery
 
 FACT = "fact_claims"
@@ -71,21 +71,18 @@ def weighted_headers(
         .agg(F.count("*").alias("patient_rows"))
         .where(F.col("patient_rows") > 1)
     )
-    headers = (
-        look_up(claims, [repeated_patients], "patient_key", find_hot_keys(claims, "patient_key"))
-        .join(facility_row_counts(dim_facility), "providerid", "left")
-        .select(
-            "claimid",
-            "providerid",
-            or_zero("providerid").alias("provider_id"),
-            F.nvl2(FACILITY_ROWS, "providerid", F.lit(NO_ID)).alias("facility_id"),
-            or_unknown("patient_key").alias("patient_id"),
-            day_of("billeddate").alias("billed_date"),
-            "totalcharges",
-            "estamtdue",
-            _at_least_one(FACILITY_ROWS).alias(FACILITY_ROWS),
-            (_at_least_one(FACILITY_ROWS) * _at_least_one("patient_rows")).alias(COPIES),
-        )
+    rows = look_up(claims, [repeated_patients], "patient_key", find_hot_keys(claims, "patient_key"))
+    headers = look_up_small(rows, facility_row_counts(dim_facility), "providerid").select(
+        "claimid",
+        "providerid",
+        or_zero("providerid").alias("provider_id"),
+        F.nvl2(FACILITY_ROWS, "providerid", F.lit(NO_ID)).alias("facility_id"),
+        or_unknown("patient_key").alias("patient_id"),
+        day_of("billeddate").alias("billed_date"),
+        "totalcharges",
+        "estamtdue",
+        _at_least_one(FACILITY_ROWS).alias(FACILITY_ROWS),
+        (_at_least_one(FACILITY_ROWS) * _at_least_one("patient_rows")).alias(COPIES),
     )
     return headers if dim_date is None else _with_date_id(headers, dim_date)
 
@@ -96,7 +93,7 @@ def number_headers(headers: DataFrame, first_id: int = 1) -> Numbered:
     A claim's totals cannot affect the order, so they are joined afterwards and are not sorted.
     """
     order = [F.asc_nulls_last(column) for column in ("claimid", *HEADER_COLUMNS)]
-    return number_rows(expand(headers).select(*ORIGIN_COLUMNS[1:]), order, FACT_ID, first_id)
+    return number_rows(headers.select(*ORIGIN_COLUMNS[1:], COPIES), order, FACT_ID, first_id)
 
 
 def complete_facts(origins: DataFrame, units: DataFrame, payments: DataFrame) -> DataFrame:

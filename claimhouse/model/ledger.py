@@ -17,6 +17,7 @@ from claimhouse.model.details import claim_payments, claim_units
 from claimhouse.model.dimensions import HEADER_TIMES, dim_facility
 from claimhouse.model.rules import Rules
 from claimhouse.operators.latest import latest_rows
+from claimhouse.operators.skew import look_up_small
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.schemas import CLAIMS, SOURCE_COLUMNS
 
@@ -79,8 +80,7 @@ def with_facility(rows: DataFrame, facilities: DataFrame) -> DataFrame:
     """Add the ``FACILITY_LABELS`` of each row's ``providerid``; ``'unknown'`` without a record."""
     hospitals = dim_facility(facilities, Rules(unique_keys=True))
     labels = hospitals.select(F.col("dim_facility_id").alias("providerid"), *FACILITY_LABELS)
-    labelled = rows.join(labels, "providerid", "left").fillna(UNKNOWN, FACILITY_LABELS)
-    return labelled.select(*rows.columns, *FACILITY_LABELS)
+    return look_up_small(rows, labels, "providerid").fillna(UNKNOWN, FACILITY_LABELS)
 
 
 def ledger_from_sources(

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimhouse.operators.weights import expand
 from claimhouse.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -24,14 +25,16 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows, in ``order``, into consecutive slices of about equal size.
 
     Adds ``SLICE`` and a ``POSITION`` that rises by one within a slice. The partition a row comes
-    from breaks ties, so even identical rows are spread out. The result is stored, because slice
-    boundaries are sampled and would move if they were computed again.
+    from breaks ties, so even identical rows are spread out. Weighted rows are shuffled and sorted
+    once, and only then written out. The result is stored, because slice boundaries are sampled and
+    would move if they were computed again.
     """
     return materialize(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
+        .transform(expand)
         .withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
     )
 
@@ -51,4 +54,5 @@ def number_rows(
         shifts[index] = first + numbered - first_position
         numbered += size
     shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col(SLICE)]
-    return Numbered(sliced.select((F.col(POSITION) + shift).alias(name), *rows.columns), numbered)
+    with_numbers = sliced.select((F.col(POSITION) + shift).alias(name), "*")
+    return Numbered(with_numbers.drop(SLICE, POSITION), numbered)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.operators.numbering import number_rows
+from claimhouse.operators.weights import COPIES
 
 
 def stratified_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
@@ -16,10 +17,11 @@ def stratified_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     The sorted rows are cut into ``size`` strata and one row is drawn from each, so the sample
     follows the distribution more closely than a simple random one. The strata start at a random
     row and wrap around, which gives every row the same chance although their sizes differ by one.
+    The copies of a weighted row count as separate rows.
     """
     if size < 0:
         raise ValueError("The sample size cannot be negative")
-    numbered, row_count = number_rows(rows, rows.columns, "_place", first=0)
+    numbered, row_count = number_rows(rows, rows.drop(COPIES).columns, "_place", first=0)
     if row_count <= size:
         return numbered.drop("_place")
 

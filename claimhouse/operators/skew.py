@@ -16,6 +16,7 @@ _STORED_BYTES_PER_ROW = 40
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
 _MAX_REPLICATED_ROWS = 1_000_000
+_MAX_BROADCAST_BYTES = 10 * 2**20
 _SALT = "_salt"
 
 
@@ -46,6 +47,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def few_partitions(rows: DataFrame) -> DataFrame:
+    """Prepare for a global sketch: one task merges all partial sketches, so bound their number."""
+    return rows.coalesce(shuffle_partitions(rows))
+
+
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """The hot values of the key made of the columns ``keys``, estimated from a sample of them.
 
@@ -100,6 +106,13 @@ def look_up(
     return rows.drop(_SALT)
 
 
+def look_up_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join a table that should be small. It is broadcast only if it really is."""
+    if _estimated_bytes(table) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, "left")
+    return look_up(rows, [table], key, find_hot_keys(rows, key))
+
+
 def with_group_aggregates(
     rows: DataFrame, key: str, hot: HotKeys, **aggregates: Column
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from claimhouse.model.fact import (
 )
 from claimhouse.model.rules import Rules
 from claimhouse.operators.combine import union_all
-from claimhouse.operators.skew import find_hot_keys, look_up
+from claimhouse.operators.skew import find_hot_keys, look_up, look_up_small
 from claimhouse.operators.weights import COPIES
 from claimhouse.plans.claim_totals import add_to_totals, delivered_claim_ids
 from claimhouse.plans.deliveries import apply_once
@@ -70,7 +70,7 @@ def _revised_rows(origins: DataFrame, claim_ids: DataFrame, new_facilities: Data
     delivered = claim_ids.withColumn("delivered", F.lit(True))
     rows = look_up(origins, [delivered], "claimid", find_hot_keys(origins, "claimid"))
     return materialize(
-        rows.join(facility_row_counts(new_facilities), "providerid", "left")
+        look_up_small(rows, facility_row_counts(new_facilities), "providerid")
         .where(F.col("delivered") | F.col(FACILITY_ROWS).isNotNull())
         .withColumn("facility_id", F.nvl2(FACILITY_ROWS, "providerid", "facility_id"))
         .select(*ORIGIN_COLUMNS, FACILITY_ROWS)
