@@ -1,7 +1,7 @@
 """A hospital-claims warehouse on Apache Spark: load, refresh, audit, report and analyse."""
 
 from claimhouse.model.rules import Rules
-from claimhouse.session import build_session
+from claimhouse.runtime.session import build_session
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
 

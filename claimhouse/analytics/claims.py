@@ -20,7 +20,7 @@ from claimhouse.operators.ordered import (
 )
 from claimhouse.operators.quantiles import exact_percentiles
 from claimhouse.operators.skew import find_hot_keys, look_up
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 OUTLIER_SPREADS = 3
 
@@ -80,7 +80,7 @@ def charge_structure(charge_lines: DataFrame) -> DataFrame:
 
 
 def charge_outliers(claims: DataFrame, spreads: float = OUTLIER_SPREADS) -> DataFrame:
-    """The claims more than ``spreads`` interquartile ranges above their hospital's third quartile."""
+    """The claims over ``spreads`` interquartile ranges above their hospital's third quartile."""
     charged = materialize(
         current_claims(claims, ["providerid", "totalcharges"])
         .where(is_priced_hospital_claim())

@@ -49,7 +49,7 @@ def top_claims(ledger: DataFrame, limit: int = TOP_CLAIMS) -> DataFrame:
 
 
 def patient_moves(claims: DataFrame) -> DataFrame:
-    """How often a person's claim at ``source`` is followed by one at another hospital, ``target``."""
+    """How often a person's claim at one hospital, ``source``, is followed by one at ``target``."""
     traceable = (
         F.col("providerid").isNotNull()
         & F.col("billeddate").isNotNull()

@@ -70,6 +70,33 @@ def days_to_pay(claims: DataFrame, remittances: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed({"value_count": "claims", "mean": "mean_days"})
 
 
+def refusal_recovery(remittances: DataFrame) -> DataFrame:
+    """Per payer that refused claims: how many it paid after all, how much, and how much later.
+
+    A payer refused a claim if it sent a remittance of exactly 0 before any payment. Only records
+    with a claim, a payer and a readable time count.
+    """
+    amount, time = F.col("paidamount"), F.col("modified_at")
+    refused_at, paid_at, paid = F.col("refused_at"), F.col("paid_at"), F.col("paid")
+    refused = (
+        with_remittance_time(remittances)
+        .dropna(subset=["claimid", "eobpayerid", "modified_at"])
+        .groupBy("claimid", "eobpayerid")
+        .agg(
+            F.min(F.when(amount == 0, time)).alias("refused_at"),
+            F.min(F.when(amount > 0, time)).alias("paid_at"),
+            F.sum(amount).alias("paid"),
+        )
+        .where(refused_at.isNotNull() & (paid_at.isNull() | (refused_at < paid_at)))
+    )
+    return refused.groupBy("eobpayerid").agg(
+        F.count("*").alias("refused_claims"),
+        F.count_if(paid > 0).alias("recovered_claims"),
+        total(F.when(paid > 0, paid)).alias("recovered"),
+        F.avg(F.when(paid > 0, F.datediff(paid_at, refused_at))).alias("mean_days_to_recover"),
+    )
+
+
 def mix_by_region(ledger: DataFrame, limit: int = LEADING_PAYERS) -> DataFrame:
     """Each known region's leading known payers, with their share of its claims."""
     region = Window.partitionBy("region")

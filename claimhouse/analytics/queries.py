@@ -56,6 +56,11 @@ def payer_days_to_pay(spark: SparkSession, source_dir: str) -> DataFrame:
     return payers.days_to_pay(sources.claims, sources.remittances)
 
 
+def payer_refusal_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """With which payers it is worth following up a refusal."""
+    return payers.refusal_recovery(Delivery.from_folder(spark, source_dir).remittances)
+
+
 def payer_mix_by_region(
     spark: SparkSession, source_dir: str, limit: int = payers.LEADING_PAYERS
 ) -> DataFrame:

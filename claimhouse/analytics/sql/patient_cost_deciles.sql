@@ -8,7 +8,8 @@ SELECT decile::INTEGER AS decile, count(*) AS patients, min(spent) AS min_cost,
     max(spent) AS max_cost, sum(spent) AS billed,
     sum(spent)::DOUBLE / (SELECT sum(spent) FROM people) AS billed_share
 FROM (
-    SELECT spent, 10 * (row_number() OVER (ORDER BY spent DESC) - 1) // count(*) OVER () + 1 AS decile
+    SELECT spent,
+        10 * (row_number() OVER (ORDER BY spent DESC) - 1) // count(*) OVER () + 1 AS decile
     FROM people
 )
 GROUP BY decile

@@ -8,7 +8,8 @@ SELECT providerid,
     END AS age_band,
     count(*) AS open_claims, sum(owed) AS balance
 FROM (
-    SELECT providerid, DATE '2023-12-31' - billed_date AS age, totalcharges - paid - adjusted AS owed
+    SELECT providerid, DATE '2023-12-31' - billed_date AS age,
+        totalcharges - paid - adjusted AS owed
     FROM ${claim_ledger}
 )
 WHERE age >= 0 AND owed > 0

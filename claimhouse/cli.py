@@ -16,9 +16,10 @@ from claimhouse.plans.rebuild import CHECKS, WarehouseLoad
 from claimhouse.plans.refresh import refresh_warehouse
 from claimhouse.quality.control_totals import warehouse_contents
 from claimhouse.reports import dashboard
-from claimhouse.session import build_session
+from claimhouse.runtime.session import build_session
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
+from claimhouse.sources.views import register_catalog_views, register_temporary_views
 from claimhouse.streaming.landing import STREAM_JOBS, landing_job
 
 
@@ -87,10 +88,15 @@ def _show(arguments: Arguments) -> None:
 def _sql(arguments: Arguments) -> None:
     """Run a Spark SQL query over the stored tables."""
     namespace = _open(arguments.namespace)
-    namespace.register_views()
+    register_temporary_views(namespace)
     namespace.spark.sql(arguments.query).show(arguments.rows, truncate=False)
 
 
+def _register(arguments: Arguments) -> None:
+    """Point views in a catalog database at the stored tables, for BI tools and other jobs."""
+    register_catalog_views(_open(arguments.namespace), arguments.database)
+
+
 def _run(arguments: Arguments) -> None:
     """Run one of the ready-made queries on a folder of source tables."""
     result = all_queries()[arguments.query](build_session(), arguments.folder)
@@ -152,6 +158,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="keep running, looking this often: '1 minute'")
 
     command("compact", _compact, "namespace")
+    command("register", _register, "namespace", "database")
     show = command("show", _show, "namespace")
     show.add_argument("table", nargs="?")
     sql = command("sql", _sql, "namespace", "query")

@@ -20,7 +20,7 @@ SKETCH_BITS = 15
 def patient_sketches(claims: DataFrame, facilities: DataFrame) -> DataFrame:
     """One ``sketch`` of the person tokens per ``region`` and ``billed_year``."""
     seen = claims.where(F.col("billeddate").isNotNull() & identifies("uniquepatient_key"))
-    visits = seen.select("providerid", F.year("billeddate").alias("billed_year"), "uniquepatient_key")
+    visits = seen.withColumn("billed_year", F.year("billeddate"))
     return (
         with_facility(visits, facilities)
         .groupBy("region", "billed_year")

@@ -29,7 +29,8 @@ def payment_quantiles(remittances: DataFrame) -> DataFrame:
         cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))
         return (cents.cast("decimal(18,0)") / 100).cast(AMOUNT)
 
-    sketch = F.kll_sketch_agg_bigint((F.col("paidamount") * 100).cast("bigint"), QUANTILE_SKETCH_SIZE)
+    paid_cents = (F.col("paidamount") * 100).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(paid_cents, QUANTILE_SKETCH_SIZE)
     return (
         remittances.where(F.col("eobpayerid").isNotNull() & (F.col("paidamount") > 0))
         .groupBy("eobpayerid")

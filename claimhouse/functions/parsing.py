@@ -1,4 +1,4 @@
-"""Lenient readers for numbers and times that arrive as text. Bad text gives null, never an error."""
+"""Lenient readers for numbers and times that arrive as text. Bad text is null, never an error."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimhouse.functions.naming import quoted
+
 _PLAIN_DIGITS = r"\A\d{1,18}\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
@@ -23,7 +25,7 @@ def whole_number(column: str) -> Column:
     A sign, a fraction, an exponent and outer spaces are allowed, so ``' 2.5 '`` is 3 and ``'1e2'``
     is 100. Any other text, and any value beyond 64 bits, is null.
     """
-    text = f"cast(`{column}` AS string)"
+    text = f"cast({quoted(column)} AS string)"
     # Extreme exponents are settled on the double, which keeps them out of decimal arithmetic.
     magnitude = f"abs(try_cast({text} AS double))"
     return F.expr(f"""

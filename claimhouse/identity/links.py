@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.defaults import identifies
 from claimhouse.functions.money import total
 from claimhouse.operators.components import with_component_aggregates
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 
 def patient_clusters(claims: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.defaults import UNKNOWN, or_unknown
 from claimhouse.functions.money import total
 from claimhouse.operators.components import with_component_aggregates
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 # A payer id's most used name counts as real once it stands on this many remittances.
 ESTABLISHED_REMITTANCES = 3

@@ -17,7 +17,7 @@ from claimhouse.learning.features import (
     label_text,
 )
 from claimhouse.model.ledger import current_claims
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 # Admission types are codes of one or two digits, so there are no more classes than this.
 MAX_TYPES = 99

@@ -16,7 +16,7 @@ from claimhouse.operators.numbering import number_rows
 from claimhouse.operators.quantiles import exact_percentiles
 from claimhouse.operators.skew import NO_HOT_KEYS, look_up_small
 from claimhouse.operators.weights import COPIES
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 HEADER_INPUTS = ("providerid", "totalcharges", "admissiontype")
 

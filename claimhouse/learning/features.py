@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.defaults import or_unknown, or_zero
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 # Claims billed before this day are learned from; those billed on or after it are predicted.
 TRAINING_CUTOFF = date(2023, 1, 1)

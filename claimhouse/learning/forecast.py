@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.defaults import or_zero
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 TRAINING_START = date(2020, 1, 1)
 TRAINING_END = date(2023, 6, 30)

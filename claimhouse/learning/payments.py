@@ -27,7 +27,7 @@ from claimhouse.learning.features import (
     label_text,
 )
 from claimhouse.model.ledger import LEDGER_HEADER
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 HEADER_INPUTS = (*LEDGER_HEADER, "attendingphysiciannpi", "admissiontype")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.money import ratio
 from claimhouse.learning.features import FEATURES
 from claimhouse.model.ledger import is_priced_hospital_claim
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 SEGMENTS = 5
 MIN_CLAIMS = 5

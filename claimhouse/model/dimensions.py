@@ -141,18 +141,26 @@ def dim_payer(remittances: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def payer_versions(remittances: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``dim_payer`` with the ``REMITTANCE_TIMES`` of the remittance behind each row."""
-    last_used = F.max("modified_at")
-    if rules.nulls_latest:
-        last_used = F.when(F.bool_and(F.col("modified_at").isNotNull()), last_used)
-    # A payer has few names. Dating each in a hash aggregate saves sorting all remittances.
-    names = (
-        with_remittance_time(remittances, rules)
-        .where(F.col("eobpayerid").isNotNull())
-        .groupBy(
-            F.col("eobpayerid").alias("dim_payer_id"), or_unknown("eobpayername").alias("payer_name")
-        )
-        .agg(last_used.alias("modified_at"))
+    counts_as_null = F.col("has_undated") & F.lit(rules.nulls_latest)
+    names = payer_name_uses(remittances, rules).withColumn(
+        "modified_at", F.when(~counts_as_null, F.col("last_dated"))
     )
     return latest_rows(
         names, ["dim_payer_id"], REMITTANCE_TIMES, ["payer_name"], nulls_latest=rules.nulls_latest
     )
+
+
+def payer_name_uses(remittances: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per payer id and name: its ``last_dated`` use, and whether it ``has_undated`` ones.
+
+    A payer has few names, so this hash aggregate saves sorting all remittances to find the latest.
+    """
+    payer, name = F.col("eobpayerid"), or_unknown("eobpayername")
+    return (
+        with_remittance_time(remittances.where(payer.isNotNull()), rules)
+        .groupBy(payer.alias("dim_payer_id"), name.alias("payer_name"))
+        .agg(
+            F.max("modified_at").alias("last_dated"),
+            F.bool_or(F.isnull("modified_at")).alias("has_undated"),
+        )
+    )

@@ -19,7 +19,7 @@ from claimhouse.operators.skew import (
     look_up,
     with_group_aggregates,
 )
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 COMPONENT = "_component"
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.operators.weights import expand
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 SLICE = "_slice"
 POSITION = "_position"

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimhouse.functions.naming import quoted
 from claimhouse.operators.numbering import POSITION, SLICE, sorted_slices
 from claimhouse.operators.skew import HotKeys, shuffle_partitions
 
@@ -75,7 +76,7 @@ def following(column: str) -> Measure:
     """The column's nearest non-null value on a later row of the group."""
     return Measure(
         # A frame that runs to the end of the group would be rescanned for every row.
-        within=lambda window: F.expr(f"lead(`{column}`) IGNORE NULLS").over(window),
+        within=lambda window: F.expr(f"lead({quoted(column)}) IGNORE NULLS").over(window),
         summary=F.min_by(column, _position_if_present(column)),
         across=lambda firsts, window: following(firsts).within(window),
         combine=F.coalesce,

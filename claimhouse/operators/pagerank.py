@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.operators.combine import union_all
 from claimhouse.operators.skew import find_hot_keys, look_up
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 

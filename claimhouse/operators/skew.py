@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimhouse.functions.naming import quoted
+
 # Session setting: a key with fewer rows than this is never treated as hot.
 HOT_KEY_ROWS_SETTING = "spark.claimhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -129,7 +131,7 @@ def with_group_aggregates(
 
 def _key_hash(columns: Sequence[str]) -> str:
     # Hashing the text form lets an int key on one side of a join meet a bigint key on the other.
-    texts = ", ".join(f"cast(`{column}` AS string)" for column in columns)
+    texts = ", ".join(f"cast({quoted(column)} AS string)" for column in columns)
     return f"xxhash64({texts})"
 
 

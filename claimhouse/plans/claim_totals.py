@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from claimhouse.model.details import claim_payments, claim_units, merge_payments, merge_units
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.combine import union_all
-from claimhouse.session import concurrently
+from claimhouse.runtime.scratch import materialize
+from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
-from claimhouse.sources.scratch import materialize
 
 _UNITS = "state_claim_units"
 _PAYMENTS = "state_claim_payments"

@@ -43,13 +43,14 @@ def warehouse_restart(
     spark: SparkSession, source_dir: str, location: str | None = None
 ) -> DataFrame:
     """Rehearse recovery: abandon a load before its fact, run it again, and total the fact."""
-    abandoned = WarehouseLoad(Delivery.from_folder(spark, source_dir), Namespace.at(spark, location))
+    sources = Delivery.from_folder(spark, source_dir)
+    abandoned = WarehouseLoad(sources, Namespace.at(spark, location))
     abandoned.start()
     abandoned.stage()
     abandoned.build_dimensions()
 
     warehouse = Namespace(spark, abandoned.warehouse.location)
-    WarehouseLoad(Delivery.from_folder(spark, source_dir), warehouse).run()
+    WarehouseLoad(sources, warehouse).run()
     abandoned.warehouse.release()
     return fact_totals_by_year(warehouse.read(FACT))
 

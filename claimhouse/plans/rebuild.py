@@ -20,7 +20,7 @@ from claimhouse.plans import staging
 from claimhouse.plans.claim_totals import store_totals, totals_of
 from claimhouse.plans.dimension_tables import store_dimension
 from claimhouse.quality.validation import findings, validate_load
-from claimhouse.session import concurrently
+from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
 

@@ -26,11 +26,11 @@ from claimhouse.plans.claim_totals import add_to_totals, delivered_claim_ids
 from claimhouse.plans.deliveries import apply_once
 from claimhouse.plans.dimension_tables import merge_into_dimension
 from claimhouse.plans.rebuild import FACT_ORIGINS, LAST_FACT_ID, RULES, UNFINISHED_LOAD
-from claimhouse.session import concurrently
+from claimhouse.runtime.scratch import materialize
+from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
 from claimhouse.sources.schemas import SOURCE_COLUMNS
-from claimhouse.sources.scratch import materialize
 
 
 def refresh_warehouse(
@@ -49,7 +49,7 @@ def refresh_warehouse(
 
 def _merge(warehouse: Namespace, delivery: Delivery) -> None:
     spark, rules = warehouse.spark, Rules(**warehouse.note(RULES))
-    merges = [partial(merge_into_dimension, warehouse, name, delivery, rules) for name in DIMENSIONS]
+    merges = [partial(merge_into_dimension, warehouse, d, delivery, rules) for d in DIMENSIONS]
     delivered_ids, *merged = concurrently(spark, [partial(delivered_claim_ids, delivery), *merges])
     new_facilities = merged[DIMENSIONS.index(DIM_FACILITY)]
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.defaults import or_zero
+from claimhouse.functions.naming import quoted
 from claimhouse.operators.combine import union_all
 
 
@@ -68,5 +69,4 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _columns(rows: DataFrame) -> list[Column]:
-    """The columns of a table whose names may hold dots or other special characters."""
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    return [F.col(quoted(name)) for name in rows.columns]

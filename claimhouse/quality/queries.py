@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimhouse.model.dimensions import all_dimensions, dim_payer, dim_provider
 from claimhouse.model.fact import weighted_facts
-from claimhouse.quality import duplicates, profile, reconciliation, restatement
+from claimhouse.quality import duplicates, plausibility, profile, reconciliation, restatement
 from claimhouse.quality.keys import duplicate_dimension_keys
 from claimhouse.quality.unreadable import review_unreadable_values
 from claimhouse.quality.validation import validate_load
@@ -92,3 +92,21 @@ def restated_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reported billing months that the next delivery's late and corrected rows change."""
     delivery = Delivery.from_folder(spark, source_dir, DELTA_SUFFIX)
     return restatement.restated_months(Delivery.from_folder(spark, source_dir), delivery)
+
+
+def implausible_dates(
+    spark: SparkSession, source_dir: str, max_delay_days: int = plausibility.MAX_IMPORT_DELAY_DAYS
+) -> DataFrame:
+    """The claims whose billing day cannot be right, and which so land in the wrong period."""
+    sources = Delivery.from_folder(spark, source_dir)
+    return plausibility.implausible_dates(sources.claims, sources.remittances, max_delay_days)
+
+
+def facility_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The attributes to settle at the source so that each hospital has a single record."""
+    return plausibility.facility_conflicts(Delivery.from_folder(spark, source_dir).facilities)
+
+
+def stale_payer_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payers that the dashboard shows under a name taken from a record without a time."""
+    return plausibility.stale_payer_names(Delivery.from_folder(spark, source_dir).remittances)

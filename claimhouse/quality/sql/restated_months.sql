@@ -13,4 +13,4 @@ FROM entries
 WHERE billed_date IS NOT NULL
 GROUP BY billed_month
 HAVING claims_before > 0
-    AND (claims_before != claims_after OR billed_before != billed_after OR paid_before != paid_after)
+    AND (claims_before, billed_before, paid_before) != (claims_after, billed_after, paid_after)

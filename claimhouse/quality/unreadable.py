@@ -46,12 +46,12 @@ def review_unreadable_values(sources: Delivery, review: Namespace) -> DataFrame:
     The counts are taken from the stored rows, so the sources are parsed only once.
     """
     with review.transaction():
-        review.replace_all(
+        stored = review.replace_all(
             {f"{t}_unreadable": unreadable_rows(t, sources.table(t)) for t in LENIENT_COLUMNS}
         )
     values = union_all(
-        review.read(f"{table}_unreadable").select(F.lit(table).alias("table_name"), F.inline(FINDINGS))
-        for table in LENIENT_COLUMNS
+        rows.select(F.lit(table).alias("table_name"), F.inline(FINDINGS))
+        for table, rows in zip(LENIENT_COLUMNS, stored.values(), strict=True)
     )
     return values.groupBy(*values.columns).agg(F.count("*").alias("row_count"))
 

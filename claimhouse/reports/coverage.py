@@ -26,13 +26,9 @@ def dimension_coverage(fact: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     uses = fact.select(
         F.inline(keys), copies(fact).alias("rows"), weighted(fact, "totalcharges").alias("charges")
     )
-    offers = (
-        dimensions[f"dim_{name}"].select(
-            F.inline(F.array(_tagged_key(name, id_column(f"dim_{name}")))), F.lit(1).alias("partner")
-        )
-        for name in REPORTED_DIMENSIONS
-    )
-    always_listed = fact.sparkSession.tvf.explode(F.lit(list(REPORTED_DIMENSIONS))).toDF("dimension")
+    offers = (_partner_keys(name, dimensions[f"dim_{name}"]) for name in REPORTED_DIMENSIONS)
+    names = F.lit(list(REPORTED_DIMENSIONS))
+    always_listed = fact.sparkSession.tvf.explode(names).toDF("dimension")
     per_key = (
         union_all([uses, *offers, always_listed])
         .groupBy("dimension", "key")
@@ -51,5 +47,10 @@ def dimension_coverage(fact: DataFrame, dimensions: Mapping[str, DataFrame]) ->
     )
 
 
+def _partner_keys(name: str, dimension: DataFrame) -> DataFrame:
+    tagged = dimension.select(_tagged_key(name, id_column(f"dim_{name}")).alias("tagged"))
+    return tagged.select("tagged.*", F.lit(True).alias("partner"))
+
+
 def _tagged_key(dimension: str, column: str) -> Column:
     return F.struct(F.lit(dimension).alias("dimension"), F.col(column).cast("string").alias("key"))

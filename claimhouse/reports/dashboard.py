@@ -32,7 +32,7 @@ def claims_by_admission_type(fact: DataFrame, dim_patient: DataFrame) -> DataFra
     """``num_claims`` per ``admission_type`` of the patient's dimension rows, largest first."""
     types = dim_patient.select("dim_patient_id", "admission_type")
     report = _total_by_label(fact, "patient_id", copies(fact), types)
-    return report.toDF("admission_type", "num_claims").orderBy(F.desc("num_claims"), "admission_type")
+    return report.orderBy(F.desc("total"), "admission_type").toDF("admission_type", "num_claims")
 
 
 def units_by_quarter(fact: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -86,7 +86,7 @@ def _total_by_label(
 ) -> DataFrame:
     """The measure's ``total`` per label, for ``labels`` that pair dimension ids with a label."""
     dimension_id, label = labels.columns
-    per_key = fact.groupBy(F.col(foreign_key).alias(dimension_id)).agg(F.sum(measure).alias("total"))
+    per_key = fact.groupBy(foreign_key).agg(F.sum(measure)).toDF(dimension_id, "total")
     return (
         per_key.join(labels.groupBy(dimension_id, label).count(), dimension_id)
         .groupBy(label)

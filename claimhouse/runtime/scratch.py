@@ -7,7 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimhouse.sources.files import SharedPath
+from claimhouse.runtime.files import SharedPath
+from claimhouse.runtime.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return tempfile.gettempdir()
 

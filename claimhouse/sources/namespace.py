@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from claimhouse.operators.combine import same_keys
 from claimhouse.operators.latest import latest_rows
-from claimhouse.session import concurrently
-from claimhouse.sources.files import OwnFolder, SharedPath
-from claimhouse.sources.scratch import scratch_location
+from claimhouse.runtime.files import OwnFolder, SharedPath
+from claimhouse.runtime.scratch import scratch_location
+from claimhouse.runtime.session import concurrently
 
 # Appends and upserts that may pile up beside a table before it is rewritten in one piece.
 MAX_PENDING_CHANGES = 30
@@ -85,7 +85,7 @@ class Namespace:
         rows = self._scan(table.folders, StructType.fromJson(table.schema))
         if not table.upserts:
             return rows
-        changes = self._scan(table.upserts, StructType.fromJson(table.schema).add(_REVISION, "long"))
+        changes = self._scan(table.upserts, StructType([*rows.schema]).add(_REVISION, "long"))
         untouched = rows.join(changes, same_keys(rows, changes, table.keys), "left_anti")
         if len(table.upserts) > 1:
             values = [column for column in rows.columns if column not in table.keys]
@@ -97,10 +97,9 @@ class Namespace:
         while self._commit_file(self._commit + 1).exists():
             self._load(self._commit + 1)
 
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its own name."""
-        for name in self.tables():
-            self.read(name).createOrReplaceTempView(name)
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that hold the table's rows, once any upserts are folded in."""
+        return [f"{self.location}/{folder}" for folder in self._tables[name].folders]
 
     def note(self, key: str, default: Any = None) -> Any:
         """A small JSON value kept with the tables, such as how far a load has come."""
@@ -154,7 +153,7 @@ class Namespace:
         """The folder of a table that a streaming file sink fills, creating the table if needed."""
         if name not in self:
             self._set_table(name, _Table(schema.jsonValue(), [self._new_folder(name).name]))
-        return f"{self.location}/{self._tables[name].folders[0]}"
+        return self.folders(name)[0]
 
     def drop(self, *names: str) -> None:
         """Remove tables from the namespace. A missing table is not an error."""

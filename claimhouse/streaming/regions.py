@@ -56,6 +56,9 @@ def _region_totals(contributions: DataFrame) -> DataFrame:
     return (
         contributions.where(F.col("region") != UNKNOWN)
         .groupBy("region")
-        .agg(F.sum("claims").alias("claims"), total("total_charges", SUBTOTAL).alias("total_charges"))
+        .agg(
+            F.sum("claims").alias("claims"),
+            total("total_charges", SUBTOTAL).alias("total_charges"),
+        )
         .where(F.col("claims") > 0)
     )

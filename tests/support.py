@@ -108,7 +108,8 @@ def assert_same_rows(result, expected):
         for row, wanted in zip(sorted(actual, key=_nulls_last), sorted(expected, key=_nulls_last)):
             assert all(map(_alike, row, wanted)), f"{row} is not {wanted}"
     else:
-        unexpected, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
+        found, wanted = Counter(actual), Counter(expected)
+        unexpected, missing = found - wanted, wanted - found
         assert not unexpected and not missing, f"{list(unexpected)[:5]} for {list(missing)[:5]}"
 
 

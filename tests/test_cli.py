@@ -25,9 +25,12 @@ def test_load_refresh_publish_and_query(spark, run, small_dir, tmp_path):
 
     assert "applied." in run("refresh", small_dir, warehouse, "--suffix", "_delta")
     assert "nothing changed" in run("refresh", small_dir, warehouse, "--suffix", "_delta")
-    run("compact", warehouse)
     fact_rows = len(defined_rows(small_dir, "warehouse_refresh"))
     assert f"|{fact_rows}" in run("sql", warehouse, "SELECT count(*) FROM fact_claims")
+    run("register", warehouse, "claims_star")
+    run("compact", warehouse)
+    assert spark.table("claims_star.fact_claims").count() == fact_rows
+    assert_matches_definition(spark.table("claims_star.dim_date"), small_dir, "refresh_dim_date")
     assert "unused_folders" in run("show", warehouse)
     assert "weekday_name: string" in run("show", warehouse, "dim_date")
 

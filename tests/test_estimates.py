@@ -45,7 +45,8 @@ def test_claim_coverage(spark, folder):
 
 
 def test_claim_coverage_of_empty_tables(spark, empty_dir):
-    assert [row[1:] for row in queries.approx_claim_coverage(spark, empty_dir).collect()] == [(0, 0, 0)] * 3
+    coverage = queries.approx_claim_coverage(spark, empty_dir)
+    assert rows_of(coverage.drop("table_name")) == [(0, 0, 0)] * 3
 
 
 def test_payment_quantiles_are_real_amounts_of_about_the_right_rank(spark, folder):
@@ -82,7 +83,7 @@ def test_the_scatter_sample_follows_both_distributions(spark, medium_dir):
     assert Counter(sample) <= Counter(points)
     for drawn, all_amounts in zip(map(sorted, zip(*sample)), map(sorted, zip(*points))):
         gaps = (
-            bisect_right(drawn, amount) / len(drawn) - bisect_right(all_amounts, amount) / len(points)
+            bisect_right(drawn, amount) / 5000 - bisect_right(all_amounts, amount) / len(points)
             for amount in all_amounts
         )
         assert max(map(abs, gaps)) < 0.01

@@ -15,7 +15,8 @@ from tests.support import frame, rows_of
 
 
 def read_all(spark, expression, texts):
-    return dict(frame(spark, text=pa.array(list(texts), pa.string())).select("text", expression).collect())
+    rows = frame(spark, text=pa.array(list(texts), pa.string()))
+    return dict(rows.select("text", expression).collect())
 
 
 def test_readable_numbers_are_rounded_half_away_from_zero(spark):
@@ -43,10 +44,11 @@ def test_readable_numbers_are_rounded_half_away_from_zero(spark):
 
 
 def test_other_text_is_not_a_number(spark):
-    malformed = [None, "", " ", "-", ".", "1,200", "2 EA", "NaN", "Infinity", "½", "٣", "1e", "0x1F"]
-    almost = ["1d", "\t1", "1\n", "- 1", "1_000"]
+    malformed = [None, "", " ", "-", ".", "1,200", "2 EA", "NaN", "Infinity", "½", "٣", "1e"]
+    almost = ["0x1F", "1d", "\t1", "1\n", "- 1", "1_000"]
     too_large = ["9223372036854775808", "9223372036854775807.5", "9" * 40, "1e99999999999"]
-    assert set(read_all(spark, whole_number("text"), malformed + almost + too_large).values()) == {None}
+    texts = malformed + almost + too_large
+    assert set(read_all(spark, whole_number("text"), texts).values()) == {None}
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -130,5 +132,6 @@ def test_bands_are_exact_on_both_sides_of_every_edge(spark):
 
 
 def test_a_default_takes_the_type_of_its_column(spark):
-    filled = fill_defaults(frame(spark, beds=["100-199", None], floors=[None, 3]), {"beds": 0, "floors": 0})
+    rows = frame(spark, beds=["100-199", None], floors=[None, 3])
+    filled = fill_defaults(rows, {"beds": 0, "floors": 0})
     assert rows_of(filled) == [("100-199", 0), ("0", 3)]

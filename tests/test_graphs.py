@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,13 +59,12 @@ def test_components_with_a_hub_chains_and_loners(spark):
 
 
 def test_a_long_chain_takes_logarithmically_many_steps(spark, monkeypatch):
-    stored = []
-    materialize = components.materialize
-    monkeypatch.setattr(components, "materialize", lambda rows: stored.append(1) or materialize(rows))
+    materialize = Mock(wraps=components.materialize)
+    monkeypatch.setattr(components, "materialize", materialize)
     nodes = list(range(2000))
     chain = [(node, link) for node in nodes for link in (node, node + 1)]
     assert_same_rows(clusters_of(spark, nodes, chain), [(node, 0, 2000) for node in nodes])
-    assert len(stored) < 30
+    assert materialize.call_count < 30
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -12,14 +12,15 @@ from claimhouse import Delivery
 from claimhouse.learning import admissions, forecast, payments, queries
 from claimhouse.learning.features import TRAINING_CUTOFF
 from claimhouse.model.ledger import ledger_from_sources
-from claimhouse.sources.scratch import materialize
+from claimhouse.runtime.scratch import materialize
 from tests.support import assert_same_rows, defined_table, rows_of, source_frame, write_sources
 
 
 @pytest.fixture(scope="module")
 def ledger(spark, medium_dir):
     sources = Delivery.from_folder(spark, medium_dir)
-    return materialize(ledger_from_sources(sources, payments.HEADER_INPUTS, payments=True, facility=True))
+    rows = ledger_from_sources(sources, payments.HEADER_INPUTS, payments=True, facility=True)
+    return materialize(rows)
 
 
 def split_claims(folder):
@@ -38,7 +39,8 @@ def test_predicted_payments_beat_a_flat_share_of_the_charge(spark, medium_dir):
     training, new = split_claims(medium_dir)
     result = by_claim(queries.predict_paid_amount(spark, medium_dir))
     assert result.index.equals(new.index)
-    assert np.allclose(result.actual_paid.astype(float), new.paid.where(new.remittances > 0), equal_nan=True)
+    known_payments = new.paid.where(new.remittances > 0)
+    assert np.allclose(result.actual_paid.astype(float), known_payments, equal_nan=True)
     flat = new.totalcharges * training.paid.sum() / training.totalcharges.sum()
     actual = result.actual_paid.astype(float)
     assert (result.predicted_paid - actual).abs().mean() < 0.7 * (flat - actual).abs().mean()
@@ -79,7 +81,8 @@ def test_predictions_with_too_little_to_learn_from(spark, tmp_path, earlier_paym
     folder = write_sources(tmp_path, claimdetail=claims, eobdetail=answers)
     assert_same_rows(queries.predict_paid_amount(spark, folder), [(9, None, amount)])
     assert_same_rows(queries.predict_nonpayment(spark, folder), [(9, None, risk)])
-    assert {row[1:] for row in queries.impute_admission_type(spark, folder).collect()} == {(None, None)}
+    types = queries.impute_admission_type(spark, folder)
+    assert rows_of(types.drop("claimid")) == [(None, None)] * 3
 
 
 def test_awkward_claims_all_get_usable_predictions(spark, awkward_dir):
@@ -105,7 +108,8 @@ def test_admission_types_are_inferred_without_seeing_them(spark, medium_dir):
     assert (known.predicted_type == known.actual_type).mean() > commonest_share + 0.25
 
     earlier_type = F.when(F.col("billeddate") < TRAINING_CUTOFF, F.col("admissiontype"))
-    blind = by_claim(admissions.impute_admission_type(claims.withColumn("admissiontype", earlier_type)))
+    without_later_types = claims.withColumn("admissiontype", earlier_type)
+    blind = by_claim(admissions.impute_admission_type(without_later_types))
     assert blind.actual_type.isna().all()
     assert blind.predicted_type.equals(result.predicted_type)
 
@@ -118,9 +122,11 @@ def test_the_only_type_seen_is_predicted_for_untyped_undated_and_later_claims(sp
 
 
 def test_segments_explain_most_of_the_differences_between_hospitals(spark, medium_dir):
-    result = queries.facility_segments(spark, medium_dir).toPandas().set_index("providerid").sort_index()
+    result = queries.facility_segments(spark, medium_dir).toPandas()
+    result = result.set_index("providerid").sort_index()
     claims = defined_table(medium_dir, "claim_ledger").query("totalcharges > 0")
-    totals = claims.groupby("providerid").agg({"claimid": "size", "totalcharges": "sum", "paid": "sum"})
+    measures = {"claimid": "size", "totalcharges": "sum", "paid": "sum"}
+    totals = claims.groupby("providerid").agg(measures)
     size, charges, paid = totals[totals.claimid >= 5].to_numpy(dtype=float).T
     assert np.allclose(result.drop(columns="segment"), np.c_[size, charges / size, paid / charges])
 
@@ -144,12 +150,14 @@ def test_the_forecast_beats_the_mean_without_seeing_the_future(ledger, medium_di
     history = claims[claims.billed_date.between("2020-01-01", "2023-06-30")]
     assert len(table) == 92 * history.region.nunique()
     counts = claims.groupby(["region", "billed_date"]).size()
-    assert list(table.actual_claims) == [counts.get(k, 0) for k in zip(table.region, table.billed_date)]
+    region_days = zip(table.region, table.billed_date)
+    assert list(table.actual_claims) == [counts.get(key, 0) for key in region_days]
     mean = table.region.map(history.region.value_counts() / 1277)
     errors = [((guess - table.actual_claims) ** 2).sum() for guess in (table.forecast_claims, mean)]
     assert errors[0] < 0.9 * errors[1]
 
-    blind = forecast.forecast_daily_claims(ledger.where(F.col("billed_date") <= forecast.TRAINING_END))
+    past = ledger.where(F.col("billed_date") <= forecast.TRAINING_END)
+    blind = forecast.forecast_daily_claims(past)
     assert_same_rows(blind.drop("actual_claims"), rows_of(result.drop("actual_claims")))
 
 
@@ -158,7 +166,8 @@ def test_the_forecast_continues_a_weekly_pattern(spark, tmp_path):
     days = [start + timedelta(days=n) for n in range(70) for _ in range(100 if n % 7 < 5 else 20)]
     claims = [{"claimid": n, "billeddate": day} for n, day in enumerate(days)]
     folder = write_sources(tmp_path, claimdetail=claims)
-    result = queries.forecast_daily_claims(spark, folder, start, start + timedelta(days=62), 7).collect()
+    end = start + timedelta(days=62)
+    result = queries.forecast_daily_claims(spark, folder, start, end, horizon=7).collect()
     assert len(result) == 7
     assert all(math.isclose(r.forecast_claims, r.actual_claims, rel_tol=0.12) for r in result)
 
@@ -169,14 +178,17 @@ def test_planted_anomalies_lead_the_review_list_with_their_reasons(spark, tmp_pa
     def claim(provider, charge, units=10, paid=0.4):
         noise = chance.uniform(0.85, 1.15, size=4)
         charge = round(charge * noise[0])
-        return provider, charge, round(units * noise[1]), *(charge * noise[2:] * (paid, 0.5)).round()
+        paid_and_adjusted = (charge * noise[2:] * (paid, 0.5)).round()
+        return provider, charge, round(units * noise[1]), *paid_and_adjusted
 
     # An ordinary bill at one kind of hospital is extraordinary at the other.
     planted = [claim(1, 50_000, units=500), claim(1, 500, paid=3), claim(2, 50_000, paid=-1)]
     claims = planted + [claim(1, 500) for _ in range(60)] + [claim(2, 50_000) for _ in range(60)]
     folder = write_sources(
         tmp_path,
-        claimdetail=[{"claimid": n, "providerid": c[0], "totalcharges": c[1]} for n, c in enumerate(claims)],
+        claimdetail=[
+            {"claimid": n, "providerid": c[0], "totalcharges": c[1]} for n, c in enumerate(claims)
+        ],
         claimchargedetail=[(n, c[2], c[1]) for n, c in enumerate(claims)],
         eobdetail=[(n, "X", None, *c[3:], None) for n, c in enumerate(claims)],
         facilitydetail=[{"providerid": n, "hospitaltype": f"Type {n}"} for n in (1, 2)],

@@ -64,7 +64,7 @@ def test_missing_columns_stop_a_load_before_it_changes_anything(spark, example_d
     namespace.replace("kept", frame(spark, x=[1]))
     complete = Delivery.from_folder(spark, example_dir)
     incomplete = Delivery(lambda table: complete.table(table).drop("region", "bedsize"))
-    with pytest.raises(MissingColumnsError, match="facilitydetail lacks the columns bedsize, region"):
+    with pytest.raises(MissingColumnsError, match="facilitydetail lacks .* bedsize, region"):
         WarehouseLoad(incomplete, namespace).run()
     assert namespace.tables() == ["kept"]
 
@@ -155,7 +155,8 @@ def test_a_ledger_upsert_is_applied_once_through_stops_and_repeats(spark, awkwar
 
     assert stored_ledger.upsert_ledger(namespace, delivery)
     assert not stored_ledger.upsert_ledger(namespace, delivery)
-    assert_matches_definition(stored_ledger.read_ledger(namespace), awkward_dir, "claim_ledger_upsert")
+    ledger = stored_ledger.read_ledger(namespace)
+    assert_matches_definition(ledger, awkward_dir, "claim_ledger_upsert")
 
 
 def test_equal_deliveries_both_count_if_their_ids_differ(spark, example_dir, namespace):

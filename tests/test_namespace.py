@@ -6,9 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimhouse import Namespace
+from claimhouse.runtime.scratch import materialize, shared_folder
 from claimhouse.sources import namespace as namespace_module
 from claimhouse.sources.namespace import ConcurrentChangeError
-from claimhouse.sources.scratch import materialize, shared_folder
 from tests.support import assert_same_rows, frame, rows_of
 
 
@@ -47,16 +47,19 @@ def test_a_transaction_is_published_whole_or_not_at_all(spark, namespace):
         namespace.set_note("done", True)
         raise KeyboardInterrupt
     for view in (namespace, reopened(namespace)):
-        assert (view.tables(), rows_of(view.read("b")), view.note("done")) == (["a", "b"], [(2,)], None)
+        assert view.tables() == ["a", "b"]
+        assert rows_of(view.read("b")) == [(2,)]
+        assert view.note("done") is None
 
 
-def test_upserts_overwrite_by_key_and_are_folded_in_when_they_pile_up(spark, namespace, monkeypatch):
+def test_upserts_overwrite_by_key_and_do_not_pile_up(spark, namespace, monkeypatch):
     monkeypatch.setattr(namespace_module, "MAX_PENDING_CHANGES", 3)
     expected = {}
     for turn in range(6):
         changes = {None: -turn, turn: None, turn + 1: turn}
         expected.update(changes)
-        namespace.upsert("t", frame(spark, key=list(changes), value=list(changes.values())), ["key"])
+        rows = frame(spark, key=list(changes), value=list(changes.values()))
+        namespace.upsert("t", rows, ["key"])
         assert_same_rows(reopened(namespace).read("t"), list(expected.items()))
     assert len({Path(file).parent for file in namespace.read("t").inputFiles()}) <= 4
     assert_same_rows(namespace.compact("t"), list(expected.items()))

@@ -121,7 +121,8 @@ def test_percentiles_are_the_smallest_values_that_reach_their_share(spark):
     groups = {size: [n // 2 for n in range(size)] for size in (1, 2, 3, 4, 10, 11, 200)}
     keys, values = zip(*((key, v) for key, group in groups.items() for v in [*group, None]))
     rows = frame(spark, key=keys, value=values)
-    result = exact_percentiles(rows, ["key"], "value", {"a": 25, "b": 90}, find_hot_keys(rows, "key"))
+    hot = find_hot_keys(rows, "key")
+    result = exact_percentiles(rows, ["key"], "value", {"a": 25, "b": 90}, hot)
 
     def percentile(group, percent):
         return min(v for v in group if sum(o <= v for o in group) * 100 >= percent * len(group))

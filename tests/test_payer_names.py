@@ -49,7 +49,8 @@ def test_variants_merge_but_similar_insurers_stay_apart(spark):
 def test_resolution_keeps_every_payment_and_reunites_each_payer(spark, large_dir):
     resolved = queries.payer_name_resolution(spark, large_dir).collect()
     _, usage = query_sources(
-        large_dir, "SELECT eobpayerid, eobpayername, count(*), sum(paidamount) FROM eobdetail GROUP BY ALL"
+        large_dir,
+        "SELECT eobpayerid, eobpayername, count(*), sum(paidamount) FROM eobdetail GROUP BY ALL",
     )
     assert sum(row.remittances for row in resolved) == sum(row[2] for row in usage)
     assert sum(row.paid for row in resolved) == sum(row[3] or 0 for row in usage)

@@ -44,7 +44,7 @@ def final_table(job):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, awkward_dir, tmp_path, name):
+def test_a_stored_but_unacknowledged_batch_counts_once(spark, awkward_dir, tmp_path, name):
     landing_job(name, awkward_dir, Namespace(spark, tmp_path), files_per_batch=2).run_one_batch()
     (commits,) = tmp_path.glob("_streams/*/commits")
     assert [file.name for file in commits.glob("[0-9]*")] == ["0"]
@@ -78,16 +78,17 @@ def test_a_late_older_remittance_adds_money_but_keeps_the_payer(deliver):
 
 def test_only_a_winning_correction_moves_a_claim_to_another_region(deliver):
     def header(provider, imported, charges):
-        return {"claimid": 1, "providerid": provider, "importdate": imported, "totalcharges": charges}
+        return dict(claimid=1, providerid=provider, importdate=imported, totalcharges=charges)
 
     hospitals = [{"providerid": 1, "region": "West"}, {"providerid": 2, "region": "East"}]
     steps = [
-        ({"claimdetail": [header(1, "2022-01-01", 100)], "facilitydetail": hospitals}, ("West", 1, 100)),
+        ({"claimdetail": [header(1, "2022-01-01", 100)]}, ("West", 1, 100)),
         ({"claimdetail": [header(2, "2022-03-01", 70)]}, ("East", 1, 70)),
         ({"claimdetail": [header(1, "2022-02-01", 999)]}, ("East", 1, 70)),
     ]
     for tables, expected in steps:
-        assert rows_of(deliver("charges_by_region", **tables)) == [expected]
+        totals = deliver("charges_by_region", facilitydetail=hospitals, **tables)
+        assert rows_of(totals) == [expected]
 
 
 def test_remittances_wait_for_their_bill_and_match_within_both_ends(deliver):

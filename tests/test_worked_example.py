@@ -84,7 +84,8 @@ def test_the_checks_are_kept_with_the_warehouse(warehouse):
 def test_reports_come_in_their_order(warehouse):
     fact, payers = warehouse.read("fact_claims"), warehouse.read("dim_payer")
     by_type = dashboard.claims_by_admission_type(fact, warehouse.read("dim_patient"))
-    assert rows_of(dashboard.charges_by_region(fact, warehouse.read("dim_facility"))) == [("WEST", 600)]
+    by_region = dashboard.charges_by_region(fact, warehouse.read("dim_facility"))
+    assert rows_of(by_region) == [("WEST", 600)]
     assert rows_of(by_type) == [(3, 6), (1, 5), (0, 2)]
     assert rows_of(dashboard.units_by_quarter(fact)) == [(1, 10), (2, None), (3, 8)]
     assert rows_of(dashboard.top_payers_by_claims(fact, payers)) == [("BETA", 4), ("ALPHA", 2)]
@@ -95,7 +96,8 @@ def test_reports_come_in_their_order(warehouse):
 def test_regions_without_a_total_come_first_and_ties_go_by_name(spark):
     fact = spark.sql("VALUES (1, 5.0), (2, 5.0), (3, NULL), (4, 9.0) t(facility_id, totalcharges)")
     regions = spark.sql("VALUES (1, 'b'), (2, 'a'), (3, 'c'), (4, 'd') t(dim_facility_id, region)")
-    assert [row.region for row in dashboard.charges_by_region(fact, regions).collect()] == list("cdab")
+    report = dashboard.charges_by_region(fact, regions)
+    assert [row.region for row in report.collect()] == list("cdab")
 
 
 def test_publishing_again_replaces_the_results(warehouse, namespace):
@@ -108,12 +110,13 @@ def test_publishing_again_replaces_the_results(warehouse, namespace):
     assert namespace.read("report_paid_vs_charges").count() == 6
 
 
-def test_stricter_rules_give_one_fact_per_header_and_prefer_known_times(spark, example_dir, namespace):
+def test_stricter_rules_stop_fan_out_and_prefer_known_times(spark, example_dir, namespace):
     rules = Rules(unique_keys=True, nulls_latest=False)
     checks = WarehouseLoad(Delivery.from_folder(spark, example_dir), namespace, rules).run()
     assert checks["fact_rows"] == checks["staging_claims"] == 6
     assert (20, 114, 214, "T4") in rows_of(namespace.read("dim_provider"))
-    assert rows_of(namespace.read("dim_patient").where("dim_patient_id = 'A'")) == [("A", "UA", 1, 1)]
+    patients = namespace.read("dim_patient")
+    assert rows_of(patients.where("dim_patient_id = 'A'")) == [("A", "UA", 1, 1)]
     assert namespace.read("fact_claims").where("patient_id = 'B'").first().payer_id == "X"
 
 
