@@ -8,6 +8,8 @@ import logging
 from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
+from datetime import date
+from typing import get_type_hints
 
 from claimhouse.catalog import PACKAGES, all_queries, queries_of
 from claimhouse.model.rules import Rules
@@ -99,7 +101,9 @@ def _register(arguments: Arguments) -> None:
 
 def _run(arguments: Arguments) -> None:
     """Run one of the ready-made queries on a folder of source tables."""
-    result = all_queries()[arguments.query](build_session(), arguments.folder)
+    query = all_queries()[arguments.query]
+    parameters = dict(_parameter(query, setting) for setting in arguments.set)
+    result = query(build_session(), arguments.folder, **parameters)
     if arguments.into:
         result = _open(arguments.into).replace(arguments.query, result)
     result.show(arguments.rows, truncate=40)
@@ -113,6 +117,16 @@ def _list(_arguments: Arguments) -> None:
             print(f"  {name:32} {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _parameter(query: Callable[..., object], setting: str) -> tuple[str, object]:
+    """Read ``name=value`` as one of the query's optional parameters."""
+    name, _, text = setting.partition("=")
+    optional = list(inspect.signature(query).parameters)[2:]
+    if name not in optional:
+        raise SystemExit(f"{query.__name__} has no parameter {name}; it has {optional}")
+    readers = {int: int, float: float, date: date.fromisoformat}
+    return name, readers.get(get_type_hints(query)[name], str)(text)
+
+
 def _open(location: str) -> Namespace:
     return Namespace(build_session(), location)
 
@@ -167,6 +181,7 @@ def _parser() -> ArgumentParser:
     run = command("run", _run)
     run.add_argument("query", choices=all_queries(), metavar="query")
     run.add_argument("folder")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--into", metavar="NAMESPACE", help="store the whole result there")
     for printing in (show, sql, run):
         printing.add_argument("--rows", type=int, default=20, help="how many rows to print")

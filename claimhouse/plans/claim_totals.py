@@ -54,7 +54,7 @@ def add_to_totals(
     """Add a delivery's details and return the totals of ``claim_ids``, which must cover them."""
 
     def add(table: str, delivered: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        stored = namespace.read(table).join(claim_ids, "claimid", "left_semi")
+        stored = namespace.read(table, only=claim_ids)
         merged = merge(stored.unionByName(delivered.dropna(subset="claimid")))
         return namespace.upsert(table, merged, ["claimid"])
 

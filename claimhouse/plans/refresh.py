@@ -83,7 +83,7 @@ def _upsert_origins(warehouse: Namespace, delivery: Delivery, revised: DataFrame
     from_new_headers = weighted_headers(
         delivery.claims,
         warehouse.read(DIM_FACILITY),
-        warehouse.read(DIM_PATIENT).join(patient_ids, "dim_patient_id", "left_semi"),
+        warehouse.read(DIM_PATIENT, only=patient_ids),
         warehouse.read(DIM_DATE),
     )
     # A hospital that arrives with several rows multiplies the facts that were waiting for it.

@@ -68,7 +68,7 @@ def read_ledger(namespace: Namespace) -> DataFrame:
 def _merge(namespace: Namespace, delivery: Delivery, delivery_id: str) -> None:
     entry = F.struct(*LEDGER_COLUMNS)
     claim_ids = delivered_claim_ids(delivery)
-    stored = namespace.read(LEDGER).join(claim_ids, "claimid", "left_semi")
+    stored = namespace.read(LEDGER, only=claim_ids)
     delivered = delivery.claims.select(*_HEADER).dropna(subset="claimid")
     versions = union_all([stored.select(*_HEADER, entry.alias("before")), delivered])
     headers = latest_rows(

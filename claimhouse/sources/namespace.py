@@ -45,6 +45,9 @@ class _Table:
     upserts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
 
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
 
 class Namespace:
     """The tables at ``location``, as they were when opened plus this object's own changes.
@@ -77,15 +80,23 @@ class Namespace:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows as they are now. Later changes do not affect the result."""
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """The table's rows as they are now. Later changes do not affect the result.
+
+        ``only`` holds values of one or more key columns. The other rows are then dropped straight
+        from the scans, before any upserts are merged in.
+        """
         if name not in self:
             raise LookupError(f"There is no table {name} in {self.location}")
         table = self._tables[name]
-        rows = self._scan(table.folders, StructType.fromJson(table.schema))
+        rows = self._scan(table.folders, table.columns())
+        if only is not None:
+            rows = _matching(rows, only)
         if not table.upserts:
             return rows
-        changes = self._scan(table.upserts, StructType([*rows.schema]).add(_REVISION, "long"))
+        changes = self._scan(table.upserts, table.columns().add(_REVISION, "long"))
+        if only is not None:
+            changes = _matching(changes, only)
         untouched = rows.join(changes, same_keys(rows, changes, table.keys), "left_anti")
         if len(table.upserts) > 1:
             values = [column for column in rows.columns if column not in table.keys]
@@ -249,5 +260,8 @@ class Namespace:
 
 
 def _conform(rows: DataFrame, table: _Table) -> DataFrame:
-    schema = StructType.fromJson(table.schema)
-    return rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in table.columns()))
+
+
+def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)

@@ -39,8 +39,7 @@ def claim_payment_match(
     def merge(events: DataFrame) -> None:
         if _CLAIM_DAYS in target:
             touched = events.select("claimid").distinct()
-            earlier = target.read(_CLAIM_DAYS).join(touched, "claimid", "left_semi")
-            events = events.unionByName(earlier)
+            events = events.unionByName(target.read(_CLAIM_DAYS, only=touched))
         days = target.upsert(_CLAIM_DAYS, _claim_days(events), ["claimid", "day"])
         target.upsert(_MATCHES, _matched_bills(days, within_days), ["claimid", "billed_date"])
 

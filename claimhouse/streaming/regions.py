@@ -33,7 +33,7 @@ def charges_by_region(claims: DataFrame, facilities: DataFrame, target: Namespac
         versions = headers.withColumn("withdrawn", F.lit(None).cast(_COUNTED_FOR))
         if _COUNTED_CLAIMS in target:
             touched = headers.select("claimid").distinct()
-            stored = target.read(_COUNTED_CLAIMS).join(touched, "claimid", "left_semi")
+            stored = target.read(_COUNTED_CLAIMS, only=touched)
             counted_so_far = F.struct("region", "totalcharges").alias("withdrawn")
             versions = versions.unionByName(stored.select(*_HEADER, counted_so_far))
         latest = latest_rows(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ _STATE_SETTINGS = {
 
 _POLL_SECONDS = 0.05
 
+# A query copies the session's settings as it starts, so two must not be starting at once.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -53,7 +57,7 @@ class StreamJob:
             query.stop()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with _state_settings(self.target.spark):
+        with _starting, _state_settings(self.target.spark):
             return self.writer.trigger(**trigger).start()
 
 

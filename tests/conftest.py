@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from claimhouse import Namespace, build_session
-from claimhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from tests import awkward_data, worked_example
-from tests.support import session_settings, write_sources
+from tests.support import CLUSTER_LIKE_SETTINGS, session_settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -61,11 +60,5 @@ def namespace(spark, tmp_path):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Make a few rows take the paths of huge tables: hot keys, many partitions, no broadcasts."""
-    settings = {
-        HOT_KEY_ROWS_SETTING: "2",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_LIKE_SETTINGS):
         yield

@@ -15,11 +15,19 @@ import pytest
 
 from claimhouse import Namespace
 from claimhouse.definitions import sql_definition
+from claimhouse.operators.skew import HOT_KEY_ROWS_SETTING
 from claimhouse.sources.delivery import DELTA_SUFFIX
 from claimhouse.sources.schemas import SOURCE_COLUMNS
 
 ALL_TABLES = [table + suffix for table in SOURCE_COLUMNS for suffix in ("", DELTA_SUFFIX)]
 
+# Make a few rows take the paths of huge tables: hot keys, many partitions and shuffled joins.
+CLUSTER_LIKE_SETTINGS = {
+    HOT_KEY_ROWS_SETTING: "2",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _TYPES = {
     "bigint": (pa.int64(), int),
     "int": (pa.int32(), int),

@@ -50,5 +50,11 @@ def test_a_query_prints_a_few_rows_and_stores_all(spark, run, awkward_dir, tmp_p
     assert_matches_definition(stored, awkward_dir, "claim_units")
 
 
+def test_a_query_takes_parameters(run, example_dir):
+    assert " 14|" in run("run", "report_units_by_quarter", example_dir, "--set", "year=2021")
+    with pytest.raises(SystemExit, match="no parameter month"):
+        run("run", "report_units_by_quarter", example_dir, "--set", "month=1")
+
+
 def test_every_query_is_listed(run):
     assert set(all_queries()) <= set(run("list").split())

@@ -1,10 +1,13 @@
 """Every exact query returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimhouse.catalog import all_queries
 from claimhouse.definitions import defined_names
-from tests.support import assert_matches_definition
+from claimhouse.runtime.scratch import materialize
+from tests.support import CLUSTER_LIKE_SETTINGS, assert_matches_definition, session_settings
 
 QUERIES = all_queries()
 
@@ -21,20 +24,28 @@ DEFINITIONS = {name: name for name in QUERIES if name in defined_names()} | {
 }
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_tables(spark, small_dir, name):
-    assert_matches_definition(QUERIES[name](spark, small_dir), small_dir, DEFINITIONS[name])
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, name):
-    assert_matches_definition(QUERIES[name](spark, awkward_dir), awkward_dir, DEFINITIONS[name])
+@pytest.fixture(scope="module")
+def results(spark, folder, awkward_dir, request):
+    """The selected queries, run a few at a time because each leaves most cores idle."""
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name):
+        return materialize(QUERIES[name](spark, folder))
+
+    settings = CLUSTER_LIKE_SETTINGS if folder == awkward_dir else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(QUERIES[name](spark, empty_dir), empty_dir, DEFINITIONS[name])
+def test_the_query_matches_its_definition(folder, results, name):
+    assert_matches_definition(results[name].result(), folder, DEFINITIONS[name])
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*DEFINITIONS, "approx_claim_coverage"}))

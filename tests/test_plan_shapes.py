@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -8,6 +9,7 @@ from claimhouse.analytics import queries as analytics
 from claimhouse.catalog import queries_of
 from claimhouse.model import queries as model
 from claimhouse.reports import queries as reports
+from claimhouse.runtime.session import concurrently
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -54,6 +56,8 @@ def test_top_payers_need_no_full_sort(spark, small_dir, plan_of):
 
 @pytest.mark.parametrize("package", ["reports", "quality", "analytics", "estimates"])
 def test_no_plan_runs_python_or_pairs_all_rows(spark, example_dir, plan_of, package):
-    for name, query in queries_of(package).items():
-        plan = plan_of(query(spark, example_dir))
-        assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan), name
+    queries = queries_of(package)
+    results = concurrently(spark, [partial(q, spark, example_dir) for q in queries.values()])
+    for name, result in zip(queries, results):
+        slow_steps = re.findall("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan_of(result))
+        assert not slow_steps, name
