@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.dates import month_start
 from claimhouse.functions.defaults import or_zero
 from claimhouse.functions.money import ratio, total
+from claimhouse.functions.units import as_units, summable
 from claimhouse.model.details import with_remittance_time
 from claimhouse.model.ledger import current_claims
 
@@ -52,10 +53,11 @@ def cube(ledger: DataFrame) -> DataFrame:
     return (
         ledger.withColumn("billed_year", F.year("billed_date"))
         .groupBy(*axes)
-        .agg(*ledger_totals(), or_zero(F.sum("total_units")).alias("units"))
+        .agg(*ledger_totals(), or_zero(F.sum(summable("total_units"))).alias("units"))
         .cube(*axes)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(m).alias(m) for m in measures))
         .select("rolled_up", *axes, *measures)
+        .withColumn("units", as_units(F.col("units")))
     )
 
 

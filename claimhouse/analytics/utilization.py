@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.defaults import identifies, or_zero
 from claimhouse.functions.money import ratio, total
+from claimhouse.functions.units import as_units, summable
 from claimhouse.model.dimensions import admission_codes
 from claimhouse.model.ledger import current_claims
 
@@ -20,11 +21,11 @@ def quarterly_units_trend(ledger: DataFrame) -> DataFrame:
     def units_before(quarters: int) -> Column:
         return F.first("units").over(by_quarter.rangeBetween(-quarters, -quarters))
 
-    day = F.col("billed_date")
+    day, units = F.col("billed_date"), as_units(or_zero(F.sum(summable("total_units"))))
     return (
         ledger.where(day.isNotNull())
         .groupBy("region", F.year(day).alias("year"), F.quarter(day).alias("quarter"))
-        .agg(F.count("*").alias("claims"), or_zero(F.sum("total_units")).alias("units"))
+        .agg(F.count("*").alias("claims"), units.alias("units"))
         .withColumn("previous_quarter_units", units_before(1))
         .withColumn("previous_year_units", units_before(4))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.money import SUBTOTAL
 from claimhouse.functions.parsing import local_timestamp, whole_number
+from claimhouse.functions.units import as_units, summable
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.latest import latest_rows
 
@@ -25,8 +26,7 @@ def claim_units(charge_lines: DataFrame) -> DataFrame:
 
 def merge_units(totals: DataFrame) -> DataFrame:
     """Add up rows of ``claim_units`` that belong to the same claim."""
-    # Summing in decimal means that no order of the lines can overflow on the way.
-    units = F.sum(F.col("total_units").cast("decimal(19,0)")).try_cast("bigint")
+    units = as_units(F.sum(summable("total_units")))
     return totals.groupBy("claimid").agg(units.alias("total_units"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.money import GRAND_TOTAL, SUBTOTAL
+from claimhouse.functions.units import as_units, summable
 from claimhouse.model.dimensions import DIMENSIONS, id_column
 from claimhouse.model.fact import FACT, FACT_ID
 from claimhouse.operators.combine import union_all
@@ -37,7 +38,7 @@ def fact_totals_by_year(fact: DataFrame) -> DataFrame:
         F.min(FACT_ID).alias("first_id"),
         F.max(FACT_ID).alias("last_id"),
         F.sum("totalcharges").cast(SUBTOTAL).alias("total_charges"),
-        F.sum("total_units").alias("total_units"),
+        as_units(F.sum(summable("total_units"))).alias("total_units"),
         F.sum("total_paid_amount").cast(GRAND_TOTAL).alias("total_paid"),
     )
 

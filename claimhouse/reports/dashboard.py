@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimhouse.functions.dates import in_year
 from claimhouse.functions.defaults import UNKNOWN
 from claimhouse.functions.money import GRAND_TOTAL, SUBTOTAL
+from claimhouse.functions.units import as_units, summable
 from claimhouse.operators.weights import COPIES, copies, expand, weighted
 
 DEFAULT_YEAR = 2022
@@ -43,7 +44,7 @@ def units_by_quarter(fact: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return (
         fact.where(in_year(F.col("billed_date"), year))
         .groupBy(F.quarter("billed_date").alias("quarter"))
-        .agg(F.sum(weighted(fact, "total_units")).alias("total_units"))
+        .agg(as_units(F.sum(summable("total_units") * copies(fact))).alias("total_units"))
         .orderBy("quarter")
     )
 

@@ -1,4 +1,4 @@
-"""Query parameters and side outputs that the SQL definitions do not cover."""
+"""Parameters, limits and side outputs that the SQL definitions do not cover."""
 
 from collections import Counter
 from datetime import date
@@ -6,6 +6,7 @@ from datetime import date
 from claimhouse import Delivery, Namespace
 from claimhouse.analytics import queries as analytics
 from claimhouse.quality import queries as quality
+from claimhouse.reports.queries import report_units_by_quarter
 from tests import worked_example
 from tests.support import assert_same_rows, rows_of, write_sources
 
@@ -45,6 +46,20 @@ def test_an_outlier_lies_strictly_beyond_the_fence(spark, tmp_path):
     assert rows_of(outliers.select("claimid", "q1", "q3")) == [(7, 10, 20)]
 
 
+def test_huge_quantities_cancel_exactly_or_give_null_but_never_fail(spark, tmp_path):
+    days_and_units = [("2022-01-01", 2**63 - 1)] * 2 + [("2022-01-01", 1 - 2**63)]
+    days_and_units += [("2022-04-01", 2**62)] * 2
+    folder = write_sources(
+        tmp_path,
+        claimdetail=[{"claimid": n, "billeddate": d} for n, (d, _) in enumerate(days_and_units)],
+        claimchargedetail=[(n, units, 1) for n, (_, units) in enumerate(days_and_units)],
+    )
+    expected = [(1, 2**63 - 1), (2, None)]
+    assert rows_of(report_units_by_quarter(spark, folder)) == expected
+    trend = analytics.quarterly_units_trend(spark, folder)
+    assert_same_rows(trend.select("quarter", "units"), expected)
+
+
 def test_rankings_stop_at_their_limit(spark, awkward_dir):
     top_claims = analytics.top_claims_per_facility(spark, awkward_dir, limit=2)
     top_payers = analytics.payer_mix_by_region(spark, awkward_dir, limit=1)
