@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.defaults import UNKNOWN, or_unknown
 from claimhouse.functions.money import total
+from claimhouse.operators.combine import union_all
 from claimhouse.operators.components import with_component_aggregates
+from claimhouse.operators.skew import find_hot_keys, look_up
 from claimhouse.runtime.scratch import materialize
 
 # A payer id's most used name counts as real once it stands on this many remittances.
@@ -48,31 +50,19 @@ def resolve_payer_names(remittances: DataFrame) -> DataFrame:
     ``misspelt``. Spellings that name nobody are ``missing`` and belong to the insurer
     ``'unknown'``, so ``remittances`` and ``paid`` add up to those of the whole table.
     """
-    written = F.col("eobpayername")
-    usage = materialize(
-        remittances.groupBy("eobpayerid", "eobpayername")
-        .agg(F.count("*").alias("remittances"), F.sum("paidamount").alias("paid"))
-        .withColumn("name", plain_name(written))
-        .withColumn("stem", plain_name(F.regexp_replace(written, _NOTE, "")))
-    )
-    spellings = usage.groupBy("name", "stem", "eobpayername").agg(
-        F.sum("remittances").alias("remittances"), total("paid").alias("paid")
-    )
+    usage = _name_usage(remittances)
     named = usage.where(~F.col("name").isin("", UNKNOWN.upper()))
-    names = materialize(_attested_names(named))
-    insurers = with_component_aggregates(
-        names.select("name", "standing"),
-        materialize(_variant_links(names, named)),
-        "name",
-        "link",
-        insurer=F.max("standing"),
-    )
-    return spellings.join(insurers, "name", "left").select(
-        "eobpayername",
-        or_unknown("insurer.spelling").alias("insurer_name"),
-        _variation().alias("variation"),
-        "remittances",
-        "paid",
+    names = materialize(_standings(named))
+    links = materialize(_variant_links(names, named))
+    insurers = with_component_aggregates(names, links, "name", "link", insurer=F.max("standing"))
+    return (
+        look_up(usage, [insurers], "name", find_hot_keys(usage, "name"))
+        .groupBy(
+            "eobpayername",
+            or_unknown("insurer.spelling").alias("insurer_name"),
+            _variation().alias("variation"),
+        )
+        .agg(F.sum("remittances").alias("remittances"), total("paid").alias("paid"))
     )
 
 
@@ -91,51 +81,63 @@ def insurer_ranking(resolved: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _attested_names(usage: DataFrame) -> DataFrame:
-    """Each ``name`` with its ``standing``, a struct that is greater for a better attested name."""
-    uses = F.sum("remittances").alias("uses")
+def _name_usage(remittances: DataFrame) -> DataFrame:
+    """One row per payer id and spelling, with its ``plain`` form and the ``name`` to match.
+
+    The name leaves out any note, unless the spelling is ``established`` with it: some payer id goes
+    by ``ACME - TEXAS``, so that is not just ``ACME``.
+    """
+    written = F.col("eobpayername")
+    spellings = materialize(
+        remittances.groupBy("eobpayerid", written)
+        .agg(F.count("*").alias("remittances"), F.sum("paidamount").alias("paid"))
+        .withColumn("plain", plain_name(written))
+    )
     established = (
-        usage.where(F.col("eobpayerid").isNotNull())
-        .groupBy("eobpayerid", "name")
-        .agg(uses)
+        spellings.dropna(subset=["eobpayerid", "plain"])
+        .groupBy("eobpayerid", "plain")
+        .agg(F.sum("remittances").alias("uses"))
         .where(F.col("uses") >= ESTABLISHED_REMITTANCES)
         .groupBy("eobpayerid")
-        .agg(F.max(F.struct("uses", "name"))["name"].alias("name"))
-        .select("name", F.lit(True).alias("established"))
+        .agg(F.max(F.struct("uses", "plain")).alias("usual"))
+        .select("usual.plain", F.lit(True).alias("established"))
         .distinct()
     )
-    names = (
-        usage.groupBy("name", "stem", F.col("eobpayername").alias("spelling"))
-        .agg(uses)
-        .groupBy("name")
-        .agg(
-            F.sum("uses").alias("uses"),
-            F.min(F.struct(-F.col("uses"), "spelling", "stem")).alias("usual"),
-        )
+    without_note = plain_name(F.regexp_replace(written, _NOTE, ""))
+    return materialize(
+        spellings.join(established, "plain", "left")
+        .fillna({"established": False})
+        .withColumn("name", F.when(F.col("established"), F.col("plain")).otherwise(without_note))
     )
+
+
+def _standings(usage: DataFrame) -> DataFrame:
+    """Each ``name`` with its ``standing``, a struct that is greater for a better attested name."""
+    without_note = F.col("name") == F.col("plain")
     standing = F.struct(
-        F.col("established").isNotNull().alias("established"),
-        (F.col("name") == F.col("usual.stem")).alias("without_note"),
-        "uses",
-        F.length("usual.stem").alias("length"),
+        F.bool_or("established").alias("established"),
+        F.sum("uses").alias("uses"),
+        F.length("name").alias("length"),
         "name",
-        "usual.stem",
-        "usual.spelling",
+        F.max(F.struct(without_note, "uses", "eobpayername"))["eobpayername"].alias("spelling"),
+    )
+    return (
+        usage.groupBy("name", "plain", "established", "eobpayername")
+        .agg(F.sum("remittances").alias("uses"))
+        .groupBy("name")
+        .agg(standing.alias("standing"))
     )
-    return names.join(established, "name", "left").select("name", standing.alias("standing"))
 
 
 def _variant_links(names: DataFrame, usage: DataFrame) -> DataFrame:
     """Pairs of ``name`` and ``link`` that tie each variant to the name it is a variant of.
 
-    A match under one of the variant's own payer ids beats any other. Across ids, only established
-    names are matched.
+    Names are filed once under each payer id that uses them and once under no id. A match under one
+    of the variant's own ids beats any other; under no id, only established names can be matched.
     """
-    stem, other = F.col("standing.stem"), F.col("winner.stem")
+    name, other = F.col("name"), F.col("winner.name")
     by_payer = usage.groupBy("name", "eobpayerid").agg(F.sum("remittances").alias("evidence"))
-    scoped = names.join(by_payer.dropna(subset="eobpayerid"), "name").unionByName(
-        names.withColumn("evidence", F.lit(0)), allowMissingColumns=True
-    )
+    scoped = union_all([names.join(by_payer.dropna(subset="eobpayerid"), "name"), names])
 
     def filed_under(rows: DataFrame, texts: Column) -> DataFrame:
         keys = F.transform(texts, lambda text: F.xxhash64("eobpayerid", text))
@@ -143,17 +145,19 @@ def _variant_links(names: DataFrame, usage: DataFrame) -> DataFrame:
 
     trusted = scoped.where(F.col("eobpayerid").isNotNull() | F.col("standing.established"))
     winners = (
-        filed_under(trusted, F.concat(_one_letter_less(stem), _beginnings(stem)))
+        filed_under(trusted, F.concat(_one_letter_less(name), _beginnings(name)))
         .groupBy("key")
         .agg(F.max("standing").alias("winner"))
     )
-    misspelt = (F.levenshtein(stem, other, 2) >= 0) & (_digits(stem) == _digits(other))
+    winner, own = F.col("winner"), F.col("standing")
+    better_attested = (winner > own) & (winner["uses"] >= own["uses"])
+    misspelt = (F.levenshtein(name, other, 2) >= 0) & (_digits(name) == _digits(other))
     return (
-        filed_under(scoped.where(~F.col("standing.established")), _one_letter_less(stem))
+        filed_under(scoped.where(~F.col("standing.established")), _one_letter_less(name))
         .join(winners, "key")
-        .where((F.col("winner") > F.col("standing")) & (other.startswith(stem) | misspelt))
-        .groupBy(F.col("name").alias("link"))
-        .agg(F.max(F.struct("evidence", "winner"))["winner"]["name"].alias("original"))
+        .where(better_attested & (other.startswith(name) | misspelt))
+        .groupBy(name.alias("link"))
+        .agg(F.max_by(other, F.struct("evidence", "winner")).alias("original"))
         .select(F.explode(F.array("link", "original")).alias("name"), "link")
     )
 
@@ -181,8 +185,8 @@ def _variation() -> Column:
     return (
         F.when(insurer.isNull(), "missing")
         .when(F.col("eobpayername") == insurer["spelling"], "none")
-        .when(F.col("name") == insurer["name"], "formatting")
-        .when(F.col("name") != F.col("stem"), "annotated")
+        .when(F.col("plain") == insurer["name"], "formatting")
+        .when(F.col("plain") != F.col("name"), "annotated")
         .when(insurer["name"].startswith(F.col("name")), "shortened")
         .otherwise("misspelt")
     )

@@ -14,11 +14,17 @@ from claimhouse.functions.naming import quoted
 HOT_KEY_ROWS_SETTING = "spark.claimhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# A table is not sampled if, at this many stored bytes per row, it is smaller than a hot key.
 _STORED_BYTES_PER_ROW = 40
+
+# The sample is just dense enough to hold this many rows of the smallest hot key.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+
+# Bounds on the hot keys collected, on the rows that salting adds, and on a broadcast table.
 _MAX_HOT_KEYS = 10_000
 _MAX_REPLICATED_ROWS = 1_000_000
 _MAX_BROADCAST_BYTES = 10 * 2**20
+
 _SALT = "_salt"
 
 

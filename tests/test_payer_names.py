@@ -23,6 +23,7 @@ SPELLINGS = [
     ("Z", ZUMA, 30, ZUMA, "none"),
     ("Z2", "Zuma Workers Fund", 20, ZUMA, "formatting"),
     ("Z", "QUILL GROUP", 25, "QUILL GROUP", "none"),
+    ("Q", "QUILL GROUP - NORTH", 4, "QUILL GROUP - NORTH", "none"),
     ("L", "UNION LOCAL 12", 9, "UNION LOCAL 12", "none"),
     ("L", "UNION LOCAL 13", 1, "UNION LOCAL 13", "none"),
     ("S", "QHP", 9, "QHP", "none"),
