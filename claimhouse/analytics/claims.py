@@ -107,12 +107,12 @@ def closest_paid_claims(claims: DataFrame, remittances: DataFrame) -> DataFrame:
     unanswered, paid = F.col("remittances") == 0, F.col("paid") > 0
     candidate = F.when(paid, F.struct("claimid", "totalcharges", "paid"))
     # Paid claims with one charge collapse into the smallest id; unanswered ones keep their rows.
-    points = (
+    points = materialize(
         ledger.where(unanswered | paid)
         .groupBy("providerid", "totalcharges", F.when(unanswered, F.col("claimid")).alias("asking"))
         .agg(F.min(candidate).alias("candidate"))
     )
-    hot = find_hot_keys(claims.where(is_priced_hospital_claim()), "providerid")
+    hot = find_hot_keys(points, "providerid")
     match = F.least(_with_distance("below"), _with_distance("above"))["candidate"]
     return (
         OrderedGroups.of(points, ["providerid"], ["totalcharges"], hot)

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.defaults import identifies
 from claimhouse.functions.money import ratio
-from claimhouse.model.ledger import FACILITY_LABELS, current_claims, is_priced_hospital_claim
+from claimhouse.model.details import claim_payments
+from claimhouse.model.ledger import (
+    FACILITY_LABELS,
+    current_claims,
+    is_priced_hospital_claim,
+    with_payments,
+)
 from claimhouse.operators.ordered import OrderedGroups, preceding
 from claimhouse.operators.pagerank import page_rank
-from claimhouse.operators.skew import find_hot_keys
+from claimhouse.operators.skew import find_hot_keys, look_up_small
+from claimhouse.runtime.scratch import materialize
 
 TOP_CLAIMS = 10
 
@@ -33,19 +40,22 @@ def benchmark(ledger: DataFrame) -> DataFrame:
     )
 
 
-def top_claims(ledger: DataFrame, limit: int = TOP_CLAIMS) -> DataFrame:
-    """Each hospital's most expensive claims.
+def top_claims(claims: DataFrame, remittances: DataFrame, limit: int = TOP_CLAIMS) -> DataFrame:
+    """Each hospital's most expensive claims, with what was paid on them.
 
     Spark applies the rank filter within every partition before the shuffle, so a large hospital
-    sends only its local leaders.
+    sends only its local leaders. Remittances are then totalled for the winners alone.
     """
     by_charge = Window.partitionBy("providerid").orderBy(F.desc("totalcharges"), "claimid")
-    return (
-        ledger.dropna(subset=["providerid", "totalcharges"])
+    leaders = materialize(
+        current_claims(claims, ["providerid", "totalcharges"])
+        .dropna(subset=["providerid", "totalcharges"])
         .withColumn("charge_rank", F.row_number().over(by_charge))
         .where(F.col("charge_rank") <= limit)
-        .select("providerid", "charge_rank", "claimid", "totalcharges", "paid")
+        .select("providerid", "charge_rank", "claimid", "totalcharges")
     )
+    payments = claim_payments(look_up_small(remittances, leaders, "claimid", "left_semi"))
+    return with_payments(leaders, payments).select(*leaders.columns, "paid")
 
 
 def patient_moves(claims: DataFrame) -> DataFrame:

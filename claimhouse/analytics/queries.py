@@ -103,7 +103,7 @@ def top_claims_per_facility(
 ) -> DataFrame:
     """Each hospital's largest bills, and what it got for them."""
     sources = Delivery.from_folder(spark, source_dir)
-    return facilities.top_claims(ledger_from_sources(sources, payments=True), limit)
+    return facilities.top_claims(sources.claims, sources.remittances, limit)
 
 
 def facility_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:

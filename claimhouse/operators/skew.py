@@ -114,11 +114,11 @@ def look_up(
     return rows.drop(_SALT)
 
 
-def look_up_small(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table that should be small. It is broadcast only if it really is."""
+def look_up_small(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """``look_up`` in a table that should be small. It is broadcast only if it really is."""
     if _estimated_bytes(table) <= _MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, "left")
-    return look_up(rows, [table], key, find_hot_keys(rows, key))
+        return rows.join(F.broadcast(table), key, how)
+    return look_up(rows, [table], key, find_hot_keys(rows, key), how)
 
 
 def with_group_aggregates(

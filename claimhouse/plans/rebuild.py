@@ -64,7 +64,7 @@ class WarehouseLoad:
 
     def start(self) -> None:
         """Check the sources' columns, then empty the warehouse unless this load is under way."""
-        self.sources.tables()
+        self.sources.check_columns()
         version = self.sources.file_version()
         load = {"sources": version, "rules": self.rules.as_json(), "refreshable": self.refreshable}
         if version and self.warehouse.note(UNFINISHED_LOAD) == load:
@@ -109,6 +109,7 @@ class WarehouseLoad:
         claims = staging.staged_sources(self.warehouse).claims
         stored = map(self.warehouse.read, (FACT, DIM_PROVIDER, DIM_PAYER))
         checks = validate_load(claims, *stored).first().asDict()
+        log.info("Load checks: %s", checks)
         for finding in findings(checks):
             log.warning("Load check: %s", finding)
         self.warehouse.set_note(CHECKS, checks)

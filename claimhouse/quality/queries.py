@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimhouse.model.dimensions import all_dimensions, dim_payer, dim_provider
-from claimhouse.model.fact import weighted_facts
+from claimhouse.model.dimensions import (
+    DIM_PAYER,
+    DIM_PROVIDER,
+    all_dimensions,
+    dim_payer,
+    dim_provider,
+)
+from claimhouse.model.fact import FACT, weighted_facts
 from claimhouse.quality import duplicates, plausibility, profile, reconciliation, restatement
 from claimhouse.quality.keys import duplicate_dimension_keys
 from claimhouse.quality.unreadable import review_unreadable_values
@@ -15,9 +21,12 @@ from claimhouse.sources.namespace import Namespace
 from claimhouse.sources.schemas import CLAIMS, SOURCE_COLUMNS
 
 
-def load_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The checks that a load of these sources would report, without storing anything."""
+def load_validation(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """The checks of the load stored at ``location``, or of the one these sources would give."""
     sources = Delivery.from_folder(spark, source_dir)
+    if location:
+        stored = map(Namespace(spark, location).read, (FACT, DIM_PROVIDER, DIM_PAYER))
+        return validate_load(sources.claims, *stored)
     fact = weighted_facts(sources, dates=True, payments=True)
     providers, payers = dim_provider(sources.claims), dim_payer(sources.remittances)
     return validate_load(sources.claims, fact, providers, payers)

@@ -68,8 +68,9 @@ def findings(checks: Mapping[str, int | None]) -> list[str]:
         for name in MISSING_KEYS
         if checks[f"missing_{name}"]
     ]
-    if checks["missing_date"] != checks["source_missing_date"]:
-        found.append(f"only {checks['source_missing_date']} source rows have no date")
+    undated_headers, undated_facts = checks["source_missing_date"], checks["missing_date"]
+    if undated_headers != undated_facts:
+        found.append(f"{undated_headers} undated headers gave {undated_facts} undated fact rows")
     return found
 
 

@@ -75,9 +75,13 @@ class Delivery:
         return self._tables[name]
 
     def tables(self) -> dict[str, DataFrame]:
-        """All four tables by name, each checked for its required columns."""
+        """All four tables by name."""
         return {name: self.table(name) for name in SOURCE_COLUMNS}
 
+    def check_columns(self) -> None:
+        """Raise ``MissingColumnsError`` now, rather than on first use, if any table lacks one."""
+        self.tables()
+
     def file_version(self) -> str | None:
         """A token for the names, sizes and times of the tables' files; none if a table has none."""
         tables = list(self.tables().values())

@@ -19,6 +19,7 @@ from claimhouse.operators.skew import (
     NO_HOT_KEYS,
     find_hot_keys,
     look_up,
+    look_up_small,
     with_group_aggregates,
 )
 from tests.support import assert_same_rows, frame, rows_of, session_settings
@@ -60,6 +61,15 @@ def test_a_salted_look_up_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(salted, rows_of(skewed.join(table, "key", how)))
 
 
+@pytest.mark.parametrize(("table_rows", "broadcast"), [(100, True), (2_000_000, False)])
+def test_a_table_is_broadcast_only_while_it_is_small(spark, skewed, capsys, table_rows, broadcast):
+    table = spark.range(table_rows).select(F.col("id").alias("key"), (-F.col("id")).alias("minus"))
+    joined = look_up_small(skewed, table, "key")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+    assert_same_rows(joined.select("turn", "minus"), rows_of(skewed.select("turn", -F.col("key"))))
+
+
 def test_a_look_up_spreads_identical_rows_over_tasks(spark):
     copies = spark.range(6400, numPartitions=64).select(F.least("id", F.lit(0)).alias("key"))
     table = frame(spark, key=[0], label=["a"])

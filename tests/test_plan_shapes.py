@@ -44,7 +44,8 @@ def test_the_year_of_a_report_reaches_the_scan_despite_salting(spark, awkward_di
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(billeddate,2021-01-01", plan)
 
 
-def test_top_claims_are_cut_before_the_shuffle(spark, small_dir, plan_of):
+def test_top_claims_are_cut_before_the_shuffle(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr("claimhouse.analytics.facilities.materialize", lambda rows: rows)
     plan = plan_of(analytics.top_claims_per_facility(spark, small_dir))
     assert "row_number(), 10, Partial" in plan
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from claimhouse import Delivery, Namespace, Rules
 from claimhouse.plans.publish import publish_dashboard
 from claimhouse.plans.rebuild import CHECKS, WarehouseLoad
+from claimhouse.quality.queries import load_validation
+from claimhouse.quality.validation import findings
 from claimhouse.reports import dashboard
 from tests.support import assert_same_rows, rows_of
 
@@ -81,6 +83,15 @@ def test_the_checks_are_kept_with_the_warehouse(warehouse):
     }
 
 
+def test_the_checks_see_damage_to_the_stored_tables(spark, example_dir, warehouse, namespace):
+    namespace.replace_all({name: warehouse.read(name) for name in warehouse.tables()})
+    namespace.append("dim_payer", warehouse.read("dim_payer").where("payer_name = 'BETA'"))
+    namespace.replace("fact_claims", warehouse.read("fact_claims").where("date_id > 0"))
+    checks = load_validation(spark, example_dir, namespace.location).first()
+    assert (checks.duplicate_payer_keys, checks.fact_rows, checks.missing_date) == (2, 9, 0)
+    assert "2 payer ids occur more than once" in findings(checks.asDict())
+
+
 def test_reports_come_in_their_order(warehouse):
     fact, payers = warehouse.read("fact_claims"), warehouse.read("dim_payer")
     by_type = dashboard.claims_by_admission_type(fact, warehouse.read("dim_patient"))
