@@ -10,6 +10,7 @@ from claimhouse.functions.money import ratio, total
 from claimhouse.functions.units import as_units, summable
 from claimhouse.model.dimensions import admission_codes
 from claimhouse.model.ledger import current_claims
+from claimhouse.runtime.scratch import materialize
 
 TRAILING_DAYS = 28
 
@@ -37,24 +38,20 @@ def daily_series(claims: DataFrame) -> DataFrame:
     The trailing counts are running sums of daily changes, so no claim is copied into each of the
     windows that it falls in.
     """
-    # From here on there is one row per day, so the calendar bounds these windows.
+    changes = materialize(_daily_changes(claims))
+    billed_days = changes.where(F.col("claims") > 0)
+    span = billed_days.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    # There is one row per day, so the calendar bounds the size of this window.
     by_day = Window.orderBy("day")
-    trailing = by_day.rowsBetween(1 - TRAILING_DAYS, 0)
-    last_billed = F.max(F.when(F.col("claims") > 0, F.col("day"))).over(Window.partitionBy())
-    unchanged_until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day")
     return (
-        _daily_changes(claims)
-        .withColumn("patients_28d", F.sum("patients").over(by_day))
-        .withColumns({"last_billed": last_billed, "until": unchanged_until})
-        .withColumnRenamed("day", "since")
-        .withColumn("day", F.explode(F.sequence("since", "until")))
-        .where(F.col("day") <= F.col("last_billed"))
-        .withColumn("claims", F.when(F.col("day") == F.col("since"), F.col("claims")).otherwise(0))
+        span.select(F.explode("days").alias("day"))
+        .join(changes, "day", "left")
+        .fillna(0)
         .select(
             F.col("day").alias("billed_date"),
             "claims",
-            F.sum("claims").over(trailing).alias("claims_28d"),
-            "patients_28d",
+            F.sum("claims").over(by_day.rowsBetween(1 - TRAILING_DAYS, 0)).alias("claims_28d"),
+            F.sum("patients").over(by_day).alias("patients_28d"),
         )
     )
 

@@ -21,12 +21,6 @@ def typed_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> dict[str,
     }
 
 
-def fill_defaults(rows: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace nulls in the named columns without changing their types."""
-    filled = typed_defaults(rows, defaults)
-    return rows.withColumns({name: F.coalesce(name, value) for name, value in filled.items()})
-
-
 def or_unknown(text: Column | str) -> Column:
     """The text, or ``'unknown'`` where it is null."""
     return F.coalesce(text, F.lit(UNKNOWN))

@@ -67,9 +67,7 @@ def predict_paid_amount(ledger: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Da
     if lowest == highest:
         scored = new.withColumn("prediction", F.lit(lowest) if size else or_zero("expected_share"))
     else:
-        regression = LinearRegression(
-            weightCol=WEIGHT, regParam=_AMOUNT_PENALTY / size, standardization=False
-        )
+        regression = LinearRegression(weightCol=WEIGHT, regParam=_AMOUNT_PENALTY / size)
         error = F.greatest(F.abs(F.col(LABEL) - F.col("prediction")), F.lit(_ORDINARY_ERROR))
         first_fit = regression.fit(examples).transform(examples)
         reweighted = first_fit.withColumn(WEIGHT, F.col(WEIGHT) * _ORDINARY_ERROR / error)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.dates import calendar_attributes, day_of
-from claimhouse.functions.defaults import UNKNOWN, fill_defaults, or_unknown, or_zero
+from claimhouse.functions.defaults import UNKNOWN, or_unknown, or_zero
 from claimhouse.functions.parsing import whole_number
 from claimhouse.model.details import with_remittance_time
 from claimhouse.model.rules import DEFAULT_RULES, Rules
@@ -101,7 +101,7 @@ def dim_facility(facilities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     Defaults are filled in after the repeats are removed, so an id can occur several times, even on
     equal rows.
     """
-    rows = fill_defaults(distinct_facilities(facilities), FACILITY_DEFAULTS)
+    rows = distinct_facilities(facilities).fillna(FACILITY_DEFAULTS)
     return smallest_rows(rows, "dim_facility_id") if rules.unique_keys else rows
 
 

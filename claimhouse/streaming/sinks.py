@@ -63,9 +63,8 @@ class StreamJob:
 
 def appending(rows: DataFrame, target: Namespace, table: str) -> StreamJob:
     """Append the stream's rows through Spark's file sink, whose log hides unfinished batches."""
-    location = target.sink_location(table, rows.schema)
-    writer = _writer(rows, target, table).format("parquet").option("path", location)
-    return StreamJob(target, table, writer)
+    writer = _writer(rows, target, table).format("parquet")
+    return StreamJob(target, table, writer.option("path", target.sink_location(table, rows.schema)))
 
 
 def upserting(totals: DataFrame, target: Namespace, table: str, keys: Sequence[str]) -> StreamJob:
@@ -103,6 +102,9 @@ def _writer(rows: DataFrame, target: Namespace, table: str) -> DataStreamWriter:
     # The namespace names the checkpoint, so a stream starts over when the namespace is reset.
     checkpoint = f"checkpoint_of_{table}"
     if target.note(checkpoint) is None:
+        if table in target:
+            # The stream's state would know nothing of those rows, and so repeat or overwrite them.
+            raise ValueError(f"{table} in {target.location} was not written by this stream")
         target.set_note(checkpoint, f"_streams/{table}-{uuid4().hex}")
     location = f"{target.location}/{target.note(checkpoint)}"
     return rows.writeStream.option("checkpointLocation", location)

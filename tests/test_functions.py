@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimhouse.functions.dates import calendar_attributes
-from claimhouse.functions.defaults import fill_defaults
+from claimhouse.functions.defaults import typed_defaults
 from claimhouse.functions.money import doubling_band
 from claimhouse.functions.parsing import local_timestamp, whole_number
 from tests.support import frame, rows_of
@@ -133,5 +133,5 @@ def test_bands_are_exact_on_both_sides_of_every_edge(spark):
 
 def test_a_default_takes_the_type_of_its_column(spark):
     rows = frame(spark, beds=["100-199", None], floors=[None, 3])
-    filled = fill_defaults(rows, {"beds": 0, "floors": 0})
-    assert rows_of(filled) == [("100-199", 0), ("0", 3)]
+    defaults = typed_defaults(rows, {"beds": 0, "floors": 0})
+    assert tuple(rows.withColumns(defaults).first()) == ("0", 0)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from claimhouse import Namespace
+from claimhouse.quality.control_totals import line_totals_by_claim
 from claimhouse.streaming import queries
 from claimhouse.streaming.landing import STREAM_JOBS, landing_job
 from tests.support import (
@@ -40,7 +41,7 @@ def definition_of(job_name):
 
 def final_table(job):
     rows = job.target.read(job.table)
-    return queries.line_totals_by_claim(rows) if job.table.endswith("_staging") else rows
+    return line_totals_by_claim(rows) if job.table.endswith("_staging") else rows
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -119,6 +120,12 @@ def test_a_running_job_picks_up_a_file_however_old(spark, tmp_path, namespace):
     assert rows_of(namespace.read(job.table)) == [(1, "1", 5)] * 2
 
 
+def test_a_stream_refuses_a_table_that_it_did_not_write(spark, example_dir, namespace):
+    namespace.replace("dim_patient", spark.range(1))
+    with pytest.raises(ValueError, match="not written by this stream"):
+        landing_job("dim_patient", example_dir, namespace)
+
+
 def test_a_backfill_takes_several_batches_and_can_be_repeated(spark, small_dir, tmp_path):
     settings = spark.conf.getAll
     for _ in range(2):
