@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.operators.weights import expand
+from claimhouse.operators.weights import expand, split_into_runs
 from claimhouse.runtime.scratch import materialize
 
 SLICE = "_slice"
@@ -26,13 +26,14 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     Adds ``SLICE`` and a ``POSITION`` that rises by one within a slice. The partition a row comes
     from breaks ties, so even identical rows are spread out. Weighted rows are shuffled and sorted
-    once, and only then written out. The result is stored, because slice boundaries are sampled and
-    would move if they were computed again.
+    in runs, and only then written out. The result is stored, because slice boundaries are sampled
+    and would move if they were computed again.
     """
     return materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
+        split_into_runs(rows, "_run")
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*order, "_origin", "_run")
+        .drop("_origin", "_run")
         .sortWithinPartitions(*order)
         .transform(expand)
         .withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})

@@ -119,6 +119,13 @@ def test_identical_rows_are_cut_into_even_slices(spark):
     assert max(size for _, size in sizes) <= 2000
 
 
+def test_slices_are_even_in_copies_rather_than_in_weighted_rows(spark):
+    weights = [1] * 50 + [32, 33, 64, 100_000]
+    sliced = sorted_slices(frame(spark, key=list(range(54)), copies=weights), ["key"])
+    assert_same_rows(sliced.groupBy("key").count(), list(enumerate(weights)))
+    assert max(size for _, size in sliced.groupBy(SLICE).count().collect()) < 20_000
+
+
 def test_row_numbers_equal_a_single_global_window(skewed):
     order = [F.asc_nulls_last("key"), F.desc("turn")]
     numbered, row_count = number_rows(skewed, order, "n", first=101)
