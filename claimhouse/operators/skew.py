@@ -27,6 +27,9 @@ _MAX_BROADCAST_BYTES = 10 * 2**20
 
 _SALT = "_salt"
 
+# What xxhash64 gives for null: its seed.
+_NULL_HASH = 42
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -99,6 +102,8 @@ def look_up(
     is repeated for every salt. That salt also separates identical rows, and unlike a random one it
     is the same when a lost task is run again.
     """
+    if hot.hashes == (_NULL_HASH,) and not match_nulls:
+        return _look_up_scattering_nulls(rows, tables, key, how)
     if hot:
         salts = min(shuffle_partitions(rows) * 4, _MAX_REPLICATED_ROWS // len(hot.hashes))
         spread = F.when(hot.include([key]), salts).otherwise(1)
@@ -135,6 +140,19 @@ def with_group_aggregates(
     return look_up(rows, [totals], key, hot, match_nulls=True)
 
 
+def _look_up_scattering_nulls(
+    rows: DataFrame, tables: Sequence[DataFrame], key: str, how: str
+) -> DataFrame:
+    """Null matches nothing, so it may travel under any key and the tables need no new shuffle."""
+    stand_in = F.spark_partition_id().cast("string").try_cast(rows.select(key).schema[0].dataType)
+    rows = rows.withColumn("_route", F.coalesce(key, stand_in))
+    matches = (F.col("_route") == F.col("_table_key")) & F.col(key).isNotNull()
+    for table in tables:
+        table = table.withColumnRenamed(key, "_table_key")
+        rows = rows.join(table, matches, how).drop("_table_key")
+    return rows.drop("_route")
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     # Hashing the text form lets an int key on one side of a join meet a bigint key on the other.
     texts = ", ".join(f"cast({quoted(column)} AS string)" for column in columns)

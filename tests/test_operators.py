@@ -61,6 +61,18 @@ def test_a_salted_look_up_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(salted, rows_of(skewed.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_hot_nulls_are_scattered_without_matching_or_salting(spark, capsys, how):
+    ids = spark.range(6400, numPartitions=64)
+    rows = ids.select(F.when(F.col("id") >= 3200, F.col("id") - 3200).alias("key"))
+    table = spark.range(100).groupBy(F.col("id").alias("key")).count()
+    joined = look_up(rows, [table], "key", find_hot_keys(rows, "key"), how)
+    joined.explain()
+    assert "_salt" not in capsys.readouterr().out
+    assert largest_task_share(joined) < 0.25
+    assert_same_rows(joined, rows_of(rows.join(table, "key", how)))
+
+
 @pytest.mark.parametrize(("table_rows", "broadcast"), [(100, True), (2_000_000, False)])
 def test_a_table_is_broadcast_only_while_it_is_small(spark, skewed, capsys, table_rows, broadcast):
     table = spark.range(table_rows).select(F.col("id").alias("key"), (-F.col("id")).alias("minus"))
