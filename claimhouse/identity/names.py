@@ -26,6 +26,9 @@ from claimhouse.runtime.scratch import materialize
 # A payer id's most used name counts as real once it stands on this many remittances.
 ESTABLISHED_REMITTANCES = 3
 
+# Without a payer id in common, a recurring name is a variant only of one this many times as common.
+CROSS_PAYER_DOMINANCE = 20
+
 # Shorter names and beginnings say too little to be matched loosely.
 MIN_MATCH_LENGTH = 8
 
@@ -135,7 +138,7 @@ def _variant_links(names: DataFrame, usage: DataFrame) -> DataFrame:
     Names are filed once under each payer id that uses them and once under no id. A match under one
     of the variant's own ids beats any other; under no id, only established names can be matched.
     """
-    name, other = F.col("name"), F.col("winner.name")
+    name = F.col("name")
     by_payer = usage.groupBy("name", "eobpayerid").agg(F.sum("remittances").alias("evidence"))
     scoped = union_all([names.join(by_payer.dropna(subset="eobpayerid"), "name"), names])
 
@@ -149,19 +152,25 @@ def _variant_links(names: DataFrame, usage: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.max("standing").alias("winner"))
     )
-    winner, own = F.col("winner"), F.col("standing")
-    better_attested = (winner > own) & (winner["uses"] >= own["uses"])
-    misspelt = (F.levenshtein(name, other, 2) >= 0) & (_digits(name) == _digits(other))
     return (
         filed_under(scoped.where(~F.col("standing.established")), _one_letter_less(name))
         .join(winners, "key")
-        .where(better_attested & (other.startswith(name) | misspelt))
+        .where(_is_variant(F.col("standing"), F.col("winner"), F.col("eobpayerid").isNotNull()))
         .groupBy(name.alias("link"))
-        .agg(F.max_by(other, F.struct("evidence", "winner")).alias("original"))
+        .agg(F.max_by("winner.name", F.struct("evidence", "winner")).alias("original"))
         .select(F.explode(F.array("link", "original")).alias("name"), "link")
     )
 
 
+def _is_variant(own: Column, other: Column, same_payer: Column) -> Column:
+    """Whether the name with the standing ``own`` is a variant of that with ``other``."""
+    name, original, uses = own["name"], other["name"], own["uses"]
+    misspelt = (F.levenshtein(name, original, 2) >= 0) & (_digits(name) == _digits(original))
+    better_attested = (other > own) & (other["uses"] >= uses)
+    stray = (uses < ESTABLISHED_REMITTANCES) | (uses * CROSS_PAYER_DOMINANCE <= other["uses"])
+    return (misspelt | original.startswith(name)) & better_attested & (same_payer | stray)
+
+
 def _one_letter_less(name: Column) -> Column:
     """The name itself and, if it is long enough, every text that lacks one of its characters."""
     size = F.length(name)

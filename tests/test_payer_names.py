@@ -20,6 +20,8 @@ SPELLINGS = [
     (None, "NORVALE LIFE & HEALHT", 1, NORVALE, "misspelt"),
     ("T", TORVALE, 6, TORVALE, "none"),
     ("T", "ORVALE LIFE & HEALTH", 1, TORVALE, "misspelt"),
+    ("R", "RENAMED MUTUAL", 50, "RENAMED MUTUAL", "none"),
+    ("R", "KORVALE LIFE & HEALTH", 40, "KORVALE LIFE & HEALTH", "none"),
     ("Z", ZUMA, 30, ZUMA, "none"),
     ("Z2", "Zuma Workers Fund", 20, ZUMA, "formatting"),
     ("Z", "QUILL GROUP", 25, "QUILL GROUP", "none"),
