@@ -30,8 +30,8 @@ log = logging.getLogger(__name__)
 FACT_ORIGINS = "state_fact_origins"
 
 # The notes that a load keeps in its warehouse.
-UNFINISHED_LOAD = "unfinished_load"
-RULES = "rules"
+LOAD = "load"
+FINISHED = "finished"
 LAST_FACT_ID = "last_fact_id"
 CHECKS = "checks"
 
@@ -67,13 +67,12 @@ class WarehouseLoad:
         self.sources.check_columns()
         version = self.sources.file_version()
         load = {"sources": version, "rules": self.rules.as_json(), "refreshable": self.refreshable}
-        if version and self.warehouse.note(UNFINISHED_LOAD) == load:
+        if version and self.warehouse.note(LOAD) == load and not self.warehouse.note(FINISHED):
             log.info("Resuming a load that has stored %s", ", ".join(self.warehouse.tables()))
             return
         with self.warehouse.transaction():
             self.warehouse.reset()
-            self.warehouse.set_note(UNFINISHED_LOAD, load)
-            self.warehouse.set_note(RULES, self.rules.as_json())
+            self.warehouse.set_note(LOAD, load)
 
     def stage(self) -> None:
         """Snapshot the sources."""
@@ -119,5 +118,5 @@ class WarehouseLoad:
         """Drop staging, mark the load as finished and free the space that this run staged."""
         with self.warehouse.transaction():
             staging.drop_staging(self.warehouse)
-            self.warehouse.set_note(UNFINISHED_LOAD, None)
+            self.warehouse.set_note(FINISHED, True)
         self.warehouse.release()

@@ -25,7 +25,7 @@ from claimhouse.operators.weights import COPIES
 from claimhouse.plans.claim_totals import add_to_totals, delivered_claim_ids
 from claimhouse.plans.deliveries import apply_once
 from claimhouse.plans.dimension_tables import merge_into_dimension
-from claimhouse.plans.rebuild import FACT_ORIGINS, LAST_FACT_ID, RULES, UNFINISHED_LOAD
+from claimhouse.plans.rebuild import FACT_ORIGINS, FINISHED, LAST_FACT_ID, LOAD
 from claimhouse.runtime.scratch import materialize
 from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
@@ -41,14 +41,17 @@ def refresh_warehouse(
     Only the fact rows that the delivery adds or affects are computed and written, and stored rows
     keep their ids. Without a ``delivery_id``, a delivery is recognised by its rows.
     """
-    if FACT_ORIGINS not in warehouse or warehouse.note(UNFINISHED_LOAD):
+    if FACT_ORIGINS not in warehouse or not warehouse.note(FINISHED):
         raise ValueError(f"{warehouse.location} does not hold a finished, refreshable load")
+    loaded_files = warehouse.note(LOAD)["sources"]
+    if loaded_files and delivery.file_version() == loaded_files:
+        raise ValueError("The delivery consists of the files that the warehouse was built from")
     delivery_id = delivery_id or delivery.fingerprint(*SOURCE_COLUMNS)
     return apply_once(warehouse, delivery_id, partial(_merge, warehouse, delivery))
 
 
 def _merge(warehouse: Namespace, delivery: Delivery) -> None:
-    spark, rules = warehouse.spark, Rules(**warehouse.note(RULES))
+    spark, rules = warehouse.spark, Rules(**warehouse.note(LOAD)["rules"])
     merges = [partial(merge_into_dimension, warehouse, d, delivery, rules) for d in DIMENSIONS]
     delivered_ids, *merged = concurrently(spark, [partial(delivered_claim_ids, delivery), *merges])
     new_facilities = merged[DIMENSIONS.index(DIM_FACILITY)]

@@ -6,8 +6,9 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from claimhouse.functions.defaults import or_zero
 from claimhouse.functions.naming import quoted
@@ -20,8 +21,15 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of each table, with its type and exact null and distinct counts."""
-    return union_all(_describe(name, rows) for name, rows in tables.items())
+    """One row per column of each table, with its type and exact null and distinct counts.
+
+    Each column is scanned on its own, so together the scans read a columnar table once.
+    """
+    return union_all(
+        _describe_column(name, rows, ordinal, column)
+        for name, rows in tables.items()
+        for ordinal, column in enumerate(rows.schema, start=1)
+    )
 
 
 def payer_ids(remittances: DataFrame) -> DataFrame:
@@ -34,7 +42,7 @@ def payer_ids(remittances: DataFrame) -> DataFrame:
 
 
 def _table_size(name: str, rows: DataFrame) -> DataFrame:
-    filled_cells = reduce(operator.add, map(F.count, _columns(rows)))
+    filled_cells = reduce(operator.add, (F.count(quoted(column)) for column in rows.columns))
     return rows.agg(
         F.lit(name).alias("table_name"),
         F.lit(len(rows.columns)).alias("column_count"),
@@ -43,30 +51,14 @@ def _table_size(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _describe(name: str, rows: DataFrame) -> DataFrame:
-    """Count all columns in one scan by turning each cell into a narrow row of its own."""
-    cells = F.posexplode(F.array(*(column.cast("string") for column in _columns(rows))))
-    counts = (
-        rows.select(cells.alias("place", "value"))
-        .groupBy("place", "value")
-        .count()
-        .groupBy("place")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-        )
-    )
-    fields = F.lit([[field.name.lower(), field.dataType.simpleString()] for field in rows.schema])
-    columns = rows.sparkSession.tvf.posexplode(fields).toDF("place", "field")
-    return columns.join(counts, "place", "left").select(
-        F.lit(name).alias("table_name"),
-        F.col("field")[0].alias("column_name"),
-        (F.col("place") + 1).alias("ordinal"),
-        F.col("field")[1].alias("data_type"),
-        *(or_zero(count).alias(count) for count in ("row_count", "null_count", "distinct_count")),
+def _describe_column(table: str, rows: DataFrame, ordinal: int, column: StructField) -> DataFrame:
+    values = F.col(quoted(column.name))
+    return rows.agg(
+        F.lit(table).alias("table_name"),
+        F.lit(column.name.lower()).alias("column_name"),
+        F.lit(ordinal).alias("ordinal"),
+        F.lit(column.dataType.simpleString()).alias("data_type"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(values)).alias("null_count"),
+        F.count_distinct(values).alias("distinct_count"),
     )
-
-
-def _columns(rows: DataFrame) -> list[Column]:
-    return [F.col(quoted(name)) for name in rows.columns]

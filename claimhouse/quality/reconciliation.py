@@ -17,25 +17,18 @@ from claimhouse.sources.schemas import CHARGE_LINES, REMITTANCES
 def orphan_details(claims: DataFrame, charge_lines: DataFrame, remittances: DataFrame) -> DataFrame:
     """Per detail table and claim without a header: the rows and amount that never reach the fact.
 
-    All three tables are totalled in one aggregation. An anti-join would do, but Spark may move it
-    in front of the aggregation and then shuffle every line of the largest claim to one task.
+    This is not written as an anti-join, because Spark may move one in front of the aggregation and
+    then shuffle every line of the largest claim to one task.
     """
-    details = {CHARGE_LINES: (charge_lines, "charges"), REMITTANCES: (remittances, "paidamount")}
-    tagged = [
-        rows.select("claimid", F.lit(table).alias("source"), F.col(amount).alias("amount"))
-        for table, (rows, amount) in details.items()
-    ]
-    return (
-        union_all([claims.select("claimid"), *tagged])
-        .groupBy("claimid")
-        .agg(
-            F.bool_or(F.col("source").isNull()).alias("has_header"),
-            F.array(*map(_detail_totals, details)).alias("details"),
-        )
-        .where(F.col("claimid").isNull() | ~F.col("has_header"))
-        .select("claimid", F.inline("details"))
-        .where(F.col("row_count") > 0)
-        .select("table_name", "claimid", "row_count", "amount")
+    billed = claims.select("claimid", F.lit(True).alias("has_header")).distinct()
+    details = [(CHARGE_LINES, charge_lines, "charges"), (REMITTANCES, remittances, "paidamount")]
+    return union_all(
+        rows.groupBy("claimid")
+        .agg(F.count("*").alias("row_count"), F.sum(amount).cast(SUBTOTAL).alias("amount"))
+        .join(billed, "claimid", "left")
+        .where(F.col("has_header").isNull())
+        .select(F.lit(table).alias("table_name"), "claimid", "row_count", "amount")
+        for table, rows, amount in details
     )
 
 
@@ -94,15 +87,6 @@ def charge_line_mismatches(claims: DataFrame, charge_lines: DataFrame) -> DataFr
     return compared.withColumn("finding", _line_finding()).where(F.col("finding").isNotNull())
 
 
-def _detail_totals(table: str) -> Column:
-    in_table = F.col("source") == table
-    return F.struct(
-        F.lit(table).alias("table_name"),
-        F.count_if(in_table).alias("row_count"),
-        F.sum(F.when(in_table, F.col("amount"))).cast(SUBTOTAL).alias("amount"),
-    )
-
-
 def _line_finding() -> Column:
     return (
         F.when(F.col("line_count") == 0, "no_lines")

@@ -115,6 +115,9 @@ def test_a_delivery_is_applied_once_through_stops_and_repeats(spark, awkward_dir
 
 def test_later_deliveries_build_on_earlier_ones(spark, example_dir, tmp_path):
     warehouse = load(spark, example_dir, tmp_path / "warehouse", refreshable=True)
+    with pytest.raises(ValueError, match="files that the warehouse was built from"):
+        refresh_warehouse(warehouse, Delivery.from_folder(spark, example_dir))
+
     header = {"claimid": 99, "providerid": 40, "patient_key": "E", "billeddate": "2020-01-01"}
     deliveries = [
         {"claimdetail": [header], "eobdetail": [(99, "X", "ALPHA", 7, 1, "2022-01-01")]},

@@ -46,7 +46,8 @@ def test_variants_merge_but_similar_insurers_stay_apart(spark):
     assert {row[0]: row[1:] for row in resolved.collect()} == {
         name: (insurer, variation, uses, uses) for _, name, uses, insurer, variation in SPELLINGS
     }
-    assert rows_of(insurer_ranking(resolved, 2)) == [(NORVALE, 8, 423, 423), (ZUMA, 2, 50, 50)]
+    leaders = [(NORVALE, 8, 423, 423), ("RENAMED MUTUAL", 1, 50, 50), (ZUMA, 2, 50, 50)]
+    assert rows_of(insurer_ranking(resolved, 3)) == leaders
 
 
 def test_resolution_keeps_every_payment_and_reunites_each_payer(spark, large_dir):
