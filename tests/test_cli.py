@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -56,5 +58,7 @@ def test_a_query_takes_parameters(run, example_dir):
         run("run", "report_units_by_quarter", example_dir, "--set", "month=1")
 
 
-def test_every_query_is_listed(run):
+def test_every_query_is_listed_and_documented(run):
     assert set(all_queries()) <= set(run("list").split())
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(all_queries())
