@@ -20,6 +20,7 @@ from claimhouse.quality.control_totals import (
     warehouse_contents,
 )
 from claimhouse.quality.profile import table_sizes
+from claimhouse.reports import dashboard
 from claimhouse.sources.delivery import DELTA_SUFFIX, Delivery
 from claimhouse.sources.namespace import Namespace
 
@@ -66,13 +67,18 @@ def warehouse_refresh(
 
 
 def dashboard_refresh(
-    spark: SparkSession, source_dir: str, location: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    location: str | None = None,
+    year: int = dashboard.DEFAULT_YEAR,
+    payers_by_claims: int = dashboard.TOP_PAYERS_BY_CLAIMS,
+    payers_by_paid: int = dashboard.TOP_PAYERS_BY_PAID,
 ) -> DataFrame:
     """Load the warehouse, publish the six reports to its ``dashboard`` folder, and total each."""
     warehouse = Namespace.at(spark, location)
     WarehouseLoad(Delivery.from_folder(spark, source_dir), warehouse).run()
     results = Namespace(spark, f"{warehouse.location}/dashboard")
-    publish_dashboard(warehouse, results)
+    publish_dashboard(warehouse, results, year, payers_by_claims, payers_by_paid)
     return measure_totals(results, REPORT_MEASURES)
 
 

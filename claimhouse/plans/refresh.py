@@ -42,7 +42,7 @@ def refresh_warehouse(
     keep their ids. Without a ``delivery_id``, a delivery is recognised by its rows.
     """
     if FACT_ORIGINS not in warehouse or not warehouse.note(FINISHED):
-        raise ValueError(f"{warehouse.location} does not hold a finished, refreshable load")
+        raise ValueError(f"Finish a refreshable load of {warehouse.location} before refreshing it")
     loaded_files = warehouse.note(LOAD)["sources"]
     if loaded_files and delivery.file_version() == loaded_files:
         raise ValueError("The delivery consists of the files that the warehouse was built from")

@@ -87,3 +87,11 @@ def test_the_scatter_sample_follows_both_distributions(spark, medium_dir):
             for amount in all_amounts
         )
         assert max(map(abs, gaps)) < 0.01
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_scatter_sample_of_awkward_tables_counts_every_copy(spark, awkward_dir):
+    points = defined_rows(awkward_dir, "report_paid_vs_charges")
+    assert_same_rows(paid_vs_charges_sample(spark, awkward_dir, size=len(points)), points)
+    all_but_one = Counter(rows_of(paid_vs_charges_sample(spark, awkward_dir, size=len(points) - 1)))
+    assert all_but_one <= Counter(points) and all_but_one.total() == len(points) - 1

@@ -137,6 +137,14 @@ def test_segments_explain_most_of_the_differences_between_hospitals(spark, mediu
     assert ((points - centres) ** 2).to_numpy().mean() < 0.45
 
 
+def test_fewer_hospitals_than_segments_get_one_each(spark, awkward_dir):
+    priced = defined_table(awkward_dir, "claim_ledger").query("totalcharges > 0")
+    sizes = priced.providerid.value_counts()
+    result = queries.facility_segments(spark, awkward_dir).toPandas().set_index("providerid")
+    assert result.claims.to_dict() == sizes[sizes >= 5].to_dict()
+    assert sorted(result.segment) == [0, 1, 2, 3]
+
+
 def test_equal_hospitals_share_a_segment(spark, tmp_path):
     claims = [{"claimid": n, "providerid": n // 5, "totalcharges": 10} for n in range(17)]
     result = queries.facility_segments(spark, write_sources(tmp_path, claimdetail=claims))

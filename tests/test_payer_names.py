@@ -1,5 +1,7 @@
 """Resolving payer names. The insurers and their misspellings are made up for the test."""
 
+import pytest
+
 from claimhouse.identity import queries
 from claimhouse.identity.names import insurer_ranking, resolve_payer_names
 from tests.support import query_sources, rows_of, source_frame
@@ -50,6 +52,17 @@ def test_variants_merge_but_similar_insurers_stay_apart(spark):
     assert rows_of(insurer_ranking(resolved, 3)) == leaders
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_ranking_of_awkward_remittances_merges_only_case(spark, awkward_dir):
+    sql = """
+        SELECT mode(eobpayername), count(DISTINCT eobpayername), count(*), sum(paidamount) AS paid
+        FROM eobdetail WHERE eobpayername NOT IN ('', 'unknown')
+        GROUP BY upper(eobpayername) ORDER BY paid DESC
+    """
+    ranking = queries.top_insurers_by_paid(spark, awkward_dir)
+    assert rows_of(ranking) == query_sources(awkward_dir, sql)[1]
+
+
 def test_resolution_keeps_every_payment_and_reunites_each_payer(spark, large_dir):
     resolved = queries.payer_name_resolution(spark, large_dir).collect()
     _, usage = query_sources(
