@@ -19,7 +19,7 @@ from claimhouse.operators.ordered import (
     running_sum,
 )
 from claimhouse.operators.quantiles import exact_percentiles
-from claimhouse.operators.skew import find_hot_keys, look_up
+from claimhouse.operators.skew import find_hot_keys, look_up_small
 from claimhouse.runtime.scratch import materialize
 
 OUTLIER_SPREADS = 3
@@ -90,7 +90,7 @@ def charge_outliers(claims: DataFrame, spreads: float = OUTLIER_SPREADS) -> Data
     quartiles = exact_percentiles(charged, ["providerid"], "totalcharges", _QUARTILES, hot)
     fence = F.col("q3") + (F.col("q3") - F.col("q1")) * Decimal(str(spreads))
     return (
-        look_up(charged, [quartiles], "providerid", hot, "inner")
+        look_up_small(charged, materialize(quartiles), "providerid", "inner")
         .where(F.col("totalcharges") > fence)
         .select(*charged.columns, "q1", "q3")
     )

@@ -29,7 +29,7 @@ _NORMAL_IQR = 1.349
 # Keeps a group whose claims nearly all agree from making a trifling difference look extreme.
 _MIN_SPREAD = 0.05
 
-# Charges and units are compared by their logarithms, and none or less counts as this far below.
+# Charges and units are compared by logarithm. Zero and negative values get this distance instead.
 _NOT_POSITIVE_Z = -4.0
 _QUANTITIES = {"charges": "totalcharges", "units": "total_units"}
 

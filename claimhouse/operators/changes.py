@@ -22,9 +22,7 @@ def unseen_rows(
     stored: DataFrame, incoming: DataFrame, key: str, hot: HotKeys = NO_HOT_KEYS
 ) -> DataFrame:
     """Type 0: the incoming rows to add, those whose key is not stored. Null counts as one key."""
-    # When the incoming keys are few, Spark applies this semi-join before shuffling the stored ones.
-    stored_keys, incoming_keys = (rows.select(key).distinct() for rows in (stored, incoming))
-    known = look_up(stored_keys, [incoming_keys], key, NO_HOT_KEYS, "left_semi", match_nulls=True)
+    known = stored.select(key).distinct()
     return look_up(incoming, [known], key, hot, "left_anti", match_nulls=True)
 
 

@@ -89,6 +89,17 @@ def test_a_look_up_spreads_identical_rows_over_tasks(spark):
     assert largest_task_share(look_up(copies, [table], "key", find_hot_keys(copies, "key"))) < 0.3
 
 
+def test_a_row_goes_to_the_same_task_in_whatever_order_a_retry_reads_it(spark, skewed):
+    table, hot = frame(spark, key=[1], label=["a"]), find_hot_keys(skewed, "key")
+    first, retried = (
+        look_up(skewed.sortWithinPartitions(order), [table], "key", hot).select(
+            "turn", F.spark_partition_id()
+        )
+        for order in (F.asc("turn"), F.desc("turn"))
+    )
+    assert_same_rows(retried, rows_of(first))
+
+
 def test_group_aggregates_are_the_same_for_hot_groups(skewed):
     spread = with_group_aggregates(skewed, "key", find_hot_keys(skewed, "key"), top=F.max("value"))
     plain = skewed.withColumn("top", F.max("value").over(Window.partitionBy("key")))
