@@ -19,7 +19,7 @@ from claimhouse.operators.ordered import (
     running_sum,
 )
 from claimhouse.operators.quantiles import exact_percentiles
-from claimhouse.operators.skew import find_hot_keys, look_up_small
+from claimhouse.operators.skew import find_hot_keys, look_up_small, spread_copies
 from claimhouse.runtime.scratch import materialize
 
 OUTLIER_SPREADS = 3
@@ -29,12 +29,13 @@ _QUARTILES = {"q1": 25, "q3": 75}
 
 def remittance_history(remittances: DataFrame) -> DataFrame:
     """Every remittance, numbered from its claim's latest, beside the claim's totals."""
-    records = with_remittance_time(remittances).select(
-        "claimid", "eobpayerid", "modified_at", "paidamount", "totaladjustmentamount"
-    )
+    kept = ("claimid", "eobpayerid", "paidamount", "totaladjustmentamount")
+    hot = find_hot_keys(remittances, "claimid")
+    spread = spread_copies(remittances.select(*kept, "lastmodifieddate"), hot)
+    records = with_remittance_time(spread).select(*kept, "modified_at")
     newest_first = [F.desc_nulls_first("modified_at"), F.desc("eobpayerid"), F.desc("paidamount")]
     return (
-        OrderedGroups.of(records, ["claimid"], newest_first, find_hot_keys(remittances, "claimid"))
+        OrderedGroups.of(records, ["claimid"], newest_first, hot)
         .add(
             recency_rank=row_number(),
             claim_paid=group_sum("paidamount"),
@@ -58,8 +59,9 @@ def charge_structure(charge_lines: DataFrame) -> DataFrame:
     charges = F.col("charges")
     lines = charge_lines.where(F.col("claimid").isNotNull() & (charges > 0))
     hot = find_hot_keys(lines, "claimid")
+    amounts = spread_copies(lines.select("claimid", "charges"), hot)
     ranked = (
-        OrderedGroups.of(lines.select("claimid", "charges"), ["claimid"], [charges.desc()], hot)
+        OrderedGroups.of(amounts, ["claimid"], [charges.desc()], hot)
         .add(
             place=row_number(),
             covered=running_sum(charges),

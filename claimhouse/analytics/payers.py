@@ -13,7 +13,7 @@ from claimhouse.model.ledger import current_claims
 from claimhouse.operators.combine import union_all
 from claimhouse.operators.ordered import OrderedGroups, preceding
 from claimhouse.operators.quantiles import exact_percentiles
-from claimhouse.operators.skew import NO_HOT_KEYS, find_hot_keys
+from claimhouse.operators.skew import NO_HOT_KEYS, find_hot_keys, spread_copies
 
 LEADING_PAYERS = 5
 
@@ -118,14 +118,16 @@ def mix_by_region(ledger: DataFrame, limit: int = LEADING_PAYERS) -> DataFrame:
 def handoffs(remittances: DataFrame) -> DataFrame:
     """Per pair of payers: how often one's remittance on a claim directly follows the other's."""
     attributed = remittances.dropna(subset=["claimid", "eobpayerid"])
+    attributed = attributed.select("claimid", "eobpayerid", "paidamount", "lastmodifieddate")
+    hot = find_hot_keys(attributed, "claimid")
     timed = (
-        with_remittance_time(attributed)
+        with_remittance_time(spread_copies(attributed, hot))
         .where(F.col("modified_at").isNotNull())
         .select("claimid", "modified_at", F.col("eobpayerid").alias("to_payer"), "paidamount")
     )
     order = ["modified_at", "to_payer", F.asc_nulls_last("paidamount")]
     return (
-        OrderedGroups.of(timed, ["claimid"], order, find_hot_keys(attributed, "claimid"))
+        OrderedGroups.of(timed, ["claimid"], order, hot)
         .add(from_payer=preceding("to_payer"))
         .rows()
         .where(F.col("from_payer") != F.col("to_payer"))

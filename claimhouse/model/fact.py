@@ -16,7 +16,7 @@ from claimhouse.model import dimensions
 from claimhouse.model.details import claim_payments, claim_units
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.numbering import Numbered, number_rows
-from claimhouse.operators.skew import HotKeys, find_hot_keys, look_up, look_up_small
+from claimhouse.operators.skew import HotKeys, find_hot_keys, look_up, look_up_small, spread_copies
 from claimhouse.operators.weights import COPIES
 from claimhouse.sources.delivery import Delivery
 
@@ -54,6 +54,15 @@ HEADER_COLUMNS = (
 # What a fact row is made from, apart from its claim's totals.
 ORIGIN_COLUMNS = (FACT_ID, "claimid", "providerid", *HEADER_COLUMNS)
 
+_SOURCE_COLUMNS = (
+    "claimid",
+    "providerid",
+    "patient_key",
+    "billeddate",
+    "totalcharges",
+    "estamtdue",
+)
+
 
 def weighted_headers(
     claims: DataFrame,
@@ -71,7 +80,9 @@ def weighted_headers(
         .agg(F.count("*").alias("patient_rows"))
         .where(F.col("patient_rows") > 1)
     )
-    rows = look_up(claims, [repeated_patients], "patient_key", find_hot_keys(claims, "patient_key"))
+    hot = find_hot_keys(claims, "patient_key")
+    rows = spread_copies(claims.select(*_SOURCE_COLUMNS), hot)
+    rows = look_up(rows, [repeated_patients], "patient_key", hot)
     headers = look_up_small(rows, facility_row_counts(dim_facility), "providerid").select(
         "claimid",
         "providerid",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.operators.weights import expand, split_into_runs
 from claimhouse.runtime.scratch import materialize
+from claimhouse.runtime.session import shuffle_partitions
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -29,10 +30,12 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     in runs, and only then written out. The result is stored, because slice boundaries are sampled
     and would move if they were computed again.
     """
+    # Left to itself, Spark merges slices by their bytes, of which similar rows take very few.
+    slices = shuffle_partitions(rows.sparkSession)
     return materialize(
         split_into_runs(rows, "_run")
         .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin", "_run")
+        .repartitionByRange(slices, *order, "_origin", "_run")
         .drop("_origin", "_run")
         .sortWithinPartitions(*order)
         .transform(expand)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.naming import quoted
 from claimhouse.operators.numbering import POSITION, SLICE, sorted_slices
-from claimhouse.operators.skew import HotKeys, shuffle_partitions
+from claimhouse.operators.skew import HotKeys
+from claimhouse.runtime.session import shuffle_partitions
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -129,7 +130,7 @@ def _add_by_slice(
         *(m.across(name, all_slices).alias(f"_carried_{name}") for name, m in measures.items()),
     )
     # Hashing the slice numbers would put several slices into one task and leave others empty.
-    spread = sliced.repartitionById(shuffle_partitions(sliced), SLICE)
+    spread = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
     local = spread.withColumns({name: m.within(own_slice) for name, m in measures.items()})
     # Slices are ranges, so there are fewer summaries than hot keys plus shuffle partitions.
     return local.join(F.broadcast(carried), F.struct(*part) == F.col("_part")).select(

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimhouse.functions.naming import quoted
+from claimhouse.operators.weights import COPIES, expand, split_into_runs
+from claimhouse.runtime.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never treated as hot.
 HOT_KEY_ROWS_SETTING = "spark.claimhouse.hotKeyRows"
@@ -53,14 +55,9 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of these rows starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def few_partitions(rows: DataFrame) -> DataFrame:
     """Prepare for a global sketch: one task merges all partial sketches, so bound their number."""
-    return rows.coalesce(shuffle_partitions(rows))
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))
 
 
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
@@ -83,10 +80,27 @@ def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(rows))
+    half_partition = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
     return HotKeys(tuple(key for key, count in counts.items() if count >= half_partition))
 
 
+def spread_copies(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """The same rows, with every oversized group of identical ones dealt out over all partitions.
+
+    Copies compress so well that one input partition can hold them all, and salts and slices tell
+    them apart only by their partition. They are counted where they lie and written out again
+    elsewhere. Such a group also makes its key ``hot``, so otherwise none is looked for.
+    """
+    repeated = hot and find_hot_keys(rows, *rows.columns)
+    if not repeated:
+        return rows
+    is_copy, partitions = repeated.include(rows.columns), shuffle_partitions(rows.sparkSession)
+    counted = rows.where(is_copy).groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    shares = split_into_runs(counted, "_share", F.ceil(F.col(COPIES) / partitions))
+    dealt = expand(shares.repartitionById(partitions, "_share").drop("_share"))
+    return rows.where(~is_copy).unionByName(dealt)
+
+
 def look_up(
     rows: DataFrame,
     tables: Sequence[DataFrame],
@@ -105,7 +119,8 @@ def look_up(
     if hot.hashes == (_NULL_HASH,) and not match_nulls:
         return _look_up_scattering_nulls(rows, tables, key, how)
     if hot:
-        salts = min(shuffle_partitions(rows) * 4, _MAX_REPLICATED_ROWS // len(hot.hashes))
+        affordable = _MAX_REPLICATED_ROWS // len(hot.hashes)
+        salts = min(shuffle_partitions(rows.sparkSession) * 4, affordable)
         spread = F.when(hot.include([key]), salts).otherwise(1)
         rows = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), spread))
         tables = [t.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1))) for t in tables]

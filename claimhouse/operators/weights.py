@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 COPIES = "copies"
 
-_MAX_COPIES_PER_RUN = 32
-
 
 def copies(rows: DataFrame) -> Column:
     """How many rows each row of the table stands for."""
@@ -25,17 +23,17 @@ def weighted(rows: DataFrame, column: str) -> Column:
     return F.col(column) * F.col(COPIES) if COPIES in rows.columns else F.col(column)
 
 
-def split_into_runs(rows: DataFrame, run: str) -> DataFrame:
-    """Replace each heavy row by several light ones, numbered in the new column ``run``.
+def split_into_runs(rows: DataFrame, run: str, size: Column | int = 32) -> DataFrame:
+    """Cut each row into rows of at most ``size`` copies, numbered in the new column ``run``.
 
     Spark sizes partitions by the rows it shuffles. After this they reflect what ``expand`` makes of
     them, so a few heavy rows cannot hide most of the work in one task.
     """
     if COPIES not in rows.columns:
         return rows.withColumn(run, F.lit(0))
-    remaining = F.sequence(COPIES, F.lit(1), F.lit(-_MAX_COPIES_PER_RUN))
-    runs = rows.select(*rows.drop(COPIES).columns, F.posexplode(remaining).alias(run, COPIES))
-    return runs.withColumn(COPIES, F.least(COPIES, F.lit(_MAX_COPIES_PER_RUN)))
+    remaining = F.posexplode(F.sequence(COPIES, F.lit(1), -F.lit(size))).alias(run, "_remaining")
+    runs = rows.select("*", remaining)
+    return runs.withColumn(COPIES, F.least("_remaining", F.lit(size))).drop("_remaining")
 
 
 def expand(rows: DataFrame) -> DataFrame:

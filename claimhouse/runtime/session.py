@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -41,6 +43,16 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark will not merge small ones afterwards.
+
+    That is the session's setting, except that Spark's default of 200 would swamp one machine.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time, so that small ones fill idle cores.
 

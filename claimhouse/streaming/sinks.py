@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimhouse.runtime.session import is_local
+from claimhouse.runtime.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from claimhouse.sources.namespace import Namespace
 
 # State grows with the number of claims, so it is kept on disk unless the session says otherwise.
@@ -112,10 +112,7 @@ def _writer(rows: DataFrame, target: Namespace, table: str) -> DataStreamWriter:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Every shuffle partition opens a state store, and Spark's 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(spark))}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

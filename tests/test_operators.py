@@ -20,6 +20,7 @@ from claimhouse.operators.skew import (
     find_hot_keys,
     look_up,
     look_up_small,
+    spread_copies,
     with_group_aggregates,
 )
 from tests.support import assert_same_rows, frame, rows_of, session_settings
@@ -100,6 +101,14 @@ def test_a_row_goes_to_the_same_task_in_whatever_order_a_retry_reads_it(spark, s
     assert_same_rows(retried, rows_of(first))
 
 
+def test_copies_that_lie_together_are_dealt_out_unchanged(spark):
+    number = F.greatest("id", F.lit(1002))
+    rows = spark.range(3000, numPartitions=3).select(number.alias("key"), F.lit(None).alias("gap"))
+    spread = spread_copies(rows, find_hot_keys(rows, "key"))
+    assert largest_task_share(spread.where("key = 1002")) < 0.13
+    assert_same_rows(spread, rows_of(rows))
+
+
 def test_group_aggregates_are_the_same_for_hot_groups(skewed):
     spread = with_group_aggregates(skewed, "key", find_hot_keys(skewed, "key"), top=F.max("value"))
     plain = skewed.withColumn("top", F.max("value").over(Window.partitionBy("key")))
