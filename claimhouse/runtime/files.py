@@ -23,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def uri(self) -> str:
+        """The location in full, with its scheme, as other processes need it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -36,11 +40,11 @@ class SharedPath:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = SharedPath(self._spark, f"{self._location}.{uuid4().hex}.draft")
         with closing(self._files.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._files.rename(draft._path, self._path):
             self._files.delete(draft._path, False)
             raise FileExistsError(self._location)

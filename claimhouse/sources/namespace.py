@@ -253,7 +253,7 @@ class Namespace:
         tables = {name: asdict(table) for name, table in self._tables.items()}
         state = json.dumps({"tables": tables, "notes": self._notes})
         try:
-            self._commit_file(self._commit + 1).create_text(state)
+            self._commit_file(self._commit + 1).create(state.encode())
         except FileExistsError:
             raise ConcurrentChangeError(f"{self.location} was changed by another writer") from None
         self._commit += 1
