@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -19,6 +20,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words_of(text: Column) -> Column:
     """The stretches of the text between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
@@ -29,14 +35,19 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def running_sums(numbers: Column) -> Column:
-    """Each number plus all before it, in as many passes as the array's length has bits."""
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it, in as many passes as the length has bits.
+
+    ``combine`` must be associative and leave a number as it is when given 0, as a sum does.
+    """
 
-    def add_earlier(sums: Column, bit: Column) -> Column:
+    def reach_back(so_far: Column, bit: Column) -> Column:
         stride = F.call_function("shiftleft", F.lit(1), bit)
-        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - stride)))
+        return F.transform(
+            so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - stride), F.lit(0)))
+        )
 
     def scan(values: Column) -> Column:
-        return F.aggregate(indices(F.ceil(F.log2(F.size(values))).cast("int")), values, add_earlier)
+        return F.aggregate(indices(F.ceil(F.log2(F.size(values))).cast("int")), values, reach_back)
 
     return let(numbers, scan)

@@ -5,10 +5,20 @@ The results hold counts and digests in place of texts and ids, so that runs are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimhouse.llm import packing, quality, sharding, token_files
+from claimhouse.llm import (
+    decontamination,
+    language,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    token_files,
+)
 from claimhouse.llm.corpus import read_table, text_or_empty
 from claimhouse.runtime.scratch import scratch_location
 
@@ -29,6 +39,38 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
+    groups = simhash.near_duplicate_groups(read_table(spark, source_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def predicted_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the ``held_out`` quarter."""
+    documents = read_table(spark, source_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    model = language.fit_languages(documents.where(~held_out))
+    return language.identify_languages(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        "score",
+        "rejected",
+    )
+
+
+def repeats_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document lies in repeated 200-byte strings, and a digest of the rest."""
+    removed = substrings.remove_repeats(read_table(spark, source_dir, "documents"))
+    return removed.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def stored_tokens(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Write all documents as token files, and describe each as it is read back from them."""
     location = location or scratch_location(spark, "tokens")
@@ -38,6 +80,38 @@ def stored_tokens(spark: SparkSession, source_dir: str, location: str | None = N
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the validated ones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return pii.find_personal_data(read_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in pii.FORMATS),
+        F.sha2(listed(of_kinds(*pii.FORMATS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document come from benchmark items, and from which."""
+    tables = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return decontamination.find_overlaps(*tables).select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        _count("item_ids").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's counts, whether it is too short or repetitive, and whether it is kept."""
     assessed = quality.assess(read_table(spark, source_dir, "documents"))
@@ -62,3 +136,7 @@ def balanced_shards(spark: SparkSession, source_dir: str, shards: int = 8) -> Da
     )
     assigned = sharding.assign_shards(sizes, shards, F.col("size"), ["doc_id", "text_crc32"])
     return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def _count(items: Column | str) -> Column:
+    return F.size(items).cast("long")
