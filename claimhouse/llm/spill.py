@@ -37,12 +37,13 @@ class Workspace:
 
     def __init__(self, file_system: FileSystem, folder: str, page_items: int) -> None:
         self.page_items = page_items
+        self.step_items = max(1, page_items // 8)
         self._file_system = file_system
         self._folder = folder
 
     def pages(self, length: int) -> list[slice]:
         """Consecutive parts of an array of that length, each small enough to compute with."""
-        step = max(1, self.page_items // 8)
+        step = self.step_items
         return [slice(start, min(start + step, length)) for start in range(0, length, step)]
 
     def zeros(self, length: int, item_type: DTypeLike) -> np.ndarray:
@@ -100,7 +101,7 @@ class SuffixQueue:
         self._space = space
         self._buffer: list[np.ndarray] = []
         self._buffered = 0
-        self._runs: list[tuple[str, list[int]]] = []
+        self._runs: list[tuple[str, np.ndarray]] = []
         self._open_page(0)
 
     def push(self, buckets: np.ndarray, positions: np.ndarray, prefixes: np.ndarray) -> None:
@@ -120,12 +121,13 @@ class SuffixQueue:
 
     def drain(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pop all tuples, each time as many as no later push can get between."""
+        most = min(_POP_LIMIT, self._space.step_items)
         for page, page_start in enumerate(range(0, self.size, self._space.page_items)):
             if page:
                 self._open_page(page)
             head = 0
             while head < self._page_end - page_start:
-                ahead = self._is_filled[head : head + _POP_LIMIT]
+                ahead = self._is_filled[head : head + most]
                 if not ahead[0]:
                     raise RuntimeError("A tuple is due that was never pushed")
                 ready = slice(head, head + (int(ahead.argmin()) or len(ahead)))
@@ -154,7 +156,7 @@ class SuffixQueue:
             order = np.argsort(pages, kind="stable")
             page_count = -(-self.size // self._space.page_items)
             borders = np.searchsorted(pages[order], np.arange(page_count + 1))
-            self._runs.append((self._space.write(tuples.take(order)), borders.tolist()))
+            self._runs.append((self._space.write(tuples.take(order)), borders.astype(np.int32)))
         self._buffer, self._buffered = [], 0
 
     def _open_page(self, page: int) -> None:
@@ -166,5 +168,5 @@ class SuffixQueue:
         self._prefixes = np.empty(slots, self.tuple_type["prefix"])
         self._is_filled = np.zeros(slots, bool)
         for path, borders in self._runs:
-            tuples = self._space.read(path, self.tuple_type, borders[page], borders[page + 1])
+            tuples = self._space.read(path, self.tuple_type, *borders[page : page + 2].tolist())
             self._place(tuples["slot"], tuples["position"], tuples["prefix"])
