@@ -208,7 +208,11 @@ def _mentions(scanned: DataFrame) -> DataFrame:
         return F.forall(context, lambda word: word.isNotNull()) & has_content
 
     patterns = F.transform(F.filter(contexts, is_telling), lambda words: F.array_join(words, " "))
-    is_seed = F.size(_validated(F.col("value"))) > 0
+    checks = (
+        F.exists(F.regexp_extract_all("value", F.lit(pattern), 0), is_valid)
+        for pattern, is_valid in FORMATS.values()
+    )
+    is_seed = F.greatest(*checks)
     columns = "key", "start", "end", "value", patterns.alias("patterns"), is_seed.alias("is_seed")
     return materialize(with_words.select(*columns))
 
