@@ -4,53 +4,69 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.parsing import whole_number
-from claimhouse.learning.features import (
-    TRAINING_CUTOFF,
-    WEIGHT,
-    FeatureSet,
-    charge_level,
-    label_text,
-)
+from claimhouse.learning.features import TRAINING_CUTOFF, charge_level, label_text
 from claimhouse.model.ledger import current_claims
+from claimhouse.operators.skew import look_up_small
 from claimhouse.runtime.scratch import materialize
 
-# Admission types are codes of one or two digits, so there are no more classes than this.
-MAX_TYPES = 99
-
-_CLUES = FeatureSet(numbers=(), categories=("source", "specialty", "charge_level"), slots=8192)
+# Every type counts as seen this often with each value, out of so many values for each clue.
+_SMOOTHING = 0.02
+_POSSIBLE_VALUES = 2500
 
 
 def impute_admission_type(claims: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The ``predicted_type`` of each claim that has no readable type, no date or a later one.
 
     A naive Bayes model learns, from the typed claims billed before ``cutoff``, how the type goes
-    with where the patient came from, the physician's specialty and the size of the bill.
+    with where the patient came from, the physician's specialty and the size of the bill. The model
+    is a table of counts, so it learns every type, however many there are.
     """
     actual = F.col("actual_type")
+    clues = (
+        label_text("admissionsource"),
+        label_text("attendingphysiciantaxonomy"),
+        charge_level(),
+    )
     described = materialize(
         current_claims(claims).select(
             "claimid",
             "billed_date",
             F.nullifzero(whole_number("admissiontype")).alias("actual_type"),
-            label_text("admissionsource").alias("source"),
-            label_text("attendingphysiciantaxonomy").alias("specialty"),
-            charge_level().alias("charge_level"),
+            F.array(*(F.xxhash64(F.lit(n), clue) for n, clue in enumerate(clues))).alias("clues"),
         )
     )
     teaches = actual.isNotNull() & (F.col("billed_date") < cutoff).eqNullSafe(True)
     training, others = described.where(teaches), described.where(~teaches)
-    commonest = training.groupBy(actual).count().orderBy(F.desc("count"), actual).take(MAX_TYPES)
-    if not commonest:
-        return others.select("claimid", actual, F.lit(None).cast("bigint").alias("predicted_type"))
-
-    types = F.lit([row.actual_type for row in commonest]).cast("array<bigint>")
-    type_index = F.array_position(types, actual) - 1
-    examples = _CLUES.examples(training.where(type_index >= 0), type_index)
-    model = NaiveBayes(weightCol=WEIGHT, smoothing=0.02).fit(examples)
-    predicted = types[F.col("prediction").cast("int")].alias("predicted_type")
-    return model.transform(_CLUES.add(others)).select("claimid", actual, predicted)
+    examples = training.select(actual.alias("type"), "clues")
+    likeliest = materialize(_likeliest_types(examples, others.select("clues").distinct()))
+    return look_up_small(others, likeliest, "clues").select("claimid", actual, "predicted_type")
+
+
+def _likeliest_types(examples: DataFrame, cases: DataFrame) -> DataFrame:
+    """The ``predicted_type`` for each distinct set of ``clues`` in ``cases``.
+
+    A type's log probability is a base, which assumes that it was never seen with any of the clues,
+    plus a gain for each clue that it was seen with. So only the types with a gain, and the one with
+    the best base, can win, and no case is compared with any other type.
+    """
+    size, clue_count = F.count("*"), F.max(F.size("clues"))
+    base = F.ln(size) + clue_count * F.ln(_SMOOTHING / (size + _SMOOTHING * _POSSIBLE_VALUES))
+    bases = materialize(examples.groupBy("type").agg(base.alias("base")))
+    gains = (
+        examples.select("type", F.explode("clues").alias("clue"))
+        .groupBy("type", "clue")
+        .agg(F.log1p(size / _SMOOTHING).cast("decimal(12,9)").alias("gain"))
+    )
+    scores = (
+        cases.withColumn("clue", F.explode("clues"))
+        .join(look_up_small(gains, bases, "type"), "clue", "left")
+        .groupBy("clues", "type")
+        .agg((F.max("base") + F.sum("gain")).alias("score"))
+    )
+    fallback = bases.agg(F.max(F.struct(F.col("base").alias("score"), "type"))).scalar()
+    best = scores.groupBy("clues").agg(F.max(F.struct("score", "type")).alias("best"))
+    return best.select("clues", F.greatest("best", fallback)["type"].alias("predicted_type"))

@@ -20,7 +20,6 @@ from claimhouse.runtime.scratch import materialize
 
 HEADER_INPUTS = ("providerid", "totalcharges", "admissiontype")
 
-# A peer group with fewer values of a measure is compared with all claims instead.
 MIN_PEERS = 30
 
 # A normal distribution's interquartile range, in standard deviations.
@@ -29,63 +28,96 @@ _NORMAL_IQR = 1.349
 # Keeps a group whose claims nearly all agree from making a trifling difference look extreme.
 _MIN_SPREAD = 0.05
 
-# Charges and units are compared by logarithm. Zero and negative values get this distance instead.
-_NOT_POSITIVE_Z = -4.0
-_QUANTITIES = {"charges": "totalcharges", "units": "total_units"}
+# These amounts are compared by logarithm. The others have none, and count by how rare they are.
+_AMOUNTS = ("charges", "units", "paid", "adjusted")
+_WITHOUT_LOGARITHM = ("missing", "negative", "zero")
 
 _SHOWN = ("claimid", "providerid", "totalcharges", "total_units", "paid", "adjusted")
 
 
-def anomaly_scores(ledger: DataFrame) -> DataFrame:
+def anomaly_scores(ledger: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     """Every claim of a full ledger with its ``review_rank``, ``score`` and main ``reason``.
 
-    A claim's peers share its hospital type and admission type. For each measure, ``<measure>_z`` is
-    its distance from their median in robust standard deviations, which the outliers being sought
-    cannot inflate. The score is the length of that vector. A measure that a claim lacks, such as
-    the share paid before any remittance, adds nothing.
+    A claim's peers share its hospital type and admission type; a group with fewer than ``min_peers``
+    values of a measure is compared with all claims. For each measure, ``<measure>_z`` is the claim's
+    distance from their median in robust standard deviations, which the outliers being sought cannot
+    inflate. An amount that is zero, negative or missing lies as far out as a normal value that is
+    equally rare among the peers, so an everyday refusal weighs little. The score is the length of
+    that vector. Payments and adjustments add nothing before the first remittance.
     """
-    measures = _measures()
+    amounts, ratios = _amounts(), _ratios()
+    measures = {name: F.ln(amount) for name, amount in amounts.items()} | ratios
+    states = {f"{name}_state": _state(name, amount) for name, amount in amounts.items()}
+    values = [value.alias(f"{name}_value") for name, value in measures.items()]
     admission_type = or_zero(whole_number("admissiontype"))
     peer_group = F.concat_ws(" / ", label_text("hospitaltype"), admission_type).alias("peer_group")
-    claims = materialize(ledger.withColumns(measures).select(*_SHOWN, peer_group, *measures))
-    norms = materialize(_peer_norms(claims, list(measures)))
+    claims = materialize(ledger.withColumns(states).select(*_SHOWN, peer_group, *values, *states))
+    norms = _peer_norms(claims, list(measures), min_peers)
+    peers = materialize(_state_shares(claims, min_peers).join(norms, "peer_group", "left"))
 
     distances = {f"{name}_z": _distance(name) for name in measures}
     score = F.sqrt(reduce(operator.add, (or_zero(F.pow(z, 2)) for z in distances)))
     reason = F.greatest(*map(_deviation, measures))["reason"]
     scored = (
-        look_up_small(claims, norms, "peer_group")
+        look_up_small(claims, peers, "peer_group")
         .withColumns(distances)
         .select(*_SHOWN, "peer_group", score.alias("score"), reason.alias("reason"), *distances)
     )
     return number_rows(scored, [F.desc("score"), "claimid"], "review_rank").rows
 
 
-def _measures() -> dict[str, Column]:
-    """The compared measures. They use the size of the charge, so a wrong sign counts only once."""
-    charges, units = F.abs("totalcharges"), F.abs("total_units")
+def _amounts() -> dict[str, Column]:
+    answered = (F.when(F.col("remittances") > 0, F.col(name)) for name in ("paid", "adjusted"))
+    return dict(zip(_AMOUNTS, (F.col("totalcharges"), F.col("total_units"), *answered), strict=True))
+
+
+def _ratios() -> dict[str, Column]:
+    """They use the size of the charge and positive payments, so that an oddity counts only once."""
+    charges = F.abs("totalcharges")
 
     def share(amount: str) -> Column:
-        # asinh tames a long tail like a logarithm, but allows refusals and reversals.
-        part = F.when(F.col("remittances") > 0, ratio(F.col(amount), charges))
-        return F.signum(part) * F.asinh(F.abs(part))
+        # A charge of nothing counts as the smallest whole one. asinh tames the long tail.
+        billed = F.when(charges == 0, 1).otherwise(charges)
+        return F.when(F.col(amount) > 0, F.asinh(ratio(F.col(amount), billed)))
 
     return {
-        "charges": F.ln(charges),
-        "units": F.ln(units),
-        "unit_price": F.ln(ratio(charges, units)),
+        "unit_price": F.ln(ratio(charges, F.abs("total_units"))),
         "paid_share": share("paid"),
         "adjusted_share": share("adjusted"),
     }
 
 
-def _peer_norms(claims: DataFrame, measures: list[str]) -> DataFrame:
+def _state(name: str, amount: Column) -> Column:
+    """Whether the amount is positive, or why not. Only a charge is expected on every claim."""
+    state = F.when(amount > 0, "positive").when(amount == 0, "zero").when(amount < 0, "negative")
+    return state.otherwise("missing") if name == "charges" else state
+
+
+def _state_shares(claims: DataFrame, min_peers: int) -> DataFrame:
+    """One row per ``peer_group``, with a map ``<amount>_shares`` from each state to its share."""
+    counts = [
+        F.array(*(F.count_if(F.col(state) == s) for s in _WITHOUT_LOGARITHM), F.count(state))
+        for state in (f"{name}_state" for name in _AMOUNTS)
+    ]
+    overall = claims.agg(*counts).first()
+
+    def shares(name: str, everyone: list[int]) -> Column:
+        size = len(_WITHOUT_LOGARITHM)
+        own = F.when(F.col(name)[size] >= min_peers, F.col(name)).otherwise(F.lit(everyone))
+        parts = F.transform(F.slice(own, 1, size), lambda count: ratio(count, own[size]))
+        return F.map_from_arrays(F.lit(list(_WITHOUT_LOGARITHM)), parts).alias(f"{name}_shares")
+
+    by_group = claims.groupBy("peer_group").agg(*counts).toDF("peer_group", *_AMOUNTS)
+    return by_group.select("peer_group", *map(shares, _AMOUNTS, overall))
+
+
+def _peer_norms(claims: DataFrame, measures: list[str], min_peers: int) -> DataFrame:
     """One row per ``peer_group``, with the median and spread of each measure as ``<measure>_norm``.
 
     Values are counted in steps of 0.01, which bounds each histogram at a few thousand rows.
     """
     histograms = (
-        claims.unpivot("peer_group", measures, "measure", "value")
+        claims.unpivot("peer_group", [f"{name}_value" for name in measures], "measure", "value")
         .groupBy("peer_group", "measure", (F.rint(F.col("value") * 100) / 100).alias("value"))
         .agg(F.count("*").alias(COPIES))
         .withColumn("peer_group", F.explode(F.array("peer_group", F.lit(None))))
@@ -97,23 +129,31 @@ def _peer_norms(claims: DataFrame, measures: list[str]) -> DataFrame:
     spread = F.greatest((F.col("q3") - F.col("q1")) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
     own = F.struct("median", spread.alias("spread"))
     overall = F.max(F.when(F.col("peer_group").isNull(), own)).over(Window.partitionBy("measure"))
-    norm = F.when(F.col("value_count") >= MIN_PEERS, own).otherwise(overall)
+    norm = F.when(F.col("value_count") >= min_peers, own).otherwise(overall)
     return quartiles.withColumn("norm", norm).groupBy("peer_group").agg(*map(_norm_of, measures))
 
 
 def _norm_of(measure: str) -> Column:
-    return F.max(F.when(F.col("measure") == measure, F.col("norm"))).alias(f"{measure}_norm")
+    is_own = F.col("measure") == f"{measure}_value"
+    return F.max(F.when(is_own, F.col("norm"))).alias(f"{measure}_norm")
 
 
 def _distance(measure: str) -> Column:
     norm = F.col(f"{measure}_norm")
-    distance = (F.col(measure) - norm["median"]) / norm["spread"]
-    if measure in _QUANTITIES:
-        return F.when(F.col(_QUANTITIES[measure]) <= 0, _NOT_POSITIVE_Z).otherwise(distance)
-    return distance
+    distance = (F.col(f"{measure}_value") - norm["median"]) / norm["spread"]
+    if measure not in _AMOUNTS:
+        return distance
+    # A normal tail beyond z holds at most half of exp(-z² / 2).
+    share = F.try_element_at(f"{measure}_shares", f"{measure}_state")
+    by_rarity = F.when(share < 0.5, -F.sqrt(-2 * F.ln(2 * share))).when(share >= 0.5, 0.0)
+    return F.coalesce(distance, by_rarity)
 
 
 def _deviation(measure: str) -> Column:
     z = F.col(f"{measure}_z")
-    reason = F.when(z > 0, f"high_{measure}").otherwise(f"low_{measure}")
+    direction = F.when(z > 0, "high").otherwise("low")
+    if measure in _AMOUNTS:
+        state = F.col(f"{measure}_state")
+        direction = F.when(state == "positive", direction).otherwise(state)
+    reason = F.concat(direction, F.lit(f"_{measure}"))
     return F.when(z != 0, F.struct(F.abs(z).alias("size"), reason.alias("reason")))

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +31,9 @@ from claimhouse.runtime.scratch import materialize
 
 HEADER_INPUTS = (*LEDGER_HEADER, "attendingphysiciannpi", "admissiontype")
 
-# Shares of the charge beyond this come from errors in the amounts, and count as this.
-_MAX_SHARE = 2.0
-
 # Errors in the share paid weigh as in least squares up to this size, and only linearly beyond it.
 _ORDINARY_ERROR = 0.03
+_REFITS = 3
 
 # Ridge penalties on the total loss: a category needs some claims to get an effect of its own.
 _AMOUNT_PENALTY = 0.1
@@ -57,9 +55,9 @@ def predict_paid_amount(ledger: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Da
     """``predicted_paid`` beside ``actual_paid`` for each claim billed from ``cutoff`` on.
 
     A linear model predicts the share of the charge that is paid, mainly from the share that the
-    hospital expects. It is fitted twice, the second time with less weight on large errors, so it
-    tells the typical payment rather than a mean pulled down by refusals. With nothing to learn
-    from, the hospital's estimate stands.
+    hospital expects. Its loss is robust, so it tells the typical payment rather than a mean pulled
+    about by refusals and wrong amounts. Nothing is clipped, but no prediction is below 0. With
+    nothing to learn from, the hospital's estimate stands.
     """
     training, new = _split(ledger, cutoff)
     examples = _AMOUNT_FEATURES.examples(training, _share_of_charge("paid"))
@@ -67,15 +65,11 @@ def predict_paid_amount(ledger: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Da
     if lowest == highest:
         scored = new.withColumn("prediction", F.lit(lowest) if size else or_zero("expected_share"))
     else:
-        regression = LinearRegression(weightCol=WEIGHT, regParam=_AMOUNT_PENALTY / size)
-        error = F.greatest(F.abs(F.col(LABEL) - F.col("prediction")), F.lit(_ORDINARY_ERROR))
-        first_fit = regression.fit(examples).transform(examples)
-        reweighted = first_fit.withColumn(WEIGHT, F.col(WEIGHT) * _ORDINARY_ERROR / error)
-        scored = regression.fit(reweighted.drop("prediction")).transform(_AMOUNT_FEATURES.add(new))
+        scored = _robust_fit(examples, size).transform(_AMOUNT_FEATURES.add(new))
     return scored.select(
         "claimid",
         F.col("paid").alias("actual_paid"),
-        (_within_bounds(F.col("prediction")) * F.col("totalcharges")).alias("predicted_paid"),
+        (F.greatest("prediction", F.lit(0.0)) * F.col("totalcharges")).alias("predicted_paid"),
     )
 
 
@@ -100,6 +94,23 @@ def predict_nonpayment(ledger: DataFrame, cutoff: date = TRAINING_CUTOFF) -> Dat
     return scored.select("claimid", unpaid.alias("unpaid"), risk.alias("risk"))
 
 
+def _robust_fit(examples: DataFrame, size: int) -> LinearRegressionModel:
+    """Minimise Huber's loss by reweighted least squares.
+
+    A claim that expects more than it bills weighs less, or a single absurd estimate would decide
+    the slope. The first fit treats a payment beyond the charge in the same way.
+    """
+    regression = LinearRegression(weightCol=WEIGHT, regParam=_AMOUNT_PENALTY / size)
+    reach = F.greatest("expected_share", F.lit(1.0))
+    cautious = F.col(WEIGHT) / F.greatest(F.abs(LABEL), reach) ** 2
+    model = regression.fit(examples.withColumn(WEIGHT, cautious))
+    error = F.greatest(F.abs(F.col(LABEL) - F.col("prediction")) / _ORDINARY_ERROR, reach)
+    for _ in range(_REFITS):
+        reweighted = model.transform(examples).withColumn(WEIGHT, F.col(WEIGHT) / error / reach)
+        model = regression.fit(reweighted.drop("prediction"))
+    return model
+
+
 def _split(ledger: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The answered claims billed before the cutoff, and all claims billed from then on."""
     earlier, answered = F.col("billed_date") < cutoff, F.col("remittances") > 0
@@ -124,9 +135,4 @@ def _split(ledger: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 
 def _share_of_charge(amount: str) -> Column:
-    """The amount as a share of the charge, in whole percent."""
-    return F.rint(_within_bounds(ratio(F.col(amount), F.col("totalcharges"))) * 100) / 100
-
-
-def _within_bounds(share: Column) -> Column:
-    return F.least(F.greatest(share, F.lit(0.0)), F.lit(_MAX_SHARE))
+    return ratio(F.col(amount), F.col("totalcharges"))

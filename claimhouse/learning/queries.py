@@ -56,10 +56,12 @@ def forecast_daily_claims(
     return forecast.forecast_daily_claims(ledger, start, end, horizon)
 
 
-def claim_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def claim_anomaly_scores(
+    spark: SparkSession, source_dir: str, min_peers: int = anomalies.MIN_PEERS
+) -> DataFrame:
     """All claims in the order in which they deserve a second look, each with the reason."""
     sources = Delivery.from_folder(spark, source_dir)
     ledger = ledger_from_sources(
         sources, anomalies.HEADER_INPUTS, units=True, payments=True, facility=True
     )
-    return anomalies.anomaly_scores(ledger)
+    return anomalies.anomaly_scores(ledger, min_peers)

@@ -121,6 +121,31 @@ def test_the_only_type_seen_is_predicted_for_untyped_undated_and_later_claims(sp
     assert_same_rows(result, [(1, None, 4), (2, 2, 4), (3, 1, 4)])
 
 
+def test_every_admission_type_is_learnt_however_many_there_are(spark):
+    def header(number, day):
+        kind = 1 + number % 120
+        values = {"admissiontype": kind, "attendingphysiciantaxonomy": f"T{kind}"}
+        return {"claimid": number, "billeddate": day, **values}
+
+    rows = [header(n, "2022-01-01" if n < 460 else "2023-06-01") for n in range(580)]
+    result = admissions.impute_admission_type(source_frame(spark, "claimdetail", rows))
+    assert_same_rows(result.drop("claimid"), [(kind, kind) for kind in range(1, 121)])
+
+
+@pytest.mark.parametrize("absurd", [[], [(1, 900_000, 2), (100, 50, 5_000_000)]])
+def test_a_threefold_payment_is_predicted_as_threefold(spark, tmp_path, absurd):
+    amounts = [(100, 50 + n % 40, 300) for n in range(200)] + absurd
+    claims = [
+        {"claimid": n, "billeddate": "2022-05-01", "totalcharges": charge, "estamtdue": due}
+        for n, (charge, due, _) in enumerate(amounts)
+    ]
+    claims.append({"claimid": -1, "billeddate": "2023-05-01", "totalcharges": 100, "estamtdue": 60})
+    answers = [{"claimid": n, "paidamount": paid} for n, (_, _, paid) in enumerate(amounts)]
+    folder = write_sources(tmp_path, claimdetail=claims, eobdetail=answers)
+    (result,) = queries.predict_paid_amount(spark, folder).collect()
+    assert result.predicted_paid == pytest.approx(300, rel=0.01)
+
+
 def test_segments_explain_most_of_the_differences_between_hospitals(spark, medium_dir):
     result = queries.facility_segments(spark, medium_dir).toPandas()
     result = result.set_index("providerid").sort_index()
@@ -207,3 +232,18 @@ def test_planted_anomalies_lead_the_review_list_with_their_reasons(spark, tmp_pa
     assert reasons.pop(0) in ("high_charges", "high_units")
     assert reasons == {1: "high_paid_share", 2: "low_paid_share"}
     assert ranked[2].score > 3 * ranked[3].score
+
+
+def test_large_payments_without_a_charge_outrank_everyday_refusals(spark, tmp_path):
+    charges = np.random.default_rng(6).lognormal(7, 0.5, 200).round()
+    claims = [(None, 9900, 38_900), (0, 9000, 0)]
+    claims += [(c, 0, 0) if n % 8 == 0 else (c, c // 3, c // 2) for n, c in enumerate(charges)]
+    folder = write_sources(
+        tmp_path,
+        claimdetail=[{"claimid": n, "totalcharges": claim[0]} for n, claim in enumerate(claims)],
+        eobdetail=[(n, "X", None, *claim[1:], None) for n, claim in enumerate(claims)],
+    )
+    ranked = sorted(queries.claim_anomaly_scores(spark, folder).collect())
+    assert {row.claimid for row in ranked[:2]} == {0, 1}
+    refusals = [row for row in ranked if row.paid == 0]
+    assert all(-2 < row.paid_z < -1 and row.paid_share_z is None for row in refusals)
