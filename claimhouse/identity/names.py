@@ -46,17 +46,18 @@ def plain_name(text: Column) -> Column:
     return F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
 
 
-def resolve_payer_names(remittances: DataFrame) -> DataFrame:
+def resolve_payer_names(remittances: DataFrame, min_length: int = MIN_MATCH_LENGTH) -> DataFrame:
     """One row per distinct ``eobpayername``, with the ``insurer_name`` that it stands for.
 
     ``variation`` says how the two differ: ``none``, ``formatting``, ``annotated``, ``shortened`` or
     ``misspelt``. Spellings that name nobody are ``missing`` and belong to the insurer
-    ``'unknown'``, so ``remittances`` and ``paid`` add up to those of the whole table.
+    ``'unknown'``, so ``remittances`` and ``paid`` add up to those of the whole table. Names and
+    beginnings of fewer than ``min_length`` characters are matched only exactly.
     """
     usage = _name_usage(remittances)
     named = usage.where(~F.col("name").isin("", UNKNOWN.upper()))
     names = materialize(_standings(named))
-    links = materialize(_variant_links(names, named))
+    links = materialize(_variant_links(names, named, min_length))
     insurers = with_component_aggregates(names, links, "name", "link", insurer=F.max("standing"))
     return (
         look_up(usage, [insurers], "name", find_hot_keys(usage, "name"))
@@ -132,7 +133,7 @@ def _standings(usage: DataFrame) -> DataFrame:
     )
 
 
-def _variant_links(names: DataFrame, usage: DataFrame) -> DataFrame:
+def _variant_links(names: DataFrame, usage: DataFrame, min_length: int) -> DataFrame:
     """Pairs of ``name`` and ``link`` that tie each variant to the name it is a variant of.
 
     Names are filed once under each payer id that uses them and once under no id. A match under one
@@ -142,18 +143,16 @@ def _variant_links(names: DataFrame, usage: DataFrame) -> DataFrame:
     by_payer = usage.groupBy("name", "eobpayerid").agg(F.sum("remittances").alias("evidence"))
     scoped = union_all([names.join(by_payer.dropna(subset="eobpayerid"), "name"), names])
 
-    def filed_under(rows: DataFrame, texts: Column) -> DataFrame:
-        keys = F.transform(texts, lambda text: F.xxhash64("eobpayerid", text))
-        return rows.withColumn("key", F.explode(keys))
-
+    slips, cuts = _one_letter_less(name, min_length), _beginnings(name, min_length)
     trusted = scoped.where(F.col("eobpayerid").isNotNull() | F.col("standing.established"))
     winners = (
-        filed_under(trusted, F.concat(_one_letter_less(name), _beginnings(name)))
+        trusted.withColumn("key", F.explode(F.concat(slips, cuts)))
         .groupBy("key")
         .agg(F.max("standing").alias("winner"))
     )
     return (
-        filed_under(scoped.where(~F.col("standing.established")), _one_letter_less(name))
+        scoped.where(~F.col("standing.established"))
+        .withColumn("key", F.explode(slips))
         .join(winners, "key")
         .where(_is_variant(F.col("standing"), F.col("winner"), F.col("eobpayerid").isNotNull()))
         .groupBy(name.alias("link"))
@@ -171,18 +170,23 @@ def _is_variant(own: Column, other: Column, same_payer: Column) -> Column:
     return (misspelt | original.startswith(name)) & better_attested & (same_payer | stray)
 
 
-def _one_letter_less(name: Column) -> Column:
-    """The name itself and, if it is long enough, every text that lacks one of its characters."""
+def _one_letter_less(name: Column, min_length: int) -> Column:
+    """The keys of the name and, if it is long enough, of every text that lacks one character."""
     size = F.length(name)
-    first = F.when(size >= MIN_MATCH_LENGTH, 1).otherwise(size + 1)
-    return F.transform(F.sequence(first, size + 1), lambda at: F.overlay(name, F.lit(""), at, 1))
+    places = F.sequence(F.when(size >= min_length, 1).otherwise(size + 1), size + 1)
+    return F.transform(places, lambda at: _key(F.overlay(name, F.lit(""), at, 1)))
 
 
-def _beginnings(name: Column) -> Column:
-    """Every text that the name may have been cut short to."""
+def _beginnings(name: Column, min_length: int) -> Column:
+    """The keys of every text that the name may have been cut short to."""
     size = F.length(name)
-    cuts = F.sequence(F.least(F.lit(MIN_MATCH_LENGTH), size), size)
-    return F.transform(cuts, lambda cut: F.left(name, cut))
+    cuts = F.sequence(F.least(F.lit(min_length), size), size)
+    return F.transform(cuts, lambda cut: _key(F.left(name, cut)))
+
+
+def _key(text: Column) -> Column:
+    """Each text is hashed as it is made, so a long name never holds all of its variants at once."""
+    return F.xxhash64("eobpayerid", text)
 
 
 def _digits(name: Column) -> Column:

@@ -18,9 +18,12 @@ def payer_families(spark: SparkSession, source_dir: str) -> DataFrame:
     return links.payer_families(Delivery.from_folder(spark, source_dir).remittances)
 
 
-def payer_name_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+def payer_name_resolution(
+    spark: SparkSession, source_dir: str, min_length: int = names.MIN_MATCH_LENGTH
+) -> DataFrame:
     """The insurer behind every payer name as written, typos, cuts and notes included."""
-    return names.resolve_payer_names(Delivery.from_folder(spark, source_dir).remittances)
+    remittances = Delivery.from_folder(spark, source_dir).remittances
+    return names.resolve_payer_names(remittances, min_length)
 
 
 def top_insurers_by_paid(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
