@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.functions.defaults import identifies
+from claimhouse.functions.defaults import identifies, or_zero
 from claimhouse.model.ledger import with_facility
 from claimhouse.operators.combine import side_by_side
-from claimhouse.operators.skew import few_partitions
+from claimhouse.runtime.session import shuffle_partitions
 from claimhouse.sources.schemas import CLAIMS
 
 # 2^15 registers: at most 32 KB per sketch, for a standard error of 0.6%.
@@ -40,16 +40,14 @@ def claim_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is scanned once and no id is shuffled. The overlap is what the two counts exceed the
     count of their union by.
     """
-    sketch = F.hll_sketch_agg("claimid", SKETCH_BITS).alias("sketch")
-    summary = F.struct(F.count("*").alias("row_count"), sketch)
-    summaries = side_by_side(
-        *(few_partitions(rows).agg(summary.alias(name)) for name, rows in tables.items())
-    )
+    summaries = side_by_side(*(_rows_and_sketch(rows).toDF(name) for name, rows in tables.items()))
     per_table = summaries.withColumn("headers", F.col(CLAIMS)["sketch"]).unpivot(
         "headers", list(tables), "table_name", "summary"
     )
     claims, headers = F.hll_sketch_estimate("summary.sketch"), F.hll_sketch_estimate("headers")
-    overlap = claims + headers - F.hll_sketch_estimate(F.hll_union("summary.sketch", "headers"))
+    # The sketch of an empty table has Spark's default size.
+    either = F.hll_union("summary.sketch", "headers", allowDifferentLgConfigK=True)
+    overlap = claims + headers - F.hll_sketch_estimate(either)
     with_header = F.when(F.col("table_name") == CLAIMS, claims).otherwise(
         F.greatest(F.least(overlap, claims, headers), F.lit(0))
     )
@@ -59,3 +57,12 @@ def claim_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
         claims.alias("claims"),
         with_header.alias("claims_with_header"),
     )
+
+
+def _rows_and_sketch(rows: DataFrame) -> DataFrame:
+    """The scan's sketches are merged in two levels, so that no task receives all of them."""
+    share = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    summary = F.count("*").alias("rows"), F.hll_sketch_agg("claimid", SKETCH_BITS).alias("sketch")
+    shares = rows.withColumn("share", share).groupBy("share").agg(*summary)
+    row_count = or_zero(F.sum("rows")).alias("row_count")
+    return shares.agg(F.struct(row_count, F.hll_union_agg("sketch").alias("sketch")))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.money import AMOUNT
 from claimhouse.functions.parsing import whole_number
-from claimhouse.operators.skew import few_partitions
+from claimhouse.operators.skew import look_up_small
+from claimhouse.runtime.scratch import materialize
 
 PAYMENT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -18,6 +20,9 @@ QUANTILE_SKETCH_SIZE = 2048
 
 FREQUENT_SHARE = 0.001
 
+# Rare numbers together fill a counter to about this fraction of what makes it frequent.
+_COUNTER_LOAD = 1 / 8
+
 
 def payment_quantiles(remittances: DataFrame) -> DataFrame:
     """Per payer: the number of its positive ``payments`` and estimates of their quantiles.
@@ -43,20 +48,25 @@ def payment_quantiles(remittances: DataFrame) -> DataFrame:
 def frequent_physicians(claims: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The attending physicians on at least ``share`` of the headers that name one.
 
-    A first pass keeps 1 / ``share`` counters per partition, which can miss no such physician. A
-    second pass counts only those candidates, so the long tail of numbers is never shuffled.
+    A first pass hashes all numbers into a fixed array of counters, as a count-min sketch does. A
+    frequent number fills its counter by itself, and at most 1 / ``share`` counters get that full.
+    A second pass counts only the numbers in those, so the long tail is never shuffled.
     """
-    numbers = claims.select(whole_number("attendingphysiciannpi").alias("number"))
-    named = numbers.where(F.col("number") != 0)
-    counters = few_partitions(named).stat.freqItems(["number"], share).toDF("candidates")
-    # Spark allows at most 10,000 counters, which bounds both the broadcast and the window.
-    candidates = F.broadcast(counters.select(F.explode("candidates").alias("attending_npi")))
+    if not 0 < share <= 1:
+        raise ValueError("The share must be above 0 and at most 1")
+    number = F.col("attending_npi")
+    counters = min(math.ceil(1 / share / _COUNTER_LOAD), 2**62)
+    named = (
+        claims.select(whole_number("attendingphysiciannpi").alias("attending_npi"))
+        .where(number != 0)
+        .withColumn("counter", F.pmod(F.xxhash64(number), F.lit(counters)))
+    )
+    sketch = materialize(named.groupBy("counter").count())
+    least = math.ceil((sketch.agg(F.sum("count")).first()[0] or 0) * Decimal(str(share)))
+    full = sketch.where(F.col("count") >= least).select("counter")
     return (
-        named.join(candidates, F.col("number") == F.col("attending_npi"), "left")
-        .groupBy("attending_npi")
+        look_up_small(named, full, "counter", "left_semi")
+        .groupBy(number)
         .agg(F.count("*").alias("header_rows"))
-        .withColumn("all_rows", F.sum("header_rows").over(Window.partitionBy()))
-        .where(F.col("header_rows") >= F.col("all_rows") * Decimal(str(share)))
-        .dropna(subset="attending_npi")
-        .drop("all_rows")
+        .where(F.col("header_rows") >= least)
     )

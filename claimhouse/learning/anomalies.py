@@ -38,12 +38,12 @@ _SHOWN = ("claimid", "providerid", "totalcharges", "total_units", "paid", "adjus
 def anomaly_scores(ledger: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     """Every claim of a full ledger with its ``review_rank``, ``score`` and main ``reason``.
 
-    A claim's peers share its hospital type and admission type; a group with fewer than ``min_peers``
-    values of a measure is compared with all claims. For each measure, ``<measure>_z`` is the claim's
-    distance from their median in robust standard deviations, which the outliers being sought cannot
-    inflate. An amount that is zero, negative or missing lies as far out as a normal value that is
-    equally rare among the peers, so an everyday refusal weighs little. The score is the length of
-    that vector. Payments and adjustments add nothing before the first remittance.
+    A claim's peers share its hospital type and admission type; a group with fewer than
+    ``min_peers`` values of a measure is compared with all claims. For each measure, ``<measure>_z``
+    is the claim's distance from their median in robust standard deviations, which the outliers
+    being sought cannot inflate. An amount that is zero, negative or missing lies as far out as a
+    normal value that is equally rare among the peers, so an everyday refusal weighs little. The
+    score is the length of that vector. Payments add nothing before the first remittance.
     """
     amounts, ratios = _amounts(), _ratios()
     measures = {name: F.ln(amount) for name, amount in amounts.items()} | ratios
@@ -68,7 +68,7 @@ def anomaly_scores(ledger: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
 
 def _amounts() -> dict[str, Column]:
     answered = (F.when(F.col("remittances") > 0, F.col(name)) for name in ("paid", "adjusted"))
-    return dict(zip(_AMOUNTS, (F.col("totalcharges"), F.col("total_units"), *answered), strict=True))
+    return dict(zip(_AMOUNTS, (F.col("totalcharges"), F.col("total_units"), *answered)))
 
 
 def _ratios() -> dict[str, Column]:

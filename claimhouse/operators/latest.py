@@ -45,6 +45,7 @@ def latest_rows(
 
 
 def smallest_rows(rows: DataFrame, key: str) -> DataFrame:
-    """One row per key: the smallest, comparing the other columns from left to right."""
+    """One row per key: the smallest by the other columns from left to right, nulls last."""
     values = [column for column in rows.columns if column != key]
-    return rows.groupBy(key).agg(F.min(F.struct(*values)).alias("_row")).select(key, "_row.*")
+    smallest = rows.groupBy(key).agg(F.min(version(values, ())).alias("_row"))
+    return smallest.select(key, *(f"_row.{name}" for name in values))

@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-import random
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.operators.numbering import number_rows
-from claimhouse.operators.weights import COPIES
+from claimhouse.operators.weights import COPIES, copies, split_into_runs
+
+# A row with more copies than this has them drawn by several tasks.
+_COPIES_PER_RUN = 100_000
 
 
-def stratified_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+def random_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Draw exactly ``size`` rows without replacement, or all rows if there are no more.
 
-    The sorted rows are cut into ``size`` strata and one row is drawn from each, so the sample
-    follows the distribution more closely than a simple random one. The strata start at a random
-    row and wrap around, which gives every row the same chance although their sizes differ by one.
-    The copies of a weighted row count as separate rows.
+    Every row draws a lot, a hash of its values and its number among equal rows, and the lowest lots
+    win. Each task keeps only its own lowest, so nothing is sorted in full or stored. The copies of
+    a weighted row count as separate rows.
     """
     if size < 0:
         raise ValueError("The sample size cannot be negative")
-    numbered, row_count = number_rows(rows, rows.drop(COPIES).columns, "_place", first=0)
-    if row_count <= size:
-        return numbered.drop("_place")
-
-    def start_of(stratum: Column) -> Column:
-        return F.call_function("div", stratum.cast("decimal(19,0)") * row_count, F.lit(size))
-
-    stratum = F.col("id")
-    drawn = F.pmod(F.xxhash64(stratum, F.lit(seed)), start_of(stratum + 1) - start_of(stratum))
-    rotation = random.Random(seed).randrange(row_count)
-    place = F.pmod(rotation + start_of(stratum) + drawn, F.lit(row_count))
-    places = rows.sparkSession.range(size).select(place.alias("_place"))
-    return numbered.join(places, "_place", "left_semi").drop("_place")
+    values = rows.drop(COPIES).columns
+    counted = rows.groupBy(*values).agg(F.sum(copies(rows)).alias(COPIES))
+    runs, is_first = split_into_runs(counted, "_run", _COPIES_PER_RUN), F.col("_run") == 0
+    spread = runs.where(is_first).union(runs.where(~is_first).repartition(*values, "_run"))
+    numbered = spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), COPIES)))
+    lot = F.xxhash64(F.lit(seed), *values, *map(F.isnull, values), "_run", "_copy")
+    return numbered.withColumn("_lot", lot).orderBy("_lot", *values).limit(size).select(*values)

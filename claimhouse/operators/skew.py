@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.naming import quoted
 from claimhouse.operators.weights import COPIES, expand, split_into_runs
+from claimhouse.runtime.scans import estimated_bytes, row_limit
 from claimhouse.runtime.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never treated as hot.
 HOT_KEY_ROWS_SETTING = "spark.claimhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A table is not sampled if, at this many stored bytes per row, it is smaller than a hot key.
-_STORED_BYTES_PER_ROW = 40
-
 # The sample is just dense enough to hold this many rows of the smallest hot key.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
@@ -55,20 +53,15 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def few_partitions(rows: DataFrame) -> DataFrame:
-    """Prepare for a global sketch: one task merges all partial sketches, so bound their number."""
-    return rows.coalesce(shuffle_partitions(rows.sparkSession))
-
-
 def find_hot_keys(rows: DataFrame, *keys: str) -> HotKeys:
     """The hot values of the key made of the columns ``keys``, estimated from a sample of them.
 
     A value, null included, is hot if it reaches ``hot_key_rows`` and would fill half of an average
     shuffle partition by itself. A bounded number of the largest are returned; the others take the
-    ordinary path, with the same result. A table of a few megabytes is not sampled at all.
+    ordinary path, with the same result. Only a table known to have too few rows is not sampled.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    if _estimated_bytes(rows) < threshold * _STORED_BYTES_PER_ROW:
+    threshold, most_rows = hot_key_rows(rows.sparkSession), row_limit(rows)
+    if most_rows is not None and most_rows < threshold:
         return NO_HOT_KEYS
     sampled_threshold = min(threshold, _SAMPLED_ROWS_PER_HOT_KEY)
     counts = dict(
@@ -136,7 +129,7 @@ def look_up(
 
 def look_up_small(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """``look_up`` in a table that should be small. It is broadcast only if it really is."""
-    if _estimated_bytes(table) <= _MAX_BROADCAST_BYTES:
+    if estimated_bytes(table) <= _MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
     return look_up(rows, [table], key, find_hot_keys(rows, key), how)
 
@@ -172,7 +165,3 @@ def _key_hash(columns: Sequence[str]) -> str:
     # Hashing the text form lets an int key on one side of a join meet a bigint key on the other.
     texts = ", ".join(f"cast({quoted(column)} AS string)" for column in columns)
     return f"xxhash64({texts})"
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

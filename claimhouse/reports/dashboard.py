@@ -14,12 +14,15 @@ from claimhouse.functions.dates import in_year
 from claimhouse.functions.defaults import UNKNOWN
 from claimhouse.functions.money import GRAND_TOTAL, SUBTOTAL
 from claimhouse.functions.units import as_units, summable
-from claimhouse.operators.weights import COPIES, copies, expand, weighted
+from claimhouse.operators.weights import COPIES, copies, expand, split_into_runs, weighted
 
 DEFAULT_YEAR = 2022
 TOP_PAYERS_BY_CLAIMS = 5
 TOP_PAYERS_BY_PAID = 10
 
+# A weighted point is written out in runs, so that no row needs an array as long as its weight.
+_COPIES_PER_RUN = 4096
+
 
 def charges_by_region(fact: DataFrame, dim_facility: DataFrame) -> DataFrame:
     """``total_charges`` per known ``region``, largest first."""
@@ -66,7 +69,7 @@ def top_payers_by_paid(
 
 def paid_vs_charges(fact: DataFrame) -> DataFrame:
     """The billed and the paid amount of every fact row on which both are positive."""
-    return expand(scatter_points(fact))
+    return expand(split_into_runs(scatter_points(fact), "_run", _COPIES_PER_RUN).drop("_run"))
 
 
 def scatter_points(fact: DataFrame) -> DataFrame:

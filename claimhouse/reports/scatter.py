@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.functions.money import doubling_band, total
-from claimhouse.operators.sampling import stratified_sample
+from claimhouse.operators.sampling import random_sample
 from claimhouse.operators.weights import copies, weighted
 from claimhouse.reports.dashboard import scatter_points
 
@@ -28,4 +28,4 @@ def density(fact: DataFrame) -> DataFrame:
 
 def sample(fact: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """``size`` points of the chart. Each has the same chance, and a seed always draws the same."""
-    return stratified_sample(scatter_points(fact), size, seed)
+    return random_sample(scatter_points(fact), size, seed)

@@ -3,18 +3,20 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
-from claimhouse import Namespace
+from claimhouse import Delivery, Namespace
 from claimhouse.estimates import queries
 from claimhouse.estimates.distinct import patients_with_subtotals
-from claimhouse.estimates.distributions import payment_quantiles
+from claimhouse.estimates.distributions import frequent_physicians, payment_quantiles
 from claimhouse.reports.queries import paid_vs_charges_sample
 from tests.support import (
     assert_matches_definition,
     assert_same_rows,
     defined_rows,
+    plan_of,
     query_sources,
     rows_of,
     source_frame,
@@ -76,6 +78,20 @@ def test_no_frequent_physician_is_lost_among_many_rare_ones(spark, large_dir):
     assert_matches_definition(frequent, large_dir, "frequent_physicians")
 
 
+def test_a_tiny_share_lists_every_physician(spark, example_dir):
+    claims = Delivery.from_folder(spark, example_dir).claims
+    assert_same_rows(frequent_physicians(claims, 1e-9), [(n, 1) for n in (111, 113, 114, 116)])
+    with pytest.raises(ValueError, match="above 0"):
+        frequent_physicians(claims, 0)
+
+
+def test_the_scatter_sample_is_neither_sorted_in_full_nor_stored(spark, small_dir):
+    with patch("claimhouse.runtime.scratch.scratch_location") as scratch:
+        plan = plan_of(paid_vs_charges_sample(spark, small_dir))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    assert not scratch.called
+
+
 def test_the_scatter_sample_follows_both_distributions(spark, medium_dir):
     points = defined_rows(medium_dir, "report_paid_vs_charges")
     sample = rows_of(paid_vs_charges_sample(spark, medium_dir))

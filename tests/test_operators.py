@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from claimhouse.operators import ordered
 from claimhouse.operators.changes import overwrite_with_latest, unseen_rows, update_where
-from claimhouse.operators.latest import latest_rows
+from claimhouse.operators.latest import latest_rows, smallest_rows
 from claimhouse.operators.numbering import SLICE, number_rows, sorted_slices
 from claimhouse.operators.quantiles import exact_percentiles
-from claimhouse.operators.sampling import stratified_sample
+from claimhouse.operators.sampling import random_sample
 from claimhouse.operators.skew import (
     HOT_KEY_ROWS_SETTING,
     NO_HOT_KEYS,
@@ -23,6 +23,8 @@ from claimhouse.operators.skew import (
     spread_copies,
     with_group_aggregates,
 )
+from claimhouse.runtime.scans import estimated_bytes, row_limit
+from claimhouse.runtime.scratch import materialize
 from tests.support import assert_same_rows, frame, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -210,18 +212,36 @@ def test_type_1_does_not_depend_on_the_order_of_arrival(spark):
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_partitioning(skewed):
-    drawn = rows_of(stratified_sample(skewed, 70, seed=1))
+    drawn = rows_of(random_sample(skewed, 70, seed=1))
     assert len(set(drawn)) == 70
     assert set(drawn) <= set(rows_of(skewed))
-    assert_same_rows(stratified_sample(skewed.repartition(3), 70, seed=1), drawn)
-    assert set(rows_of(stratified_sample(skewed, 70, seed=2))) != set(drawn)
+    assert_same_rows(random_sample(skewed.repartition(3), 70, seed=1), drawn)
+    assert set(rows_of(random_sample(skewed, 70, seed=2))) != set(drawn)
 
 
 def test_a_sample_is_not_fooled_by_a_pattern_in_the_order(spark):
     pairs = frame(spark, x=[n // 2 for n in range(4000)], y=[0, 1] * 2000)
-    assert stratified_sample(pairs, 2000).agg(F.avg("y")).first()[0] == pytest.approx(0.5, abs=0.04)
+    assert random_sample(pairs, 2000).agg(F.avg("y")).first()[0] == pytest.approx(0.5, abs=0.04)
 
 
 @pytest.mark.parametrize(("size", "drawn"), [(0, 0), (2, 2), (3, 3), (9, 3)])
 def test_a_sample_counts_equal_rows_separately(spark, size, drawn):
-    assert rows_of(stratified_sample(frame(spark, x=[1, 1, 1]), size)) == [(1,)] * drawn
+    assert rows_of(random_sample(frame(spark, x=[1, 1, 1]), size)) == [(1,)] * drawn
+
+
+def test_a_hot_key_is_found_however_well_its_rows_compress(spark):
+    lines = materialize(spark.range(2_000_000).select(F.lit(7).alias("claimid")))
+    assert estimated_bytes(lines) < 100_000
+    assert find_hot_keys(lines, "claimid")
+
+
+def test_footers_bound_the_rows_only_of_steps_that_cannot_add_any(spark):
+    stored = materialize(frame(spark, x=[1, 2, 3]))
+    assert row_limit(stored.where("x > 1").distinct()) == 3
+    assert row_limit(stored.select(F.explode(F.array("x", "x")))) is None
+    assert row_limit(stored.union(stored)) is None
+
+
+def test_the_smallest_row_puts_nulls_last(spark):
+    rows = frame(spark, key=[None, None, None], a=[None, 2, 2], b=["a", None, "z"])
+    assert rows_of(smallest_rows(rows, "key")) == [(None, 2, "z")]
