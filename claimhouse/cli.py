@@ -9,6 +9,7 @@ from argparse import ArgumentParser
 from argparse import Namespace as Arguments
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import get_type_hints
 
 from claimhouse.catalog import PACKAGES, all_queries, queries_of
@@ -36,15 +37,20 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _rebuild(arguments: Arguments) -> None:
     """Build the star schema from the sources, or finish a load that stopped."""
     rules = Rules(arguments.unique_keys, not arguments.prefer_known_times, arguments.time_format)
-    warehouse = _open(arguments.warehouse)
-    checks = WarehouseLoad(_sources(arguments), warehouse, rules, arguments.refreshable).run()
-    print(json.dumps(checks, indent=2))
+    sources, warehouse = _sources(arguments), _open(arguments.warehouse)
+    load = WarehouseLoad(sources, warehouse, rules, arguments.refreshable, arguments.database)
+    print(json.dumps(load.run(), indent=2))
 
 
 def _refresh(arguments: Arguments) -> None:
-    """Merge a delivery into a refreshable warehouse, exactly once."""
-    warehouse = _open(arguments.warehouse)
-    applied = refresh_warehouse(warehouse, _sources(arguments), arguments.delivery_id)
+    """Merge a delivery into a stored warehouse, exactly once."""
+    applied = refresh_warehouse(
+        _open(arguments.warehouse),
+        _sources(arguments),
+        arguments.delivery_id,
+        built_from=arguments.built_from and _reader(arguments)(arguments.built_from),
+        database=arguments.database,
+    )
     print("Delivery applied." if applied else "Delivery was applied before; nothing changed.")
 
 
@@ -87,6 +93,12 @@ def _show(arguments: Arguments) -> None:
     print(json.dumps(state, indent=2))
 
 
+def _unused(arguments: Arguments) -> None:
+    """Print the folders of replaced, dropped and half-written tables, one to a line."""
+    for folder in _open(arguments.namespace).unused_folders():
+        print(folder)
+
+
 def _sql(arguments: Arguments) -> None:
     """Run a Spark SQL query over the stored tables."""
     namespace = _open(arguments.namespace)
@@ -132,8 +144,12 @@ def _open(location: str) -> Namespace:
 
 
 def _sources(arguments: Arguments) -> Delivery:
+    return _reader(arguments)(arguments.sources, arguments.suffix)
+
+
+def _reader(arguments: Arguments) -> Callable[..., Delivery]:
     read = Delivery.from_catalog if arguments.catalog else Delivery.from_folder
-    return read(build_session(), arguments.sources, arguments.suffix)
+    return partial(read, build_session())
 
 
 def _parser() -> ArgumentParser:
@@ -155,7 +171,9 @@ def _parser() -> ArgumentParser:
 
     refresh = command("refresh", _refresh, "sources", "warehouse")
     refresh.add_argument("--delivery-id", help="by default, a fingerprint of the rows")
+    refresh.add_argument("--built-from", help="the base sources, if the load was not refreshable")
     for load in (rebuild, refresh):
+        load.add_argument("--database", help="publish the six tables in this catalog database")
         load.add_argument("--catalog", action="store_true", help="sources names a database")
         load.add_argument("--suffix", default="", help="ending of the source tables' names")
 
@@ -172,6 +190,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--interval", help="keep running, looking this often: '1 minute'")
 
     command("compact", _compact, "namespace")
+    command("unused", _unused, "namespace")
     command("register", _register, "namespace", "database")
     show = command("show", _show, "namespace")
     show.add_argument("table", nargs="?")

@@ -17,11 +17,12 @@ from claimhouse.model.details import claim_payments, claim_units
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.numbering import Numbered, number_rows
 from claimhouse.operators.skew import HotKeys, find_hot_keys, look_up, look_up_small, spread_copies
-from claimhouse.operators.weights import COPIES
+from claimhouse.operators.weights import COPIES, copies
 from claimhouse.sources.delivery import Delivery
 
 FACT = "fact_claims"
 FACT_ID = "fact_claim_id"
+STAR_TABLES = (*dimensions.DIMENSIONS, FACT)
 FACT_COLUMNS = (
     FACT_ID,
     "provider_id",
@@ -73,11 +74,11 @@ def weighted_headers(
     """One row per header row, with its ``HEADER_COLUMNS`` and its number of ``COPIES`` in the fact.
 
     ``claimid``, the raw ``providerid`` and ``FACILITY_ROWS`` are kept as well. Without ``dim_date``
-    there is no ``date_id``.
+    there is no ``date_id``. ``dim_patient`` may be weighted.
     """
     repeated_patients = (
         dim_patient.groupBy(F.col("dim_patient_id").alias("patient_key"))
-        .agg(F.count("*").alias("patient_rows"))
+        .agg(F.sum(copies(dim_patient)).alias("patient_rows"))
         .where(F.col("patient_rows") > 1)
     )
     hot = find_hot_keys(claims, "patient_key")
@@ -147,6 +148,15 @@ def weighted_facts(
     )
 
 
+def with_attributes(fact: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:
+    """Add attributes of a dimension without multiplying any fact: each id's greatest values."""
+    dimension_id = dimension.columns[0]
+    key = dimension_id.removeprefix("dim_")
+    greatest = (F.max(name).alias(name) for name in attributes)
+    per_id = dimension.groupBy(F.col(dimension_id).alias(key)).agg(*greatest)
+    return look_up_small(fact, per_id, key).select(*fact.columns, *attributes)
+
+
 def facility_row_counts(dim_facility: DataFrame) -> DataFrame:
     """The number of ``FACILITY_ROWS`` per ``providerid``."""
     provider = F.col("dim_facility_id").alias("providerid")

@@ -1,6 +1,7 @@
 """Stored per-claim totals, to which a delivery is added without rereading any earlier detail row.
 
-They also cover claims that have no header yet, whose details count as soon as it arrives.
+They also cover claims that have no header yet, whose details count as soon as it arrives. Each
+delivery appends its own subtotals, bucketed by claim, so nothing stored is shuffled or rewritten.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from claimhouse.operators.combine import union_all
 from claimhouse.runtime.scratch import materialize
 from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
+from claimhouse.sources.layout import PLAIN
 from claimhouse.sources.namespace import Namespace
 
 _UNITS = "state_claim_units"
@@ -38,8 +40,9 @@ def store_totals(
     namespace: Namespace, sources: Delivery, rules: Rules = DEFAULT_RULES
 ) -> ClaimTotals:
     """Store ``totals_of`` the sources and return them as stored."""
-    units, payments = totals_of(sources, rules)
-    return ClaimTotals(*namespace.replace_all({_UNITS: units, _PAYMENTS: payments}).values())
+    tables = dict(zip((_UNITS, _PAYMENTS), totals_of(sources, rules), strict=True))
+    by_claim = PLAIN.bucketed_by("claimid", namespace.spark)
+    return ClaimTotals(*namespace.replace_all(tables, by_claim).values())
 
 
 def delivered_claim_ids(delivery: Delivery) -> DataFrame:
@@ -54,9 +57,8 @@ def add_to_totals(
     """Add a delivery's details and return the totals of ``claim_ids``, which must cover them."""
 
     def add(table: str, delivered: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        stored = namespace.read(table, only=claim_ids)
-        merged = merge(stored.unionByName(delivered.dropna(subset="claimid")))
-        return namespace.upsert(table, merged, ["claimid"])
+        namespace.append(table, delivered)
+        return merge(namespace.read(table, only=claim_ids))
 
     units, payments = totals_of(delivery, rules)
     additions = [

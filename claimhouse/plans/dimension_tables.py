@@ -2,8 +2,9 @@
 
 Dates, facilities and patients are type 0: known ids never change, and unseen ones are appended.
 Providers and payers are type 1: the latest values overwrite. To tell which are the latest, a
-``state_`` table beside each keeps the times of the row behind its values. Under both policies,
-merging the same delivery again changes nothing.
+``state_`` table beside each keeps the times of the row behind its values. That of the patients, who
+grow with the claims, counts each id's rows and is bucketed by id. Under both policies, merging the
+same delivery again changes nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from claimhouse.model.dimensions import DIM_DATE, DIM_PATIENT, DIM_PAYER, DIM_PR
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.changes import overwrite_with_latest, unseen_rows, update_where
 from claimhouse.operators.combine import side_by_side
-from claimhouse.operators.skew import NO_HOT_KEYS, find_hot_keys
+from claimhouse.operators.skew import find_hot_keys
+from claimhouse.operators.weights import COPIES
+from claimhouse.runtime.scratch import materialize
 from claimhouse.sources.delivery import Delivery
+from claimhouse.sources.layout import PLAIN
 from claimhouse.sources.namespace import Namespace
 
 _TYPE_1_TIMES = {DIM_PROVIDER: dimensions.HEADER_TIMES, DIM_PAYER: dimensions.REMITTANCE_TIMES}
@@ -38,7 +42,26 @@ def store_dimension(
     if refreshable and name in _TYPE_1_TIMES:
         return _store_versions(warehouse, name, _versions(name, sources, rules))
     warehouse.drop(_state_table(name))
-    return warehouse.replace(name, dimensions.build_dimension(name, sources, rules))
+    stored = warehouse.replace(name, dimensions.build_dimension(name, sources, rules))
+    if refreshable:
+        store_state(warehouse, name, sources, rules)
+    return stored
+
+
+def store_state(warehouse: Namespace, name: str, sources: Delivery, rules: Rules) -> None:
+    """Add the state, if it needs any, to a dimension that was stored from these sources."""
+    if name in _TYPE_1_TIMES:
+        warehouse.replace(_state_table(name), _versions(name, sources, rules))
+    elif name == DIM_PATIENT:
+        _count_patient_rows(warehouse, warehouse.read(name))
+
+
+def known_patients(warehouse: Namespace, claims: DataFrame) -> DataFrame:
+    """The stored ids among the patients of these claims, weighted by their dimension rows."""
+    state, key = _state_table(DIM_PATIENT), dimensions.id_column(DIM_PATIENT)
+    wanted = claims.select(F.col("patient_key").alias(key)).distinct()
+    without_id = warehouse.read(state).where(F.isnull(key))
+    return materialize(warehouse.read(state, only=wanted).union(without_id))
 
 
 def merge_into_dimension(
@@ -46,7 +69,10 @@ def merge_into_dimension(
 ) -> DataFrame:
     """Merge a delivery into a stored dimension and return the rows that were written."""
     if name not in _TYPE_1_TIMES:
-        return warehouse.append(name, _unseen(name, warehouse.read(name), delivery, rules))
+        added = warehouse.append(name, _unseen(name, warehouse, delivery, rules))
+        if name == DIM_PATIENT:
+            _count_patient_rows(warehouse, added)
+        return added
     latest = overwrite_with_latest(
         warehouse.read(_state_table(name)),
         _versions(name, delivery, rules),
@@ -77,14 +103,23 @@ def set_missing_to_default(
     return counts.select(F.inline(per_column), "table_rows")
 
 
-def _unseen(name: str, stored: DataFrame, delivery: Delivery, rules: Rules) -> DataFrame:
+def _unseen(name: str, warehouse: Namespace, delivery: Delivery, rules: Rules) -> DataFrame:
+    stored, key = warehouse.read(name), dimensions.id_column(name)
     if name == DIM_DATE:
         days = unseen_rows(stored, dimensions.billed_days(delivery.claims), "full_date")
         last_id = stored.agg(or_zero(F.max("dim_date_id"))).scalar()
         return dimensions.number_days(days, after=last_id)
     incoming = dimensions.build_dimension(name, delivery, rules)
-    hot = find_hot_keys(delivery.claims, "patient_key") if name == DIM_PATIENT else NO_HOT_KEYS
-    return unseen_rows(stored, incoming, dimensions.id_column(name), hot)
+    if name != DIM_PATIENT:
+        return unseen_rows(stored, incoming, key)
+    known = known_patients(warehouse, delivery.claims)
+    return unseen_rows(known, incoming, key, find_hot_keys(delivery.claims, "patient_key"))
+
+
+def _count_patient_rows(warehouse: Namespace, new_patients: DataFrame) -> None:
+    key = dimensions.id_column(DIM_PATIENT)
+    counts = new_patients.groupBy(key).agg(F.count("*").alias(COPIES))
+    warehouse.append(_state_table(DIM_PATIENT), counts, PLAIN.bucketed_by(key, warehouse.spark))
 
 
 def _versions(name: str, sources: Delivery, rules: Rules) -> DataFrame:

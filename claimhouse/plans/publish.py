@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimhouse.model.dimensions import DIM_FACILITY, DIM_PATIENT, DIM_PAYER
 from claimhouse.model.fact import FACT
+from claimhouse.plans.fact_table import facts_of_year
 from claimhouse.reports import dashboard
 from claimhouse.sources.namespace import Namespace
 
@@ -34,7 +35,7 @@ def publish_dashboard(
     reports = (
         dashboard.charges_by_region(fact, facilities),
         dashboard.claims_by_admission_type(fact, patients),
-        dashboard.units_by_quarter(fact, year),
+        dashboard.units_by_quarter(facts_of_year(warehouse, year), year),
         dashboard.top_payers_by_claims(fact, payers, payers_by_claims),
         dashboard.top_payers_by_paid(fact, payers, payers_by_paid),
         dashboard.paid_vs_charges(fact),

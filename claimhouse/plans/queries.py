@@ -6,22 +6,30 @@ store the base tables and then apply the ``_delta`` tables beside them.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimhouse.model import dimensions
-from claimhouse.model.fact import FACT, FACT_ID
+from claimhouse.model.fact import FACT, FACT_ID, with_attributes
+from claimhouse.model.rules import Rules
+from claimhouse.operators.combine import union_all
 from claimhouse.plans import dimension_tables, staging, stored_ledger
 from claimhouse.plans.publish import REPORT_MEASURES, publish_dashboard
 from claimhouse.plans.rebuild import WarehouseLoad
 from claimhouse.plans.refresh import refresh_warehouse
+from claimhouse.quality.comparison import compare_warehouses
 from claimhouse.quality.control_totals import (
     fact_totals_by_year,
     measure_totals,
+    published_contents,
     warehouse_contents,
 )
 from claimhouse.quality.profile import table_sizes
 from claimhouse.reports import dashboard
-from claimhouse.sources.delivery import DELTA_SUFFIX, Delivery
+from claimhouse.runtime.scratch import materialize
+from claimhouse.sources.delivery import DELTA_SUFFIX, SECOND_DELTA_SUFFIX, Delivery
 from claimhouse.sources.namespace import Namespace
 
 
@@ -40,6 +48,22 @@ def warehouse_rebuild(
     return warehouse_contents(warehouse)
 
 
+def warehouse_rebuild_unique_keys(
+    spark: SparkSession, source_dir: str, location: str | None = None
+) -> DataFrame:
+    """Load with one row per id and known times preferred; show each fact with its attributes."""
+    warehouse = Namespace.at(spark, location)
+    rules = Rules(unique_keys=True, nulls_latest=False)
+    WarehouseLoad(Delivery.from_folder(spark, source_dir), warehouse, rules).run()
+    return _described_facts(
+        warehouse,
+        dim_provider=["attending_npi"],
+        dim_facility=["bedsize", "region"],
+        dim_patient=["unique_patient_key", "admission_type", "admission_source"],
+        dim_payer=["payer_name"],
+    )
+
+
 def warehouse_restart(
     spark: SparkSession, source_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -52,7 +76,6 @@ def warehouse_restart(
 
     warehouse = Namespace(spark, abandoned.warehouse.location)
     WarehouseLoad(sources, warehouse).run()
-    abandoned.warehouse.release()
     return fact_totals_by_year(warehouse.read(FACT))
 
 
@@ -60,10 +83,53 @@ def warehouse_refresh(
     spark: SparkSession, source_dir: str, location: str | None = None
 ) -> DataFrame:
     """Load the warehouse, merge the next delivery into it, and return the fact without its ids."""
-    warehouse = Namespace.at(spark, location)
-    WarehouseLoad(Delivery.from_folder(spark, source_dir), warehouse, refreshable=True).run()
-    refresh_warehouse(warehouse, Delivery.from_folder(spark, source_dir, DELTA_SUFFIX))
-    return warehouse.read(FACT).drop(FACT_ID)
+    return _load_and_refresh(spark, source_dir, location, DELTA_SUFFIX).read(FACT).drop(FACT_ID)
+
+
+def warehouse_refresh_twice(
+    spark: SparkSession, source_dir: str, location: str | None = None
+) -> DataFrame:
+    """Load the warehouse, merge two deliveries in turn, and show each fact with its attributes."""
+    return _described_facts(
+        _load_and_refresh(spark, source_dir, location, DELTA_SUFFIX, SECOND_DELTA_SUFFIX),
+        dim_provider=["attending_npi"],
+        dim_facility=["bedsize"],
+        dim_patient=["admission_type"],
+        dim_payer=["payer_name"],
+    ).drop(FACT_ID)
+
+
+def warehouse_publish(
+    spark: SparkSession, source_dir: str, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Load, refresh and load again, counting after each what the catalog's six names serve."""
+    warehouse, database = Namespace.at(spark, location), database or f"claims_{uuid4().hex}"
+    base = Delivery.from_folder(spark, source_dir)
+    delivery = Delivery.from_folder(spark, source_dir, DELTA_SUFFIX)
+    loads = (
+        WarehouseLoad(base, warehouse, database=database).run,
+        lambda: refresh_warehouse(warehouse, delivery, built_from=base, database=database),
+        WarehouseLoad(base.together_with(delivery), warehouse, database=database).run,
+    )
+    served = []
+    for number, load in enumerate(loads, start=1):
+        load()
+        counts = published_contents(spark, database).withColumn("load_number", F.lit(number))
+        served.append(materialize(counts))
+    columns = "load_number", "table_name", "column_count", "row_count", "distinct_keys"
+    return union_all(served).select(*columns)
+
+
+def warehouse_compare(
+    spark: SparkSession, source_dir: str, location: str | None = None
+) -> DataFrame:
+    """Show per table how far a refreshed warehouse has drifted from a rebuild of the same rows."""
+    review = Namespace.at(spark, location)
+    refreshed = _load_and_refresh(spark, source_dir, f"{review.location}/refreshed", DELTA_SUFFIX)
+    rebuilt = Namespace(spark, f"{review.location}/rebuilt")
+    delivery = Delivery.from_folder(spark, source_dir, DELTA_SUFFIX)
+    WarehouseLoad(Delivery.from_folder(spark, source_dir).together_with(delivery), rebuilt).run()
+    return compare_warehouses(refreshed, rebuilt, review)
 
 
 def dashboard_refresh(
@@ -137,6 +203,26 @@ def refresh_dim_payer(
     return _store_and_merge(dimensions.DIM_PAYER, spark, source_dir, location)
 
 
+def _load_and_refresh(
+    spark: SparkSession, source_dir: str, location: str | None, *suffixes: str
+) -> Namespace:
+    """Each delivery is merged as a run of its own would, from nothing but what is stored."""
+    warehouse, base = Namespace.at(spark, location), Delivery.from_folder(spark, source_dir)
+    WarehouseLoad(base, warehouse).run()
+    for suffix in suffixes:
+        delivery = Delivery.from_folder(spark, source_dir, suffix)
+        warehouse = Namespace(spark, warehouse.location)
+        refresh_warehouse(warehouse, delivery, built_from=base)
+    return warehouse
+
+
+def _described_facts(warehouse: Namespace, **attributes: list[str]) -> DataFrame:
+    facts = warehouse.read(FACT)
+    for dimension, names in attributes.items():
+        facts = with_attributes(facts, warehouse.read(dimension), *names)
+    return facts
+
+
 def _store_and_merge(
     name: str, spark: SparkSession, source_dir: str, location: str | None
 ) -> DataFrame:

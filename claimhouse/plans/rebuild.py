@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame
 
 from claimhouse.model.dimensions import (
     DIM_DATE,
@@ -14,26 +16,34 @@ from claimhouse.model.dimensions import (
     DIM_PROVIDER,
     DIMENSIONS,
 )
-from claimhouse.model.fact import FACT, complete_facts, number_headers, weighted_headers
+from claimhouse.model.fact import (
+    FACT,
+    STAR_TABLES,
+    complete_facts,
+    number_headers,
+    weighted_headers,
+)
 from claimhouse.model.rules import DEFAULT_RULES, Rules
+from claimhouse.operators.numbering import Numbered
 from claimhouse.plans import staging
 from claimhouse.plans.claim_totals import store_totals, totals_of
 from claimhouse.plans.dimension_tables import store_dimension
+from claimhouse.plans.fact_table import record_origins, store_fact
+from claimhouse.quality.keys import warn_of_duplicate_keys
 from claimhouse.quality.validation import findings, validate_load
 from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
+from claimhouse.sources.views import register_catalog_views
 
 log = logging.getLogger(__name__)
 
-# Kept by a refreshable load: the claim, provider and header values behind every fact row.
-FACT_ORIGINS = "state_fact_origins"
-
 # The notes that a load keeps in its warehouse.
 LOAD = "load"
 FINISHED = "finished"
 LAST_FACT_ID = "last_fact_id"
 CHECKS = "checks"
+DATABASE = "database"
 
 
 @dataclass(frozen=True)
@@ -41,25 +51,38 @@ class WarehouseLoad:
     """Rebuilds ``warehouse`` from ``sources``, leaving the five dimensions and the fact.
 
     A ``refreshable`` load also leaves the ``state_`` tables that later deliveries are merged with.
+    With a ``database``, the load ends by publishing the six tables there under their own names.
 
     A table is in the warehouse only once it is complete, and each step skips the tables that are.
     So a load that stopped carries on where it was if it is run again with the same arguments and
     source files. In every other case it starts from nothing.
+
+    Staging lies in the run's scratch space, so no run leaves copies of the sources in the
+    warehouse, however it ends. A resumed load stages again.
     """
 
     sources: Delivery
     warehouse: Namespace
     rules: Rules = DEFAULT_RULES
     refreshable: bool = False
+    database: str | None = None
+
+    @cached_property
+    def staging_area(self) -> Namespace:
+        """Where this run keeps its snapshot of the sources."""
+        return Namespace.at(self.warehouse.spark, None)
 
     def run(self) -> dict[str, int | None]:
         """Run all steps and return the results of the checks."""
         self.start()
-        self.stage()
-        self.build_dimensions()
-        self.build_fact()
-        checks = self.validate()
-        self.clean_up()
+        try:
+            self.stage()
+            self.build_dimensions()
+            self.build_fact()
+            checks = self.validate()
+        finally:
+            self.drop_staging()
+        self.finish()
         return checks
 
     def start(self) -> None:
@@ -70,18 +93,19 @@ class WarehouseLoad:
         if version and self.warehouse.note(LOAD) == load and not self.warehouse.note(FINISHED):
             log.info("Resuming a load that has stored %s", ", ".join(self.warehouse.tables()))
             return
+        published_in = self.warehouse.note(DATABASE)
         with self.warehouse.transaction():
             self.warehouse.reset()
+            self.warehouse.set_note(DATABASE, published_in)
             self.warehouse.set_note(LOAD, load)
 
     def stage(self) -> None:
         """Snapshot the sources."""
-        pending = [t for t, name in staging.STAGING_TABLES.items() if name not in self.warehouse]
-        staging.stage(self.sources, self.warehouse, pending)
+        staging.stage(self.sources, self.staging_area)
 
     def build_dimensions(self) -> None:
         """Store the dimensions, which depend on staging but not on each other."""
-        staged = staging.staged_sources(self.warehouse)
+        staged = staging.staged_sources(self.staging_area)
         store = partial(store_dimension, self.warehouse, refreshable=self.refreshable)
         pending = [name for name in DIMENSIONS if name not in self.warehouse]
         concurrently(self.warehouse.spark, [partial(store, n, staged, self.rules) for n in pending])
@@ -90,33 +114,58 @@ class WarehouseLoad:
         """Store the fact, built from staging and the stored dimensions."""
         if FACT in self.warehouse:
             return
-        staged = staging.staged_sources(self.warehouse)
-        dimensions = map(self.warehouse.read, (DIM_FACILITY, DIM_PATIENT, DIM_DATE))
-        origins, row_count = number_headers(weighted_headers(staged.claims, *dimensions))
+        staged = staging.staged_sources(self.staging_area)
+        origins, row_count = number_facts(self.warehouse, staged.claims)
         with self.warehouse.transaction():
             if self.refreshable:
-                keep_origins = partial(self.warehouse.replace, FACT_ORIGINS, origins)
+                keep_origins = partial(record_origins, self.warehouse, origins)
                 keep_totals = partial(store_totals, self.warehouse, staged, self.rules)
-                origins, totals = concurrently(self.warehouse.spark, [keep_origins, keep_totals])
+                _, totals = concurrently(self.warehouse.spark, [keep_origins, keep_totals])
             else:
                 totals = totals_of(staged, self.rules)
-            self.warehouse.replace(FACT, complete_facts(origins, *totals))
+            facts = complete_facts(origins, *totals)
+            store_fact(self.warehouse, facts, refreshable=self.refreshable)
             self.warehouse.set_note(LAST_FACT_ID, row_count)
 
     def validate(self) -> dict[str, int | None]:
         """Run the checks, log what they find and keep them with the warehouse. None is fatal."""
-        claims = staging.staged_sources(self.warehouse).claims
+        claims = staging.staged_sources(self.staging_area).claims
         stored = map(self.warehouse.read, (FACT, DIM_PROVIDER, DIM_PAYER))
         checks = validate_load(claims, *stored).first().asDict()
         log.info("Load checks: %s", checks)
         for finding in findings(checks):
             log.warning("Load check: %s", finding)
+        if self.rules.unique_keys:
+            for name in DIMENSIONS:
+                warn_of_duplicate_keys(name, self.warehouse.read(name))
         self.warehouse.set_note(CHECKS, checks)
         return checks
 
-    def clean_up(self) -> None:
-        """Drop staging, mark the load as finished and free the space that this run staged."""
-        with self.warehouse.transaction():
-            staging.drop_staging(self.warehouse)
-            self.warehouse.set_note(FINISHED, True)
+    def drop_staging(self) -> None:
+        """Drop the staging tables and free their storage."""
+        staging.drop_staging(self.staging_area)
+        self.staging_area.release()
+
+    def finish(self) -> None:
+        """Publish the tables and mark the load as finished."""
+        publish_star(self.warehouse, self.database)
+        self.warehouse.set_note(FINISHED, True)
         self.warehouse.release()
+        if unused := self.warehouse.unused_folders():
+            log.info("%d folders of earlier runs are no longer used", len(unused))
+
+
+def number_facts(warehouse: Namespace, claims: DataFrame) -> Numbered:
+    """The origins of the fact rows that these headers give with the stored dimensions."""
+    dimensions = map(warehouse.read, (DIM_FACILITY, DIM_PATIENT, DIM_DATE))
+    return number_headers(weighted_headers(claims, *dimensions))
+
+
+def publish_star(warehouse: Namespace, database: str | None) -> None:
+    """Make ``<database>.<table>`` serve the six tables as they are now.
+
+    The warehouse remembers the database, so its names never fall behind a load that omits it.
+    """
+    if database := database or warehouse.note(DATABASE):
+        warehouse.set_note(DATABASE, database)
+        register_catalog_views(warehouse, database, STAR_TABLES)

@@ -7,26 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.model.dimensions import DIM_DATE, DIM_FACILITY, DIM_PATIENT, DIMENSIONS
+from claimhouse.model.dimensions import DIM_DATE, DIM_FACILITY, DIMENSIONS
 from claimhouse.model.fact import (
     FACILITY_ROWS,
     FACT,
     FACT_ID,
     ORIGIN_COLUMNS,
     complete_facts,
-    facility_row_counts,
     number_headers,
     weighted_headers,
 )
 from claimhouse.model.rules import Rules
 from claimhouse.operators.combine import union_all
-from claimhouse.operators.skew import find_hot_keys, look_up, look_up_small
 from claimhouse.operators.weights import COPIES
-from claimhouse.plans.claim_totals import add_to_totals, delivered_claim_ids
+from claimhouse.plans.claim_totals import add_to_totals, delivered_claim_ids, store_totals
 from claimhouse.plans.deliveries import apply_once
-from claimhouse.plans.dimension_tables import merge_into_dimension
-from claimhouse.plans.rebuild import FACT_ORIGINS, FINISHED, LAST_FACT_ID, LOAD
-from claimhouse.runtime.scratch import materialize
+from claimhouse.plans.dimension_tables import known_patients, merge_into_dimension, store_state
+from claimhouse.plans.fact_table import ID_RANGES, affected_facts, record_origins, store_fact
+from claimhouse.plans.rebuild import FINISHED, LAST_FACT_ID, LOAD, number_facts, publish_star
 from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
@@ -34,59 +32,75 @@ from claimhouse.sources.schemas import SOURCE_COLUMNS
 
 
 def refresh_warehouse(
-    warehouse: Namespace, delivery: Delivery, delivery_id: str | None = None
+    warehouse: Namespace,
+    delivery: Delivery,
+    delivery_id: str | None = None,
+    *,
+    built_from: Delivery | None = None,
+    database: str | None = None,
 ) -> bool:
     """Merge a delivery into the dimensions and the fact; return false if it was merged before.
 
-    Only the fact rows that the delivery adds or affects are computed and written, and stored rows
-    keep their ids. Without a ``delivery_id``, a delivery is recognised by its rows.
+    Only the fact rows that the delivery adds or affects are computed and shuffled. The others are
+    copied bucket by bucket and keep their ids, so reading the result is a plain scan. Without a
+    ``delivery_id``, a delivery is recognised by its rows.
+
+    A warehouse of only the six star tables needs, once, the sources it was ``built_from``. The
+    tables are published in ``database``, or where the warehouse was last published.
     """
-    if FACT_ORIGINS not in warehouse or not warehouse.note(FINISHED):
-        raise ValueError(f"Finish a refreshable load of {warehouse.location} before refreshing it")
+    if not warehouse.note(FINISHED):
+        raise ValueError(f"{warehouse.location} is not refreshable before a full load has finished")
     loaded_files = warehouse.note(LOAD)["sources"]
     if loaded_files and delivery.file_version() == loaded_files:
         raise ValueError("The delivery consists of the files that the warehouse was built from")
+    rules = Rules(**warehouse.note(LOAD)["rules"])
+    if ID_RANGES not in warehouse:
+        if built_from is None or built_from.file_version() != loaded_files:
+            raise ValueError(f"{warehouse.location} needs its own sources to become refreshable")
+        _add_state(warehouse, built_from, rules)
     delivery_id = delivery_id or delivery.fingerprint(*SOURCE_COLUMNS)
-    return apply_once(warehouse, delivery_id, partial(_merge, warehouse, delivery))
+    applied = apply_once(warehouse, delivery_id, partial(_merge, warehouse, delivery, rules))
+    publish_star(warehouse, database)
+    return applied
+
 
+def _add_state(warehouse: Namespace, sources: Delivery, rules: Rules) -> None:
+    """Store what a refreshable load of the same sources would have kept."""
+    steps = [
+        *(partial(store_state, warehouse, name, sources, rules) for name in DIMENSIONS),
+        partial(store_totals, warehouse, sources, rules),
+        partial(store_fact, warehouse, warehouse.read(FACT), refreshable=True),
+        lambda: record_origins(warehouse, number_facts(warehouse, sources.claims).rows),
+    ]
+    with warehouse.transaction():
+        concurrently(warehouse.spark, steps)
 
-def _merge(warehouse: Namespace, delivery: Delivery) -> None:
-    spark, rules = warehouse.spark, Rules(**warehouse.note(LOAD)["rules"])
+
+def _merge(warehouse: Namespace, delivery: Delivery, rules: Rules) -> None:
+    spark = warehouse.spark
     merges = [partial(merge_into_dimension, warehouse, d, delivery, rules) for d in DIMENSIONS]
     delivered_ids, *merged = concurrently(spark, [partial(delivered_claim_ids, delivery), *merges])
     new_facilities = merged[DIMENSIONS.index(DIM_FACILITY)]
 
-    revised = _revised_rows(warehouse.read(FACT_ORIGINS), delivered_ids, new_facilities)
-    affected_ids = union_all([delivered_ids, revised.select("claimid")]).distinct()
-    totals, origins = concurrently(
+    affected = affected_facts(warehouse, delivered_ids, new_facilities)
+    revised = affected.select(*ORIGIN_COLUMNS, FACILITY_ROWS)
+    claim_ids = union_all([delivered_ids, revised.select("claimid")]).distinct()
+    totals, added = concurrently(
         spark,
         [
-            partial(add_to_totals, warehouse, delivery, affected_ids, rules),
-            partial(_upsert_origins, warehouse, delivery, revised),
+            partial(add_to_totals, warehouse, delivery, claim_ids, rules),
+            partial(_number_new_facts, warehouse, delivery, revised),
         ],
     )
-    warehouse.upsert(FACT, complete_facts(origins, *totals), [FACT_ID])
-
-
-def _revised_rows(origins: DataFrame, claim_ids: DataFrame, new_facilities: DataFrame) -> DataFrame:
-    """The stored fact rows whose claim is in the delivery or whose hospital has just arrived."""
-    delivered = claim_ids.withColumn("delivered", F.lit(True))
-    rows = look_up(origins, [delivered], "claimid", find_hot_keys(origins, "claimid"))
-    return materialize(
-        look_up_small(rows, facility_row_counts(new_facilities), "providerid")
-        .where(F.col("delivered") | F.col(FACILITY_ROWS).isNotNull())
-        .withColumn("facility_id", F.nvl2(FACILITY_ROWS, "providerid", "facility_id"))
-        .select(*ORIGIN_COLUMNS, FACILITY_ROWS)
-    )
+    warehouse.rewrite_with(FACT, complete_facts(union_all([added, revised]), *totals))
 
 
-def _upsert_origins(warehouse: Namespace, delivery: Delivery, revised: DataFrame) -> DataFrame:
-    """Number the new fact rows after the stored ones; store and return them with ``revised``."""
-    patient_ids = delivery.claims.select(F.col("patient_key").alias("dim_patient_id")).distinct()
+def _number_new_facts(warehouse: Namespace, delivery: Delivery, revised: DataFrame) -> DataFrame:
+    """The origins of the fact rows that the delivery adds, numbered after the stored ones."""
     from_new_headers = weighted_headers(
         delivery.claims,
         warehouse.read(DIM_FACILITY),
-        warehouse.read(DIM_PATIENT, only=patient_ids),
+        known_patients(warehouse, delivery.claims),
         warehouse.read(DIM_DATE),
     )
     # A hospital that arrives with several rows multiplies the facts that were waiting for it.
@@ -96,4 +110,5 @@ def _upsert_origins(warehouse: Namespace, delivery: Delivery, revised: DataFrame
     last_id = warehouse.note(LAST_FACT_ID)
     added, added_count = number_headers(from_new_headers.unionByName(further_copies), last_id + 1)
     warehouse.set_note(LAST_FACT_ID, last_id + added_count)
-    return warehouse.upsert(FACT_ORIGINS, union_all([added, revised]), [FACT_ID])
+    record_origins(warehouse, added)
+    return added

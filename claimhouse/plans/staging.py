@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from claimhouse.sources.delivery import Delivery
@@ -13,11 +11,9 @@ from claimhouse.sources.schemas import SOURCE_COLUMNS
 STAGING_TABLES = {table: f"{table}_staging" for table in SOURCE_COLUMNS}
 
 
-def stage(
-    sources: Delivery, namespace: Namespace, tables: Iterable[str] = tuple(SOURCE_COLUMNS)
-) -> dict[str, DataFrame]:
-    """Copy source tables, every row and column, in place of their earlier staging tables."""
-    return namespace.replace_all({STAGING_TABLES[table]: sources.table(table) for table in tables})
+def stage(sources: Delivery, namespace: Namespace) -> dict[str, DataFrame]:
+    """Copy the source tables, every row and column, in place of their earlier staging tables."""
+    return namespace.replace_all({STAGING_TABLES[t]: rows for t, rows in sources.tables().items()})
 
 
 def staged_sources(namespace: Namespace) -> Delivery:

@@ -27,6 +27,7 @@ from claimhouse.plans.claim_totals import (
 )
 from claimhouse.plans.deliveries import applied_deliveries, apply_once
 from claimhouse.sources.delivery import Delivery
+from claimhouse.sources.layout import PLAIN
 from claimhouse.sources.namespace import Namespace
 from claimhouse.sources.schemas import CHARGE_LINES, CLAIMS, REMITTANCES
 
@@ -44,14 +45,15 @@ def store_ledger(namespace: Namespace, sources: Delivery) -> None:
         headers = current_claims(sources.claims, LEDGER_HEADER).select(*_HEADER)
         entries = _entries(headers, store_totals(namespace, sources))
         no_change = F.lit(None).cast("struct<delivery_id: string, change_type: string>")
-        namespace.replace(LEDGER, entries.withColumn("last_change", no_change))
+        by_claim = PLAIN.bucketed_by("claimid", namespace.spark)
+        namespace.replace(LEDGER, entries.withColumn("last_change", no_change), by_claim)
 
 
 def upsert_ledger(namespace: Namespace, delivery: Delivery, delivery_id: str | None = None) -> bool:
     """Merge a delivery into the stored ledger; return false if it was merged before.
 
-    Only the delivery's claims are computed and written. Without a ``delivery_id``, a delivery is
-    recognised by its rows.
+    Only the delivery's claims are computed and shuffled; the others are copied bucket by bucket.
+    Without a ``delivery_id``, a delivery is recognised by its rows.
     """
     delivery_id = delivery_id or delivery.fingerprint(CLAIMS, CHARGE_LINES, REMITTANCES)
     return apply_once(namespace, delivery_id, partial(_merge, namespace, delivery, delivery_id))
@@ -81,7 +83,7 @@ def _merge(namespace: Namespace, delivery: Delivery, delivery_id: str) -> None:
     )
     change = F.struct(F.lit(delivery_id).alias("delivery_id"), change_type.alias("change_type"))
     entries = _entries(headers, add_to_totals(namespace, delivery, claim_ids))
-    namespace.upsert(LEDGER, entries.withColumn("last_change", change), ["claimid"])
+    namespace.rewrite_with(LEDGER, entries.withColumn("last_change", change))
 
 
 def _entries(headers: DataFrame, totals: ClaimTotals) -> DataFrame:

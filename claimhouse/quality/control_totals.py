@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimhouse.functions.money import GRAND_TOTAL, SUBTOTAL
 from claimhouse.functions.units import as_units, summable
 from claimhouse.model.dimensions import DIMENSIONS, id_column
-from claimhouse.model.fact import FACT, FACT_ID
+from claimhouse.model.fact import FACT, FACT_ID, STAR_TABLES
 from claimhouse.operators.combine import union_all
 from claimhouse.sources.namespace import Namespace
 
@@ -19,16 +19,26 @@ _ID_COLUMNS = {FACT: FACT_ID, **{name: id_column(name) for name in DIMENSIONS}}
 
 def warehouse_contents(warehouse: Namespace) -> DataFrame:
     """Every stored table with its ``row_count`` and, for the star's tables, ``distinct_keys``."""
+    return union_all(table_counts(name, warehouse.read(name)) for name in warehouse.tables())
 
-    def counts(name: str) -> DataFrame:
-        keys = F.count_distinct(_ID_COLUMNS[name]) if name in _ID_COLUMNS else F.lit(None)
-        return warehouse.read(name).agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            keys.cast("bigint").alias("distinct_keys"),
-        )
 
-    return union_all(map(counts, warehouse.tables()))
+def published_contents(spark: SparkSession, database: str) -> DataFrame:
+    """The star's tables as SQL readers see them, with ``column_count`` beside ``table_counts``."""
+    tables = {name: spark.table(f"{database}.{name}") for name in STAR_TABLES}
+    return union_all(
+        table_counts(name, rows).withColumn("column_count", F.lit(len(rows.columns)))
+        for name, rows in tables.items()
+    )
+
+
+def table_counts(name: str, rows: DataFrame) -> DataFrame:
+    """One row: ``table_name``, ``row_count`` and the ``distinct_keys`` of a star table."""
+    keys = F.count_distinct(_ID_COLUMNS[name]) if name in _ID_COLUMNS else F.lit(None)
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        keys.cast("bigint").alias("distinct_keys"),
+    )
 
 
 def fact_totals_by_year(fact: DataFrame) -> DataFrame:

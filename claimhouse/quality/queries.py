@@ -3,15 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimhouse.model.details import claim_payments
 from claimhouse.model.dimensions import (
+    DIM_DATE,
+    DIM_FACILITY,
+    DIM_PATIENT,
     DIM_PAYER,
     DIM_PROVIDER,
     all_dimensions,
-    dim_payer,
-    dim_provider,
 )
-from claimhouse.model.fact import FACT, weighted_facts
+from claimhouse.model.fact import (
+    FACT,
+    complete_facts,
+    number_headers,
+    weighted_facts,
+    weighted_headers,
+)
 from claimhouse.quality import duplicates, plausibility, profile, reconciliation, restatement
 from claimhouse.quality.keys import duplicate_dimension_keys
 from claimhouse.quality.unreadable import review_unreadable_values
@@ -27,9 +36,13 @@ def load_validation(spark: SparkSession, source_dir: str, location: str | None =
     if location:
         stored = map(Namespace(spark, location).read, (FACT, DIM_PROVIDER, DIM_PAYER))
         return validate_load(sources.claims, *stored)
-    fact = weighted_facts(sources, dates=True, payments=True)
-    providers, payers = dim_provider(sources.claims), dim_payer(sources.remittances)
-    return validate_load(sources.claims, fact, providers, payers)
+    built = all_dimensions(sources)
+    lookups = (built[name] for name in (DIM_FACILITY, DIM_PATIENT, DIM_DATE))
+    origins = number_headers(weighted_headers(sources.claims, *lookups)).rows
+    # No check looks at units, so the charge lines, the largest source, are not read.
+    no_units = spark.range(0).select(F.col("id").alias("claimid"), F.col("id").alias("total_units"))
+    fact = complete_facts(origins, no_units, claim_payments(sources.remittances))
+    return validate_load(sources.claims, fact, built[DIM_PROVIDER], built[DIM_PAYER])
 
 
 def check_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimhouse.operators.combine import union_all
+from claimhouse.runtime.scans import table_locations
 from claimhouse.sources.schemas import CHARGE_LINES, CLAIMS, FACILITIES, REMITTANCES, SOURCE_COLUMNS
 
-# The next delivery lies beside the base tables, under their names with this ending.
+# The next two deliveries lie beside the base tables, under their names with these endings.
 DELTA_SUFFIX = "_delta"
+SECOND_DELTA_SUFFIX = "_delta2"
 
 
 class MissingColumnsError(ValueError):
@@ -47,6 +48,10 @@ class Delivery:
         prefix = f"{database}." if database else ""
         return cls(lambda table: spark.table(prefix + table + suffix))
 
+    def together_with(self, other: Delivery) -> Delivery:
+        """The rows of both deliveries as one, repeats kept."""
+        return Delivery(lambda table: union_all([self.table(table), other.table(table)]))
+
     @property
     def claims(self) -> DataFrame:
         return self.table(CLAIMS)
@@ -83,15 +88,14 @@ class Delivery:
         self.tables()
 
     def file_version(self) -> str | None:
-        """A token for the names, sizes and times of the tables' files; none if a table has none."""
-        tables = list(self.tables().values())
-        files = [sorted(rows.inputFiles()) for rows in tables]
-        if not all(files):
+        """A token for the names, sizes and times of the tables' files, if all are whole tables."""
+        locations = [table_locations(rows) for rows in self.tables().values()]
+        if not all(locations):
             return None
-        paths = [unquote(uri) for uris in files for uri in uris]
-        listing = tables[0].sparkSession.read.format("binaryFile").load(paths)
+        reader = self.claims.sparkSession.read.format("binaryFile")
+        listing = reader.load(sum(locations, []), recursiveFileLookup=True)
         stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return _digest((paths, listing.agg(stamp).first()[0]))
+        return _digest((locations, listing.agg(stamp).first()[0]))
 
     def fingerprint(self, *tables: str) -> str:
         """A token for the rows of the named tables, whatever their order, files or location."""

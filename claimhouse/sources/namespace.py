@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -20,14 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimhouse.operators.combine import same_keys
+from claimhouse.operators.combine import same_keys, union_all
+from claimhouse.operators.key_ranges import covering_ranges
 from claimhouse.operators.latest import latest_rows
 from claimhouse.runtime.files import OwnFolder, SharedPath
-from claimhouse.runtime.scratch import scratch_location
+from claimhouse.runtime.scratch import materialize, scratch_location
 from claimhouse.runtime.session import concurrently
+from claimhouse.sources.layout import PLAIN, Layout
 
-# Appends and upserts that may pile up beside a table before it is rewritten in one piece.
-MAX_PENDING_CHANGES = 30
+# So many appends or upserts are merged into one folder, so many of those into one again, and so on.
+# A table's folders thus grow with the logarithm of its changes, and the first is never touched.
+CHANGES_PER_MERGE = 8
 
 _COMMITS = "_commits"
 _REVISION = "_revision"
@@ -42,8 +46,11 @@ class ConcurrentChangeError(RuntimeError):
 class _Table:
     schema: dict[str, Any]
     folders: list[str]
+    layout: Layout = PLAIN
     upserts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    append_count: int = 0
+    upsert_count: int = 0
 
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
@@ -62,6 +69,7 @@ class Namespace:
         self._lock = RLock()
         self._open_transactions = 0
         self._own_folders: list[OwnFolder] = []
+        self._unused_since: dict[str, float] = {}
         self._commit = 0
         self._tables: dict[str, _Table] = {}
         self._notes: dict[str, Any] = {}
@@ -80,27 +88,30 @@ class Namespace:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+    def read(self, name: str, only: DataFrame | None = None, **partition: int) -> DataFrame:
         """The table's rows as they are now. Later changes do not affect the result.
 
-        ``only`` holds values of one or more key columns. The other rows are then dropped straight
-        from the scans, before any upserts are merged in.
+        ``only`` holds distinct values of one key column, and the other rows are skipped as early as
+        the files allow: a table bucketed by that key is not shuffled, and of one that is upserted
+        by it only the pages near those values are read. ``partition`` selects subfolders.
         """
         if name not in self:
             raise LookupError(f"There is no table {name} in {self.location}")
         table = self._tables[name]
-        rows = self._scan(table.folders, table.columns())
-        if only is not None:
-            rows = _matching(rows, only)
+        if only is not None and only.columns == [table.layout.bucket_key] and not partition:
+            return self._join_buckets(table, only, "left_semi")
+
+        rows = self._scan(table, table.folders)
+        for column, value in partition.items():
+            rows = rows.where(F.col(column) == value)
+        narrow = _narrowing(only)
+        rows = narrow(rows.drop(*table.layout.partitions))
         if not table.upserts:
             return rows
-        changes = self._scan(table.upserts, table.columns().add(_REVISION, "long"))
-        if only is not None:
-            changes = _matching(changes, only)
+        changes = narrow(self._scan_upserts(table, table.upserts))
         untouched = rows.join(changes, same_keys(rows, changes, table.keys), "left_anti")
         if len(table.upserts) > 1:
-            values = [column for column in rows.columns if column not in table.keys]
-            changes = latest_rows(changes, table.keys, [_REVISION], values)
+            changes = _last_revisions(changes, table.keys)
         return untouched.unionByName(changes.drop(_REVISION))
 
     def reload(self) -> None:
@@ -110,7 +121,7 @@ class Namespace:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that hold the table's rows, once any upserts are folded in."""
-        return [f"{self.location}/{folder}" for folder in self._tables[name].folders]
+        return self._paths(self._tables[name].folders)
 
     def note(self, key: str, default: Any = None) -> Any:
         """A small JSON value kept with the tables, such as how far a load has come."""
@@ -120,45 +131,67 @@ class Namespace:
         with self._lock, self.transaction():
             self._notes[key] = value
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Store the rows in place of the table's earlier rows and schema; return them as stored."""
-        folder = self._write(name, rows)
-        self._set_table(name, _Table(rows.schema.jsonValue(), [folder]))
-        return self._scan([folder], rows.schema)
+        folder = self._write(name, layout.arrange(rows), layout)
+        self._set_table(name, _Table(rows.schema.jsonValue(), [folder], layout))
+        return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], layout: Layout = PLAIN
+    ) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time."""
-        writes = [partial(self.replace, name, rows) for name, rows in tables.items()]
+        writes = [partial(self.replace, name, rows, layout) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes), strict=True))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if needed; return the added rows as stored."""
+    def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
+        """Add rows to a table, creating it in ``layout`` if needed; return them as stored."""
         if name not in self:
-            return self.replace(name, rows)
-        table = self._with_room_for_change(name)
-        rows = _conform(rows, table)
-        folder = self._write(name, rows)
-        self._set_table(name, replace(table, folders=[*table.folders, folder]))
-        return self._scan([folder], rows.schema)
+            return self.replace(name, rows, layout)
+        table = self._tables[name]
+
+        def write(added: DataFrame) -> str:
+            return self._write(name, table.layout.arrange(_conform(added, table)), table.layout)
+
+        folder, count = write(rows), table.append_count + 1
+        folders = _merged([*table.folders, folder], count, lambda f: write(self._scan(table, f)))
+        self._set_table(name, replace(table, folders=folders, append_count=count))
+        return _conform(self._scan(table, [folder]), table)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or overwrite one row per key, nulls being equal; return those rows as stored.
 
-        Only the given rows are written, so the cost follows the change and not the table.
+        Only the given rows are written, sorted by key, and reading merges them in. That suits a
+        stream of small changes; ``rewrite_with`` suits a table that is read more than changed.
         """
         if name not in self:
-            return self.replace(name, rows)
-        table = self._with_room_for_change(name)
-        rows = _conform(rows, table)
-        revision = F.lit(len(table.upserts)).cast("long")
-        folder = self._write(name, rows.withColumn(_REVISION, revision))
-        self._set_table(name, replace(table, upserts=[*table.upserts, folder], keys=list(keys)))
-        return self._scan([folder], rows.schema)
+            return self.replace(name, rows.sortWithinPartitions(*keys))
+        table = self._tables[name]
+
+        def write(changes: DataFrame) -> str:
+            return self._write(name, changes.sortWithinPartitions(*keys), PLAIN)
+
+        def merge(folders: list[str]) -> str:
+            return write(_last_revisions(self._scan_upserts(table, folders), keys))
+
+        count = table.upsert_count + 1
+        folder = write(_conform(rows, table).withColumn(_REVISION, F.lit(count).cast("long")))
+        upserts = _merged([*table.upserts, folder], count, merge)
+        self._set_table(name, replace(table, upserts=upserts, keys=list(keys), upsert_count=count))
+        return self._scan_upserts(table, [folder]).drop(_REVISION)
+
+    def rewrite_with(self, name: str, rows: DataFrame) -> None:
+        """Insert or overwrite one row per bucket key, copying the other rows without a shuffle."""
+        table = self._tables[name]
+        changes = materialize(_conform(rows, table))
+        kept = self._join_buckets(table, changes, "left_anti")
+        folder = self._write(name, kept.union(table.layout.arrange(changes)), table.layout)
+        self._set_table(name, _Table(table.schema, [folder], table.layout))
 
     def compact(self, name: str) -> DataFrame:
         """Fold pending upserts into the table, so that reading it is a plain scan again."""
-        rows = self.read(name)
-        return self.replace(name, rows) if self._tables[name].upserts else rows
+        rows, table = self.read(name), self._tables[name]
+        return self.replace(name, rows.sortWithinPartitions(*table.keys)) if table.upserts else rows
 
     def sink_location(self, name: str, schema: StructType) -> str:
         """The folder of a table that a streaming file sink fills, creating the table if needed."""
@@ -192,37 +225,45 @@ class Namespace:
         finally:
             self._open_transactions -= 1
 
-    def release(self) -> None:
+    def release(self, retention_seconds: float = 0) -> None:
         """Delete the folders that this object wrote and no table uses any more.
 
-        DataFrames over dropped or replaced tables stop working. Folders from other runs are never
-        deleted; ``unused_folders`` lists them.
+        DataFrames over them stop working, so each is kept for ``retention_seconds`` after a call
+        first finds it unused. Folders from other runs are never deleted; ``unused_folders`` lists
+        them.
         """
         if self._open_transactions:
             raise RuntimeError("Folders cannot be released inside a transaction")
         self.reload()
-        used = self._used_folders()
-        for folder in self._own_folders:
-            if folder.name not in used:
+        used, now = self._used_folders(), time.monotonic()
+        for folder in [own for own in self._own_folders if own.name not in used]:
+            if now - self._unused_since.setdefault(folder.name, now) >= retention_seconds:
                 folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.name in used]
+                self._own_folders.remove(folder)
+                del self._unused_since[folder.name]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, dropped or half-written tables, for a retention policy to clear."""
         unused = set(filter(_TABLE_FOLDER.fullmatch, self._root.names())) - self._used_folders()
         return [f"{self.location}/{name}" for name in sorted(unused)]
 
-    def _with_room_for_change(self, name: str) -> _Table:
-        table = self._tables[name]
-        if len(table.folders) + len(table.upserts) > MAX_PENDING_CHANGES:
-            self.replace(name, self.read(name))
-        return self._tables[name]
-
     def _used_folders(self) -> set[str]:
         return {name for table in self._tables.values() for name in table.folders + table.upserts}
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{f}" for f in folders))
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.location}/{folder}" for folder in folders]
+
+    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        return table.layout.scan(self.spark, self._paths(folders), table.columns())
+
+    def _scan_upserts(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        return PLAIN.scan(self.spark, self._paths(folders), table.columns().add(_REVISION, "long"))
+
+    def _join_buckets(self, table: _Table, keys: DataFrame, how: str) -> DataFrame:
+        layout, schema, key = table.layout, table.columns(), table.layout.bucket_key
+        keys = layout.arrange(keys.select(F.col(key).cast(schema[key].dataType)))
+        scans = (layout.scan_buckets(self.spark, f, schema) for f in self._paths(table.folders))
+        return union_all(scan.join(keys, key, how).select(*schema.names) for scan in scans)
 
     def _new_folder(self, name: str) -> OwnFolder:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
@@ -231,9 +272,9 @@ class Namespace:
         self._own_folders.append(folder)
         return folder
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
         folder = self._new_folder(name)
-        rows.write.parquet(str(folder))
+        layout.write(rows, str(folder))
         return folder.name
 
     def _set_table(self, name: str, table: _Table) -> None:
@@ -246,7 +287,10 @@ class Namespace:
     def _load(self, commit: int) -> None:
         state = json.loads(self._commit_file(commit).read_text())
         self._commit = commit
-        self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
+        self._tables = {
+            name: _Table(**table | {"layout": Layout(**table.get("layout", {}))})
+            for name, table in state["tables"].items()
+        }
         self._notes = state["notes"]
 
     def _publish(self) -> None:
@@ -263,5 +307,23 @@ def _conform(rows: DataFrame, table: _Table) -> DataFrame:
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in table.columns()))
 
 
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+def _narrowing(keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+    """A step that leaves the rows with these keys, or without any keys all rows."""
+    if keys is None:
+        return lambda rows: rows
+    (key,) = keys.columns
+    nearby = covering_ranges(keys, key)
+    return lambda rows: rows.where(nearby).join(keys, key, "left_semi").select(*rows.columns)
+
+
+def _last_revisions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [column for column in changes.columns if column not in (*keys, _REVISION)]
+    return latest_rows(changes, keys, [_REVISION], values)
+
+
+def _merged(folders: list[str], changes: int, merge: Callable[[list[str]], str]) -> list[str]:
+    """The folders after so many ``changes``: as in counting, each full digit carries over."""
+    due = 1
+    while changes % CHANGES_PER_MERGE == 0:
+        changes, due = changes // CHANGES_PER_MERGE, due + CHANGES_PER_MERGE - 1
+    return folders if due == 1 else [*folders[:-due], merge(folders[-due:])]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from claimhouse.functions.naming import quoted
 from claimhouse.sources.namespace import Namespace
 
@@ -12,15 +14,25 @@ def register_temporary_views(namespace: Namespace) -> None:
         namespace.read(name).createOrReplaceTempView(name)
 
 
-def register_catalog_views(namespace: Namespace, database: str) -> None:
+def register_catalog_views(
+    namespace: Namespace, database: str, tables: Iterable[str] | None = None
+) -> None:
     """Point a view ``<database>.<table>`` at each table as it is now, folding upserts in first.
 
     The views own no files, so dropping them or their database removes no data.
     """
     spark = namespace.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-    for name in namespace.tables():
-        namespace.compact(name)
+    for name in tables or namespace.tables():
         view = ".".join(map(quoted, [*database.split("."), name]))
-        scans = (f"SELECT * FROM parquet.{quoted(folder)}" for folder in namespace.folders(name))
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(scans)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_query_for(namespace, name)}")
+
+
+def _query_for(namespace: Namespace, name: str) -> str:
+    rows = namespace.compact(name)
+    if not rows.inputFiles():
+        nulls = (f"CAST(NULL AS {kind}) AS {quoted(column)}" for column, kind in rows.dtypes)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    columns = ", ".join(map(quoted, rows.columns))
+    scans = (f"SELECT {columns} FROM parquet.{quoted(path)}" for path in namespace.folders(name))
+    return " UNION ALL ".join(scans)

@@ -58,6 +58,12 @@ def tables(seed=7):
         "claimchargedetail_delta": rows(80, [*later_ids, 5, 6], NUMBERS, AMOUNTS),
         "eobdetail_delta": remittances(70, [*later_ids, 7, 8], ["NEW", *PAYERS]),
         "facilitydetail_delta": facilities(12, [3, 4, 5, 7]),
+        "claimdetail_delta2": claims(
+            40, later_ids, [6, 3, 2**33], ["N3", "N1", "P1"], ["2019-01-01", "2020-05-05", *DAYS]
+        ),
+        "claimchargedetail_delta2": rows(40, [*later_ids, 9], NUMBERS, AMOUNTS),
+        "eobdetail_delta2": remittances(40, [*later_ids, 10], ["NEWER", "NEW", *PAYERS]),
+        "facilitydetail_delta2": facilities(8, [2**33, 3, 7]),
     }
 
 

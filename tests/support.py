@@ -12,14 +12,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimhouse import Namespace
 from claimhouse.definitions import sql_definition
 from claimhouse.operators.skew import HOT_KEY_ROWS_SETTING
-from claimhouse.sources.delivery import DELTA_SUFFIX
+from claimhouse.sources.delivery import DELTA_SUFFIX, SECOND_DELTA_SUFFIX
 from claimhouse.sources.schemas import SOURCE_COLUMNS
 
-ALL_TABLES = [table + suffix for table in SOURCE_COLUMNS for suffix in ("", DELTA_SUFFIX)]
+_SUFFIXES = ("", DELTA_SUFFIX, SECOND_DELTA_SUFFIX)
+ALL_TABLES = [table + suffix for table in SOURCE_COLUMNS for suffix in _SUFFIXES]
 
 # Make a few rows take the paths of huge tables: hot keys, many partitions and shuffled joins.
 CLUSTER_LIKE_SETTINGS = {
@@ -40,7 +42,7 @@ _TYPES = {
 
 def source_table(table, rows):
     """Rows, as whole tuples or as dicts of the non-null columns, with the table's own types."""
-    columns = SOURCE_COLUMNS[table.removesuffix(DELTA_SUFFIX)]
+    columns = SOURCE_COLUMNS[table.partition("_")[0]]
     rows = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
     arrays = {}
     for name, declared in columns.items():
@@ -151,12 +153,56 @@ def stopping_after_writing(table):
     """Expect the job in the block to die with part of ``table`` written but not published."""
     write = Namespace._write
 
-    def write_and_stop(namespace, name, rows):
+    def write_and_stop(namespace, name, rows, layout):
         if name != table:
-            return write(namespace, name, rows)
-        write(namespace, name, rows.limit(1))
+            return write(namespace, name, rows, layout)
+        write(namespace, name, rows.limit(1), layout)
         raise InterruptedError("stopped for the test")
 
     with patch.object(Namespace, "_write", write_and_stop):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _children(plan):
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return [plan.executedPlan()]
+    if name.endswith("QueryStage"):
+        return [plan.plan()]
+    children = plan.children()
+    return [children.apply(number) for number in range(children.size())]
+
+
+def _scans(plan, is_shuffled=False):
+    """Every Parquet scan in a physical plan, and whether its rows meet a shuffle before a join."""
+    name = plan.nodeName()
+    if name.startswith("Scan parquet"):
+        yield plan, is_shuffled
+    for child in _children(plan):
+        yield from _scans(child, name == "Exchange" or is_shuffled and "Join" not in name)
+
+
+@contextmanager
+def recording_scans():
+    """Collect, for every write in the block, the folders it reads and whether each is shuffled."""
+    found, begin = [], DataFrameWriter.__init__
+
+    def record_and_begin(writer, rows):
+        for scan, is_shuffled in _scans(rows._jdf.queryExecution().executedPlan()):
+            found.append((scan.relation().location().rootPaths().head().getName(), is_shuffled))
+        begin(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record_and_begin):
+        yield found
+
+
+def rows_read_by(result):
+    """Run the query, and count the rows that its Parquet scans decode."""
+    result.collect()
+    scans = _scans(result._jdf.queryExecution().executedPlan())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan, _ in scans)

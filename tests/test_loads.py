@@ -1,6 +1,7 @@
 """Loads that are repeated, interrupted and followed by further deliveries."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,6 +11,8 @@ from claimhouse.model.fact import FACT, FACT_ID
 from claimhouse.plans import dimension_tables, queries, staging, stored_ledger
 from claimhouse.plans.rebuild import WarehouseLoad
 from claimhouse.plans.refresh import refresh_warehouse
+from claimhouse.quality.queries import load_validation
+from claimhouse.runtime.scratch import scratch_location
 from claimhouse.sources.delivery import DELTA_SUFFIX, MissingColumnsError
 from tests import worked_example
 from tests.support import (
@@ -18,6 +21,8 @@ from tests.support import (
     defined_rows,
     frame,
     land_file,
+    plan_of,
+    recording_scans,
     rows_of,
     stopping_after_writing,
     write_sources,
@@ -33,6 +38,11 @@ def load(spark, folder, location, **options):
     return warehouse
 
 
+def staging_folders(spark):
+    scratch = Path(urlparse(scratch_location(spark, "any")).path).parent
+    return set(scratch.glob("*/*_staging*"))
+
+
 def assert_star_of(folder, warehouse):
     assert warehouse.tables() == STAR
     for table in STAR:
@@ -71,6 +81,7 @@ def test_missing_columns_stop_a_load_before_it_changes_anything(spark, example_d
 
 @pytest.mark.parametrize("table", ["eobdetail_staging", "dim_patient", FACT])
 def test_a_stopped_load_resumes_with_what_was_finished(spark, awkward_dir, tmp_path, table):
+    staged_before = staging_folders(spark)
     with stopping_after_writing(table):
         load(spark, awkward_dir, tmp_path)
     stopped = Namespace(spark, tmp_path)
@@ -79,6 +90,7 @@ def test_a_stopped_load_resumes_with_what_was_finished(spark, awkward_dir, tmp_p
 
     warehouse = load(spark, awkward_dir, tmp_path)
     assert_star_of(awkward_dir, warehouse)
+    assert not list(tmp_path.rglob("*_staging*")) and staging_folders(spark) == staged_before
     assert {name: warehouse.read(name).inputFiles() for name in finished} == finished
 
 
@@ -177,3 +189,49 @@ def test_setting_defaults_again_updates_no_row(spark, awkward_dir, tmp_path):
     again = dimension_tables.set_missing_to_default(namespace, "dim_facility", FACILITY_DEFAULTS)
     assert {row.rows_updated for row in again.collect()} == {0}
     assert_matches_definition(namespace.read("dim_facility"), awkward_dir, "dim_facility")
+
+
+def test_a_warehouse_of_six_tables_is_refreshed_from_its_own_sources(spark, example_dir, tmp_path):
+    warehouse = load(spark, example_dir, tmp_path / "warehouse", database="published_star")
+    late = write_sources(tmp_path / "late", eobdetail=[(6, "Y", "BETA", 7, 0, "2022-06-01")])
+    delivery, base = (Delivery.from_folder(spark, folder) for folder in (late, example_dir))
+    for wrong in (None, delivery):
+        with pytest.raises(ValueError, match="its own sources"):
+            refresh_warehouse(warehouse, delivery, built_from=wrong)
+
+    paid = "SELECT sum(total_paid_amount) FROM published_star.fact_claims WHERE patient_id = 'D'"
+    assert rows_of(spark.sql(paid)) == [(0,)]
+    assert refresh_warehouse(Namespace(spark, warehouse.location), delivery, built_from=base)
+    assert rows_of(spark.sql(paid)) == [(7,)]
+    load(spark, late, warehouse.location)
+    assert rows_of(spark.sql(paid)) == [(None,)]
+    assert sorted(table.name for table in spark.catalog.listTables("published_star")) == STAR
+    assert spark.table("published_star.fact_claims").dtypes == warehouse.read(FACT).dtypes
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_merging_a_delivery_shuffles_nothing_that_grows_with_the_past(spark, awkward_dir, tmp_path):
+    warehouse = load(spark, awkward_dir, tmp_path / "star", refreshable=True)
+    ledger = Namespace(spark, tmp_path / "ledger")
+    stored_ledger.store_ledger(ledger, Delivery.from_folder(spark, awkward_dir))
+    bounded = ("dim_date", "dim_facility", "dim_provider", "dim_payer")
+    growing = {
+        Path(folder).name
+        for namespace in (warehouse, ledger)
+        for name in namespace.tables()
+        for folder in namespace.folders(name)
+        if not name.endswith(bounded)
+    }
+
+    delivery = Delivery.from_folder(spark, awkward_dir, DELTA_SUFFIX)
+    with recording_scans() as scans:
+        refresh_warehouse(warehouse, delivery)
+        stored_ledger.upsert_ledger(ledger, delivery)
+    assert len(growing & {folder for folder, _ in scans}) == len(growing) - 1
+    assert not growing & {folder for folder, is_shuffled in scans if is_shuffled}
+    assert "Join" not in plan_of(warehouse.read(FACT)) + plan_of(stored_ledger.read_ledger(ledger))
+
+
+def test_validation_notices_a_broken_fact_build(spark, example_dir, monkeypatch):
+    monkeypatch.setattr("claimhouse.operators.numbering.expand", lambda rows: rows.drop("copies"))
+    assert load_validation(spark, example_dir).first().fact_rows == 6

@@ -9,7 +9,7 @@ from claimhouse import Namespace
 from claimhouse.runtime.scratch import materialize, shared_folder
 from claimhouse.sources import namespace as namespace_module
 from claimhouse.sources.namespace import ConcurrentChangeError
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, rows_read_by
 
 
 def reopened(namespace):
@@ -53,7 +53,7 @@ def test_a_transaction_is_published_whole_or_not_at_all(spark, namespace):
 
 
 def test_upserts_overwrite_by_key_and_do_not_pile_up(spark, namespace, monkeypatch):
-    monkeypatch.setattr(namespace_module, "MAX_PENDING_CHANGES", 3)
+    monkeypatch.setattr(namespace_module, "CHANGES_PER_MERGE", 2)
     expected = {}
     for turn in range(6):
         changes = {None: -turn, turn: None, turn + 1: turn}
@@ -71,6 +71,40 @@ def test_an_upsert_does_not_rewrite_the_table(spark, namespace):
     assert set(files) < set(namespace.read("t").inputFiles())
 
 
+@pytest.mark.parametrize("change", ["append", "upsert"])
+def test_a_long_run_of_changes_never_rewrites_the_base(spark, namespace, monkeypatch, change):
+    monkeypatch.setattr(namespace_module, "CHANGES_PER_MERGE", 3)
+    base = namespace.replace("t", frame(spark, key=[-1])).inputFiles()
+    for key in range(10):
+        keys = [["key"]] if change == "upsert" else []
+        getattr(namespace, change)("t", frame(spark, key=[key]), *keys)
+    stored = reopened(namespace).read("t")
+    assert_same_rows(stored, [(key,) for key in range(-1, 10)])
+    assert set(base) < set(stored.inputFiles())
+    assert len({Path(file).parent for file in stored.inputFiles()}) == 3
+
+
+def test_reading_a_few_keys_skips_most_of_an_upserted_table(spark, namespace):
+    shuffled = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_000).alias("key"), "id")
+    namespace.upsert("t", shuffled.coalesce(1), ["key"])
+    namespace.upsert("t", frame(spark, key=[7919, -5], id=[-1, -2]), ["key"])
+    few = namespace.read("t", only=frame(spark, key=[0, 7919, 992_081, -5, None]))
+    assert rows_read_by(few) < 50_000
+    assert_same_rows(few, [(0, 0), (7919, -1), (992_081, 999_999), (-5, -2)])
+    many = spark.range(0, 1_000_000, 97).toDF("key")
+    assert namespace.read("t", only=many).count() == many.count()
+
+
+def test_replaced_folders_outlast_their_retention_only(spark, namespace, monkeypatch):
+    earlier = namespace.replace("t", frame(spark, a=[1]))
+    namespace.replace("t", frame(spark, a=[2]))
+    for seconds, remaining in ((0, 1), (59, 1), (60, 0)):
+        assert rows_of(earlier.select("a")) == [(1,)]
+        monkeypatch.setattr(namespace_module, "time", SimpleNamespace(monotonic=lambda: seconds))
+        namespace.release(retention_seconds=60)
+        assert len(namespace.unused_folders()) == remaining
+
+
 def test_a_second_writer_is_refused_until_it_reloads(spark, namespace):
     other = reopened(namespace)
     namespace.replace("a", frame(spark, x=[1]))

@@ -1,6 +1,8 @@
 """The whole load on six claims, against results worked out by hand."""
 
+import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from claimhouse import Delivery, Namespace, Rules
 from claimhouse.plans.publish import publish_dashboard
 from claimhouse.plans.rebuild import CHECKS, WarehouseLoad
+from claimhouse.quality.comparison import compare_warehouses
 from claimhouse.quality.queries import load_validation
 from claimhouse.quality.validation import findings
 from claimhouse.reports import dashboard
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 UNKNOWN = "unknown"
 
@@ -121,6 +124,34 @@ def test_publishing_again_replaces_the_results(warehouse, namespace):
     assert namespace.read("report_paid_vs_charges").count() == 6
 
 
+def test_the_quarterly_report_opens_only_its_own_year(warehouse, namespace):
+    with patch.object(namespace, "replace_all") as publish:
+        publish_dashboard(warehouse, namespace, year=2021)
+    plan = plan_of(publish.call_args.args[0]["report_units_by_quarter"])
+    assert re.search(r"PartitionFilters: \[[^]]*billed_year#\d+ = 2021", plan)
+
+
+def test_a_comparison_counts_copies_and_ignores_generated_ids(spark, warehouse, namespace):
+    namespace.replace_all({name: warehouse.read(name) for name in warehouse.tables()})
+    namespace.append("dim_facility", warehouse.read("dim_facility").where("bedsize = 0"))
+    namespace.replace("dim_payer", warehouse.read("dim_payer").replace("ALPHA", "ALPHA "))
+    fewer = warehouse.read("fact_claims").where("fact_claim_id > 1")
+    namespace.replace("fact_claims", fewer.withColumn("date_id", -F.col("date_id")))
+
+    review = Namespace.at(spark, None)
+    expected = [
+        ("dim_date", 4, 0, 0),
+        ("dim_provider", 3, 0, 0),
+        ("dim_facility", 3, 0, 2),
+        ("dim_patient", 6, 0, 0),
+        ("dim_payer", 2, 1, 1),
+        ("fact_claims", 9, 1, 0),
+    ]
+    assert_same_rows(compare_warehouses(warehouse, namespace, review), expected)
+    renamed = [("X", "ALPHA", "first", 1), ("X", "ALPHA ", "second", 1)]
+    assert_same_rows(review.read("dim_payer_differences"), renamed)
+
+
 def test_stricter_rules_stop_fan_out_and_prefer_known_times(spark, example_dir, namespace):
     rules = Rules(unique_keys=True, nulls_latest=False)
     checks = WarehouseLoad(Delivery.from_folder(spark, example_dir), namespace, rules).run()
