@@ -23,6 +23,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Session setting: how long a running stream keeps replaced files for readers that still use them.
+RETENTION_SETTING = "spark.claimhouse.retentionSeconds"
+DEFAULT_RETENTION_SECONDS = 6 * 3600
+
 _POLL_SECONDS = 0.05
 
 # A query copies the session's settings as it starts, so two must not be starting at once.
@@ -71,7 +75,7 @@ def upserting(totals: DataFrame, target: Namespace, table: str, keys: Sequence[s
     """Upsert the changed rows of a streaming aggregate. Repeating a batch rewrites equal rows."""
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        target.release()
+        _release_expired(target)
         target.upsert(table, changed, keys)
 
     writer = _writer(totals, target, table).outputMode("update").foreachBatch(upsert)
@@ -89,7 +93,7 @@ def merging(
             # The run stopped just after publishing this batch. Spark's state must still advance.
             batch.write.format("noop").mode("append").save()
             return
-        target.release()
+        _release_expired(target)
         with target.transaction():
             merge(batch)
             target.set_note(last_merged, batch_id)
@@ -98,6 +102,10 @@ def merging(
     return StreamJob(target, table, writer)
 
 
+def _release_expired(target: Namespace) -> None:
+    target.release(float(target.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_SECONDS))))
+
+
 def _writer(rows: DataFrame, target: Namespace, table: str) -> DataStreamWriter:
     # The namespace names the checkpoint, so a stream starts over when the namespace is reset.
     checkpoint = f"checkpoint_of_{table}"

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.model import details, dimensions
+from claimhouse.operators.combine import same_keys
 from claimhouse.plans.staging import STAGING_TABLES
 from claimhouse.sources.namespace import Namespace
 from claimhouse.sources.schemas import CHARGE_LINES
 from claimhouse.streaming.sinks import StreamJob, appending, merging, upserting
 
+_LATEST_BATCH_TIME = "latest_batch_time_of_dim_patient"
+
 
 def stage_charge_lines(charge_lines: DataFrame, target: Namespace) -> StreamJob:
     """Land every arriving charge line in its staging table, unchanged."""
@@ -36,14 +37,37 @@ def dim_patient(claims: DataFrame, target: Namespace) -> StreamJob:
 
     A streaming ``dropDuplicates`` shuffles every copy to one task, whereas an aggregate combines
     them first. A combination is new if the batch that last saw it is also the first that did.
+    Batches are told apart by their times. Should the clock ever fail to advance, that batch's rows
+    are checked against the stored table instead, so the result never rests on the clock.
     """
-    combinations = dimensions.patient_combinations(claims)
+    table, combinations = dimensions.DIM_PATIENT, dimensions.patient_combinations(claims)
     first_seen = (
-        combinations.withColumn("batch_time", F.current_timestamp())
+        combinations.withColumn("time", _batch_time())
         .groupBy(*combinations.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+        .where(F.col("first_time") == F.col("last_time"))
     )
-    table = dimensions.DIM_PATIENT
-    return merging(first_seen, target, table, partial(target.append, table))
+
+    def append(batch: DataFrame) -> None:
+        try:
+            (time,) = batch.persist().agg(F.max("first_time")).first()
+            if time is None:
+                return
+            rows, latest = batch.select(*combinations.columns), target.note(_LATEST_BATCH_TIME)
+            if latest is None or time > latest:
+                target.set_note(_LATEST_BATCH_TIME, time)
+            else:
+                stored = target.read(table)
+                rows = rows.join(stored, same_keys(rows, stored, rows.columns), "left_anti")
+            target.append(table, rows)
+        finally:
+            batch.unpersist()
+
+    job = merging(first_seen, target, table, append)
+    if table not in target:
+        target.replace(table, target.spark.createDataFrame([], combinations.schema).limit(0))
+    return job
+
+
+def _batch_time() -> Column:
+    return F.unix_micros(F.current_timestamp())

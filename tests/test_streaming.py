@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimhouse import Namespace
 from claimhouse.quality.control_totals import line_totals_by_claim
@@ -120,6 +121,30 @@ def test_a_running_job_picks_up_a_file_however_old(spark, tmp_path, namespace):
     assert rows_of(namespace.read(job.table)) == [(1, "1", 5)] * 2
 
 
+def test_a_reader_outlives_the_next_batches_of_a_running_job(spark, tmp_path, namespace):
+    folder = write_sources(tmp_path / "landing", facilitydetail=[{"providerid": 1, "region": "A"}])
+    job = landing_job("charges_by_region", folder, namespace)
+    query, readers = job.start("100 milliseconds"), []
+    try:
+        for claim in range(4):
+            header = {"claimid": claim, "providerid": 1, "totalcharges": 10}
+            land_file(tmp_path / "drafts", "claimdetail", claim, [header])
+            file = Path("claimdetail.parquet", f"{claim}.parquet")
+            os.link(tmp_path / "drafts" / file, folder / file)
+            query.processAllAvailable()
+            readers.append(namespace.read(job.table))
+    finally:
+        query.stop()
+    assert list(map(rows_of, readers)) == [[("A", n, 10 * n)] for n in (1, 2, 3, 4)]
+
+
+def test_a_patient_is_appended_once_even_if_the_clock_stands_still(deliver, monkeypatch):
+    monkeypatch.setattr("claimhouse.streaming.warehouse._batch_time", lambda: F.lit(1))
+    deliver("dim_patient", claimdetail=[{"patient_key": "A"}, {}])
+    patients = deliver("dim_patient", claimdetail=[{"patient_key": "A"}, {"patient_key": "B"}, {}])
+    assert_same_rows(patients.select("dim_patient_id"), [("A",), ("B",), (None,)])
+
+
 def test_a_stream_refuses_a_table_that_it_did_not_write(spark, example_dir, namespace):
     namespace.replace("dim_patient", spark.range(1))
     with pytest.raises(ValueError, match="not written by this stream"):
