@@ -32,6 +32,12 @@ def receivables_aging(
     return revenue.receivables_aging(ledger_from_sources(sources, payments=True), report_date)
 
 
+def receivables_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each hospital's books month by month, from opening to closing balance."""
+    sources = Delivery.from_folder(spark, source_dir)
+    return revenue.receivables_rollforward(sources.claims, sources.remittances)
+
+
 def payment_lag_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the cash for each billing month comes in over the following months."""
     sources = Delivery.from_folder(spark, source_dir)

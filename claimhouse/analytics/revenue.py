@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.dates import month_start
 from claimhouse.functions.defaults import or_zero
-from claimhouse.functions.money import ratio, total
+from claimhouse.functions.money import GRAND_TOTAL, ratio, total
 from claimhouse.functions.units import as_units, summable
 from claimhouse.model.details import with_remittance_time
 from claimhouse.model.ledger import current_claims
+from claimhouse.operators.combine import union_all
 
 REPORT_DATE = date(2023, 12, 31)
 
@@ -72,6 +73,34 @@ def receivables_aging(ledger: DataFrame, report_date: date = REPORT_DATE) -> Dat
     )
 
 
+def receivables_rollforward(claims: DataFrame, remittances: DataFrame) -> DataFrame:
+    """Per hospital and month: its unsettled balance, carried through that month's bookings.
+
+    A claim is booked in its billing month. A remittance is booked in its own month, or in the
+    billing month if its time is unreadable. Quiet months between a hospital's first booking and its
+    last are included. The calendar bounds each hospital's window.
+    """
+    month, movements = F.col("book_month"), ("billed", "paid", "adjusted")
+    by_month = Window.partitionBy("providerid").orderBy(month)
+    months_to_next = F.months_between(F.lead(month).over(by_month), month).cast("int")
+    change = F.col("billed") - F.col("paid") - F.col("adjusted")
+    booked = (
+        _bookings(claims, remittances)
+        .groupBy("providerid", month)
+        .agg(*(total(name).alias(name) for name in movements))
+        .withColumn("closing_balance", F.sum(change).over(by_month))
+        .withColumn("months", F.coalesce(months_to_next, F.lit(1)))
+    )
+    own_month = F.col("later") == 0
+    amounts = {n: F.when(own_month, F.col(n)).otherwise(0).cast(GRAND_TOTAL) for n in movements}
+    return (
+        booked.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
+        .withColumns({"book_month": F.add_months(month, "later"), **amounts})
+        .withColumn("opening_balance", F.col("closing_balance") - change)
+        .select("providerid", month, "opening_balance", *movements, "closing_balance")
+    )
+
+
 def payment_lag_triangle(claims: DataFrame, remittances: DataFrame) -> DataFrame:
     """Per billing month and number of months since: what was paid then, and up to then."""
     paid_by_month = (
@@ -91,6 +120,23 @@ def payment_lag_triangle(claims: DataFrame, remittances: DataFrame) -> DataFrame
     )
 
 
+def _bookings(claims: DataFrame, remittances: DataFrame) -> DataFrame:
+    bills = (
+        current_claims(claims, ["providerid", "totalcharges"])
+        .where(F.col("billed_date").isNotNull())
+        .withColumn("book_month", month_start("billed_date"))
+        .select("claimid", "providerid", "book_month", F.col("totalcharges").alias("billed"))
+    )
+    answers = (
+        with_remittance_time(remittances)
+        .groupBy("claimid", month_start("modified_at").alias("own_month"))
+        .agg(F.sum("paidamount").alias("paid"), F.sum("totaladjustmentamount").alias("adjusted"))
+        .join(bills.drop("billed"), "claimid")
+        .withColumn("book_month", F.coalesce("own_month", "book_month"))
+    )
+    return union_all([bills, answers])
+
+
 def _age_band(age: Column) -> Column:
     starts = (0, *(limit + 1 for limit in AGE_LIMITS))
     bands = [F.when(age <= end, f"{start}-{end}") for start, end in zip(starts, AGE_LIMITS)]

@@ -1,6 +1,8 @@
-"""Every exact query returns what its SQL definition says."""
+"""Every query has its documented columns, and every exact one returns what its SQL says."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +26,12 @@ DEFINITIONS = {name: name for name in QUERIES if name in defined_names()} | {
 }
 
 
+def assert_documented_columns(result, name):
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    columns = re.search(rf"^\| `{name}` \| .*? \| (.*?) \|", documented, re.MULTILINE)[1]
+    assert ", ".join(map(" ".join, result.dtypes)) == columns
+
+
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
 def folder(request):
     return request.getfixturevalue(request.param)
@@ -46,8 +54,17 @@ def results(spark, folder, awkward_dir, request):
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_the_query_matches_its_definition(folder, results, name):
     assert_matches_definition(results[name].result(), folder, DEFINITIONS[name])
+    assert_documented_columns(results[name].result(), name)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*DEFINITIONS, "approx_claim_coverage"}))
 def test_other_queries_return_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+    result = QUERIES[name](spark, empty_dir)
+    assert result.collect() == []
+    assert_documented_columns(result, name)
+
+
+def test_claim_coverage_of_empty_tables_is_zero(spark, empty_dir):
+    result = QUERIES["approx_claim_coverage"](spark, empty_dir)
+    assert [row[1:] for row in result.collect()] == [(0, 0, 0)] * 3
+    assert_documented_columns(result, "approx_claim_coverage")
