@@ -72,13 +72,14 @@ def _amounts() -> dict[str, Column]:
 
 
 def _ratios() -> dict[str, Column]:
-    """They use the size of the charge and positive payments, so that an oddity counts only once."""
+    """They use the size of the charge and skip zeros, so a wrong sign or a refusal counts once."""
     charges = F.abs("totalcharges")
 
     def share(amount: str) -> Column:
-        # A charge of nothing counts as the smallest whole one. asinh tames the long tail.
-        billed = F.when(charges == 0, 1).otherwise(charges)
-        return F.when(F.col(amount) > 0, F.asinh(ratio(F.col(amount), billed)))
+        # A charge of nothing counts as the smallest whole one. asinh tames a long tail like a
+        # logarithm, but allows reversals.
+        part = ratio(F.nullifzero(amount), F.when(charges == 0, 1).otherwise(charges))
+        return F.signum(part) * F.asinh(F.abs(part))
 
     return {
         "unit_price": F.ln(ratio(charges, F.abs("total_units"))),
