@@ -7,7 +7,7 @@ import pyarrow as pa
 
 
 def concatenated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, not copied, and the offsets at which each starts and the last ends."""
+    """The bytes of all texts, not copied, and where each text starts and the last ends."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]

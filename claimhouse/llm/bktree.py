@@ -1,4 +1,4 @@
-"""A BK-tree (Burkhard and Keller, 1973) over 64-bit values under Hamming distance, as two arrays."""
+"""A BK-tree (Burkhard and Keller, 1973) over 64-bit values under Hamming distance."""
 
 from __future__ import annotations
 

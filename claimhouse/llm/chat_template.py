@@ -79,7 +79,7 @@ _PART_TYPES = {"text": Text, "image": Image, "audio": Audio, "document": Documen
 
 
 def part_from(fields: Mapping[str, Any]) -> Part:
-    """The part that a record's ``type`` names. Any other is a document if it has a URI, else text."""
+    """The part of a record's ``type``. Any other is a document if it has a URI, else text."""
     fallback = Document if fields.get("uri") else Text
     part_type = _PART_TYPES.get(fields.get("type"), fallback)
     return part_type(*map(fields.get, part_type._fields))

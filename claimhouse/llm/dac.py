@@ -114,4 +114,5 @@ class CodeReader:
         offset, type_name, length = self._sections[section]
         width = np.dtype(type_name).itemsize
         size = ((length if stop is None else stop) - start) * width
-        return np.frombuffer(self._file.read_at(size, self._body + offset + start * width), type_name)
+        content = self._file.read_at(size, self._body + offset + start * width)
+        return np.frombuffer(content, type_name)

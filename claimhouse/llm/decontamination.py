@@ -17,17 +17,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.llm.arrays import binary_slices, concatenated, offsets_of, ranges, translated
+from claimhouse.llm.arrays import binary_slices, offsets_of, ranges
 from claimhouse.llm.corpus import document_key, keyed, text_or_empty
 from claimhouse.llm.expressions import let
 from claimhouse.llm.tasks import Columns, map_batches
 from claimhouse.llm.winnowing import HASH_MULTIPLIER, winnow
+from claimhouse.llm.words import Words
 from claimhouse.runtime.scratch import materialize
 
 WINDOW_WORDS = 10
 
 # ASCII letters go to lower case, and all other ASCII characters but digits become spaces.
-_NORMALIZED = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
+_SPELLING = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 # The filter has 2**20 words of 64 bits, and is addressed by the middle bits of a fingerprint.
@@ -128,9 +129,8 @@ def _maximal_runs(positions: Column) -> Column:
     def runs(hit: Column) -> Column:
         firsts = F.filter(hit, lambda own, at: ~F.get(hit, at - 1).eqNullSafe(own - 1))
         lasts = F.filter(hit, lambda own, at: ~F.get(hit, at + 1).eqNullSafe(own + 1))
-        return F.zip_with(
-            firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end"))
-        )
+        ends = F.transform(lasts, lambda last: last + 1)
+        return F.arrays_zip(firsts, ends).cast("array<struct<start: long, end: long>>")
 
     return let(F.sort_array(F.array_distinct(positions)), runs)
 
@@ -138,14 +138,8 @@ def _maximal_runs(positions: Column) -> Column:
 def _winnow_words(
     widths: Sequence[int], wanted: Broadcast[np.ndarray] | None, batch: pa.RecordBatch
 ) -> Columns:
-    data, offsets = concatenated(batch["text"])
-    # A space goes before every text, and eight more let a whole word be read at any position.
-    spaced = np.insert(data, np.append(offsets, [len(data)] * 8), ord(" "))
-    text = translated(spaced, _NORMALIZED)
-    starts, ends = (np.flatnonzero(np.diff(text != ord(" "))) + 1).reshape(-1, 2).T
-    first_words = np.searchsorted(starts, offsets + np.arange(len(offsets)))
-    hashes = _word_hashes(text, starts, ends)
-
+    words = Words.of(batch["text"], _SPELLING)
+    hashes, first_words = _word_hashes(words), words.first_words
     found = []
     for width in widths:
         row, start, length, fingerprint, _ = winnow(hashes, first_words, (width + 1) // 2, width)
@@ -154,11 +148,10 @@ def _winnow_words(
     columns = np.hstack([np.array(part, np.int64) for part in found])
     row, start, length, fingerprint, width = columns[:, np.argsort(columns[0], kind="stable")]
 
-    first_bytes = starts[first_words[row] + start]
-    byte_counts = ends[first_words[row] + start + length - 1] - first_bytes
-    words = binary_slices(text[ranges(first_bytes, byte_counts)], offsets_of(byte_counts))
+    first_bytes, byte_counts = words.spans(first_words[row] + start, length)
+    texts = binary_slices(words.text[ranges(first_bytes, byte_counts)], offsets_of(byte_counts))
     stretches = pa.StructArray.from_arrays(
-        [fingerprint, width, start, words], ["fingerprint", "width", "start", "words"]
+        [fingerprint, width, start, texts], ["fingerprint", "width", "start", "words"]
     )
     per_row = np.searchsorted(row, np.arange(len(batch) + 1))
     return {
@@ -168,13 +161,13 @@ def _winnow_words(
     }
 
 
-def _word_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _word_hashes(words: Words) -> np.ndarray:
     """Hashes of each word's length and outer bytes. Words that collide only cost a comparison."""
-    eight_from = np.ndarray(len(text) - 7, "<u8", text, strides=1)
-    lengths = ends - starts
-    hashes = eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    starts, lengths = words.starts[:-1], np.diff(words.starts) - 1
+    hashes = words.numbers_at(starts, 8) & _LOW_BYTES[np.minimum(lengths, 8)]
     longer = np.flatnonzero(lengths > 8)
-    hashes[longer] += eight_from[ends[longer] - 8] * (2 * lengths[longer].view(np.uint64) + 1)
+    endings = words.numbers_at(starts[longer] + lengths[longer] - 8, 8)
+    hashes[longer] += endings * (2 * lengths[longer].view(np.uint64) + 1)
     hashes *= np.uint64(HASH_MULTIPLIER)
     return hashes ^ hashes >> 32
 

@@ -144,16 +144,17 @@ class _Level:
         minima = _PrefixMinima(self.space.zeros(len(slots), self.index_type), self.limit)
         done = 0
         for positions, prefixes in queue.drain():
-            swept.positions[done : done + len(positions)] = positions
+            popped = slice(done, done + len(positions))
+            swept.positions[popped] = positions
             longer = positions.astype(np.intp) - 1
             chosen, buckets = self._grouped_by_bucket(longer, wanted)
             if with_prefixes:
-                self._mend_seams(swept.positions[max(done - 1, 0) : done + len(positions)], prefixes)
-                swept.prefixes[done : done + len(positions)] = prefixes
+                self._mend_seams(swept.positions[max(done - 1, 0) : popped.stop], prefixes)
+                swept.prefixes[popped] = prefixes
                 queue.push(buckets, longer[chosen], minima.induce(prefixes, chosen, buckets))
             else:
                 queue.push(buckets, longer[chosen], prefixes[: len(chosen)])
-            done += len(positions)
+            done = popped.stop
         return swept
 
     def _grouped_by_bucket(self, positions: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:

@@ -99,7 +99,7 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row's ``doc_id``, nearest ``language``, cosine ``score`` and whether it is ``rejected``.
+    """Every row's ``doc_id``, ``language``, cosine ``score`` and whether it is ``rejected``.
 
     Only the text, all of it, decides. A null text or one without letters is ``UNDETERMINED`` with
     score 0, and rejected. Equal cosines go to the language that sorts first. Repeated rows each

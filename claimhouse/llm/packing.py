@@ -116,7 +116,7 @@ def _cut(tokenizer: Broadcast[str], end_id: int, capacity: int, batch: pa.Record
 
 
 def _best_packings(short: DataFrame, lots: int, capacity: int, search: Search) -> DataFrame:
-    """Per lot, its ascending ``sizes`` and their ``bins``. Piece n is number n // lots of its lot."""
+    """Per lot, its ascending ``sizes`` and their ``bins``. Piece n is entry n // lots there."""
     packings = (
         short.groupBy((F.col("number") % lots).alias("lot"))
         .agg(F.sort_array(F.collect_list("size")).alias("sizes"))

@@ -114,7 +114,8 @@ class SuffixQueue:
         self._next_slots[distinct] = first_slots + counts
         slots = (first_slots - borders[:-1]).repeat(counts) + np.arange(len(buckets))
         if self._page_end < self.size:
-            (now,), (later,) = (slots < self._page_end).nonzero(), (slots >= self._page_end).nonzero()
+            is_due = slots < self._page_end
+            (now,), (later,) = is_due.nonzero(), (~is_due).nonzero()
             self._defer(slots[later], positions[later], prefixes[later])
             slots, positions, prefixes = slots[now], positions[now], prefixes[now]
         self._place(slots, positions, prefixes)

@@ -11,10 +11,10 @@ searched as a corpus of their own, with anchors from longer grams.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
 
@@ -158,7 +158,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
                 "key": batch["key"].take(all_rows[part]),
                 "origin": origins,
                 "anchor": anchors,
-                "digest": [hashlib.blake2b(p, digest_size=_DIGEST_BYTES).digest() for p in passages],
+                "digest": [blake2b(p, digest_size=_DIGEST_BYTES).digest() for p in passages],
                 "text": passages,
             }
 

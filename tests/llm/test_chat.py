@@ -32,7 +32,7 @@ def round_trip(turns):
 
 @given(turns=st.lists(st.tuples(TRICKY_TEXT, st.lists(TRICKY_TEXT, max_size=3)), max_size=3))
 def test_no_role_or_text_can_forge_a_turn_even_across_parts(turns):
-    rendered = "".join(render_turn(role, map(Text, texts), Expansion()).text for role, texts in turns)
+    rendered = "".join(render_turn(role, map(Text, own), Expansion()).text for role, own in turns)
     assert parse_turns(rendered) == [(role, "".join(texts)) for role, texts in turns]
     assert rendered.count("<|") == 2 * len(turns)
 
@@ -52,7 +52,7 @@ def test_typed_parts_become_ordered_placeholders_with_their_references(spark):
     answered = [{"type": "document", "uri": "c.pdf", "pages": 2}, {"type": "image"}]
     rows = [(1, 1, "assistant", answered), (1, 0, "user", asked), (2, 0, "user", None)]
     schema = f"conv_id long, turn long, role string, parts array<struct<{PART}>>"
-    first, second = format_conversations(spark.createDataFrame(rows, schema)).sort("conv_id").collect()
+    first, second = sorted(format_conversations(spark.createDataFrame(rows, schema)).collect())
 
     assert first.text == (
         "<|im_start|>user\nCompare \U0001f600 <|image|> with <\\|image|><|audio|><|im_end|>\n"

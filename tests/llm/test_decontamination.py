@@ -30,7 +30,8 @@ def test_overlaps_in_the_sample_tables(spark, small_dir, sample):
     expected = []
     for doc_id, (words, spans, ids) in zip(sample["doc_id"], found):
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
-        expected.append((doc_id, words, sum(b - a for a, b in spans), len(ids), digest, bool(spans)))
+        hit = sum(end - start for start, end in spans)
+        expected.append((doc_id, words, hit, len(ids), digest, hit > 0))
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.benchmark_overlaps(spark, small_dir), expected)
 
@@ -61,5 +62,6 @@ def test_short_items_and_repetitive_texts(spark):
 def test_odd_rows_and_no_rows(spark, odd_documents, no_documents):
     items = [(1, prose(1)), (1, prose(1)), (None, "word"), (2, None), (3, " ?! "), (4, "la la")]
     assert_as_by_brute_force(odd_documents, ODD_ROWS, items)
-    assert_same_rows(drop_contaminated(odd_documents, benchmark_of(spark, [])), rows_of(odd_documents))
+    untouched = drop_contaminated(odd_documents, benchmark_of(spark, []))
+    assert_same_rows(untouched, rows_of(odd_documents))
     assert find_overlaps(no_documents, benchmark_of(spark, items)).collect() == []

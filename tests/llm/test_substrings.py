@@ -21,7 +21,7 @@ def assert_as_by_brute_force(table, rows, search):
     ids, texts = zip(*rows)
     expected = brute_force.without_repeats(texts, search.min_bytes)
     found = remove_repeats(table, search).collect()
-    assert Counter((row.doc_id, tuple(map(tuple, row.spans)), row.kept) for row in found) == Counter(
+    assert Counter((r.doc_id, tuple(map(tuple, r.spans)), r.kept) for r in found) == Counter(
         (doc_id, tuple(spans), kept) for doc_id, (spans, kept) in zip(ids, expected)
     )
 
@@ -72,9 +72,9 @@ def test_tiny_shards_batches_and_memory_and_a_crowded_anchor_change_nothing(spar
         return "".join(chance.choices("abc", k=chance.randrange(14)))
 
     rows = [(n, f"{noise()}a line that all share{noise()}") for n in range(120)]
-    with session_settings(spark, {BATCH_BYTES_SETTING: "300"}):
-        with patch.object(substrings, "_repeated_spans", wraps=substrings._repeated_spans) as levels:
-            assert_as_by_brute_force(documents(spark, rows), rows, Search(26, 1500, 256))
+    counting = patch.object(substrings, "_repeated_spans", wraps=substrings._repeated_spans)
+    with session_settings(spark, {BATCH_BYTES_SETTING: "300"}), counting as levels:
+        assert_as_by_brute_force(documents(spark, rows), rows, Search(26, 1500, 256))
     assert levels.call_count > 1
 
 
