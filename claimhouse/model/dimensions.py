@@ -11,6 +11,8 @@ from claimhouse.functions.parsing import whole_number
 from claimhouse.model.details import with_remittance_time
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.latest import latest_rows, smallest_rows
+from claimhouse.operators.skew import look_up_small
+from claimhouse.runtime.scratch import materialize
 from claimhouse.sources.delivery import Delivery
 
 DIM_DATE = "dim_date"
@@ -87,14 +89,23 @@ def provider_versions(claims: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
         "rendering_npi": or_zero(whole_number("renderingprovidernpi")),
         "provider_taxonomy": or_unknown("attendingphysiciantaxonomy"),
     }
-    cleaned = claims.where(F.col("providerid").isNotNull()).withColumns(
-        {"dim_provider_id": F.col("providerid"), **attributes}
-    )
+    candidates = claims.where(F.col("providerid").isNotNull())
+    if not claims.isStreaming:
+        candidates = _of_last_import(candidates, rules)
+    cleaned = candidates.withColumns({"dim_provider_id": F.col("providerid"), **attributes})
     return latest_rows(
         cleaned, ["dim_provider_id"], HEADER_TIMES, [*attributes], nulls_latest=rules.nulls_latest
     )
 
 
+def _of_last_import(claims: DataFrame, rules: Rules) -> DataFrame:
+    """Each provider's headers of its last import day, so that no others are parsed or sorted."""
+    undated = F.lit(2**31 - 1 if rules.nulls_latest else -(2**31))
+    day = F.coalesce(F.unix_date(day_of("importdate")), undated)
+    last_days = materialize(claims.groupBy("providerid").agg(F.max(day).alias("_last_day")))
+    return look_up_small(claims, last_days, "providerid", "inner").where(day == F.col("_last_day"))
+
+
 def dim_facility(facilities: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The distinct hospital records, with defaults for missing attributes.
 
