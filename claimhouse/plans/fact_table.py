@@ -11,7 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimhouse.functions.dates import in_year
 from claimhouse.functions.defaults import NO_ID
+from claimhouse.model.dimensions import DIM_DATE
 from claimhouse.model.fact import FACILITY_ROWS, FACT, FACT_ID, facility_row_counts
 from claimhouse.operators.combine import union_all
 from claimhouse.operators.skew import look_up_small
@@ -23,20 +25,33 @@ from claimhouse.sources.namespace import Namespace
 
 ID_RANGES = "state_fact_id_ranges"
 _WITHOUT_FACILITY = "state_facts_without_facility"
+_OWN_YEARS = "fact_years_with_a_partition"
+
+# Mistyped dates lie in many nearly empty years. These share one partition with the undated facts,
+# or each would add a tiny file for every bucket.
+_OTHER_YEARS = 0
+_MIN_SHARE_OF_BILLED_DAYS = 0.1
 
-_BY_YEAR = Layout(partitions={"billed_year": "year(billed_date)"})
 _IDS_PER_RUN = 4096
 
 
 def store_fact(warehouse: Namespace, facts: DataFrame, *, refreshable: bool) -> None:
     """Store the fact by billed year. ``refreshable`` also buckets it by id, which no key skews."""
-    layout = _BY_YEAR.bucketed_by(FACT_ID, warehouse.spark) if refreshable else _BY_YEAR
+    layout = Layout(_choose_partitions(warehouse))
+    if refreshable:
+        layout = layout.bucketed_by(FACT_ID, warehouse.spark)
     warehouse.replace(FACT, facts, layout)
 
 
+def update_fact(warehouse: Namespace, facts: DataFrame) -> None:
+    """Add these rows to a refreshable fact, in place of any stored ones with the same ids."""
+    warehouse.rewrite_with(FACT, facts, _choose_partitions(warehouse))
+
+
 def facts_of_year(warehouse: Namespace, year: int) -> DataFrame:
-    """The facts billed in one year. No other year's files are opened."""
-    return warehouse.read(FACT, billed_year=year)
+    """The facts billed in one year, read from the one partition that holds them."""
+    partition = year if year in warehouse.note(_OWN_YEARS) else _OTHER_YEARS
+    return warehouse.read(FACT, billed_year=partition).where(in_year(F.col("billed_date"), year))
 
 
 def record_origins(warehouse: Namespace, origins: DataFrame) -> None:
@@ -71,6 +86,16 @@ def affected_facts(
     return materialize(facts.withColumn("facility_id", F.coalesce("providerid", "facility_id")))
 
 
+def _choose_partitions(warehouse: Namespace) -> dict[str, str]:
+    """Note which years get a partition, by their billed days against those of the busiest."""
+    days = dict(warehouse.read(DIM_DATE).coalesce(1).groupBy("year").count().collect())
+    least = _MIN_SHARE_OF_BILLED_DAYS * max(days.values(), default=0)
+    years = sorted(year for year, count in days.items() if count >= least)
+    warehouse.set_note(_OWN_YEARS, years)
+    is_listed = f"year(billed_date) IN ({', '.join(map(str, [_OTHER_YEARS, *years]))})"
+    return {"billed_year": f"if({is_listed}, year(billed_date), {_OTHER_YEARS})"}
+
+
 def _ids_of_claims(warehouse: Namespace, claim_ids: DataFrame) -> DataFrame:
     runs = split_into_runs(warehouse.read(ID_RANGES, only=claim_ids), "run", _IDS_PER_RUN)
     first = F.col("first_id") + F.col("run").cast("long") * _IDS_PER_RUN

@@ -23,7 +23,13 @@ from claimhouse.operators.weights import COPIES
 from claimhouse.plans.claim_totals import add_to_totals, delivered_claim_ids, store_totals
 from claimhouse.plans.deliveries import apply_once
 from claimhouse.plans.dimension_tables import known_patients, merge_into_dimension, store_state
-from claimhouse.plans.fact_table import ID_RANGES, affected_facts, record_origins, store_fact
+from claimhouse.plans.fact_table import (
+    ID_RANGES,
+    affected_facts,
+    record_origins,
+    store_fact,
+    update_fact,
+)
 from claimhouse.plans.rebuild import FINISHED, LAST_FACT_ID, LOAD, number_facts, publish_star
 from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
@@ -92,7 +98,7 @@ def _merge(warehouse: Namespace, delivery: Delivery, rules: Rules) -> None:
             partial(_number_new_facts, warehouse, delivery, revised),
         ],
     )
-    warehouse.rewrite_with(FACT, complete_facts(union_all([added, revised]), *totals))
+    update_fact(warehouse, complete_facts(union_all([added, revised]), *totals))
 
 
 def _number_new_facts(warehouse: Namespace, delivery: Delivery, revised: DataFrame) -> DataFrame:

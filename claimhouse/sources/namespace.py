@@ -168,30 +168,32 @@ class Namespace:
             return self.replace(name, rows.sortWithinPartitions(*keys))
         table = self._tables[name]
 
-        def write(changes: DataFrame) -> str:
-            return self._write(name, changes.sortWithinPartitions(*keys), PLAIN)
-
         def merge(folders: list[str]) -> str:
-            return write(_last_revisions(self._scan_upserts(table, folders), keys))
+            latest = _last_revisions(self._scan_upserts(table, folders), keys)
+            return self._write(name, latest.orderBy(*keys), PLAIN)
 
         count = table.upsert_count + 1
-        folder = write(_conform(rows, table).withColumn(_REVISION, F.lit(count).cast("long")))
+        changes = _conform(rows, table).withColumn(_REVISION, F.lit(count).cast("long"))
+        folder = self._write(name, changes.sortWithinPartitions(*keys), PLAIN)
         upserts = _merged([*table.upserts, folder], count, merge)
         self._set_table(name, replace(table, upserts=upserts, keys=list(keys), upsert_count=count))
         return self._scan_upserts(table, [folder]).drop(_REVISION)
 
-    def rewrite_with(self, name: str, rows: DataFrame) -> None:
+    def rewrite_with(
+        self, name: str, rows: DataFrame, partitions: dict[str, str] | None = None
+    ) -> None:
         """Insert or overwrite one row per bucket key, copying the other rows without a shuffle."""
         table = self._tables[name]
+        layout = replace(table.layout, partitions=partitions or table.layout.partitions)
         changes = materialize(_conform(rows, table))
         kept = self._join_buckets(table, changes, "left_anti")
-        folder = self._write(name, kept.union(table.layout.arrange(changes)), table.layout)
-        self._set_table(name, _Table(table.schema, [folder], table.layout))
+        folder = self._write(name, kept.union(layout.arrange(changes)), layout)
+        self._set_table(name, _Table(table.schema, [folder], layout))
 
     def compact(self, name: str) -> DataFrame:
         """Fold pending upserts into the table, so that reading it is a plain scan again."""
         rows, table = self.read(name), self._tables[name]
-        return self.replace(name, rows.sortWithinPartitions(*table.keys)) if table.upserts else rows
+        return self.replace(name, rows.orderBy(*table.keys)) if table.upserts else rows
 
     def sink_location(self, name: str, schema: StructType) -> str:
         """The folder of a table that a streaming file sink fills, creating the table if needed."""

@@ -58,6 +58,13 @@ def namespace(spark, tmp_path):
     return Namespace(spark, tmp_path / "namespace")
 
 
+@pytest.fixture(scope="module")
+def three_partitions(spark):
+    """For jobs of many small steps, whose time goes into starting tasks and creating files."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     with session_settings(spark, CLUSTER_LIKE_SETTINGS):

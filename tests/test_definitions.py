@@ -38,7 +38,7 @@ def folder(request):
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder, awkward_dir, request):
+def results(spark, three_partitions, folder, awkward_dir, request):
     """The selected queries, run a few at a time because each leaves most cores idle."""
     tests = [item for item in request.session.items if "results" in item.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)

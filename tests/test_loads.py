@@ -28,6 +28,8 @@ from tests.support import (
     write_sources,
 )
 
+pytestmark = pytest.mark.usefixtures("three_partitions")
+
 STAR = sorted([*DIMENSIONS, FACT])
 
 

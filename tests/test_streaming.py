@@ -20,6 +20,8 @@ from tests.support import (
     write_sources,
 )
 
+pytestmark = pytest.mark.usefixtures("three_partitions")
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
