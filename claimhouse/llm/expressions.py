@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,11 +19,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case, and all other letters as they are."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def words_of(text: Column) -> Column:
     """The stretches of the text between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -18,22 +18,27 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.llm.arrays import run_offsets
+from claimhouse.llm.arrays import ranges, run_offsets
 from claimhouse.llm.bktree import BKTree
 from claimhouse.llm.corpus import KEY_TYPE, document_key, keyed, text_or_empty
-from claimhouse.llm.expressions import ascii_lower, indices, let, words_of
+from claimhouse.llm.expressions import indices
 from claimhouse.llm.tasks import Columns, map_batches, map_partitions
+from claimhouse.llm.words import Words
+from claimhouse.llm.xxh64 import hash_spans
 from claimhouse.operators.components import with_component_aggregates
 from claimhouse.operators.skew import find_hot_keys, look_up, look_up_small
 from claimhouse.runtime.scratch import materialize
 from claimhouse.runtime.session import shuffle_partitions
 
 _BITS = 64
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
+_BITS_OF_BYTE = np.array([[byte >> bit & 1 for bit in range(8)] for byte in range(256)], float)
+
+# Spark's xxhash64 has this seed, so the hashes can be reproduced in SQL.
+_SEED = 42
+_SPELLING = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
 
 @dataclass(frozen=True)
@@ -79,30 +84,29 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
     Words lie between ASCII white space, with A to Z in lower case. Repeated shingles count again.
     """
+    texts = documents.select(document_key(), text_or_empty())
+    schema = f"key {KEY_TYPE}, fingerprint long"
+    return map_batches(texts, partial(_fingerprint_batch, shingle_words), schema)
 
-    def shingle_hashes(words: Column) -> Column:
-        def hashed(start: Column) -> Column:
-            shingle = (F.get(words, start + step) for step in range(shingle_words))
-            return F.xxhash64(F.concat_ws(" ", *shingle))
-
-        count = F.greatest(F.size(words) - shingle_words + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(indices(count), hashed)
 
-    hashes = let(words_of(ascii_lower(text_or_empty())), shingle_hashes).alias("hashes")
-    schema = f"key {KEY_TYPE}, fingerprint long"
-    return map_batches(documents.select(document_key(), hashes), _majority_bits, schema)
+def _fingerprint_batch(shingle_words: int, batch: pa.RecordBatch) -> Columns:
+    words = Words.of(batch["text"], _SPELLING)
+    word_counts = np.diff(words.first_words)
+    widths = np.clip(word_counts, 1, shingle_words)
+    counts = word_counts - widths + 1
+    shingles = words.spans(ranges(words.first_words[:-1], counts), np.repeat(widths, counts))
+    hashes = hash_spans(words, *shingles, _SEED)
+    return {"key": batch["key"], "fingerprint": _majority_bits(hashes, counts)}
 
 
-def _majority_bits(batch: pa.RecordBatch) -> Columns:
-    counts = pc.list_value_length(batch["hashes"]).to_numpy()
-    hash_bytes = batch["hashes"].flatten().to_numpy().view(np.uint8).reshape(-1, _BITS // 8)
-    cells = np.repeat(np.arange(len(batch)) * 256, counts)
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits set in most of each text's hashes, from a histogram of each of their bytes."""
+    cells = np.repeat(np.arange(len(counts)) * 256, counts)
     votes = [
-        np.bincount(cells + column, minlength=len(batch) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
-        for column in hash_bytes.T
+        np.bincount(cells + column, minlength=len(counts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
+        for column in hashes.view(np.uint8).reshape(-1, _BITS // 8).T
     ]
-    bits = np.packbits(2 * np.hstack(votes) > counts[:, None], bitorder="little")
-    return {"key": batch["key"], "fingerprint": bits.view(np.int64)}
+    return np.packbits(2 * np.hstack(votes) > counts[:, None], bitorder="little").view(np.int64)
 
 
 def _groups(hashed: DataFrame, similarity: Similarity) -> DataFrame:
