@@ -43,15 +43,20 @@ def anomaly_scores(ledger: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
     is the claim's distance from their median in robust standard deviations, which the outliers
     being sought cannot inflate. An amount that is zero, negative or missing lies as far out as a
     normal value that is equally rare among the peers, so an everyday refusal weighs little. The
-    score is the length of that vector. Payments add nothing before the first remittance.
+    score is the length of that vector. Payments add nothing before the first remittance. Where the
+    charge is missing or zero, they are taken as shares of a typical one.
     """
-    amounts, ratios = _amounts(), _ratios()
-    measures = {name: F.ln(amount) for name, amount in amounts.items()} | ratios
-    states = {f"{name}_state": _state(name, amount) for name, amount in amounts.items()}
-    values = [value.alias(f"{name}_value") for name, value in measures.items()]
     admission_type = or_zero(whole_number("admissiontype"))
     peer_group = F.concat_ws(" / ", label_text("hospitaltype"), admission_type).alias("peer_group")
-    claims = materialize(ledger.withColumns(states).select(*_SHOWN, peer_group, *values, *states))
+    stored = materialize(ledger.select(*_SHOWN, "remittances", peer_group))
+    (typical_charge,) = stored.agg(F.ceil(F.exp(F.avg(F.ln("totalcharges"))))).first()
+
+    amounts = _amounts()
+    measures = {name: F.ln(amount) for name, amount in amounts.items()} | _ratios(typical_charge)
+    claims = stored.withColumns(
+        {f"{name}_state": _state(name, amount) for name, amount in amounts.items()}
+        | {f"{name}_value": value for name, value in measures.items()}
+    )
     norms = _peer_norms(claims, list(measures), min_peers)
     peers = materialize(_state_shares(claims, min_peers).join(norms, "peer_group", "left"))
 
@@ -71,14 +76,14 @@ def _amounts() -> dict[str, Column]:
     return dict(zip(_AMOUNTS, (F.col("totalcharges"), F.col("total_units"), *answered)))
 
 
-def _ratios() -> dict[str, Column]:
+def _ratios(typical_charge: int | None) -> dict[str, Column]:
     """They use the size of the charge and skip zeros, so a wrong sign or a refusal counts once."""
     charges = F.abs("totalcharges")
+    billed = F.coalesce(F.nullifzero(charges), F.lit(typical_charge))
 
     def share(amount: str) -> Column:
-        # A charge of nothing counts as the smallest whole one. asinh tames a long tail like a
-        # logarithm, but allows reversals.
-        part = ratio(F.nullifzero(amount), F.when(charges == 0, 1).otherwise(charges))
+        # asinh tames a long tail like a logarithm, but allows reversals.
+        part = ratio(F.nullifzero(amount), billed)
         return F.signum(part) * F.asinh(F.abs(part))
 
     return {
