@@ -36,7 +36,8 @@ def decodable_text() -> Column:
 
 def document_key() -> Column:
     """What identifies a document. Keys with a null id are equal in joins, like any others."""
-    return F.struct(document_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
+    # Stored keys have nullable fields. Without the cast, a join would add one and shuffle again.
+    return F.struct(document_id(), F.xxhash64(text_or_empty())).cast(KEY_TYPE).alias("key")
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -44,6 +45,15 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(), F.struct("*").alias("document"))
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, how: str, key: str = "key") -> DataFrame:
+    """Join rows that carry texts to a much narrower table with at most one row per key.
+
+    Findings grow with the corpus, so they are never broadcast. Each partition of them is hashed,
+    which saves sorting the texts.
+    """
+    return rows.join(findings.hint("shuffle_hash"), key, how)
+
+
 def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
     """Unwrap ``keyed`` rows, with ``text`` and its ``n_chars`` in place wherever it is not null."""
     changed = F.col("document").withField("text", F.col("new_text"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import binary_slices, offsets_of, ranges
-from claimhouse.llm.corpus import document_key, keyed, text_or_empty
+from claimhouse.llm.corpus import document_key, join_findings, keyed, text_or_empty
 from claimhouse.llm.expressions import let
 from claimhouse.llm.tasks import Columns, map_batches
 from claimhouse.llm.winnowing import HASH_MULTIPLIER, winnow
@@ -61,7 +61,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_overlaps`` finds nothing, with the columns they came with."""
     contaminated = materialize(_scan(documents, benchmark, window)[1].select("key"))
-    return keyed(documents).join(contaminated, "key", "left_anti").select("document.*")
+    return join_findings(keyed(documents), contaminated, "left_anti").select("document.*")
 
 
 def _scan(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:

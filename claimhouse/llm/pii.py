@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimhouse.llm.corpus import document_key, keyed, text_or_empty, with_new_text
+from claimhouse.llm.corpus import document_key, join_findings, keyed, text_or_empty, with_new_text
 from claimhouse.llm.expressions import let, running
 from claimhouse.llm.quality import STOP_WORDS
 from claimhouse.runtime.scratch import materialize
@@ -109,7 +109,7 @@ def redact(
     if there is such a column. All else stays as it is, null texts included.
     """
     found = materialize(_spans(documents, known, settings).where(F.size("spans") > 0).distinct())
-    rows = keyed(documents).join(found, "key", "left")
+    rows = join_findings(keyed(documents), found, "left")
     spans = F.col("spans")
     return with_new_text(rows, F.when(spans.isNotNull(), _masked(F.col("document.text"), spans)))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import ranges, run_offsets
 from claimhouse.llm.bktree import BKTree
-from claimhouse.llm.corpus import KEY_TYPE, document_key, keyed, text_or_empty
+from claimhouse.llm.corpus import KEY_TYPE, document_key, join_findings, keyed, text_or_empty
 from claimhouse.llm.expressions import indices
 from claimhouse.llm.tasks import Columns, map_batches, map_partitions
 from claimhouse.llm.words import Words
@@ -75,7 +75,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     hashed = materialize(fingerprints(documents, similarity.shingle_words))
     leaders = _groups(hashed, similarity).where(F.col("key") == F.col("leader")).select("key")
-    kept = keyed(documents).dropDuplicates(["key"]).join(leaders, "key", "left_semi")
+    kept = join_findings(keyed(documents).dropDuplicates(["key"]), leaders, "left_semi")
     return kept.select("document.*")
 
 

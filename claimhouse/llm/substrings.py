@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimhouse.llm.arrays import concatenated, run_offsets
-from claimhouse.llm.corpus import document_key, text_or_empty
+from claimhouse.llm.corpus import document_key, join_findings, text_or_empty
 from claimhouse.llm.induced_sort import sort_suffixes
 from claimhouse.llm.spill import Workspace, workspace_in
 from claimhouse.llm.tasks import Columns, map_batches, map_partitions
@@ -74,7 +74,7 @@ def remove_repeats(documents: DataFrame, search: Search = Search()) -> DataFrame
         spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
         by_document = materialize(found.groupBy("key").agg(spans))
     return map_batches(
-        texts.join(by_document, "key", "left").select("key.doc_id", "text", "spans"),
+        join_findings(texts, by_document, "left").select("key.doc_id", "text", "spans"),
         _cut_out,
         "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
     )
@@ -90,7 +90,7 @@ def _repeated_spans(texts: DataFrame, gram: int, search: Search) -> DataFrame:
 
     anchors = _undecided_anchors(passages)
     is_crowded = (F.col("bytes") > search.shard_bytes) & F.lit(gram < search.min_bytes)
-    ordinary = passages.join(anchors.where(~is_crowded), "anchor", "left_semi")
+    ordinary = join_findings(passages, anchors.where(~is_crowded), "left_semi", "anchor")
     found = found.union(_sort_shards(ordinary, search))
     if not anchors.where(is_crowded).isEmpty():
         crowd = passages.join(anchors.where(is_crowded), "anchor", "left_semi")
@@ -112,7 +112,7 @@ def _shared_passages(texts: DataFrame, gram: int, window: int) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("origin", "length", "anchor"))).alias("places"))
     )
     schema = f"{key}, origin long, anchor long, digest binary, text binary"
-    return materialize(map_partitions(texts.join(wanted, "key"), _extract, schema))
+    return materialize(map_partitions(join_findings(texts, wanted, "inner"), _extract, schema))
 
 
 def _undecided_anchors(passages: DataFrame) -> DataFrame:
