@@ -80,7 +80,7 @@ class Bootstrap:
 
     min_confidence: float = 0.7
     min_support: float = 5.0
-    rounds: int = 3
+    iterations: int = 3
     min_digits: int = 5
 
 
@@ -227,7 +227,7 @@ def _bootstrap(
         seeds = seeds.union(known.select(F.col("value").cast("string")))
     instances = seeds = materialize(seeds.distinct().withColumn("score", F.lit(1.0)))
     count = seeds.count()
-    for _ in range(settings.rounds):
+    for _ in range(settings.iterations):
         doubt = F.product(1 - F.col("confidence"))
         vouched = edges.join(_trusted_patterns(edges, instances, settings), "pattern")
         certain = seeds.withColumnRenamed("score", "confidence")

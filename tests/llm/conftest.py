@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_ROWS, documents
 
 
+@pytest.fixture(autouse=True)
+def few_tasks(three_partitions):
+    """Every operator here runs many small steps."""
+
+
 @pytest.fixture(scope="session")
 def odd_documents(spark):
     """Nulls, empty and very long texts, shared ids, repeated rows and clashing column names."""

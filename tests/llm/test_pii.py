@@ -45,7 +45,7 @@ def test_validated_spans_of_random_near_misses(spark):
     chance = random.Random(0)
     parts = [*"@.-_+( a0\n\U0001f600", "x@y.z", "255.", "256.", "007", "1.2.3.4", "+49 30 ", CARD]
     texts = ["".join(chance.choices(parts, k=n % 25)) for n in range(600)] + ["a@b.c_d@e.f"]
-    found = find_personal_data(numbered(spark, texts), settings=Bootstrap(rounds=0)).collect()
+    found = find_personal_data(numbered(spark, texts), settings=Bootstrap(iterations=0)).collect()
     assert len(found) == len(texts)
     for row in found:
         assert list(map(tuple, row.spans)) == brute_force.personal_spans(texts[row.doc_id])
@@ -58,9 +58,9 @@ def test_long_runs_and_many_matches_neither_overflow_nor_crawl(spark):
     assert redacted == dict(enumerate([*texts[:3], "[EMAIL].", "é [EMAIL] " * 10_000]))
 
 
-@pytest.mark.parametrize(("rounds", "last"), [(1, []), (3, ["555-0999"])])
-def test_each_round_finds_identifiers_by_the_patterns_of_the_one_before(spark, rounds, last):
-    found = learned_values(spark, TEACHING_TEXTS, settings=Bootstrap(rounds=rounds))
+@pytest.mark.parametrize(("iterations", "last"), [(1, []), (3, ["555-0999"])])
+def test_each_iteration_uses_the_patterns_of_the_one_before(spark, iterations, last):
+    found = learned_values(spark, TEACHING_TEXTS, settings=Bootstrap(iterations=iterations))
     assert found == {*LOCAL_NUMBERS, *last}
 
 
