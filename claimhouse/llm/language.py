@@ -35,6 +35,7 @@ _DIMENSIONS = 2**_DIMENSION_BITS
 _LONGEST_NGRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE = ord(" ")
+_SPARE_DRAWS = 50
 
 _Vector = tuple[np.ndarray, np.ndarray]
 
@@ -122,12 +123,23 @@ def _inverse_frequencies(examples: DataFrame) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, size: int) -> DataFrame:
-    """The distinct texts with the lowest hashes in each language. Only hashes are ranked."""
+    """The distinct texts with the lowest hashes in each language.
+
+    Hashes are uniform, so a language's number of texts tells below which hash about twice as many
+    as needed lie. Only those are shuffled and ranked, however large the language is.
+    """
     drawn = examples.withColumn("draw", F.xxhash64("lang", "text"))
+    counts = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
-    chosen = materialize(ranked.where(F.col("rank") <= size).select("draw"))
-    return look_up_small(drawn, chosen, "draw", "left_semi").distinct()
+    return (
+        look_up_small(drawn, counts, "lang", "inner")
+        .where(expected_rank <= 2 * size + _SPARE_DRAWS)
+        .distinct()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= size)
+        .select(*drawn.columns)
+    )
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
