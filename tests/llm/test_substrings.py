@@ -78,6 +78,20 @@ def test_tiny_shards_batches_and_memory_and_a_crowded_anchor_change_nothing(spar
     assert levels.call_count > 1
 
 
+def test_an_anchor_stays_in_one_shard_when_spark_splits_a_skewed_join(spark):
+    chance = random.Random(1)
+    endings = ["".join(chance.choices("abcd", k=12)) for _ in range(900)]
+    rows = [(n, f"a line that all share{ending}") for n, ending in enumerate(endings)]
+    splitting = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0.1",
+    }
+    with session_settings(spark, splitting):
+        assert_as_by_brute_force(documents(spark, rows), rows, Search(26))
+
+
 def test_odd_rows_and_no_rows(odd_documents, no_documents):
     assert_as_by_brute_force(odd_documents, ODD_ROWS, Search())
     assert remove_repeats(no_documents).collect() == []
