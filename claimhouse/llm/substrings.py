@@ -125,8 +125,8 @@ def _undecided_anchors(passages: DataFrame) -> DataFrame:
 def _sort_shards(passages: DataFrame, search: Search) -> DataFrame:
     spark = passages.sparkSession
     folder = SharedPath(spark, scratch_location(spark, "suffixes")).uri()
-    # After a join on the anchor, Spark would skip a shuffle by the plain anchor. It could then split
-    # a skewed partition of that join, and equal windows would never meet.
+    # After a join on the anchor, Spark would skip a shuffle by the plain anchor. It could then
+    # split a skewed partition of that join, and equal windows would never meet.
     grouped = passages.drop("is_copied").repartition(shuffle_partitions(spark), F.hash("anchor"))
     return map_partitions(
         grouped.sortWithinPartitions("anchor"),
