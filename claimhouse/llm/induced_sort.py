@@ -7,17 +7,22 @@ suffix one symbol longer enters it. Its common prefix with the last one in its b
 than the least common prefix that has left the queue in between. The seeds are put in order by
 naming the substrings between them and sorting the suffixes of the names in the same way.
 
+A run of equal symbols would pass through the queue one suffix at a time. So each bucket is divided
+into *lanes*, one for each number of times that its symbol is repeated, and all suffixes of a run
+enter their lanes as soon as the suffix after the run leaves the queue.
+
 See Nong, Zhang and Chan (2009) for the induction, and Bingmann, Fischer and Osipov (2013) for
-inducing common prefixes with queues in external memory.
+inducing common prefixes with queues in external memory, and for the repetition counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from claimhouse.llm.arrays import run_offsets
+from claimhouse.llm.arrays import ranges, run_offsets
 from claimhouse.llm.spill import SuffixQueue, Workspace
 
 _L_TYPE, _S_TYPE = 0, 1
@@ -58,25 +63,31 @@ class _Level:
 
     def __init__(self, text: np.ndarray, alphabet: int, limit: int, space: Workspace) -> None:
         self.text, self.limit, self.space = text, limit, space
-        self.index_type = np.int32 if len(text) < 2**30 else np.int64
+        self.index_type = np.int32 if len(text) + alphabet < 2**30 else np.int64
         self.prefix_type = np.min_scalar_type(limit + 1)
-        self.buckets = space.zeros(len(text), np.uint16 if alphabet <= 2**15 else self.index_type)
-        self._classify()
-        self.bucket_sizes = space.zeros(2 * alphabet, np.int64)
-        self.seed_counts = space.zeros(alphabet, np.int64)
+        self.buckets = space.zeros(len(text), self._type_for(2 * alphabet))
+        self.lanes, self.runs_before, lane_count = self._find_lanes(self._classify(), alphabet)
+        self.lane_sizes = space.zeros(lane_count, np.int64)
+        self.rising_sizes = space.zeros(lane_count, np.int64)
         seeds, found = space.zeros(len(text) // 2 + 1, self.index_type), 0
         for page in space.pages(len(text)):
-            np.add.at(self.bucket_sizes, self.buckets[page], 1)
             own = self._only_seeds(np.arange(page.start, page.stop))
-            np.add.at(self.seed_counts, text[own], 1)
+            is_l_type = self.buckets[page] & 1 == _L_TYPE
+            np.add.at(self.lane_sizes, self.lanes[page], 1)
+            np.add.at(self.rising_sizes, np.compress(is_l_type, self.lanes[page]), 1)
+            np.add.at(self.rising_sizes, self.lanes.take(own), 1)
             seeds[found : found + len(own)] = own
             found += len(own)
         self.seeds = seeds[:found]
 
     def seeds_by_substring(self) -> np.ndarray:
         """The seeds' numbers in order of their substrings, which run up to the next seed."""
+        by_lane = self.space.zeros(len(self.seeds), self.index_type)
+        for page in self.space.pages(len(self.seeds)):
+            own = self.seeds[page]
+            by_lane[page] = own.take(self.lanes.take(own).argsort(kind="stable"))
         no_prefixes = self.space.zeros(len(self.seeds) + 1, self.prefix_type)
-        ordered = self.induce(SortedSuffixes(self.seeds, no_prefixes), with_prefixes=False)
+        ordered = self.induce(SortedSuffixes(by_lane, no_prefixes), with_prefixes=False)
         # No two seeds are adjacent, so half of its position identifies a seed.
         numbers = self.space.zeros(len(self.text) // 2 + 1, self.index_type)
         for page in self.space.pages(len(self.seeds)):
@@ -117,12 +128,11 @@ class _Level:
 
     def induce(self, seeds: SortedSuffixes, with_prefixes: bool) -> SortedSuffixes:
         """The order of all suffixes that follows from the given order of the seeds."""
-        slots = self.space.zeros(len(self.bucket_sizes) + 1, np.int64)
-        slots[1::2], slots[2::2] = self.bucket_sizes[::2], self.seed_counts
-        np.cumsum(slots, out=slots)
+        slots = self.space.zeros(len(self.lane_sizes) + 1, np.int64)
+        np.cumsum(self.rising_sizes, out=slots[1:])
         rising = self._sweep(slots, int(slots[-1]), seeds, _L_TYPE, with_prefixes)
 
-        np.cumsum(self.bucket_sizes, out=slots[:-1])
+        np.cumsum(self.lane_sizes, out=slots[:-1])
         np.subtract(len(self.text), slots, out=slots)
         falling = self._sweep(slots, len(self.text), rising.backwards(), _S_TYPE, with_prefixes)
         # The final 0 was induced from the first suffix, as position -1.
@@ -135,8 +145,10 @@ class _Level:
         """Queue the ``known`` suffixes of the other type, and induce those of the ``wanted``."""
         queue = SuffixQueue(slots, size, len(self.text), self.space)
         for page in self.space.pages(len(known.positions)):
-            chosen, buckets = self._grouped_by_bucket(known.positions[page], 1 - wanted)
-            queue.push(buckets, known.positions[page][chosen], known.prefixes[page][chosen])
+            positions = known.positions[page]
+            (chosen,) = (self.buckets.take(positions) & 1 != wanted).nonzero()
+            positions = positions[chosen]
+            queue.push(self.lanes.take(positions), positions, known.prefixes[page][chosen])
 
         swept = SortedSuffixes(
             self.space.zeros(size, self.index_type), self.space.zeros(size + 1, self.prefix_type)
@@ -146,23 +158,40 @@ class _Level:
         for positions, prefixes in queue.drain():
             popped = slice(done, done + len(positions))
             swept.positions[popped] = positions
-            longer = positions.astype(np.intp) - 1
-            chosen, buckets = self._grouped_by_bucket(longer, wanted)
             if with_prefixes:
                 self._mend_seams(swept.positions[max(done - 1, 0) : popped.stop], prefixes)
                 swept.prefixes[popped] = prefixes
-                queue.push(buckets, longer[chosen], minima.induce(prefixes, chosen, buckets))
-            else:
-                queue.push(buckets, longer[chosen], prefixes[: len(chosen)])
+            for inducers, longer, lanes in self._induced(positions, wanted):
+                common = positions.take(inducers) - longer
+                if with_prefixes:
+                    common += minima.since(prefixes, inducers, lanes)
+                queue.push(lanes, longer, np.minimum(common, self.limit))
+            if with_prefixes:
+                minima.advance(prefixes)
             done = popped.stop
         return swept
 
-    def _grouped_by_bucket(self, positions: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
-        """The indices of the suffixes of one type, stably sorted by bucket, and their buckets."""
-        buckets = self.buckets.take(positions)
-        chosen = (buckets & 1 == kind).nonzero()[0]
-        chosen = chosen[buckets[chosen].argsort(kind="stable")]
-        return chosen, buckets[chosen]
+    def _induced(self, positions: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """The suffixes in the runs of one type that end before ``positions``, a page at a time.
+
+        Each comes as the index of its inducer, its position and its lane, stably sorted by lane.
+        """
+        runs = self.runs_before.take(positions)
+        (inducers,) = ((runs & 1 == wanted) & (runs > 1)).nonzero()
+        if len(inducers):
+            yield self._by_lane(inducers, positions.take(inducers) - 1)
+        depth = 1
+        while len(inducers := inducers[runs.take(inducers) >> 1 > depth]):
+            most = self.space.step_items // len(inducers)
+            counts = np.minimum((runs.take(inducers) >> 1) - depth, most)
+            longer = ranges(positions.take(inducers) - depth - counts, counts)
+            yield self._by_lane(inducers.repeat(counts), longer)
+            depth += most
+
+    def _by_lane(self, inducers: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
+        lanes = self.lanes.take(positions)
+        order = lanes.argsort(kind="stable")
+        return inducers.take(order), positions.take(order), lanes.take(order)
 
     def _mend_seams(self, positions: np.ndarray, prefixes: np.ndarray) -> None:
         """Where a symbol's two buckets meet, nothing was induced, so compare the text itself."""
@@ -173,15 +202,50 @@ class _Level:
             common = _common_prefixes(self.text, positions[seams - 1], positions[seams], most)
             prefixes[seams - len(positions)] = common
 
-    def _classify(self) -> None:
-        self.buckets[-1] = _S_TYPE
+    def _classify(self) -> np.ndarray:
+        """Fill in the buckets, and return with how many equal symbols each suffix begins."""
+        repeats = self.space.zeros(len(self.text), self.index_type)
+        self.buckets[-1], repeats[-1] = _S_TYPE, 1
         for page in reversed(self.space.pages(len(self.text) - 1)):
             own, following = self.text[:-1][page], self.text[1:][page]
+            self.buckets[page] = 2 * own.astype(self.buckets.dtype) + (own < following)
+            repeats[page] = 1
             # Within a run of equal symbols, all suffixes have the type of the last.
-            ends = np.flatnonzero(own != following)
-            types = np.append(own[ends] < following[ends], self.buckets[page.stop] & 1)
-            run_lengths = np.diff(ends, prepend=-1, append=len(own) - 1)
-            self.buckets[page] = 2 * own.astype(self.buckets.dtype) + np.repeat(types, run_lengths)
+            inner = page.start + np.flatnonzero(own == following)
+            borders = run_offsets(inner - np.arange(len(inner)))
+            lasts = np.repeat(inner[borders[1:] - 1] + 1, np.diff(borders))
+            self.buckets[inner] = self.buckets[lasts]
+            repeats[inner] = repeats[lasts] + lasts - inner
+        return repeats
+
+    def _find_lanes(self, repeats: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Each suffix's lane, the run that ends before it, and the number of lanes.
+
+        A run is given as twice its length plus its type, and has no length if it goes on. Lanes
+        are numbered in suffix order: more repeats make an L-type larger and an S-type smaller.
+        """
+        runs = self.space.zeros(len(self.text), self.index_type)
+        first_lanes = self.space.zeros(2 * alphabet + 1, self.index_type)
+        runs[0], first_lanes[1:] = 2 + _S_TYPE, 1
+        for page in reversed(self.space.pages(len(self.text) - 1)):
+            runs[1:][page] = 2 * (repeats[page] == 1) + (self.buckets[page] & 1)
+            inner = page.start + np.flatnonzero(repeats[page] > 1)
+            buckets, counts = self.buckets[inner], repeats[inner]
+            np.maximum.at(runs, inner + counts, 2 * counts + (buckets & 1))
+            np.maximum.at(first_lanes[1:], buckets, counts)
+        np.cumsum(first_lanes, dtype=first_lanes.dtype, out=first_lanes)
+
+        lanes = self.space.zeros(len(self.text), self._type_for(first_lanes[-1]))
+        for page in self.space.pages(len(self.text)):
+            buckets, counts = self.buckets[page].astype(self.index_type), repeats[page]
+            from_top = buckets & 1
+            steps = counts - 1 - from_top * (2 * counts - 1)
+            lanes[page] = first_lanes.take(buckets + from_top) + steps
+        return lanes, runs, int(first_lanes[-1])
+
+    def _type_for(self, values: int) -> type[np.integer]:
+        """Numpy sorts 16-bit integers in linear time."""
+        return np.uint16 if values <= 2**16 else self.index_type
 
     def _only_seeds(self, positions: np.ndarray) -> np.ndarray:
         is_seed = self.buckets.take(positions) & 1 > self.buckets.take(positions - 1) & 1
@@ -189,7 +253,7 @@ class _Level:
 
 
 class _PrefixMinima:
-    """Knows the least common prefix that has left the queue since each bucket was last added to.
+    """Knows the least common prefix that has left the queue since each lane was last added to.
 
     Time is counted in popped tuples. ``_last_at_most[v]`` is when a prefix of at most v was last
     seen, so the least prefix since any moment takes one search in a table of ``limit`` entries.
@@ -201,22 +265,24 @@ class _PrefixMinima:
         self._limit = limit
         self._now = 0
 
-    def induce(self, prefixes: np.ndarray, inducers: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        """The common prefixes of the suffixes that some of the popped tuples add to ``buckets``."""
-        least = np.zeros(len(inducers), prefixes.dtype)
-        if len(inducers):
-            least[1:] = np.minimum.reduceat(np.append(prefixes, prefixes[:1]), inducers + 1)[:-1]
-            borders = run_offsets(buckets)
-            firsts, lasts = borders[:-1], borders[1:] - 1
-            since = self._last_added[buckets[firsts]]
-            earlier = np.where(since, self._last_at_most.searchsorted(since, "right"), -1)
-            least[firsts] = np.minimum(earlier, np.minimum.accumulate(prefixes)[inducers[firsts]])
-            self._last_added[buckets[firsts]] = self._now + 1 + inducers[lasts]
+    def since(self, prefixes: np.ndarray, inducers: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+        """What each inducer has in common with its lane's last one, or -1 if it is the first."""
+        least = np.empty(len(inducers), np.int32)
+        least[1:] = np.minimum.reduceat(np.append(prefixes, prefixes[:1]), inducers + 1)[:-1]
+        borders = run_offsets(lanes)
+        firsts, lasts = borders[:-1], borders[1:] - 1
+        added = self._last_added[lanes[firsts]]
+        earlier = np.where(added, self._last_at_most.searchsorted(added, "right"), -1)
+        least[firsts] = np.minimum(earlier, np.minimum.accumulate(prefixes)[inducers[firsts]])
+        self._last_added[lanes[firsts]] = self._now + 1 + inducers[lasts]
+        return least
+
+    def advance(self, prefixes: np.ndarray) -> None:
+        """Take note of popped tuples, once they have induced all their suffixes."""
         moments = np.arange(self._now + 1, self._now + 1 + len(prefixes))
         np.maximum.at(self._last_at_most, prefixes, moments)
         np.maximum.accumulate(self._last_at_most, out=self._last_at_most)
         self._now += len(prefixes)
-        return np.minimum(least + 1, self._limit)
 
 
 def _common_prefixes(

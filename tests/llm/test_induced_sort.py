@@ -16,6 +16,15 @@ def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("spill")
 
 
+def assert_as_by_plain_sort(folder, text, limit, page_items):
+    order = sorted(range(len(text)), key=lambda at: text[at:])
+    common = [len(commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
+    with workspace_in(folder.as_uri(), page_items) as space:
+        positions, prefixes = sort_suffixes(np.array(text, np.uint16), max(text) + 1, limit, space)
+    assert positions.tolist() == order
+    assert prefixes.tolist() == [0, *(min(length, limit) for length in common), 0]
+
+
 @settings(max_examples=120, deadline=None)
 @given(
     unit=st.lists(st.integers(1, 3), max_size=40),
@@ -24,13 +33,31 @@ def folder(tmp_path_factory):
     page_items=st.sampled_from([24, 10_000]),
 )
 def test_order_and_common_prefixes_equal_a_plain_sort(folder, unit, repeats, limit, page_items):
-    text = unit * repeats + [0]
-    order = sorted(range(len(text)), key=lambda at: text[at:])
-    common = [len(commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])]
-    with workspace_in(folder.as_uri(), page_items) as space:
-        positions, prefixes = sort_suffixes(np.array(text, np.uint16), 4, limit, space)
-    assert positions.tolist() == order
-    assert prefixes.tolist() == [0, *(min(length, limit) for length in common), 0]
+    assert_as_by_plain_sort(folder, unit * repeats + [0], limit, page_items)
+
+
+@settings(max_examples=80, deadline=None)
+@given(
+    runs=st.lists(
+        st.tuples(st.lists(st.sampled_from([1, 2, 2**15 - 1]), max_size=3), st.integers(1, 12)),
+        max_size=8,
+    ),
+    limit=st.sampled_from([1, 5, 254]),
+    page_items=st.sampled_from([8, 40, 100_000]),
+)
+def test_runs_of_symbols_and_of_names_that_span_pages(folder, runs, limit, page_items):
+    text = [symbol for unit, repeats in runs for symbol in unit * repeats]
+    assert_as_by_plain_sort(folder, [*text, 0], limit, page_items)
+
+
+def test_longer_runs_take_no_more_steps_of_the_queue(folder):
+    def pushes(length):
+        text = [*np.repeat([3, 1, 4, 2, 5, 1], length).tolist(), 0]
+        with patch.object(SuffixQueue, "push", autospec=True, side_effect=SuffixQueue.push) as push:
+            assert_as_by_plain_sort(folder, text, 200, 100_000)
+        return push.call_count
+
+    assert pushes(150) == pushes(3)
 
 
 def test_a_text_of_many_pages_is_sorted_in_less_memory_than_its_result(folder):
