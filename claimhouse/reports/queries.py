@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimhouse.model.dimensions import all_dimensions, dim_facility, dim_patient, dim_payer
+from claimhouse.model.dimensions import build_dimension, dim_facility, dim_patient, dim_payer
 from claimhouse.model.fact import weighted_facts
 from claimhouse.reports import dashboard, scatter
-from claimhouse.reports.coverage import dimension_coverage
+from claimhouse.reports.coverage import REPORTED_DIMENSIONS, dimension_coverage
 from claimhouse.sources.delivery import Delivery
 
 
@@ -78,4 +78,5 @@ def dashboard_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Why report totals differ: the facts and charges that each dimension drops or multiplies."""
     sources = Delivery.from_folder(spark, source_dir)
     fact = weighted_facts(sources, dates=True, payments=True)
-    return dimension_coverage(fact, all_dimensions(sources))
+    tables = (f"dim_{name}" for name in REPORTED_DIMENSIONS)
+    return dimension_coverage(fact, {table: build_dimension(table, sources) for table in tables})

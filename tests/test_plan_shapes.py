@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -55,6 +56,11 @@ def test_top_payers_need_no_full_sort(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_coverage_stores_no_intermediate_table(spark, small_dir):
+    with patch("pyspark.sql.DataFrameWriter.parquet", side_effect=AssertionError):
+        assert len(reports.dashboard_coverage(spark, small_dir).collect()) == 4
+
+
 @pytest.mark.parametrize("package", ["reports", "quality", "analytics", "estimates"])
 def test_no_plan_runs_python_or_pairs_all_rows(spark, example_dir, plan_of, package):
     queries = queries_of(package)
