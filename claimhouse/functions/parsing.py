@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.naming import quoted
 
-_PLAIN_DIGITS = r"\A\d{1,18}\z"
+_PLAIN_NUMBER = r"\A\d{1,18}+(?:\.\d{1,18}+)?+\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -26,11 +26,16 @@ def whole_number(column: str) -> Column:
     is 100. Any other text, and any value beyond 64 bits, is null.
     """
     text = f"cast({quoted(column)} AS string)"
+    # Plain numbers are rounded on their text, and a single digit needs no pattern either.
+    is_digit = f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9'"
+    whole_part = f"try_cast(substring_index({text}, '.', 1) AS bigint)"
+    rounds_up = f"contains({text}, '.') AND substring_index({text}, '.', -1) >= '5'"
     # Extreme exponents are settled on the double, which keeps them out of decimal arithmetic.
     magnitude = f"abs(try_cast({text} AS double))"
     return F.expr(f"""
         CASE
-            WHEN {text} RLIKE r'{_PLAIN_DIGITS}' THEN try_cast({text} AS bigint)
+            WHEN {is_digit} THEN try_cast({text} AS bigint)
+            WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {whole_part} + if({rounds_up}, 1, 0)
             WHEN {text} NOT RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
             WHEN {magnitude} < 0.25 THEN 0
             WHEN {magnitude} < 1e19 THEN try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)

@@ -16,7 +16,14 @@ from claimhouse.model import dimensions
 from claimhouse.model.details import claim_payments, claim_units
 from claimhouse.model.rules import DEFAULT_RULES, Rules
 from claimhouse.operators.numbering import Numbered, number_rows
-from claimhouse.operators.skew import HotKeys, find_hot_keys, look_up, look_up_small, spread_copies
+from claimhouse.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    hashed_if_small,
+    look_up,
+    look_up_small,
+    spread_copies,
+)
 from claimhouse.operators.weights import COPIES, copies
 from claimhouse.sources.delivery import Delivery
 
@@ -51,6 +58,7 @@ HEADER_COLUMNS = (
     "totalcharges",
     "estamtdue",
 )
+TOTAL_COLUMNS = ("payer_id", "total_units", "total_paid_amount", "total_adjustment_amount")
 
 # What a fact row is made from, apart from its claim's totals.
 ORIGIN_COLUMNS = (FACT_ID, "claimid", "providerid", *HEADER_COLUMNS)
@@ -83,7 +91,7 @@ def weighted_headers(
     )
     hot = find_hot_keys(claims, "patient_key")
     rows = spread_copies(claims.select(*_SOURCE_COLUMNS), hot)
-    rows = look_up(rows, [repeated_patients], "patient_key", hot)
+    rows = look_up(rows, [hashed_if_small(repeated_patients)], "patient_key", hot)
     headers = look_up_small(rows, facility_row_counts(dim_facility), "providerid").select(
         "claimid",
         "providerid",
@@ -108,6 +116,18 @@ def number_headers(headers: DataFrame, first_id: int = 1) -> Numbered:
     return number_rows(headers.select(*ORIGIN_COLUMNS[1:], COPIES), order, FACT_ID, first_id)
 
 
+def ids_by_claim(headers: DataFrame) -> DataFrame:
+    """The ids of ``number_headers`` with only their claim and hospital, which is less to sort.
+
+    A claim's rows are ordered by hospital first. So the rest of their content matters only where
+    rows without a provider mix with those of the provider whose id stands in for none.
+    """
+    mixed = F.col("provider_id") == NO_ID
+    content = {name: F.when(mixed, F.col(name)) for name in HEADER_COLUMNS[2:]}
+    numbered = number_headers(headers.withColumns(content)).rows
+    return numbered.select(FACT_ID, "claimid", "providerid", "facility_id")
+
+
 def complete_facts(origins: DataFrame, units: DataFrame, payments: DataFrame) -> DataFrame:
     """Rows of ``number_headers`` as finished fact rows."""
     facts = _with_claim_totals(origins, units, payments, find_hot_keys(origins, "claimid"))

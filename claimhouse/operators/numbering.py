@@ -39,7 +39,8 @@ def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .drop("_origin", "_run")
         .sortWithinPartitions(*order)
         .transform(expand)
-        .withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+        .withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}),
+        dictionaries=False,
     )
 
 

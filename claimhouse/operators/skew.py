@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimhouse.functions.naming import quoted
 from claimhouse.operators.weights import COPIES, expand, split_into_runs
-from claimhouse.runtime.scans import estimated_bytes, row_limit
+from claimhouse.runtime.scans import broadcast_threshold, estimated_bytes, row_limit
 from claimhouse.runtime.session import shuffle_partitions
 
 # Session setting: a key with fewer rows than this is never treated as hot.
@@ -25,6 +25,9 @@ _MAX_HOT_KEYS = 10_000
 _MAX_REPLICATED_ROWS = 1_000_000
 _MAX_BROADCAST_BYTES = 10 * 2**20
 
+# A task's hash table cannot spill, and is several times larger than the files it comes from.
+_MAX_HASHED_BYTES = 4 * 2**20
+
 _SALT = "_salt"
 
 # What xxhash64 gives for null: its seed.
@@ -131,7 +134,18 @@ def look_up_small(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
     """``look_up`` in a table that should be small. It is broadcast only if it really is."""
     if estimated_bytes(table) <= _MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
-    return look_up(rows, [table], key, find_hot_keys(rows, key), how)
+    return look_up(rows, [hashed_if_small(table)], key, find_hot_keys(rows, key), how)
+
+
+def hashed_if_small(table: DataFrame, partitions: int | None = None) -> DataFrame:
+    """A table of one row per key, to be joined without sorting if each partition's share is small.
+
+    One that Spark would broadcast is left alone, since the hint would prevent that.
+    """
+    spark = table.sparkSession
+    most = _MAX_HASHED_BYTES * (partitions or shuffle_partitions(spark))
+    fits = broadcast_threshold(spark) < estimated_bytes(table) <= most
+    return table.hint("shuffle_hash") if fits else table
 
 
 def with_group_aggregates(

@@ -18,7 +18,7 @@ from claimhouse.operators.combine import union_all
 from claimhouse.runtime.scratch import materialize
 from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
-from claimhouse.sources.layout import PLAIN
+from claimhouse.sources.layout import BULK
 from claimhouse.sources.namespace import Namespace
 
 _UNITS = "state_claim_units"
@@ -41,7 +41,7 @@ def store_totals(
 ) -> ClaimTotals:
     """Store ``totals_of`` the sources and return them as stored."""
     tables = dict(zip((_UNITS, _PAYMENTS), totals_of(sources, rules), strict=True))
-    by_claim = PLAIN.bucketed_by("claimid", namespace.spark)
+    by_claim = BULK.bucketed_by("claimid", namespace.spark)
     return ClaimTotals(*namespace.replace_all(tables, by_claim).values())
 
 

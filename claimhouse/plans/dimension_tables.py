@@ -24,7 +24,7 @@ from claimhouse.operators.skew import find_hot_keys
 from claimhouse.operators.weights import COPIES
 from claimhouse.runtime.scratch import materialize
 from claimhouse.sources.delivery import Delivery
-from claimhouse.sources.layout import PLAIN
+from claimhouse.sources.layout import BULK, PLAIN
 from claimhouse.sources.namespace import Namespace
 
 _TYPE_1_TIMES = {DIM_PROVIDER: dimensions.HEADER_TIMES, DIM_PAYER: dimensions.REMITTANCE_TIMES}
@@ -42,7 +42,8 @@ def store_dimension(
     if refreshable and name in _TYPE_1_TIMES:
         return _store_versions(warehouse, name, _versions(name, sources, rules))
     warehouse.drop(_state_table(name))
-    stored = warehouse.replace(name, dimensions.build_dimension(name, sources, rules))
+    layout = BULK if name == DIM_PATIENT else PLAIN
+    stored = warehouse.replace(name, dimensions.build_dimension(name, sources, rules), layout)
     if refreshable:
         store_state(warehouse, name, sources, rules)
     return stored
@@ -64,6 +65,11 @@ def known_patients(warehouse: Namespace, claims: DataFrame) -> DataFrame:
     return materialize(warehouse.read(state, only=wanted).union(without_id))
 
 
+def repeated_patients(warehouse: Namespace) -> DataFrame:
+    """The stored ids that have several dimension rows, weighted by those."""
+    return warehouse.read(_state_table(DIM_PATIENT)).where(F.col(COPIES) > 1)
+
+
 def merge_into_dimension(
     warehouse: Namespace, name: str, delivery: Delivery, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -119,7 +125,7 @@ def _unseen(name: str, warehouse: Namespace, delivery: Delivery, rules: Rules) -
 def _count_patient_rows(warehouse: Namespace, new_patients: DataFrame) -> None:
     key = dimensions.id_column(DIM_PATIENT)
     counts = new_patients.groupBy(key).agg(F.count("*").alias(COPIES))
-    warehouse.append(_state_table(DIM_PATIENT), counts, PLAIN.bucketed_by(key, warehouse.spark))
+    warehouse.append(_state_table(DIM_PATIENT), counts, BULK.bucketed_by(key, warehouse.spark))
 
 
 def _versions(name: str, sources: Delivery, rules: Rules) -> DataFrame:

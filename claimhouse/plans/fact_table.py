@@ -6,6 +6,7 @@ claim and load tells which ids are that claim's, however many there are.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from claimhouse.functions.dates import in_year
 from claimhouse.functions.defaults import NO_ID
 from claimhouse.model.dimensions import DIM_DATE
-from claimhouse.model.fact import FACILITY_ROWS, FACT, FACT_ID, facility_row_counts
+from claimhouse.model.fact import FACILITY_ROWS, FACT, FACT_ID, TOTAL_COLUMNS, facility_row_counts
 from claimhouse.operators.combine import union_all
 from claimhouse.operators.skew import look_up_small
 from claimhouse.operators.weights import COPIES, split_into_runs
 from claimhouse.runtime.scratch import materialize
 from claimhouse.runtime.session import concurrently
-from claimhouse.sources.layout import PLAIN, Layout
+from claimhouse.sources.layout import BULK, Layout
 from claimhouse.sources.namespace import Namespace
 
 ID_RANGES = "state_fact_id_ranges"
@@ -37,15 +38,21 @@ _IDS_PER_RUN = 4096
 
 def store_fact(warehouse: Namespace, facts: DataFrame, *, refreshable: bool) -> None:
     """Store the fact by billed year. ``refreshable`` also buckets it by id, which no key skews."""
-    layout = Layout(_choose_partitions(warehouse))
-    if refreshable:
-        layout = layout.bucketed_by(FACT_ID, warehouse.spark)
-    warehouse.replace(FACT, facts, layout)
+    warehouse.replace(FACT, facts, _layout(warehouse, refreshable=refreshable))
 
 
-def update_fact(warehouse: Namespace, facts: DataFrame) -> None:
-    """Add these rows to a refreshable fact, in place of any stored ones with the same ids."""
-    warehouse.rewrite_with(FACT, facts, _choose_partitions(warehouse))
+def update_fact(warehouse: Namespace, facts: DataFrame, last_stored_id: int) -> None:
+    """Apply these rows to the stored fact in one pass, which leaves it bucketed by id.
+
+    Those after ``last_stored_id`` are added. The others give the stored row of their id its totals
+    and, unless it is null, its ``facility_id``.
+    """
+    facts, is_new = materialize(facts, dictionaries=False), F.col(FACT_ID) > last_stored_id
+    revision = F.struct("facility_id", *TOTAL_COLUMNS).alias("new")
+    values = {name: F.col(f"new.{name}") for name in TOTAL_COLUMNS}
+    values["facility_id"] = F.coalesce("new.facility_id", "facility_id")
+    changes, added = facts.where(~is_new).select(FACT_ID, revision), facts.where(is_new)
+    warehouse.amend(FACT, changes, values, added, _layout(warehouse, refreshable=True))
 
 
 def facts_of_year(warehouse: Namespace, year: int) -> DataFrame:
@@ -62,7 +69,7 @@ def record_origins(warehouse: Namespace, origins: DataFrame) -> None:
         .agg(F.min(FACT_ID).alias("first_id"), F.count("*").alias(COPIES))
     )
     waiting = origins.where(F.col("providerid").isNotNull() & (F.col("facility_id") == NO_ID))
-    by_claim = PLAIN.bucketed_by("claimid", warehouse.spark)
+    by_claim = BULK.bucketed_by("claimid", warehouse.spark)
     additions = [
         partial(warehouse.append, ID_RANGES, ranges, by_claim),
         partial(warehouse.append, _WITHOUT_FACILITY, waiting[FACT_ID, "claimid", "providerid"]),
@@ -73,7 +80,7 @@ def record_origins(warehouse: Namespace, origins: DataFrame) -> None:
 def affected_facts(
     warehouse: Namespace, claim_ids: DataFrame, new_facilities: DataFrame
 ) -> DataFrame:
-    """The stored rows of these claims or hospitals, each with its ``claimid``.
+    """The ids of the stored rows of these claims or hospitals, each with its ``claimid``.
 
     Those whose hospital has just arrived have its id and its number of ``FACILITY_ROWS``.
     """
@@ -81,9 +88,25 @@ def affected_facts(
     housed = look_up_small(warehouse.read(_WITHOUT_FACILITY), hospitals, "providerid", "inner")
     known = (F.max(name).alias(name) for name in ("claimid", "providerid", FACILITY_ROWS))
     ids = union_all([housed, _ids_of_claims(warehouse, claim_ids)]).groupBy(FACT_ID).agg(*known)
-    ids = materialize(ids)
-    facts = warehouse.read(FACT, only=ids.select(FACT_ID)).join(ids, FACT_ID)
-    return materialize(facts.withColumn("facility_id", F.coalesce("providerid", "facility_id")))
+    return materialize(ids, dictionaries=False).withColumn("facility_id", F.col("providerid"))
+
+
+def further_copies(
+    warehouse: Namespace, affected: DataFrame, new_facilities: DataFrame
+) -> DataFrame:
+    """Weighted headers to add: a hospital with several rows multiplies the facts that waited."""
+    several = F.col(FACILITY_ROWS) > 1
+    hospitals = facility_row_counts(new_facilities).where(several)
+    providers = hospitals.select(F.col("providerid").alias("provider_id"))
+    stored = warehouse.read(FACT).drop("facility_id", *TOTAL_COLUMNS)
+    waiting = look_up_small(stored, providers, "provider_id", "inner")
+    headers = waiting.join(affected.where(several), FACT_ID).drop(FACT_ID)
+    return materialize(headers.withColumn(COPIES, F.col(FACILITY_ROWS) - 1))
+
+
+def _layout(warehouse: Namespace, *, refreshable: bool) -> Layout:
+    by_year = replace(BULK, partitions=_choose_partitions(warehouse))
+    return by_year.bucketed_by(FACT_ID, warehouse.spark) if refreshable else by_year
 
 
 def _choose_partitions(warehouse: Namespace) -> dict[str, str]:

@@ -5,32 +5,33 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from claimhouse.model.dimensions import DIM_DATE, DIM_FACILITY, DIMENSIONS
-from claimhouse.model.fact import (
-    FACILITY_ROWS,
-    FACT,
-    FACT_ID,
-    ORIGIN_COLUMNS,
-    complete_facts,
-    number_headers,
-    weighted_headers,
-)
+
+from claimhouse.model.dimensions import DIM_DATE, DIM_FACILITY, DIM_PATIENT, DIMENSIONS
+from claimhouse.model.fact import complete_facts, ids_by_claim, number_headers, weighted_headers
 from claimhouse.model.rules import Rules
 from claimhouse.operators.combine import union_all
-from claimhouse.operators.weights import COPIES
-from claimhouse.plans.claim_totals import add_to_totals, delivered_claim_ids, store_totals
+from claimhouse.plans.claim_totals import (
+    ClaimTotals,
+    add_to_totals,
+    delivered_claim_ids,
+    store_totals,
+)
 from claimhouse.plans.deliveries import apply_once
-from claimhouse.plans.dimension_tables import known_patients, merge_into_dimension, store_state
+from claimhouse.plans.dimension_tables import (
+    known_patients,
+    merge_into_dimension,
+    repeated_patients,
+    store_state,
+)
 from claimhouse.plans.fact_table import (
     ID_RANGES,
     affected_facts,
+    further_copies,
     record_origins,
-    store_fact,
     update_fact,
 )
-from claimhouse.plans.rebuild import FINISHED, LAST_FACT_ID, LOAD, number_facts, publish_star
+from claimhouse.plans.rebuild import FINISHED, LAST_FACT_ID, LOAD, publish_star
+from claimhouse.runtime.scratch import materialize
 from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import Delivery
 from claimhouse.sources.namespace import Namespace
@@ -51,8 +52,9 @@ def refresh_warehouse(
     copied bucket by bucket and keep their ids, so reading the result is a plain scan. Without a
     ``delivery_id``, a delivery is recognised by its rows.
 
-    A warehouse of only the six star tables needs, once, the sources it was ``built_from``. The
-    tables are published in ``database``, or where the warehouse was last published.
+    A warehouse of only the six star tables needs, once, the sources it was ``built_from``, and its
+    first merge shuffles the fact into buckets. The tables are published in ``database``, or where
+    the warehouse was last published.
     """
     if not warehouse.note(FINISHED):
         raise ValueError(f"{warehouse.location} is not refreshable before a full load has finished")
@@ -71,50 +73,64 @@ def refresh_warehouse(
 
 
 def _add_state(warehouse: Namespace, sources: Delivery, rules: Rules) -> None:
-    """Store what a refreshable load of the same sources would have kept."""
+    """Store the state of a refreshable load. The fact gets its buckets when it is next written."""
+    store = partial(store_state, warehouse, sources=sources, rules=rules)
+
+    def store_patients_and_origins() -> None:
+        store(DIM_PATIENT)
+        headers = _headers(warehouse, sources.claims, repeated_patients(warehouse))
+        record_origins(warehouse, ids_by_claim(headers))
+
     steps = [
-        *(partial(store_state, warehouse, name, sources, rules) for name in DIMENSIONS),
+        store_patients_and_origins,
         partial(store_totals, warehouse, sources, rules),
-        partial(store_fact, warehouse, warehouse.read(FACT), refreshable=True),
-        lambda: record_origins(warehouse, number_facts(warehouse, sources.claims).rows),
+        *(partial(store, name) for name in DIMENSIONS if name != DIM_PATIENT),
     ]
     with warehouse.transaction():
         concurrently(warehouse.spark, steps)
 
 
 def _merge(warehouse: Namespace, delivery: Delivery, rules: Rules) -> None:
-    spark = warehouse.spark
-    merges = [partial(merge_into_dimension, warehouse, d, delivery, rules) for d in DIMENSIONS]
-    delivered_ids, *merged = concurrently(spark, [partial(delivered_claim_ids, delivery), *merges])
-    new_facilities = merged[DIMENSIONS.index(DIM_FACILITY)]
-
-    affected = affected_facts(warehouse, delivered_ids, new_facilities)
-    revised = affected.select(*ORIGIN_COLUMNS, FACILITY_ROWS)
-    claim_ids = union_all([delivered_ids, revised.select("claimid")]).distinct()
-    totals, added = concurrently(
-        spark,
-        [
-            partial(add_to_totals, warehouse, delivery, claim_ids, rules),
-            partial(_number_new_facts, warehouse, delivery, revised),
-        ],
-    )
-    update_fact(warehouse, complete_facts(union_all([added, revised]), *totals))
-
-
-def _number_new_facts(warehouse: Namespace, delivery: Delivery, revised: DataFrame) -> DataFrame:
-    """The origins of the fact rows that the delivery adds, numbered after the stored ones."""
-    from_new_headers = weighted_headers(
-        delivery.claims,
-        warehouse.read(DIM_FACILITY),
-        known_patients(warehouse, delivery.claims),
-        warehouse.read(DIM_DATE),
-    )
-    # A hospital that arrives with several rows multiplies the facts that were waiting for it.
-    multiplied = revised.where(F.col(FACILITY_ROWS) > 1).drop(FACT_ID)
-    further_copies = multiplied.withColumn(COPIES, F.col(FACILITY_ROWS) - 1)
-
-    last_id = warehouse.note(LAST_FACT_ID)
-    added, added_count = number_headers(from_new_headers.unionByName(further_copies), last_id + 1)
+    spark, last_id = warehouse.spark, warehouse.note(LAST_FACT_ID)
+    merge = partial(merge_into_dimension, warehouse, delivery=delivery, rules=rules)
+
+    def merge_patients() -> DataFrame:
+        merge(DIM_PATIENT)
+        return known_patients(warehouse, delivery.claims)
+
+    steps = [
+        partial(_merge_facilities_and_totals, warehouse, delivery, rules),
+        merge_patients,
+        *(partial(merge, name) for name in DIMENSIONS if name not in (DIM_FACILITY, DIM_PATIENT)),
+    ]
+    (revised, totals, multiplied), patients, *_ = concurrently(spark, steps)
+
+    headers = _headers(warehouse, delivery.claims, patients).unionByName(multiplied)
+    added, added_count = number_headers(headers, last_id + 1)
     warehouse.set_note(LAST_FACT_ID, last_id + added_count)
-    record_origins(warehouse, added)
-    return added
+
+    def update() -> None:
+        update_fact(warehouse, complete_facts(union_all([added, revised]), *totals), last_id)
+
+    concurrently(spark, [update, partial(record_origins, warehouse, added)])
+
+
+def _merge_facilities_and_totals(
+    warehouse: Namespace, delivery: Delivery, rules: Rules
+) -> tuple[DataFrame, ClaimTotals, DataFrame]:
+    """Merge what bears on stored facts; return those affected, the totals and further copies."""
+    spark = warehouse.spark
+    merge = partial(merge_into_dimension, warehouse, DIM_FACILITY, delivery, rules)
+    new_facilities, delivered = concurrently(spark, [merge, partial(delivered_claim_ids, delivery)])
+    revised = affected_facts(warehouse, delivered, new_facilities)
+    claim_ids = materialize(union_all([delivered, revised.select("claimid")]).distinct())
+    steps = [
+        partial(add_to_totals, warehouse, delivery, claim_ids, rules),
+        partial(further_copies, warehouse, revised, new_facilities),
+    ]
+    return revised, *concurrently(spark, steps)
+
+
+def _headers(warehouse: Namespace, claims: DataFrame, patients: DataFrame) -> DataFrame:
+    facilities, days = map(warehouse.read, (DIM_FACILITY, DIM_DATE))
+    return weighted_headers(claims, facilities, patients, days)

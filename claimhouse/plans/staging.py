@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from claimhouse.sources.delivery import Delivery
+from claimhouse.sources.layout import BULK
 from claimhouse.sources.namespace import Namespace
 from claimhouse.sources.schemas import SOURCE_COLUMNS
 
@@ -13,7 +14,8 @@ STAGING_TABLES = {table: f"{table}_staging" for table in SOURCE_COLUMNS}
 
 def stage(sources: Delivery, namespace: Namespace) -> dict[str, DataFrame]:
     """Copy the source tables, every row and column, in place of their earlier staging tables."""
-    return namespace.replace_all({STAGING_TABLES[t]: rows for t, rows in sources.tables().items()})
+    copies = {STAGING_TABLES[table]: rows for table, rows in sources.tables().items()}
+    return namespace.replace_all(copies, BULK)
 
 
 def staged_sources(namespace: Namespace) -> Delivery:

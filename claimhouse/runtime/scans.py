@@ -6,7 +6,7 @@ from collections.abc import Collection
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Reading more footers than this, one after the other, would take longer than a small job.
 _MAX_FOOTERS = 16
@@ -17,6 +17,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(_plan(rows).stats().sizeInBytes())
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The ``estimated_bytes`` up to which Spark broadcasts a table by itself; -1 for never."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def row_limit(rows: DataFrame) -> int | None:
     """A number of rows that the DataFrame cannot exceed, if a few Parquet footers tell one."""
     relation = _files_below(rows, ("Project", "Filter", "Aggregate"))

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from claimhouse.runtime.files import SharedPath
 from claimhouse.runtime.session import is_local
@@ -33,7 +33,13 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def parquet_writer(rows: DataFrame, *, dictionaries: bool = True) -> DataFrameWriter:
+    """A Parquet writer. On ids and amounts, ``dictionaries`` take much time to save little room."""
+    writer = rows.write.format("parquet")
+    return writer if dictionaries else writer.option("parquet.enable.dictionary", "false")
+
+
+def materialize(rows: DataFrame, *, dictionaries: bool = True) -> DataFrame:
     """Compute the rows once and return them as a plain scan of shared storage.
 
     Besides cutting the lineage, a Parquet table tells the planner its true size and lets each
@@ -41,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_location(spark, "rows")
-    rows.write.parquet(location)
+    parquet_writer(rows, dictionaries=dictionaries).parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimhouse.functions.naming import quoted
 from claimhouse.operators.combine import union_all
+from claimhouse.runtime.scratch import parquet_writer
 from claimhouse.runtime.session import shuffle_partitions
 
 # Spark reads and writes buckets only through a catalog. The entries here last for one statement.
@@ -24,32 +25,31 @@ class Layout:
     """Subfolders by ``partitions``, named SQL expressions of type int, and files by hash of a key.
 
     A filter on a partition skips the other subfolders. A join on the bucket key finds each bucket's
-    rows together already, so it shuffles only its other side.
+    rows together already, so it shuffles only its other side. Tables of mostly ids and amounts are
+    written faster without Parquet's ``dictionaries``.
     """
 
     partitions: dict[str, str] = field(default_factory=dict)
     bucket_key: str | None = None
     buckets: int = 0
+    dictionaries: bool = True
 
     def bucketed_by(self, key: str, spark: SparkSession) -> Layout:
         """This layout with one bucket for each of the session's shuffle partitions."""
         return replace(self, bucket_key=key, buckets=shuffle_partitions(spark))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring together the rows that share a file, so that few files are written."""
-        if self.bucket_key:
-            return rows.repartition(self.buckets, self.bucket_key)
-        if self.partitions:
-            return self._with_partitions(rows).hint("rebalance", *self.partitions)
-        return rows
+        """Bring each bucket's rows together. Partitions need no shuffle: tasks write to each."""
+        return rows.repartition(self.buckets, self.bucket_key) if self.bucket_key else rows
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Store the rows from the partitions that they are in."""
-        writer = self._with_partitions(rows).write.format("parquet").partitionBy(*self.partitions)
+        writer = parquet_writer(self._with_partitions(rows), dictionaries=self.dictionaries)
+        writer = writer.partitionBy(*self.partitions)
         if not self.bucket_key:
             writer.save(folder)
             return
-        writer = writer.bucketBy(self.buckets, self.bucket_key).sortBy(self.bucket_key)
+        writer = writer.bucketBy(self.buckets, self.bucket_key)
         with _external_table_name(rows.sparkSession) as name:
             writer.saveAsTable(name, path=folder)
 
@@ -75,6 +75,7 @@ class Layout:
 
 
 PLAIN = Layout()
+BULK = Layout(dictionaries=False)
 
 
 @contextmanager

@@ -17,13 +17,15 @@ from functools import partial
 from threading import RLock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimhouse.operators.changes import update_where
 from claimhouse.operators.combine import same_keys, union_all
 from claimhouse.operators.key_ranges import covering_ranges
 from claimhouse.operators.latest import latest_rows
+from claimhouse.operators.skew import hashed_if_small
 from claimhouse.runtime.files import OwnFolder, SharedPath
 from claimhouse.runtime.scratch import materialize, scratch_location
 from claimhouse.runtime.session import concurrently
@@ -34,6 +36,7 @@ from claimhouse.sources.layout import PLAIN, Layout
 CHANGES_PER_MERGE = 8
 
 _COMMITS = "_commits"
+_MATCHED = "_matched"
 _REVISION = "_revision"
 _TABLE_FOLDER = re.compile(r"\w+-[0-9a-f]{32}")
 
@@ -179,16 +182,35 @@ class Namespace:
         self._set_table(name, replace(table, upserts=upserts, keys=list(keys), upsert_count=count))
         return self._scan_upserts(table, [folder]).drop(_REVISION)
 
-    def rewrite_with(
-        self, name: str, rows: DataFrame, partitions: dict[str, str] | None = None
-    ) -> None:
+    def rewrite_with(self, name: str, rows: DataFrame) -> None:
         """Insert or overwrite one row per bucket key, copying the other rows without a shuffle."""
         table = self._tables[name]
-        layout = replace(table.layout, partitions=partitions or table.layout.partitions)
         changes = materialize(_conform(rows, table))
         kept = self._join_buckets(table, changes, "left_anti")
-        folder = self._write(name, kept.union(layout.arrange(changes)), layout)
-        self._set_table(name, _Table(table.schema, [folder], layout))
+        self._rewrite(name, kept, changes, table.layout)
+
+    def amend(
+        self,
+        name: str,
+        changes: DataFrame,
+        values: Mapping[str, Column],
+        added: DataFrame,
+        layout: Layout,
+    ) -> None:
+        """Set ``values`` on the rows that have a row in ``changes``, and insert the ``added`` ones.
+
+        Rows match by the bucket key of ``layout``, and ``values`` may use the columns of both.
+        The table is written once. It is shuffled only if it is not bucketed by that key yet.
+        """
+        table, key = self._tables[name], layout.bucket_key
+        if table.layout.bucket_key == key:
+            layout, parts = replace(layout, buckets=table.layout.buckets), self._scan_buckets(table)
+        else:
+            parts = [layout.arrange(self.read(name))]
+        changes = _sent_to_buckets(changes.withColumn(_MATCHED, F.lit(True)), layout)
+        rows = union_all(part.join(changes, key, "left") for part in parts)
+        updated = update_where(rows, F.col(_MATCHED), values)
+        self._rewrite(name, _conform(updated, table), _conform(added, table), layout)
 
     def compact(self, name: str) -> DataFrame:
         """Fold pending upserts into the table, so that reading it is a plain scan again."""
@@ -261,10 +283,14 @@ class Namespace:
     def _scan_upserts(self, table: _Table, folders: Sequence[str]) -> DataFrame:
         return PLAIN.scan(self.spark, self._paths(folders), table.columns().add(_REVISION, "long"))
 
+    def _scan_buckets(self, table: _Table) -> list[DataFrame]:
+        scan = partial(table.layout.scan_buckets, self.spark, schema=table.columns())
+        return [scan(folder) for folder in self._paths(table.folders)]
+
     def _join_buckets(self, table: _Table, keys: DataFrame, how: str) -> DataFrame:
         layout, schema, key = table.layout, table.columns(), table.layout.bucket_key
-        keys = layout.arrange(keys.select(F.col(key).cast(schema[key].dataType)))
-        scans = (layout.scan_buckets(self.spark, f, schema) for f in self._paths(table.folders))
+        keys = _sent_to_buckets(keys.select(F.col(key).cast(schema[key].dataType)), layout)
+        scans = self._scan_buckets(table)
         return union_all(scan.join(keys, key, how).select(*schema.names) for scan in scans)
 
     def _new_folder(self, name: str) -> OwnFolder:
@@ -279,6 +305,10 @@ class Namespace:
         layout.write(rows, str(folder))
         return folder.name
 
+    def _rewrite(self, name: str, in_buckets: DataFrame, added: DataFrame, layout: Layout) -> None:
+        folder = self._write(name, in_buckets.union(layout.arrange(added)), layout)
+        self._set_table(name, _Table(self._tables[name].schema, [folder], layout))
+
     def _set_table(self, name: str, table: _Table) -> None:
         with self._lock, self.transaction():
             self._tables[name] = table
@@ -309,6 +339,10 @@ def _conform(rows: DataFrame, table: _Table) -> DataFrame:
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in table.columns()))
 
 
+def _sent_to_buckets(rows: DataFrame, layout: Layout) -> DataFrame:
+    return hashed_if_small(layout.arrange(rows), layout.buckets)
+
+
 def _narrowing(keys: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
     """A step that leaves the rows with these keys, or without any keys all rows."""
     if keys is None:

@@ -43,6 +43,12 @@ def test_readable_numbers_are_rounded_half_away_from_zero(spark):
     assert read_all(spark, whole_number("text"), expected) == expected
 
 
+def test_plain_numbers_are_rounded_by_their_first_decimal(spark):
+    expected = {"0": 0, "9": 9, "/": None, ":": None, "57": 57, "7.05": 7, "0.499": 0, "0.50": 1}
+    expected |= {"9" * 18 + ".5": 10**18, "1.2.3": None}
+    assert read_all(spark, whole_number("text"), expected) == expected
+
+
 def test_other_text_is_not_a_number(spark):
     malformed = [None, "", " ", "-", ".", "1,200", "2 EA", "NaN", "Infinity", "½", "٣", "1e"]
     almost = ["0x1F", "1d", "\t1", "1\n", "- 1", "1_000"]

@@ -7,7 +7,7 @@ import pytest
 
 from claimhouse import Delivery, Namespace
 from claimhouse.model.dimensions import DIMENSIONS, FACILITY_DEFAULTS
-from claimhouse.model.fact import FACT, FACT_ID
+from claimhouse.model.fact import FACT, FACT_ID, ids_by_claim, number_headers, weighted_facts
 from claimhouse.plans import dimension_tables, queries, staging, stored_ledger
 from claimhouse.plans.rebuild import WarehouseLoad
 from claimhouse.plans.refresh import refresh_warehouse
@@ -234,6 +234,31 @@ def test_merging_a_delivery_shuffles_nothing_that_grows_with_the_past(spark, awk
     assert "Join" not in plan_of(warehouse.read(FACT)) + plan_of(stored_ledger.read_ledger(ledger))
 
 
+def test_the_first_refresh_writes_the_fact_once_and_keeps_its_ids(spark, awkward_dir, tmp_path):
+    warehouse = load(spark, awkward_dir, tmp_path)
+    lasting = [FACT_ID, "provider_id", "patient_id", "billed_date", "totalcharges", "estamtdue"]
+    before = rows_of(warehouse.read(FACT).select(lasting))
+    base, delivery = (Delivery.from_folder(spark, awkward_dir, end) for end in ("", DELTA_SUFFIX))
+    refresh_warehouse(warehouse, delivery, built_from=base)
+
+    fact = warehouse.read(FACT)
+    assert_matches_definition(fact.drop(FACT_ID), awkward_dir, "warehouse_refresh")
+    assert_same_rows(fact.where(fact[FACT_ID] <= len(before)).select(lasting), before)
+    assert len(list(tmp_path.glob(f"{FACT}-*"))) == 2
+
+
+def test_ids_by_claim_tell_provider_zero_from_no_provider(spark, tmp_path):
+    headers = [
+        {"claimid": claim, "providerid": provider, "patient_key": patient}
+        for claim in (1, 2, None)
+        for provider, patient in zip((None, 0, 7, None, 0, 5, 7), "DCBBAZA", strict=True)
+    ]
+    sources = Delivery.from_folder(spark, write_sources(tmp_path, claimdetail=headers))
+    weighted = weighted_facts(sources, dates=True)
+    ids = ids_by_claim(weighted)
+    assert_same_rows(ids, rows_of(number_headers(weighted).rows.select(ids.columns)))
+
+
 def test_validation_notices_a_broken_fact_build(spark, example_dir, monkeypatch):
     monkeypatch.setattr("claimhouse.operators.numbering.expand", lambda rows: rows.drop("copies"))
     assert load_validation(spark, example_dir).first().fact_rows == 6

@@ -9,8 +9,10 @@ import pytest
 from claimhouse.analytics import queries as analytics
 from claimhouse.catalog import queries_of
 from claimhouse.model import queries as model
+from claimhouse.operators.skew import hashed_if_small
 from claimhouse.reports import queries as reports
 from claimhouse.runtime.session import concurrently
+from claimhouse.sources.layout import Layout
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -56,6 +58,16 @@ def test_top_payers_need_no_full_sort(spark, small_dir, plan_of):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_a_table_is_stored_in_partitions_without_a_shuffle(spark, plan_of):
+    assert "Exchange" not in plan_of(Layout({"odd": "int(id % 2)"}).arrange(spark.range(9)))
+
+
+@pytest.mark.parametrize(("size", "join"), [(10**3, "ShuffledHashJoin"), (10**9, "SortMergeJoin")])
+def test_a_look_up_table_is_hashed_only_while_it_fits_the_tasks(spark, plan_of, size, join):
+    table = hashed_if_small(spark.range(size))
+    assert join in plan_of(spark.range(10**9).join(table, "id", "left"))
+
+
 def test_coverage_stores_no_intermediate_table(spark, small_dir):
     with patch("pyspark.sql.DataFrameWriter.parquet", side_effect=AssertionError):
         assert len(reports.dashboard_coverage(spark, small_dir).collect()) == 4
