@@ -6,6 +6,7 @@ store the base tables and then apply the ``_delta`` tables beside them.
 
 from __future__ import annotations
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from claimhouse.quality.control_totals import (
 from claimhouse.quality.profile import table_sizes
 from claimhouse.reports import dashboard
 from claimhouse.runtime.scratch import materialize
+from claimhouse.runtime.session import concurrently
 from claimhouse.sources.delivery import DELTA_SUFFIX, SECOND_DELTA_SUFFIX, Delivery
 from claimhouse.sources.namespace import Namespace
 
@@ -125,10 +127,14 @@ def warehouse_compare(
 ) -> DataFrame:
     """Show per table how far a refreshed warehouse has drifted from a rebuild of the same rows."""
     review = Namespace.at(spark, location)
-    refreshed = _load_and_refresh(spark, source_dir, f"{review.location}/refreshed", DELTA_SUFFIX)
     rebuilt = Namespace(spark, f"{review.location}/rebuilt")
+    base = Delivery.from_folder(spark, source_dir)
     delivery = Delivery.from_folder(spark, source_dir, DELTA_SUFFIX)
-    WarehouseLoad(Delivery.from_folder(spark, source_dir).together_with(delivery), rebuilt).run()
+    loads = (
+        partial(_load_and_refresh, spark, source_dir, f"{review.location}/refreshed", DELTA_SUFFIX),
+        WarehouseLoad(base.together_with(delivery), rebuilt).run,
+    )
+    refreshed, _ = concurrently(spark, loads)
     return compare_warehouses(refreshed, rebuilt, review)
 
 

@@ -1,6 +1,7 @@
 """Loads that are repeated, interrupted and followed by further deliveries."""
 
 from pathlib import Path
+from threading import Barrier
 from urllib.parse import urlparse
 
 import pytest
@@ -259,6 +260,18 @@ def test_ids_by_claim_tell_provider_zero_from_no_provider(spark, tmp_path):
     assert_same_rows(ids, rows_of(number_headers(weighted).rows.select(ids.columns)))
 
 
+def test_compared_warehouses_are_loaded_side_by_side(spark, example_dir, monkeypatch):
+    both_loading, stage = Barrier(2, timeout=120), WarehouseLoad.stage
+
+    def meet_and_stage(warehouse_load):
+        both_loading.wait()
+        stage(warehouse_load)
+
+    monkeypatch.setattr(WarehouseLoad, "stage", meet_and_stage)
+    result = queries.warehouse_compare(spark, example_dir)
+    assert_matches_definition(result, example_dir, "warehouse_compare")
+
+
 def test_validation_notices_a_broken_fact_build(spark, example_dir, monkeypatch):
     monkeypatch.setattr("claimhouse.operators.numbering.expand", lambda rows: rows.drop("copies"))
     assert load_validation(spark, example_dir).first().fact_rows == 6
