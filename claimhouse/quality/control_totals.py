@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimhouse.functions.defaults import or_zero
 from claimhouse.functions.money import GRAND_TOTAL, SUBTOTAL
 from claimhouse.functions.units import as_units, summable
 from claimhouse.model.dimensions import DIMENSIONS, id_column
@@ -33,6 +34,8 @@ def published_contents(spark: SparkSession, database: str) -> DataFrame:
 
 def table_counts(name: str, rows: DataFrame) -> DataFrame:
     """One row: ``table_name``, ``row_count`` and the ``distinct_keys`` of a star table."""
+    if name == FACT:
+        return _count_serial_ids(rows, FACT_ID).select(F.lit(name).alias("table_name"), "*")
     keys = F.count_distinct(_ID_COLUMNS[name]) if name in _ID_COLUMNS else F.lit(None)
     return rows.agg(
         F.lit(name).alias("table_name"),
@@ -72,3 +75,14 @@ def line_totals_by_claim(charge_lines: DataFrame) -> DataFrame:
         F.count("units").alias("lines_with_units"),
         F.sum("charges").cast(SUBTOTAL).alias("line_total"),
     )
+
+
+def _count_serial_ids(rows: DataFrame, key: str) -> DataFrame:
+    """Exact counts for which 64 neighbouring ids are shuffled as the bits of one number."""
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    words = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("ids")
+    )
+    return words.agg(
+        or_zero(F.sum("rows")).alias("row_count"), or_zero(F.sum("ids")).alias("distinct_keys")
+    )

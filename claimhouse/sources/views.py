@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from claimhouse.functions.naming import quoted
+from claimhouse.runtime.session import concurrently
 from claimhouse.sources.namespace import Namespace
 
 
@@ -23,10 +25,14 @@ def register_catalog_views(
     """
     spark = namespace.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-    for name in tables or namespace.tables():
+
+    def register(name: str) -> None:
         view = ".".join(map(quoted, [*database.split("."), name]))
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_query_for(namespace, name)}")
 
+    names = dict.fromkeys(tables or namespace.tables())
+    concurrently(spark, [partial(register, name) for name in names])
+
 
 def _query_for(namespace: Namespace, name: str) -> str:
     rows = namespace.compact(name)

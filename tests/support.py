@@ -206,3 +206,15 @@ def rows_read_by(result):
     result.collect()
     scans = _scans(result._jdf.queryExecution().executedPlan())
     return sum(scan.metrics().apply("numOutputRows").value() for scan, _ in scans)
+
+
+def rows_shuffled_by(result):
+    """Run the query, and count the rows that its shuffles write."""
+
+    def written(plan):
+        is_shuffle = plan.nodeName() == "Exchange"
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(map(written, _children(plan)))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())

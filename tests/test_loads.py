@@ -12,6 +12,7 @@ from claimhouse.model.fact import FACT, FACT_ID, ids_by_claim, number_headers, w
 from claimhouse.plans import dimension_tables, queries, staging, stored_ledger
 from claimhouse.plans.rebuild import WarehouseLoad
 from claimhouse.plans.refresh import refresh_warehouse
+from claimhouse.quality.control_totals import table_counts
 from claimhouse.quality.queries import load_validation
 from claimhouse.runtime.scratch import scratch_location
 from claimhouse.sources.delivery import DELTA_SUFFIX, MissingColumnsError
@@ -25,6 +26,7 @@ from tests.support import (
     plan_of,
     recording_scans,
     rows_of,
+    rows_shuffled_by,
     stopping_after_writing,
     write_sources,
 )
@@ -272,6 +274,13 @@ def test_compared_warehouses_are_loaded_side_by_side(spark, example_dir, monkeyp
     assert_matches_definition(result, example_dir, "warehouse_compare")
 
 
+def test_fact_ids_are_counted_exactly_without_shuffling_each(spark):
+    odd = frame(spark, id=[None, 5, 5, 63, -1, -64, 2**63 - 1, -(2**63)])
+    counts = table_counts(FACT, spark.range(6400, numPartitions=4).union(odd).toDF(FACT_ID))
+    assert rows_shuffled_by(counts) < 200
+    assert rows_of(counts) == [(FACT, 6408, 6404)]
+
+
 def test_validation_notices_a_broken_fact_build(spark, example_dir, monkeypatch):
     monkeypatch.setattr("claimhouse.operators.numbering.expand", lambda rows: rows.drop("copies"))
     assert load_validation(spark, example_dir).first().fact_rows == 6
