@@ -103,7 +103,11 @@ def _sql(arguments: Arguments) -> None:
     """Run a Spark SQL query over the stored tables."""
     namespace = _open(arguments.namespace)
     register_temporary_views(namespace)
-    namespace.spark.sql(arguments.query).show(arguments.rows, truncate=False)
+    try:
+        namespace.spark.sql(arguments.query).show(arguments.rows, truncate=False)
+    finally:
+        for name in namespace.tables():
+            namespace.spark.catalog.dropTempView(name)
 
 
 def _register(arguments: Arguments) -> None:

@@ -29,6 +29,7 @@ def test_load_refresh_publish_and_query(spark, run, small_dir, tmp_path):
     assert "nothing changed" in run("refresh", small_dir, warehouse, "--suffix", "_delta")
     fact_rows = len(defined_rows(small_dir, "warehouse_refresh"))
     assert f"|{fact_rows}" in run("sql", warehouse, "SELECT count(*) FROM fact_claims")
+    assert not spark.catalog.tableExists("fact_claims")
     run("register", warehouse, "claims_star")
     run("compact", warehouse)
     assert spark.table("claims_star.fact_claims").count() == fact_rows
